@@ -1,0 +1,135 @@
+"""Output tables that change all at once or not at all, on plain Parquet or JSON files.
+
+Spark's overwrite mode removes old files before the new ones are complete, and cannot rewrite a table from
+itself. Here every write goes to a new folder, and a small commit file then names the current folders::
+
+    <table>/data/write=<id>/<split column>=<value>/part-*
+    <table>/commits/0000000007.json
+
+A job that stops before its commit leaves the table as it was. A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhaul.sources.files import Files
+
+WHOLE_TABLE = ""
+# Readers get this many commits' time to finish before a long-running writer clears what it has superseded.
+RETAINED_COMMITS = 20
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table: the folder of each part (None if it has no rows), and its writer's progress mark."""
+
+    number: int = 0
+    schema: dict | None = None
+    parts: dict[str, str | None] = field(default_factory=dict)
+    mark: int | None = None
+
+    def writes(self) -> set[str]:
+        """Names of the write folders that this state reads."""
+        return {folder.partition("/")[0] for folder in self.parts.values() if folder}
+
+
+class SnapshotTable:
+    """A table in ``folder``. The values of the first ``split_by`` column name parts that can be replaced singly.
+
+    Those values must be dates, numbers or plain words, and never null.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        split_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        self.spark, self.folder, self.split_by = spark, str(folder), list(split_by)
+        self._format, self._options = file_format, dict(options or {})
+        self._data, self._commits = f"{folder}/data", f"{folder}/commits"
+        self._files = Files(spark, folder)
+
+    def current(self) -> Commit:
+        """The last commit; an empty one numbered 0 if the table was never written."""
+        names = self._files.names(self._commits)
+        return self._load(int(max(names).removesuffix(".json"))) if names else Commit()
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.current().number > 0
+
+    def read(self, parts: Iterable | None = None) -> DataFrame:
+        """The current rows, or only those of the given parts."""
+        commit = self.current()
+        if not commit.number:
+            raise FileNotFoundError(f"No table has been written to {self.folder}")
+        schema = StructType.fromJson(commit.schema)
+        folders = self._folders(commit, parts)
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(kept.dataType).alias(kept.name) for kept in schema))
+        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self._data)
+        return reader.load(folders).select(*schema.names)
+
+    def current_folders(self) -> list[str]:
+        """The folders that hold the current rows, for readers that do not use this class."""
+        return self._folders(self.current(), None)
+
+    def superseded_folders(self) -> list[str]:
+        """Write folders that the table no longer reads, for a retention policy to clear while no job writes."""
+        unused = set(self._files.names(self._data)) - self.current().writes()
+        return [f"{self._data}/{name}" for name in sorted(unused)]
+
+    def replace(self, rows: DataFrame, parts: Iterable | None = None, mark: int | None = None) -> None:
+        """Make ``rows`` the content of the whole table, or of the given parts; a part without rows is emptied."""
+        before = self.current()
+        written = self._write(rows)
+        kept: dict[str, str | None] = {}
+        if parts is not None:
+            emptied = dict.fromkeys(map(str, parts))
+            if strays := sorted(written.keys() - emptied.keys()):
+                raise ValueError(f"Rows for {self.folder} lie outside the parts being replaced: {strays}")
+            kept = before.parts | emptied
+        self._commit(Commit(before.number + 1, rows.schema.jsonValue(), kept | written, mark))
+
+    def parts_of(self, rows: DataFrame) -> list:
+        """The parts that ``rows`` fall in: one value per folder, however many rows there are."""
+        return [value for (value,) in rows.select(self.split_by[0]).distinct().collect()]
+
+    def _folders(self, commit: Commit, parts: Iterable | None) -> list[str]:
+        names = commit.parts if parts is None else set(map(str, parts))
+        return [f"{self._data}/{commit.parts[name]}" for name in sorted(names) if commit.parts.get(name)]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        target = self._files.new_folder(self._data, "write=w")
+        rows.write.format(self._format).options(**self._options).partitionBy(*self.split_by).save(target)
+        write = target.rpartition("/")[2]
+        if not self.split_by:
+            return {WHOLE_TABLE: write}
+        return {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(target)}
+
+    def _commit(self, commit: Commit) -> None:
+        path = self._commit_path(commit.number)
+        if self._files.exists(path):
+            raise RuntimeError(f"Another job wrote to {self.folder} in the meantime; run this one again")
+        self._files.publish(path, [json.dumps(asdict(commit))])
+        if commit.number > RETAINED_COMMITS:
+            expired = commit.number - RETAINED_COMMITS
+            for write in self._load(expired).writes() - self._load(expired + 1).writes():
+                if self._files.owns(f"{self._data}/{write}"):
+                    self._files.remove(f"{self._data}/{write}")
+
+    def _load(self, number: int) -> Commit:
+        return Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self._commits}/{number:010d}.json"
