@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 from tallyhaul.operators.joins import lookup
-from tallyhaul.operators.sizing import reusable
+from tallyhaul.operators.sizing import reusable, shuffle_partitions
 from tallyhaul.operators.windows import numbered, with_group_totals
 from tallyhaul.sources.scratch import stash
 
@@ -46,6 +46,8 @@ def overlap_counts(
     across = (
         several.where(F.col("_number") > 0)
         .withColumn("_number", F.explode(F.sequence(F.lit(0), F.col("_number") - 1)))
+        # These few rows expand into many pairs. A fixed partition count keeps Spark from merging them into one task.
+        .repartition(shuffle_partitions(members), *holder, "_number")
         .join(several.select(*holder, "_number", F.col("_basket").alias("_others")), [*holder, "_number"])
         .select(*keys, F.explode("_basket").alias("_one"), "_others", F.lit(1).alias("count"))
     )
@@ -55,7 +57,12 @@ def overlap_counts(
 
 
 def similar_sets(
-    members: DataFrame, set_id: str, element: str, min_shared: int, min_jaccard: Fraction, basket_size: int = BASKET_SIZE
+    members: DataFrame,
+    set_id: str,
+    element: str,
+    min_shared: int,
+    min_jaccard: Fraction,
+    basket_size: int = BASKET_SIZE,
 ) -> DataFrame:
     """All ``set_a < set_b`` that share at least ``min_shared`` elements and ``min_jaccard`` of their union.
 
@@ -70,7 +77,7 @@ def similar_sets(
 
     sized = with_group_totals(members, [set_id], size=F.count("*")).where(F.col("size") >= min_shared)
     spread = stash(with_group_totals(reusable(sized), [element], reach=F.count("*")).where(F.col("reach") > 1))
-    sizes = spread.select(set_id, "size").distinct()
+    sizes = reusable(spread.select(set_id, "size").distinct())
 
     def candidates(kept: DataFrame) -> DataFrame:
         return describe_both(overlap_counts(kept, set_id, element, basket_size=basket_size), sizes, set_id, "size")
@@ -89,7 +96,8 @@ def similar_sets(
     hopeful = stash(met.where(similar(at_best)))
 
     both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("holder", set_id)
-    probes = lookup(hopeful.select("set_a", "set_b", both_ways), held.select(F.col(set_id).alias("holder"), element), ["holder"])
+    held_elements = held.select(F.col(set_id).alias("holder"), element)
+    probes = lookup(hopeful.select("set_a", "set_b", both_ways), held_elements, ["holder"])
     found = lookup(probes, widespread.select(set_id, element), [set_id, element], "left_semi")
     late = found.groupBy("set_a", "set_b").agg(F.count_distinct(element).alias("shared_late"))
     counted = hopeful.join(late, ["set_a", "set_b"], "left")

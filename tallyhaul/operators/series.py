@@ -1,6 +1,6 @@
 """Series over numbered calendar steps (days, weeks or months).
 
-Each series is reduced to one row per step before any window runs over it, so a window's size is bounded by the
+Each series is reduced to one entry per step before it is gathered in a task, so its size is bounded by the
 calendar, however many rows its key has.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 
 
@@ -33,13 +34,13 @@ def active_steps(rows: DataFrame, keys: Sequence[str], member: str, step: str) -
 
     ``first_step``, ``previous_step`` and ``next_step`` tell where else that member occurs under the same key.
     """
-    history = Window.partitionBy(*keys, member).orderBy(step)
-    neighbours = {
-        "first_step": F.first(step).over(history.rowsBetween(Window.unboundedPreceding, 0)),
-        "previous_step": F.lag(step).over(history),
-        "next_step": F.lead(step).over(history),
-    }
-    return rows.select(*keys, member, step).distinct().withColumns(neighbours)
+    # The set holds each step once and is merged on the map side, so a member's rows cost one small shuffle.
+    members = rows.groupBy(*keys, member).agg(F.sort_array(F.collect_set(step)).alias("_steps"))
+    at = F.col("_at")
+    neighbours = named(
+        first_step=F.get("_steps", 0), previous_step=F.get("_steps", at - 1), next_step=F.get("_steps", at + 1)
+    )
+    return members.select("*", F.posexplode("_steps").alias("_at", step)).select(*keys, member, step, *neighbours)
 
 
 def rolling_distinct(rows: DataFrame, keys: Sequence[str], member: str, step: str, **widths: int) -> DataFrame:

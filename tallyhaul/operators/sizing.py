@@ -9,6 +9,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from tallyhaul.functions.measures import add_up
 from tallyhaul.sources.scratch import stash
 
-SMALL_INPUT = ("spark.tallyhaul.smallInputBytes", "32m")
+SMALL_INPUT = ("spark.tallyhaul.smallInputBytes", "10m")
 ROWS_PER_TASK = ("spark.tallyhaul.hotKeyRows", "250000")
 BROADCAST_LIMIT = ("spark.sql.autoBroadcastJoinThreshold", "10m")
 
@@ -59,15 +60,18 @@ def reusable(rows: DataFrame) -> DataFrame:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and say whether they lie within the session's broadcast limit."""
     limit = _byte_setting(rows, BROADCAST_LIMIT)
-    if limit <= 0:
-        return False
+    return limit > 0 and _measured_bytes(rows) <= limit
+
+
+@lru_cache(maxsize=8)
+def _measured_bytes(rows: DataFrame) -> int:
     widths = [F.lit(8 * (len(rows.columns) + 1))]
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             widths.append(F.octet_length(field.name))
         elif not isinstance(field.dataType, T.AtomicType):
             widths.append(F.octet_length(F.col(field.name).cast("string")))
-    return (rows.agg(F.sum(add_up(widths))).first()[0] or 0) <= limit
+    return rows.agg(F.sum(add_up(widths))).first()[0] or 0
 
 
 @dataclass(frozen=True)

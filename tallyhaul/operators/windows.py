@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName, named
@@ -125,16 +125,19 @@ def _by_group_size(rows: DataFrame, keys: Sequence[str], for_ordinary: Step, for
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    # The input partition breaks ties, so that even identical rows are spread over blocks.
+    sequence = [*keys, *order, _BLOCK]
+    ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(shuffle_partitions(rows), *sequence)
+    places = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     # Range bounds come from a random sample, so the blocks are stashed to be the same for every reader.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order).sortWithinPartitions(*keys, *order)
-    return stash(ranged.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    return stash(ranged.sortWithinPartitions(*sequence).withColumns(places))
 
 
-def _block_order(keys: Sequence[str]):
+def _block_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION)
 
 
-def _earlier_blocks(keys: Sequence[str]):
+def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -41,21 +41,22 @@ def financial(scope: Scope, *grains: Span) -> DataFrame:
     """Sales, order value, customers, refunds and the implied exchange rate of delivered orders."""
     orders = scope.periods(scope.sources.orders.where(is_delivered()), "order_created_date", *grains)
     amounts = {
-        "orders": count_copies(),
-        "price": sum_copies("provider_price_before_discount"),
-        "gmv": sum_copies("order_gmv"),
-        "gmv_eur": sum_copies("order_gmv_eur"),
-        "refunded": sum_copies("total_refunded_amount"),
+        "price": "provider_price_before_discount",
+        "gmv": "order_gmv",
+        "gmv_eur": "order_gmv_eur",
+        "refunded": "total_refunded_amount",
     }
-    # Going through one row per customer gives both distinct counts without tripling the shuffled rows.
-    customers = orders.groupBy(*PERIOD_KEYS, "user_id").agg(
-        *named(**amounts, activated=F.bool_or("is_first_delivery_order"))
-    )
-    totals = customers.groupBy(*PERIOD_KEYS).agg(
-        *(F.sum(name).alias(name) for name in amounts),
-        F.count(F.when(F.col("activated"), F.col("user_id"))).alias("users_activated"),
-        F.count("user_id").alias("active_users"),
+    # Only ids go through the shuffle by customer. Two distinct counts beside the sums would send every sum
+    # through it as well, twice, which costs more than reading the ids in a scan of their own.
+    customers = orders.groupBy(*PERIOD_KEYS, "user_id").agg(F.bool_or("is_first_delivery_order").alias("activated"))
+    figures = named(
+        orders=count_copies(),
+        **{name: sum_copies(column) for name, column in amounts.items()},
+        users_activated=F.count(F.when(F.col("activated"), F.col("user_id"))),
+        active_users=F.count("user_id"),
     )
+    sales = orders.select(*PERIOD_KEYS, COPIES, *amounts.values())
+    totals = stack(sales, customers).groupBy(*PERIOD_KEYS).agg(*figures)
     return totals.withColumns(
         {
             "period": period_label(),

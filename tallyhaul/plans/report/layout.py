@@ -121,9 +121,10 @@ CUSTOMER_REVIEWS = Section(
 )
 
 PERIOD_SECTIONS = (FINANCIAL, OPERATIONAL, FAILED_ORDERS, FAILED_REASONS, CAMPAIGNS, QUALITY)
+TOP_LEVEL_SECTIONS = (CURRENT_QUALITY, TOP_STORES, NETWORK_STORES, STORE_PANEL, CUSTOMER_REVIEWS)
 
 # The document's lists by path, in the order in which they are written. The header's fields come before them.
 DOCUMENT_LISTS = {
     **{f"{grain}.{section.name}": section for grain in ("monthly", "weekly") for section in PERIOD_SECTIONS},
-    **{section.name: section for section in (CURRENT_QUALITY, TOP_STORES, NETWORK_STORES, STORE_PANEL, CUSTOMER_REVIEWS)},
+    **{section.name: section for section in TOP_LEVEL_SECTIONS},
 }

@@ -64,6 +64,7 @@ class Scope:
         if not 0 < len(reports) <= MAX_REQUESTS:
             raise ValueError(f"One pass computes from 1 to {MAX_REQUESTS} reports, not {len(reports)}")
         self.sources, self.reports = sources, dict(reports)
+        self._store_frames: dict[tuple, DataFrame] = {}
 
     @classmethod
     def single(cls, spark: SparkSession, data_dir: str, settings: ReportSettings) -> Scope:
@@ -91,9 +92,9 @@ class Scope:
         """The rows of each report's stores whose ``moment`` lies in one of the spans, with their ``copies``."""
         # Bounds that hold for all reports are literals, which prune files before any join.
         reachable = [_between(moment, self._outer(min, span.first), self._outer(max, span.last)) for span in spans]
-        differing = sorted({name for span in spans for name in (span.first, span.last) if self._differs(name)})
-        stores = self.catalogue(live).groupBy(REQUEST, "provider_id", *differing).agg(F.count("*").alias(COPIES))
-        matched = lookup(rows.where(reduce(operator.or_, reachable)), stores, ["provider_id"])
+        bounds = {name for span in spans for name in (span.first, span.last)}
+        differing = tuple(name for name in _BOUNDS if name in bounds and self._differs(name))
+        matched = lookup(rows.where(reduce(operator.or_, reachable)), self._stores(live, differing), ["provider_id"])
         if not differing:
             return matched
         return matched.where(reduce(operator.or_, (self._within(moment, span) for span in spans)))
@@ -118,6 +119,13 @@ class Scope:
             return rows.orderBy(*order).limit(count)
         return top_per_group(rows, [REQUEST], order, count, "_place").drop("_place")
 
+    def _stores(self, live: bool, bounds: tuple[str, ...]) -> DataFrame:
+        """The catalogue with ``copies`` per store. Sections get the same frame, so its size is measured once."""
+        if (live, bounds) not in self._store_frames:
+            stores = self.catalogue(live).groupBy(REQUEST, "provider_id", *bounds)
+            self._store_frames[live, bounds] = stores.agg(F.count("*").alias(COPIES))
+        return self._store_frames[live, bounds]
+
     def _values(self, name: str) -> list:
         return [getattr(settings, name) for settings in self.reports.values()]
 
@@ -127,9 +135,11 @@ class Scope:
     def _outer(self, pick: Callable, bound: str | None) -> Column | None:
         return None if bound is None else F.lit(pick(self._values(bound)))
 
+    def _bound(self, name: str | None) -> Column | None:
+        return F.col(name) if self._differs(name) else self._outer(min, name)
+
     def _within(self, moment: str, span: Span) -> Column:
-        first, last = (F.col(name) if self._differs(name) else self._outer(min, name) for name in (span.first, span.last))
-        return _between(moment, first, last)
+        return _between(moment, self._bound(span.first), self._bound(span.last))
 
 
 def _between(moment: str, first: Column, last: Column | None) -> Column:

@@ -12,7 +12,7 @@ from tallyhaul.functions.periods import day_label
 from tallyhaul.functions.quality import quality_sums, rounded_quality
 from tallyhaul.operators.joins import fetch
 from tallyhaul.operators.sizing import reusable
-from tallyhaul.operators.windows import with_group_totals
+from tallyhaul.operators.windows import top_per_group, with_group_totals
 from tallyhaul.plans.report.kpis import METRIC_WEEKLY
 from tallyhaul.plans.report.layout import CUSTOMER_REVIEWS, TOP_STORES
 from tallyhaul.plans.report.scope import PREVIOUS_MONTH, REQUEST, WEEKLY, Scope
@@ -90,9 +90,10 @@ def newest_reviews(scope: Scope, count: int = NEWEST_REVIEW_COUNT) -> DataFrame:
     written = scope.sources.reviews.where(is_counted_review() & has_comment())
     reviews = _labelled(scope.periods(written, "created_date", WEEKLY, live=True))
     reviews = reviews.select(*_STORE, "period", "order_id", "rating_value", "comment", "created")
-    # Repeated catalogue rows only push a review further back, so the cut can be made before joining them, too.
+    # A review shows once per catalogue row. Only the first reviews, and each store's first rows, can make the cut.
     candidates = scope.first(reviews, CUSTOMER_REVIEWS.sort_order(without=_NAME), count)
-    newest = reusable(scope.first(candidates.join(network(scope), _STORE), CUSTOMER_REVIEWS.sort_order(), count))
+    listings = top_per_group(network(scope), _STORE, _NAME, count, "listing_no")
+    newest = reusable(scope.first(candidates.join(listings, _STORE), CUSTOMER_REVIEWS.sort_order(), count))
     codes = scope.sources.orders.select("order_id", "order_reference_id")
     return fetch(newest, codes, "order_id").withColumn("created_at", F.col("created").cast("string"))
 

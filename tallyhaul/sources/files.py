@@ -45,6 +45,8 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"There is no file {path}")
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 

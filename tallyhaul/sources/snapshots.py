@@ -31,6 +31,7 @@ class Commit:
     """One state of a table: the folder of each part (None if it has no rows), and its writer's progress mark."""
 
     number: int = 0
+    file_format: str = "parquet"
     schema: dict | None = None
     parts: dict[str, str | None] = field(default_factory=dict)
     mark: int | None = None
@@ -77,7 +78,7 @@ class SnapshotTable:
         folders = self._folders(commit, parts)
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(kept.dataType).alias(kept.name) for kept in schema))
-        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self._data)
+        reader = self.spark.read.format(commit.file_format).schema(schema).option("basePath", self._data)
         return reader.load(folders).select(*schema.names)
 
     def current_folders(self) -> list[str]:
@@ -99,7 +100,7 @@ class SnapshotTable:
             if strays := sorted(written.keys() - emptied.keys()):
                 raise ValueError(f"Rows for {self.folder} lie outside the parts being replaced: {strays}")
             kept = before.parts | emptied
-        self._commit(Commit(before.number + 1, rows.schema.jsonValue(), kept | written, mark))
+        self._commit(Commit(before.number + 1, self._format, rows.schema.jsonValue(), kept | written, mark))
 
     def parts_of(self, rows: DataFrame) -> list:
         """The parts that ``rows`` fall in: one value per folder, however many rows there are."""

@@ -13,12 +13,12 @@ from tallyhaul.operators.writing import upsert
 from tallyhaul.sources.scratch import stashed
 from tallyhaul.sources.snapshots import SnapshotTable
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Without watermarks state only grows, so it belongs on disk. A session's own choices take precedence.
 STATE_DEFAULTS = {
-    STATE_STORE: ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_failed, present
-from tallyhaul.functions.measures import COPIES, as_double, count_copies, or_zero, percent, ratio, sum_copies
+from tallyhaul.functions.measures import COPIES, as_double, count_copies, percent, ratio, sum_copies
 from tallyhaul.functions.periods import day_label, day_of, week_of
 from tallyhaul.operators.joins import stack
 from tallyhaul.operators.writing import clustered
@@ -19,6 +16,7 @@ from tallyhaul.plans.loads.corrections import winning_change
 from tallyhaul.sources.scratch import scratch_folder
 from tallyhaul.sources.tables import Sources, read_stream
 from tallyhaul.streaming.live_table import LiveTable
+from tallyhaul.streaming.repeats import count_repeats, first_seen
 
 ALERT_MIN_ORDERS = 5
 ALERT_FAILED_PCT = 25
@@ -39,9 +37,11 @@ class WeeklyFinancials(LiveTable):
         sold = with_partner(delivered(orders, "order_created_date"), self._stores)
         sold = sold.withColumn("period", day_label(week_of("order_created_date")))
         # Streams have no distinct count. One state row per customer and week gives it without any large set.
-        customers = sold.where(present("user_id")).select(*self.keys, "user_id").dropDuplicates()
+        customers = first_seen(sold.where(present("user_id")).select(*self.keys, "user_id"))
         count, gmv = count_copies(), sum_copies("order_gmv")
-        figures = named(orders=count, gmv_local=as_double(gmv), aov_local=ratio(gmv, count), active_users=F.count("user_id"))
+        figures = named(
+            orders=count, gmv_local=as_double(gmv), aov_local=ratio(gmv, count), active_users=F.count("user_id")
+        )
         return stack(sold.select(*self.keys, COPIES, "order_gmv"), customers).groupBy(*self.keys).agg(*figures)
 
 
@@ -77,14 +77,15 @@ class FailureReasons(LiveTable):
         """Newly matched resolutions, from two streams. Unmatched rows wait in the join's checkpointed state."""
         failed = orders.where(is_failed() & present("order_created_date"))
         weeks = failed.select("order_id", day_label(week_of("order_created_date")).alias("period"))
-        return _count_repeats(resolutions.where(present("order_id")).select("order_id", "reason", "actor_type")).join(weeks, "order_id")
+        reasons = resolutions.where(present("order_id")).select("order_id", "reason", "actor_type")
+        return count_repeats(reasons, reasons.columns, "cnt").join(weeks, "order_id")
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Add the new matches to the stored counts of their weeks."""
         weeks = self.table.parts_of(rows)
         if self.table.exists():
             rows = stack(rows, self.table.read(weeks))
-        counts = rows.groupBy(*self.keys).agg(or_zero(F.sum("cnt")).alias("cnt"))
+        counts = rows.groupBy(*self.keys).agg(F.sum("cnt").alias("cnt"))
         self.table.replace(clustered(counts, self.table), weeks, batch_id)
 
 
@@ -102,7 +103,7 @@ class LatestOrders(LiveTable):
         """From a stream of changes."""
         state = named(winner=winning_change(), change_count=F.count("*"))
         return (
-            changes.dropDuplicates(["change_id"])
+            first_seen(changes, ["change_id"])
             .groupBy("order_id")
             .agg(*state)
             .select("order_id", "change_count", "winner.*", day_of("winner.changed_at").alias("changed_on"))
@@ -112,7 +113,8 @@ class LatestOrders(LiveTable):
 
 def stream_financial_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the orders into a table of every partner's weekly sales and customers, and returns it."""
-    job = WeeklyFinancials(spark, scratch_folder(spark, "weekly-financials"), Sources.from_folder(spark, data_dir).stores)
+    stores = Sources.from_folder(spark, data_dir).stores
+    job = WeeklyFinancials(spark, scratch_folder(spark, "weekly-financials"), stores)
     return job.catch_up(read_stream(spark, data_dir, "orders_fact"))
 
 
@@ -142,18 +144,3 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_gmv",
         "total_refunded_amount",
     )
-
-
-def _count_repeats(rows: DataFrame) -> DataFrame:
-    """Merge equal rows within each Arrow batch into one with a ``cnt``, without a shuffle.
-
-    A stream join has no map-side combine, so one resolution sent over and over would otherwise flood one task.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.schema.names
-            counted = pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns([*names, "cnt"]).to_batches()
-
-    return rows.mapInArrow(combine, rows.withColumn("cnt", F.lit(None).cast("long")).schema)

@@ -16,6 +16,7 @@ from tallyhaul.settings import REPORT_WEEKS
 from tallyhaul.sources.scratch import scratch_folder, stashed
 from tallyhaul.sources.tables import Sources, read_stream
 from tallyhaul.streaming.live_table import LiveTable
+from tallyhaul.streaming.repeats import first_seen
 
 BURST_GAP = timedelta(hours=72)
 BURST_MIN_COMPLAINTS = 2
@@ -34,7 +35,7 @@ class ComplaintFeed(LiveTable):
 
     def updates(self, reviews: DataFrame) -> DataFrame:
         """The complaints in a stream of reviews that have not been seen before."""
-        return _complaints(reviews).where(has_comment()).select(*self.keys).dropDuplicates()
+        return first_seen(_complaints(reviews).where(has_comment()).select(*self.keys))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Look up the batch's order codes and append it."""
@@ -57,7 +58,9 @@ class RatingWindows(LiveTable):
         # Spark's sliding window() is aligned to UTC instants; dates keep the Mondays right in any time zone.
         starts = F.array(*(F.date_sub(week_of("created_date"), 7 * weeks) for weeks in range(REPORT_WEEKS)))
         figures = named(
-            reviews_count=F.count("*"), avg_review_rating=F.avg("rating_value"), comments_count=F.count_if(has_comment())
+            reviews_count=F.count("*"),
+            avg_review_rating=F.avg("rating_value"),
+            comments_count=F.count_if(has_comment()),
         )
         counted = reviews.where(present("provider_id", "created_date") & is_counted_review())
         return counted.withColumn("window_start", F.explode(starts)).groupBy(*self.keys).agg(*figures)
@@ -75,7 +78,7 @@ class ComplaintBursts(LiveTable):
 
     def updates(self, reviews: DataFrame) -> DataFrame:
         """The complaints in a stream of reviews that have not been seen before."""
-        return _complaints(reviews).where(present("created")).select("provider_id", "order_id", "created").dropDuplicates()
+        return first_seen(_complaints(reviews).where(present("created")).select("provider_id", "order_id", "created"))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Join the new complaints up with their stores' stored runs, and rewrite the runs that change."""
@@ -125,6 +128,9 @@ def _changed_runs(pieces: DataFrame) -> DataFrame:
     run = Window.partitionBy("provider_id", "run")
     total = F.when(F.col("first_at") == F.col("run"), F.sum("complaints").over(run)).otherwise(0)
     merged = named(
-        last_at=F.max("last_at").over(run), complaints=total, month=month_of("first_at"), is_new=F.bool_or("is_new").over(run)
+        last_at=F.max("last_at").over(run),
+        complaints=total,
+        month=month_of("first_at"),
+        is_new=F.bool_or("is_new").over(run),
     )
     return placed.select("provider_id", "first_at", *merged).where("is_new").drop("is_new").distinct()
