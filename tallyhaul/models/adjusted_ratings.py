@@ -24,7 +24,8 @@ def adjusted_ratings(reviews: DataFrame, orders: DataFrame, iterations: int = IT
     """
     valid = reviews.where(present("provider_id", "order_id") & has_valid_stars() & is_counted_review())
     signed = lookup(valid, orders.where(present("user_id")).select("order_id", "user_id"), ["order_id"])
-    cells = stash(signed.groupBy("user_id", "provider_id").agg(*named(reviews=F.count("*"), stars=F.sum("rating_value"))))
+    tallies = named(reviews=F.count("*"), stars=F.sum("rating_value"))
+    cells = stash(signed.groupBy("user_id", "provider_id").agg(*tallies))
     plain_mean = ratio(F.sum("stars"), F.sum("reviews"))
     overall = cells.agg(plain_mean).first()[0] or 0.0
 

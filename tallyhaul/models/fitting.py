@@ -22,7 +22,7 @@ def with_probability(training: DataFrame, scored: DataFrame, name: str, **parame
     """Add to ``scored`` the chance of label 1 under a logistic regression on ``training``; 0.5 if that is empty."""
     if training.isEmpty():
         return scored.withColumn(name, F.lit(0.5))
-    regression = LogisticRegression(**{"family": "binomial", "regParam": 1e-3, "maxIter": 30, "tol": 1e-4, **parameters})
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).setParams(**parameters)
     model = regression.fit(training)
     # The training summary refers to the session, which Spark 4.1 cannot ship to tasks once it has observed a metric.
     model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())

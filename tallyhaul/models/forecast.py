@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.settings import REPORT_WEEKS, STANDARD_REPORT, ReportSettings
@@ -29,13 +28,14 @@ def forecast_orders(orders: DataFrame, first_monday: date, weeks: int = REPORT_W
     the whole marketplace. The decay is the one that would have done best on the weeks just before the forecast.
     """
     week = F.floor(F.datediff("order_created_date", F.lit(first_monday)) / 7).cast("int")
-    sold = delivered(orders, "provider_id").where(F.col("order_created_date") < F.date_add(F.lit(first_monday), 7 * weeks))
+    sold = delivered(orders, "provider_id").where(F.col("order_created_date") < first_monday + timedelta(weeks=weeks))
     counts = stash(sold.groupBy("provider_id", week.alias("week")).agg(F.count("*").alias("orders")))
     history = counts.where(F.col("week") < 0)
 
     growth = _weekly_growth(history)
     trials = _project(history.withColumn("week", F.col("week") + weeks), weeks, growth, DECAYS)
-    errors = trials.agg(*(F.sum(F.abs(F.col("forecasts")[index] - F.col("actual"))) for index in range(len(DECAYS)))).first()
+    misses = [F.abs(F.col("forecasts")[index] - F.col("actual")) for index in range(len(DECAYS))]
+    errors = trials.agg(*map(F.sum, misses)).first()
     decay = min(DECAYS, key=lambda candidate: errors[DECAYS.index(candidate)] or 0.0)
     return _project(counts, weeks, growth, (decay,)).select(
         "provider_id",
@@ -60,11 +60,12 @@ def _weekly_growth(history: DataFrame) -> float:
 def _project(counts: DataFrame, weeks: int, growth: float, decays: tuple[float, ...]) -> DataFrame:
     """Per store and week from 0: the ``actual`` count and one forecast per decay, made from negative weeks only."""
     age = F.when(F.col("week") < 0, -1 - F.col("week"))
+    actuals = [or_zero(F.sum(F.when(F.col("week") == week, F.col("orders")))) for week in range(weeks)]
     stores = counts.groupBy("provider_id").agg(
         (F.max(age) + 1).alias("weeks_open"),
         F.min(age).alias("weeks_silent"),
         F.array(*(F.sum(F.col("orders") * F.pow(decay * growth, age)) for decay in decays)).alias("weighted"),
-        F.array(*(or_zero(F.sum(F.when(F.col("week") == week, F.col("orders")))) for week in range(weeks))).alias("actuals"),
+        F.array(*actuals).alias("actuals"),
     )
 
     def forecast(index: int, decay: float) -> Column:

@@ -23,9 +23,10 @@ def segment_stores(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     K-means can settle on a poor split, so it starts from each of ``SEEDS`` and the tightest result is kept.
     """
-    conditions = {"failed_share": is_failed(), "late_share": F.col("is_late_delivery"), "bad_share": F.col("is_bad_order")}
-    shares = {name: ratio(F.count_if(condition), F.count("*")) for name, condition in conditions.items()}
-    profiles = orders.where(present("provider_id")).groupBy("provider_id").agg(*named(total_placed=F.count("*"), **shares))
+    marks = {"failed_share": is_failed(), "late_share": F.col("is_late_delivery"), "bad_share": F.col("is_bad_order")}
+    shares = {name: ratio(F.count_if(mark), F.count("*")) for name, mark in marks.items()}
+    profile = named(total_placed=F.count("*"), **shares)
+    profiles = orders.where(present("provider_id")).groupBy("provider_id").agg(*profile)
     stores = stash(profiles.where(F.col("total_placed") >= MIN_ORDERS))
 
     axes = [F.ln("total_placed"), *map(F.col, shares)]
@@ -36,7 +37,8 @@ def segment_stores(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     scaled = [ratio(axis - mean, F.lit(deviation)) for axis, mean, deviation in zip(axes, means, deviations)]
     points = stores.select("*", feature_vector(scaled))
 
-    models = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points) for seed in SEEDS]
+    k_means = KMeans(k=segments, solver="row", maxIter=100, tol=0.01, predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(points) for seed in SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -1,9 +1,9 @@
 """The recurring themes of written reviews, across languages.
 
-A review often makes several points, so themes are found among its sentences, by clustering their TF-IDF vectors.
+A review often makes several points, so themes are found among its sentences, by clustering the words they use.
 Languages share no words and therefore no clusters. A small glossary bridges them: a cluster joins the theme whose
-stems most of its sentences use, and brings its other wordings along. Any other cluster is a theme of its own,
-named by its leading words, so subjects that nobody foresaw still surface.
+stems most of its sentences use. Any other cluster joins a larger one with similar words, or else is a theme of its
+own, named by its leading words, so that subjects nobody foresaw still surface.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,16 +29,18 @@ from tallyhaul.plans.catalogue import PARTNER, with_partner
 from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
-CLUSTERS = 96
+CLUSTERS = 128
 VOCABULARY = 4096
-WORDS_IN_NAME = 3
+WORDS_IN_NAME = 6
 WORDINGS_SHOWN = 6
+MIN_SIMILARITY = 0.55
 SENTENCE_END = r"[.!?;\n]+"
+APOSTROPHES = "'’ʼ"
 
 # Beginnings of English, Ukrainian and Polish words for the usual subjects of a delivery review.
 GLOSSARY = {
     "delivery time": "quick fast slow wait delay minute швидк довго чека запізн хвилин szybk spóźn czeka minut",
-    "courier": "courier rider кур kurier",
+    "courier": "courier rider курєр kurier",
     "temperature": "cold warm hot холод тепл гаряч zimn ciepł gorąc",
     "freshness": "fresh stale expired rotten свіж термін зіпсов прострочен śwież nieśwież termin",
     "taste": "tast delicious смач смак smaczn smak pyszn",
@@ -50,6 +53,14 @@ GLOSSARY = {
 }
 
 
+class _Cluster(NamedTuple):
+    """A cluster's number, a frequent sentence in it, and the glossary theme that most of its sentences use."""
+
+    number: int
+    example: list[str]
+    theme: str | None
+
+
 def monthly_themes(
     reviews: DataFrame, stores: DataFrame, clusters: int = CLUSTERS, glossary: Mapping[str, str] = GLOSSARY
 ) -> DataFrame:
@@ -60,7 +71,8 @@ def monthly_themes(
     keys = [*PARTNER, "month"]
     written = reviews.where(present("created_date") & is_counted_review() & has_comment())
     sentences = with_partner(written, stores).withColumn("sentence", F.explode(F.split("comment", SENTENCE_END)))
-    phrased = sentences.withColumns({"month": month_of("created_date"), "phrase": F.array_join(words("sentence"), " ")})
+    phrase = F.array_join(words(F.translate("sentence", APOSTROPHES, "")), " ")
+    phrased = sentences.withColumns({"month": month_of("created_date"), "phrase": phrase})
     stars = F.when(has_valid_stars(), F.col("rating_value"))
     tallies = named(mentions=count_copies(), stars=sum_copies(stars), starred=count_copies(has_valid_stars()))
     mentions = stash(phrased.where(F.col("phrase") != "").groupBy(*keys, "phrase").agg(*tallies))
@@ -90,38 +102,49 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_theme(mentions: DataFrame, clusters: int, glossary: Mapping[str, str]) -> DataFrame:
-    """Fit clusters to the distinct phrases, weighted by how often they occur, and label every row by its phrase."""
+    """Fit clusters to all phrases, weighted by how often they occur, and label each with its cluster's theme."""
     if mentions.isEmpty():
         return mentions.withColumns({"theme": F.lit(""), "wordings": F.lit("")})
-    tokens = F.split("phrase", " ")
-    phrases = stash(mentions.groupBy("phrase").agg(F.sum("mentions").alias("mentions"))).withColumn("words", tokens)
+    phrases = mentions.withColumn("words", F.split("phrase", " "))
     stages = [
         CountVectorizer(inputCol="words", outputCol="occurs", vocabSize=VOCABULARY, binary=True),
         Normalizer(inputCol="occurs", outputCol="features"),
-        KMeans(k=clusters, seed=1, maxIter=10, tol=0.01, weightCol="mentions", predictionCol="cluster"),
+        # The default solver fails when there are fewer distinct phrases than clusters.
+        KMeans(k=clusters, solver="row", seed=1, maxIter=10, tol=0.01, weightCol="mentions", predictionCol="cluster"),
     ]
     model = Pipeline(stages=stages).fit(phrases)
-    themes, wordings = _name_clusters(model, phrases, glossary)
+    clustered, centres = model.transform(phrases), np.array(model.stages[-1].clusterCenters())
+    themes, wordings = _name_clusters(_describe_clusters(clustered, glossary), centres, model.stages[0].vocabulary)
     labels = {"theme": F.get(F.lit(themes), "cluster"), "wordings": F.get(F.lit(wordings), "cluster")}
-    return model.transform(mentions.withColumn("words", tokens)).withColumns(labels)
+    return clustered.withColumns(labels)
 
 
-def _name_clusters(model: PipelineModel, phrases: DataFrame, glossary: Mapping[str, str]) -> tuple[list[str], list[str]]:
-    """Each cluster's theme, and that theme's wordings."""
-    vocabulary, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
-    leading = [_leading_words(centre, vocabulary) for centre in centres]
+def _describe_clusters(clustered: DataFrame, glossary: Mapping[str, str]) -> list[_Cluster]:
+    """The clusters, largest first."""
     patterns = [rf"(^| )({'|'.join(map(re.escape, stems.split()))})" for stems in glossary.values()]
     votes = [F.sum(F.when(F.col("phrase").rlike(pattern), F.col("mentions")).otherwise(0)) for pattern in patterns]
-    tallies = model.transform(phrases).groupBy("cluster").agg(F.sum("mentions"), F.array(*votes)).collect()
-
-    themes, members = list(leading), defaultdict(list)
-    for cluster, size, support in sorted(tallies, key=lambda tally: (-tally[1], tally[0])):
-        if 2 * max(support, default=0) > size:
-            themes[cluster] = list(glossary)[support.index(max(support))]
-        members[themes[cluster]].append(leading[cluster])
-    return themes, ["; ".join(list(dict.fromkeys(members[theme]))[:WORDINGS_SHOWN]) for theme in themes]
-
-
-def _leading_words(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:WORDS_IN_NAME]
-    return " ".join(sorted(vocabulary[index] for index in heaviest if 2 * centre[index] >= centre.max()))
+    tallies = clustered.groupBy("cluster").agg(F.sum("mentions"), F.max_by("words", "mentions"), F.array(*votes))
+    described = []
+    for number, size, example, support in sorted(tallies.collect(), key=lambda tally: (-tally[1], tally[0])):
+        most = max(support, default=0)
+        described.append(_Cluster(number, example, list(glossary)[support.index(most)] if 2 * most > size else None))
+    return described
+
+
+def _name_clusters(
+    clusters: Sequence[_Cluster], centres: np.ndarray, vocabulary: Sequence[str]
+) -> tuple[list[str], list[str]]:
+    """By cluster number: its theme, and that theme's wordings."""
+    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    similarity = directions @ directions.T
+    themes, wordings, larger = [""] * len(centres), defaultdict(list), []
+    for number, example, theme in clusters:
+        usual = {vocabulary[index] for index in np.flatnonzero(2 * centres[number] >= centres[number].max())}
+        wording = " ".join([word for word in example if word in usual][:WORDS_IN_NAME]) or "other"
+        nearest = max(larger, key=similarity[number].__getitem__, default=None)
+        if theme is None and nearest is not None and similarity[number, nearest] >= MIN_SIMILARITY:
+            theme = themes[nearest]
+        themes[number] = theme or wording
+        wordings[themes[number]].append(wording)
+        larger.append(number)
+    return themes, ["; ".join(list(dict.fromkeys(wordings[theme]))[:WORDINGS_SHOWN]) for theme in themes]

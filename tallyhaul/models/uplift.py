@@ -15,14 +15,14 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import add_up, as_double, ratio
 from tallyhaul.functions.periods import week_of
+from tallyhaul.operators.joins import lookup
 from tallyhaul.operators.sizing import reusable
-from tallyhaul.operators.windows import with_group_totals
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
 from tallyhaul.sources.schemas import CAMPAIGN_TYPES
 from tallyhaul.sources.tables import Sources
@@ -40,11 +40,8 @@ def uplift_by_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
 
     Extra orders are valued at the partner's typical order value.
     """
-    panel = _store_weeks(orders, stores)
-    # Stores open and close, so removing the week means brings back some of the store means; a further sweep helps.
-    for group in (_STORE, ["country_code", "week"], _STORE):
-        panel = _demeaned(reusable(panel), group)
-
+    # Stores open and close, so taking out the week means brings back a little of the store means.
+    panel = _less_store_means(_less_week_means(_less_store_means(_store_weeks(orders, stores))))
     products = [F.sum(F.col("weight") * F.col(a) * F.col(b)) for a, b in combinations_with_replacement(_VARIABLES, 2)]
     partners = panel.groupBy(*PARTNER).agg(
         F.array(*products).alias("products"),
@@ -54,12 +51,12 @@ def uplift_by_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
         F.percentile_approx("order_value", 0.5).alias("order_value"),
     )
     fits = F.posexplode(_ridge_fits(F.col("products"), F.col("freedom"))).alias("type_no", "fit")
-    effect, error, spend = F.col("fit")[0], F.col("fit")[1], F.get("spends", "type_no")
+    effect, error, spend = F.col("fit")[0], F.col("fit")[1], F.round(F.get("spends", "type_no"), 2)
     margin = CLEAR_AT_STANDARD_ERRORS * error
     results = named(
         campaign_type=F.get(F.lit(list(CAMPAIGN_TYPES)), "type_no"),
         store_weeks=F.col("store_weeks"),
-        spend_eur=as_double(spend),
+        spend_eur=spend,
         extra_orders_per_eur=effect,
         standard_error=error,
         extra_gmv_per_eur=effect * F.col("order_value"),
@@ -77,21 +74,31 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_weeks(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per partner, store and selling week. Busy stores weigh more, since their weeks are less noisy."""
-    spends = {kind: add_up([F.sum(f"platform_spend_{kind}"), F.sum(f"provider_spend_{kind}")]) for kind in CAMPAIGN_TYPES}
-    weeks = (
+    spends = {
+        kind: F.sum(add_up(as_double(f"{payer}_spend_{kind}") for payer in ("platform", "provider")))
+        for kind in CAMPAIGN_TYPES
+    }
+    store = Window.partitionBy(*_STORE)
+    return (
         delivered(orders, "order_created_date")
         .groupBy("provider_id", week_of("order_created_date").alias("week"))
         .agg(*named(orders=F.count("*"), order_value=F.avg("order_gmv_eur"), **spends))
         .join(partner_stores(stores), "provider_id")
         .withColumns({"log_orders": F.ln("orders"), **{f"{kind}_per_order": ratio(kind, "orders") for kind in spends}})
+        .withColumns({"weight": F.avg("orders").over(store), "weeks": F.count("*").over(store)})
     )
-    return with_group_totals(reusable(weeks), _STORE, weight=F.avg("orders"), weeks=F.count("*"))
 
 
-def _demeaned(panel: DataFrame, group: list[str]) -> DataFrame:
-    sums = {f"{name}_sum": F.sum(F.col(name) * F.col("weight")) for name in _VARIABLES}
-    centred = {name: F.col(name) - F.col(f"{name}_sum") / F.col("weights") for name in _VARIABLES}
-    return with_group_totals(panel, group, weights=F.sum("weight"), **sums).withColumns(centred).drop("weights", *sums)
+def _less_store_means(panel: DataFrame) -> DataFrame:
+    store = Window.partitionBy(*_STORE)
+    return panel.withColumns({name: F.col(name) - F.avg(name).over(store) for name in _VARIABLES})
+
+
+def _less_week_means(panel: DataFrame) -> DataFrame:
+    panel, market_week = reusable(panel), ["country_code", "week"]
+    means = {f"mean_{name}": F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _VARIABLES}
+    compared = lookup(panel, reusable(panel.groupBy(*market_week).agg(*named(**means))), market_week)
+    return compared.withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _VARIABLES}).drop(*means)
 
 
 def _ridge_fits(products: Column, freedom: Column) -> Column:
