@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, catalog=False)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep polling, e.g. '1 minute', instead of catching up once")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most input files per micro-batch")
 
     query = command("query", _query, output=False, catalog=False)

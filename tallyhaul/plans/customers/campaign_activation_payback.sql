@@ -1,5 +1,6 @@
 WITH activations AS (
-    SELECT DISTINCT ON (user_id) user_id, order_created_date AS day, (demand_incentives_local > 0) IS TRUE AS discounted,
+    SELECT DISTINCT ON (user_id) user_id, order_created_date AS day,
+        (demand_incentives_local > 0) IS TRUE AS discounted,
         list_sum(list_value(*COLUMNS('_spend_'))) AS spend
     FROM ($customer_orders)
     WHERE is_first_delivery_order

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_delivered, is_true, present
 from tallyhaul.operators.windows import last_before
 from tallyhaul.sources.tables import Sources
@@ -15,7 +16,7 @@ RECOVERY_DAYS = 28
 def recoveries(orders: DataFrame, within_days: int = RECOVERY_DAYS) -> DataFrame:
     """Each failed order with the customer's next delivered one, at any store, if that came soon enough."""
     decided = orders.where(present("user_id", "order_created_date", "order_state")).select(
-        "order_id", "user_id", "provider_id", F.col("order_created_date").alias("day"), is_delivered().alias("delivered")
+        "order_id", "user_id", "provider_id", *named(day=F.col("order_created_date"), delivered=is_delivered())
     )
     delivery = F.when(F.col("delivered"), F.struct("order_id", "day", "provider_id"))
     followed = last_before(decided, ["user_id"], [F.desc("day"), F.desc("order_id")], delivery, "next")

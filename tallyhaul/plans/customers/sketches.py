@@ -48,9 +48,8 @@ def estimate_returning(sketches: DataFrame) -> DataFrame:
     """From :func:`country_sketches`: the customers that each month shares with each later month."""
     last_month = F.max("month").over(Window.partitionBy("country_code"))
     later_months = F.explode(F.sequence(F.add_months("month", 1), "last_month", F.expr("interval 1 month")))
-    earlier = (
-        sketches.withColumn("last_month", last_month).where("month < last_month").withColumn("later_month", later_months)
-    )
+    not_last = sketches.withColumn("last_month", last_month).where("month < last_month")
+    earlier = not_last.withColumn("later_month", later_months)
     later = sketches.withColumnsRenamed({"month": "later_month", "customers": "later_customers"})
     return earlier.join(later, ["country_code", "later_month"]).select(
         "country_code",

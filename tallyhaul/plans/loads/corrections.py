@@ -47,7 +47,9 @@ def write_corrected_orders(orders: DataFrame, changes: DataFrame, folder: str) -
     return table.read()
 
 
-def restatements(orders: DataFrame, changes: DataFrame, stores: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def restatements(
+    orders: DataFrame, changes: DataFrame, stores: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Delivered orders, GMV and refunds before and after the changes, for partner months where one of them moves."""
     # One scan serves both sides: a stored order counts before, and after too unless it was changed.
     stored = orders.join(changed_ids(changes).withColumn("changed", F.lit(True)), "order_id", "left")
@@ -57,7 +59,9 @@ def restatements(orders: DataFrame, changes: DataFrame, stores: DataFrame, first
     )
     amounts = {"orders": F.lit(1), "gmv": F.col("order_gmv"), "refunded": F.col("total_refunded_amount")}
     figures = {
-        f"{name}_{side}": F.when(F.col(side), amount) for name, amount in amounts.items() for side in ("before", "after")
+        f"{name}_{side}": F.when(F.col(side), amount)
+        for name, amount in amounts.items()
+        for side in ("before", "after")
     }
     store_months = (
         delivered(versions)

@@ -20,11 +20,9 @@ def uses_campaign(kind: str) -> Column:
 
 def spend_by_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Per partner, month and campaign type in use: orders, each payer's euros and the merchant's share."""
-    cells = [
-        cell
-        for kind in CAMPAIGN_TYPES
-        for cell in (F.when(uses_campaign(kind), kind), F.col(f"platform_spend_{kind}"), F.col(f"provider_spend_{kind}"))
-    ]
+    cells = []
+    for kind in CAMPAIGN_TYPES:
+        cells += [F.when(uses_campaign(kind), kind), f"platform_spend_{kind}", f"provider_spend_{kind}"]
     uses = delivered(orders, "order_created_date").select(
         "provider_id",
         month_of("order_created_date").alias("month"),

@@ -22,12 +22,10 @@ def coverage_by_city(sources: Sources, first_day: date, last_day: date) -> DataF
     """
     stamp = F.col("metric_timestamp_local")
     selling = delivered(sources.orders).where(F.col("order_created_date").between(first_day, last_day))
-    online = sources.metrics.where((F.col("active_value") > 0) & (stamp >= first_day) & (stamp < last_day + timedelta(1)))
-    activity = (
-        stack(selling.select("provider_id", F.lit(True).alias("sold")), online.select("provider_id", F.lit(False).alias("sold")))
-        .groupBy("provider_id")
-        .agg(F.bool_or("sold").alias("sold"))
-    )
+    on_those_days = (stamp >= first_day) & (stamp < last_day + timedelta(days=1))
+    online = sources.metrics.where(on_those_days & (F.col("active_value") > 0))
+    signs_of_life = stack(selling.withColumn("sold", F.lit(True)), online.withColumn("sold", F.lit(False)))
+    activity = signs_of_life.groupBy("provider_id").agg(F.bool_or("sold").alias("sold"))
     listed = (
         sources.stores.where(present(*PARTNER))
         .groupBy(*PARTNER, "city_name", "provider_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.functions.measures import count_copies
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.percentiles import exact_percentiles
@@ -29,7 +30,7 @@ def partner_percentiles(orders: DataFrame, stores: DataFrame) -> DataFrame:
 def estimated_store_percentiles(orders: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Percentiles per store and month from mergeable summaries of bounded size; each is a time that occurred."""
     estimates = F.percentile_approx(MINUTES, list(PERCENTILES.values()), accuracy)
-    months = _timed(orders).groupBy("provider_id", "month").agg(F.count("*").alias("timed_orders"), estimates.alias("times"))
+    months = _timed(orders).groupBy("provider_id", "month").agg(*named(timed_orders=F.count("*"), times=estimates))
     columns = [F.col("times")[index].alias(name) for index, name in enumerate(PERCENTILES)]
     return months.select("provider_id", month_label("month").alias("period"), "timed_orders", *columns)
 

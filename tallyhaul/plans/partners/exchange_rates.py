@@ -25,7 +25,7 @@ def daily_exchange_rates(orders: DataFrame, stores: DataFrame, tolerance: float
         .groupBy(*keys, ratio("order_gmv", "order_gmv_eur").alias("rate"))
         .agg(*named(orders=F.count("*"), local=F.sum("order_gmv"), euros=F.sum("order_gmv_eur")))
     )
-    medians = exact_percentiles(rates, keys, "rate", "orders", median_rate=0.5).drop("orders")
+    medians = reusable(exact_percentiles(rates, keys, "rate", "orders", median_rate=0.5).drop("orders"))
     is_stray = F.abs(F.col("rate") - F.col("median_rate")) > tolerance * F.col("median_rate")
     figures = named(
         orders=F.sum("orders"),

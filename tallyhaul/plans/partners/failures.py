@@ -1,4 +1,8 @@
-"""The sales that failed orders cost, by reason."""
+"""What failed and refunded orders cost, by reason.
+
+An order with several reasons is shared equally among them, so a partner's amounts add up to its true total. A null
+reason means that the order is unexplained.
+"""
 
 from __future__ import annotations
 
@@ -8,38 +12,54 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_failed, present
 from tallyhaul.functions.measures import as_double, count_copies, or_zero, percent, sum_copies
+from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import lookup, stack
 from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import with_group_totals
-from tallyhaul.plans.catalogue import PARTNER, with_partner
+from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
 from tallyhaul.sources.tables import Sources
 
 
 def losses_by_reason(orders: DataFrame, resolutions: DataFrame, stores: DataFrame) -> DataFrame:
-    """Failed orders, lost GMV and share of failures per partner and reason; a null reason means unexplained.
-
-    An order with several reasons is shared equally among them, so a partner's losses add up to its failed GMV.
-    """
+    """Failed orders, lost GMV and share of failures per partner and reason."""
     failed = with_partner(orders.where(is_failed()).select("order_id", "provider_id", "order_gmv"), stores)
-    failed = reusable(failed)
-    reasons = reusable(resolutions.where(present("order_id", "reason")).select("order_id", "reason").distinct())
-    shares = with_group_totals(reasons, ["order_id"], reason_count=F.count("*"))
-    explained = lookup(shares, failed, ["order_id"])
-    unexplained = failed.join(reasons.select("order_id").distinct(), "order_id", "left_anti")
-
-    weight = 1 / F.coalesce("reason_count", F.lit(1))
     totals = named(
         failed_orders=count_copies(),
-        lost_gmv_local=sum_copies(as_double(or_zero("order_gmv")) * weight),
-        failures=sum_copies(weight),
-    )
-    by_reason = reusable(stack(explained, unexplained).groupBy(*PARTNER, "reason").agg(*totals))
-    return with_group_totals(by_reason, PARTNER, all_failures=F.sum("failures")).select(
-        *PARTNER, "reason", "failed_orders", "lost_gmv_local", percent("failures", "all_failures").alias("failure_share_pct")
+        lost_gmv_local=sum_copies(as_double(or_zero("order_gmv")) * F.col("part")),
+        failures=sum_copies("part"),
     )
+    by_reason = reusable(_per_reason(failed, resolutions).groupBy(*PARTNER, "reason").agg(*totals))
+    share = percent("failures", "all_failures").alias("failure_share_pct")
+    compared = with_group_totals(by_reason, PARTNER, all_failures=F.sum("failures"))
+    return compared.select(*PARTNER, "reason", "failed_orders", "lost_gmv_local", share)
+
+
+def refunds_by_reason(orders: DataFrame, resolutions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Refunded deliveries and the money paid back per partner, month and reason: the refund rate taken apart."""
+    refunded = delivered(orders, "order_created_date").where(F.col("total_refunded_amount") != 0)
+    details = named(month=month_of("order_created_date"), refund=as_double("total_refunded_amount"))
+    matched = with_partner(refunded.select("order_id", "provider_id", *details), stores)
+    totals = {"refunded_orders": count_copies(), "refunded_local": sum_copies(F.col("refund") * F.col("part"))}
+    months = _per_reason(matched, resolutions).groupBy(*PARTNER, "month", "reason").agg(*named(**totals))
+    return months.select(*PARTNER, month_label("month").alias("period"), "reason", *totals)
 
 
 def failure_reason_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GMV that each partner loses to each failure reason, with no order's value counted twice."""
     sources = Sources.from_folder(spark, data_dir)
     return losses_by_reason(sources.orders, sources.resolutions, sources.stores)
+
+
+def refund_reasons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each partner's delivered orders were refunded in each month, and for how much."""
+    sources = Sources.from_folder(spark, data_dir)
+    return refunds_by_reason(sources.orders, sources.resolutions, sources.stores)
+
+
+def _per_reason(orders: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Each order once per distinct ``reason``, with the ``part`` of it that falls to that reason."""
+    orders = reusable(orders)
+    reasons = reusable(resolutions.where(present("order_id", "reason")).select("order_id", "reason").distinct())
+    explained = lookup(with_group_totals(reasons, ["order_id"], reasons=F.count("*")), orders, ["order_id"])
+    unexplained = orders.join(reasons.select("order_id").distinct(), "order_id", "left_anti")
+    return stack(explained, unexplained).withColumn("part", 1 / F.coalesce("reasons", F.lit(1)))

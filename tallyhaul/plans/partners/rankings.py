@@ -37,7 +37,9 @@ def availability_ranking(metrics: DataFrame, stores: DataFrame) -> DataFrame:
     higher = ladder.rowsBetween(Window.unboundedPreceding, -1)
     whole = ladder.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     standings = named(
-        ahead=or_zero(F.sum("partners").over(higher)), points=F.sum("points").over(whole), weight=F.sum("weight").over(whole)
+        ahead=or_zero(F.sum("partners").over(higher)),
+        points=F.sum("points").over(whole),
+        weight=F.sum("weight").over(whole),
     )
     return lookup(partners, levels.select(*market, "level", *standings), [*market, "level"]).select(
         *PARTNER,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
@@ -19,7 +19,7 @@ from tallyhaul.functions.measures import (
 )
 from tallyhaul.functions.periods import month_label, month_of, quarter_label, quarter_of
 from tallyhaul.functions.quality import AVAILABILITY
-from tallyhaul.operators.joins import join_null_safe
+from tallyhaul.operators.joins import join_null_safe, lookup
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, with_partner
 from tallyhaul.sources.tables import Sources
 
@@ -30,32 +30,41 @@ ROLLUP_LEVELS = ("all", "country", "partner", "city")
 
 def monthly_scorecard(sources: Sources) -> DataFrame:
     """Orders, failures, GMV, customers, refunds, lateness, availability and stars per partner and month."""
-    keys = [*PARTNER, "month"]
+    keys, partners = [*PARTNER, "month"], partner_stores(sources.stores)
 
-    def by_month(rows: DataFrame, moment: str):
-        return with_partner(rows.where(present(moment)), sources.stores).withColumn("month", month_of(moment)).groupBy(keys)
+    def by_month(rows: DataFrame, moment: str) -> GroupedData:
+        matched = lookup(rows.where(present(moment)), partners, ["provider_id"])
+        return matched.withColumn("month", month_of(moment)).groupBy(keys)
 
-    placed, gmv = count_copies(), sum_copies(F.when(is_delivered(), F.col("order_gmv")))
+    placed, sold = count_copies(), count_copies(is_delivered())
+    gmv = sum_copies(F.when(is_delivered(), F.col("order_gmv")))
     order_figures = named(
         total_placed=placed,
         failed_rate_pct=percent(count_copies(is_failed()), placed),
         gmv_local=as_double(gmv),
-        active_users=F.count_distinct(F.when(is_delivered(), F.col("user_id"))),
         refund_rate_pct=percent(sum_copies(F.when(is_delivered(), F.col("total_refunded_amount"))), gmv),
-        late_delivery_rate=percent(count_copies(is_delivered() & F.col("is_late_delivery")), count_copies(is_delivered())),
+        late_delivery_rate=percent(count_copies(is_delivered() & F.col("is_late_delivery")), sold),
     )
     orders = by_month(sources.orders, "order_created_date").agg(*order_figures)
+    # Counted apart, so that the shuffle by customer carries ids only.
+    customers = by_month(delivered(sources.orders), "order_created_date").agg(*named(users=F.count_distinct("user_id")))
     metrics = by_month(sources.metrics, "metric_timestamp_local").agg(*AVAILABILITY.sums(F.col(COPIES)))
     reviews = by_month(sources.reviews.where(is_counted_review()), "created_date").agg(
         mean_copies("rating_value").alias("avg_review_rating")
     )
     return (
-        orders.join(metrics, keys, "left")
+        orders.join(customers, keys, "left")
+        .join(metrics, keys, "left")
         .join(reviews, keys, "left")
         .select(
             *PARTNER,
             month_label("month").alias("period"),
-            *orders.columns[len(keys) :],
+            "total_placed",
+            "failed_rate_pct",
+            "gmv_local",
+            or_zero("users").alias("active_users"),
+            "refund_rate_pct",
+            "late_delivery_rate",
             AVAILABILITY.exact().alias(AVAILABILITY.name),
             "avg_review_rating",
         )
@@ -72,7 +81,7 @@ def quarterly_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:
         "provider_id", "user_id", "order_gmv_eur", quarter_of("order_created_date").alias("quarter")
     )
 
-    def at_all_levels(rows: DataFrame, **figures) -> DataFrame:
+    def at_all_levels(rows: DataFrame, **figures: Column) -> DataFrame:
         levels = [["quarter", *_CITY[:depth]] for depth in range(len(ROLLUP_LEVELS))]
         depth = sum(1 - F.grouping(name) for name in _CITY)
         level = F.get(F.lit(list(ROLLUP_LEVELS)), depth)

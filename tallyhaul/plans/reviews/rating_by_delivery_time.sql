@@ -5,7 +5,7 @@ WITH verdicts AS (
     ORDER BY created DESC NULLS LAST, rating_value
 )
 SELECT
-    CASE WHEN order_delivery_minutes >= 0 THEN least(10 * floor(order_delivery_minutes / 10), 90)::INT END AS band_start,
+    if(order_delivery_minutes >= 0, least(10 * floor(order_delivery_minutes / 10), 90)::INT, NULL) AS band_start,
     (total_refunded_amount > 0) IS TRUE AS refunded,
     count() AS orders,
     count(rating_value) AS reviewed_orders,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions import named
+from tallyhaul.functions import ColumnOrName, named
 from tallyhaul.functions.conditions import has_low_stars, has_valid_stars, is_counted_review, is_true, present
 from tallyhaul.functions.measures import percent
 from tallyhaul.functions.periods import month_label, month_of
@@ -38,14 +38,16 @@ def stars_by_delivery_time(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         avg_review_rating=F.avg("rating_value"),
         low_rating_pct=percent(F.count_if(has_low_stars()), F.count("rating_value")),
     )
-    return delivered(orders).select("order_id", *groups).join(verdicts, "order_id", "left").groupBy("band_start", "refunded").agg(*figures)
+    rated = delivered(orders).select("order_id", *groups).join(verdicts, "order_id", "left")
+    return rated.groupBy("band_start", "refunded").agg(*figures)
 
 
 def reconcile_ratings(metrics: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per store and month: the platform's weighted rating, the mean of the reviews, and how they compare."""
 
-    def by_month(rows: DataFrame, moment: str, *columns) -> DataFrame:
-        return rows.where(present("provider_id", moment)).select("provider_id", month_of(moment).alias("month"), *columns)
+    def by_month(rows: DataFrame, moment: str, *columns: ColumnOrName) -> DataFrame:
+        dated = rows.where(present("provider_id", moment))
+        return dated.select("provider_id", month_of(moment).alias("month"), *columns)
 
     ratings = stack(
         by_month(metrics, "metric_timestamp_local", "rating_value", "rating_weight"),

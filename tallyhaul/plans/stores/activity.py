@@ -55,7 +55,8 @@ def order_anomalies(orders: DataFrame, last_day: date) -> DataFrame:
     baseline = Window.partitionBy("provider_id").orderBy("week").rowsBetween(-BASELINE_WEEKS, -1)
     count = F.col("orders").cast("decimal(16, 0)")
     sums = {"weeks": F.count("*"), "total": F.sum(count), "squares": F.sum(count * count)}
-    judged = weekly_order_series(orders, last_day).withColumns({name: total.over(baseline) for name, total in sums.items()})
+    series = weekly_order_series(orders, last_day)
+    judged = series.withColumns({name: total.over(baseline) for name, total in sums.items()})
 
     # Scaled by the baseline's length everything is a whole number, so a week exactly on a limit is never flagged.
     difference = BASELINE_WEEKS * count - F.col("total")

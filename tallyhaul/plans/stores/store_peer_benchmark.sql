@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT country_code, listed.city_name, strftime(order_created_date, '%Y-%m') AS period, provider_id,
         count() AS orders, coalesce(sum(order_gmv), 0) AS gmv, count() FILTER (is_late_delivery) AS late
-    FROM orders_fact JOIN (SELECT DISTINCT provider_id, country_code, city_name FROM stores_dim) listed USING (provider_id)
+    FROM orders_fact
+    JOIN (SELECT DISTINCT provider_id, country_code, city_name FROM stores_dim) listed USING (provider_id)
     WHERE order_state = 'delivered' AND period IS NOT NULL AND country_code IS NOT NULL AND listed.city_name IS NOT NULL
     GROUP BY ALL
 )

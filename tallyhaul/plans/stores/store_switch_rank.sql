@@ -1,7 +1,8 @@
 WITH RECURSIVE steps AS (
     SELECT provider_id, lag(provider_id) OVER (PARTITION BY user_id ORDER BY order_created_date, order_id) AS source
     FROM orders_fact
-    WHERE order_state = 'delivered' AND user_id IS NOT NULL AND provider_id IS NOT NULL AND order_created_date IS NOT NULL
+    WHERE order_state = 'delivered'
+        AND user_id IS NOT NULL AND provider_id IS NOT NULL AND order_created_date IS NOT NULL
 ),
 switches AS (SELECT source, provider_id AS target FROM steps WHERE source <> provider_id),
 stores AS (

@@ -13,11 +13,13 @@ JOB_PACKAGES = ("tallyhaul.plans", "tallyhaul.streaming", "tallyhaul.models")
 
 
 def ready_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages whose first parameters are ``spark`` and ``data_dir``."""
+    """The functions of the job packages whose first parameters are ``spark`` and ``data_dir``."""
     found = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_ready_query))
     return found
+
+
+def _is_ready_query(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
