@@ -119,7 +119,7 @@ def nulls_first(row: tuple) -> list:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names and types, and equal rows in any order; doubles may differ by summation error."""
-    assert dict(zip(actual.schema.names, actual.schema.types)) == dict(zip(expected.schema.names, expected.schema.types))
+    assert _types(actual) == _types(expected)
     names = sorted(actual.schema.names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
 
     def in_order(table: pa.Table) -> list[tuple]:
@@ -130,6 +130,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, found, wanted)), f"{names}: {found} != {wanted}"
 
 
+def _types(table: pa.Table) -> dict[str, pa.DataType]:
+    return dict(zip(table.schema.names, table.schema.types))
+
+
 def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
