@@ -29,6 +29,11 @@ def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
+def one_if(condition: Column) -> Column:
+    """1 where the condition is true, and 0 where it is false or null."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def add_up(amounts: Iterable[ColumnOrName]) -> Column:
     """The sum of several columns of one row, where a null adds nothing."""
     return reduce(operator.add, map(or_zero, amounts))
@@ -54,8 +59,3 @@ def sum_copies(amount: ColumnOrName) -> Column:
     amount, copies = as_column(amount), F.col(COPIES)
     # Multiplying decimals is slow, and almost every row has one copy.
     return F.sum(F.when(copies == 1, amount).otherwise(amount * copies))
-
-
-def mean_copies(value: ColumnOrName) -> Column:
-    """The mean of non-null values, each counted ``copies`` times; null without any."""
-    return ratio(sum_copies(value), count_copies(as_column(value).isNotNull()))

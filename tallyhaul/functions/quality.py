@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.functions.measures import as_double, ratio
 
 
@@ -33,11 +34,11 @@ class QualityFigure:
         """Name of the column that holds summed weight."""
         return f"{self.source}_weight"
 
-    def sums(self, copies: Column | int = 1) -> list[Column]:
+    def sums(self, copies: Column | int = 1) -> dict[str, Column]:
         """Aggregates that turn metric rows, each counted ``copies`` times, into the two sums."""
         weight = as_double(self.weight) * copies
         points = F.col(f"{self.source}_value") * weight
-        return [F.sum(points).alias(self.points), F.sum(weight).alias(self.weight)]
+        return {self.points: F.sum(points), self.weight: F.sum(weight)}
 
     def exact(self, points: str | None = None, weight: str | None = None) -> Column:
         """The unrounded figure from the two sums."""
@@ -56,7 +57,7 @@ QUALITY_FIGURES = (ACCEPTANCE, AVAILABILITY, RATING)
 
 def quality_sums(copies: Column | int = 1) -> list[Column]:
     """The six sums behind all three figures."""
-    return [total for figure in QUALITY_FIGURES for total in figure.sums(copies)]
+    return [total for figure in QUALITY_FIGURES for total in named(**figure.sums(copies))]
 
 
 def rounded_quality() -> dict[str, Column]:

@@ -42,13 +42,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _sliced(tag(rows)).join(_repeated(tag(table)), [*keys, _SALT], how).drop(_SALT)
 
 
+def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether :func:`lookup` would shuffle a large ``rows``, in which case aggregating them first pays."""
+    return not is_small(rows) and not _worth_broadcasting(table, rows)
+
+
 def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join few ``rows`` to a far larger ``table`` without shuffling it, if their keys can be broadcast.
 
-    A left join can only broadcast its right side, so the table is first cut down to the wanted keys.
+    A left join can only broadcast its right side, so the table is first cut down to the wanted keys. Their range
+    also goes to the scan, which skips most of a table that is stored roughly in key order.
     """
     if not is_small(table):
         wanted = rows.select(key).distinct()
+        table = table.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
         if fits_broadcast(wanted):
             table = table.join(F.broadcast(wanted), key, "left_semi")
     return lookup(rows, table, [key], "left")

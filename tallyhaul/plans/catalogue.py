@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_delivered, present
-from tallyhaul.functions.measures import COPIES
+from tallyhaul.functions.measures import COPIES, sum_copies
 from tallyhaul.operators.joins import lookup
 
 PARTNER = ("country_code", "group_name")
@@ -25,6 +28,15 @@ def partner_stores(stores: DataFrame, *columns: str) -> DataFrame:
     return stores.where(present(*PARTNER)).groupBy("provider_id", *PARTNER, *columns).agg(F.count("*").alias(COPIES))
 
 
+def partner_totals(rows: DataFrame, stores: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Sums and counts of ``rows`` per partner and ``keys``, where a row counts once per matching catalogue row.
+
+    They are taken per store first, so the catalogue meets one row per store and key, however busy the store.
+    """
+    per_store = rows.groupBy("provider_id", *keys).agg(*named(**aggregates)).join(partner_stores(stores), "provider_id")
+    return per_store.groupBy(*PARTNER, *keys).agg(*(sum_copies(name).alias(name) for name in aggregates))
+
+
 def with_partner(rows: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
     """Each row once per partner of its store, with the columns of :func:`partner_stores`."""
     return lookup(rows, partner_stores(stores, *columns), ["provider_id"])

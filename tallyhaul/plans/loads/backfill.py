@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import present
-from tallyhaul.functions.measures import as_double, count_copies, or_zero, sum_copies
+from tallyhaul.functions.measures import as_double, or_zero, sum_copies
 from tallyhaul.functions.periods import week_from_number, week_number
 from tallyhaul.operators.series import rolling_distinct
 from tallyhaul.operators.writing import clustered
-from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
+from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, with_partner
 from tallyhaul.settings import REPORT_WEEKS, STANDARD_REPORT, ReportSettings
 from tallyhaul.sources.scratch import scratch_folder
 from tallyhaul.sources.snapshots import SnapshotTable
@@ -28,19 +28,19 @@ def headline_figures(orders: DataFrame, stores: DataFrame, mondays: Collection[d
     """Each partner's delivered orders, GMV, customers and selling stores in the four weeks before each Monday."""
     day = F.col("order_created_date")
     needed = delivered(orders).where((day >= min(mondays) - timedelta(weeks=REPORT_WEEKS)) & (day < max(mondays)))
-    sold = with_partner(needed, stores).withColumn("week", week_number(day))
+    sold = needed.withColumn("week", week_number(day))
 
-    store_weeks = sold.groupBy(*PARTNER, "provider_id", "week").agg(
-        *named(orders=count_copies(), gmv=sum_copies("order_gmv"))
-    )
+    store_weeks = sold.groupBy("provider_id", "week").agg(*named(orders=F.count("*"), gmv=F.sum("order_gmv")))
     # From here on a row's week is the last week of a window that holds it.
     windows = store_weeks.withColumn("week", F.explode(F.sequence("week", F.col("week") + REPORT_WEEKS - 1)))
-    sales = windows.groupBy(*PARTNER, "week").agg(
-        F.sum("orders").alias("orders"),
-        as_double(F.sum("gmv")).alias("gmv_local"),
-        F.count_distinct("provider_id").alias("active_stores"),
+    totals = named(
+        orders=sum_copies("orders"),
+        gmv_local=as_double(sum_copies("gmv")),
+        active_stores=F.count_distinct("provider_id"),
     )
-    customers = rolling_distinct(sold.where(present("user_id")), PARTNER, "user_id", "week", users=REPORT_WEEKS)
+    sales = windows.join(partner_stores(stores), "provider_id").groupBy(*PARTNER, "week").agg(*totals)
+    visits = with_partner(sold.where(present("user_id")), stores)
+    customers = rolling_distinct(visits, PARTNER, "user_id", "week", users=REPORT_WEEKS)
     figures = sales.join(customers, [*PARTNER, "week"], "left").select(
         week_from_number(F.col("week") + 1).alias("as_of"),
         *PARTNER,

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.measures import as_double, or_zero, sum_copies
+from tallyhaul.functions.measures import as_double, or_zero
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import stack
-from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
+from tallyhaul.plans.catalogue import PARTNER, delivered, partner_totals
 from tallyhaul.settings import STANDARD_REPORT, ReportSettings
 from tallyhaul.sources.schemas import ORDERS, SCHEMAS
 from tallyhaul.sources.scratch import scratch_folder
@@ -59,21 +59,12 @@ def restatements(
     )
     amounts = {"orders": F.lit(1), "gmv": F.col("order_gmv"), "refunded": F.col("total_refunded_amount")}
     figures = {
-        f"{name}_{side}": F.when(F.col(side), amount)
+        f"{name}_{side}": or_zero(F.sum(F.when(F.col(side), amount)))
         for name, amount in amounts.items()
         for side in ("before", "after")
     }
-    store_months = (
-        delivered(versions)
-        .where(F.col("order_created_date").between(first_day, last_day))
-        .groupBy("provider_id", month_of("order_created_date").alias("month"))
-        .agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
-    )
-    months = (
-        store_months.join(partner_stores(stores), "provider_id")
-        .groupBy(*PARTNER, "month")
-        .agg(*(or_zero(sum_copies(name)).alias(name) for name in figures))
-    )
+    reported = delivered(versions).where(F.col("order_created_date").between(first_day, last_day))
+    months = partner_totals(reported.withColumn("month", month_of("order_created_date")), stores, ["month"], **figures)
     moved = F.greatest(*(F.col(f"{name}_before") != F.col(f"{name}_after") for name in amounts))
     shown = [F.col(name) if name.startswith("orders") else as_double(name).alias(name) for name in figures]
     return months.where(moved).select(*PARTNER, month_label("month").alias("period"), *shown)

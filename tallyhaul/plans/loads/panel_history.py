@@ -44,8 +44,10 @@ def weekly_panel(sources: Sources, mondays: Collection[date] | None = None) -> D
         metric_rows=F.count("metric"),
         reviews_count=F.count("review"),
         avg_review_rating=F.avg("rating_value"),
+        **ACCEPTANCE.sums(),
+        **AVAILABILITY.sums(),
     )
-    weeks = events.groupBy("provider_id", "week_start").agg(*totals, *ACCEPTANCE.sums(), *AVAILABILITY.sums())
+    weeks = events.groupBy("provider_id", "week_start").agg(*totals)
     return weeks.where(F.col("orders") + F.col("metric_rows") > 0).select(
         "provider_id",
         "week_start",

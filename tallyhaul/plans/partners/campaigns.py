@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions import named
-from tallyhaul.functions.measures import as_double, or_zero, percent, sum_copies
+from tallyhaul.functions.measures import as_double, or_zero, percent
 from tallyhaul.functions.periods import month_label, month_of
-from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
+from tallyhaul.plans.catalogue import PARTNER, delivered, partner_totals
 from tallyhaul.sources.schemas import CAMPAIGN_TYPES
 from tallyhaul.sources.tables import Sources
 
@@ -28,16 +27,9 @@ def spend_by_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
         month_of("order_created_date").alias("month"),
         F.stack(F.lit(len(CAMPAIGN_TYPES)), *cells).alias("campaign_type", "platform", "merchant"),
     )
-    store_months = (
-        uses.where(F.col("campaign_type").isNotNull())
-        .groupBy("provider_id", "month", "campaign_type")
-        .agg(*named(orders=F.count("*"), platform=F.sum("platform"), merchant=F.sum("merchant")))
-    )
-    totals = (
-        store_months.join(partner_stores(stores), "provider_id")
-        .groupBy(*PARTNER, "month", "campaign_type")
-        .agg(*(or_zero(sum_copies(name)).alias(name) for name in ("orders", "platform", "merchant")))
-    )
+    spends = {payer: or_zero(F.sum(payer)) for payer in ("platform", "merchant")}
+    used = uses.where(F.col("campaign_type").isNotNull())
+    totals = partner_totals(used, stores, ["month", "campaign_type"], orders=F.count("*"), **spends)
     return totals.select(
         *PARTNER,
         month_label("month").alias("period"),

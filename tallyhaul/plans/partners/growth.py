@@ -5,26 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.functions import named
-from tallyhaul.functions.measures import as_double, percent, sum_copies
+from tallyhaul.functions.measures import as_double, percent
 from tallyhaul.functions.periods import month_from_number, month_label, month_number
 from tallyhaul.operators.series import fill_gaps
-from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
+from tallyhaul.plans.catalogue import PARTNER, delivered, partner_totals
 from tallyhaul.sources.tables import Sources
 
 
 def monthly_growth(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """GMV, its running total and its growth for every month from a partner's first sale to its last."""
-    store_months = (
-        delivered(orders, "order_created_date")
-        .groupBy("provider_id", month_number("order_created_date").alias("month"))
-        .agg(*named(orders=F.count("*"), gmv=F.sum("order_gmv")))
-    )
-    months = (
-        store_months.join(partner_stores(stores), "provider_id")
-        .groupBy(*PARTNER, "month")
-        .agg(*named(orders=sum_copies("orders"), gmv=sum_copies("gmv")))
-    )
+    sold = delivered(orders, "order_created_date").withColumn("month", month_number("order_created_date"))
+    months = partner_totals(sold, stores, ["month"], orders=F.count("*"), gmv=F.sum("order_gmv"))
     timeline = Window.partitionBy(*PARTNER).orderBy("month")
 
     def growth(months_back: int) -> Column:

@@ -30,7 +30,7 @@ def missed_sales(sources: Sources) -> DataFrame:
     rates = (
         sources.metrics.withColumns(plausible)
         .groupBy("provider_id", week_of("metric_timestamp_local").alias("week"))
-        .agg(*AVAILABILITY.sums(), *ACCEPTANCE.sums())
+        .agg(*named(**AVAILABILITY.sums(), **ACCEPTANCE.sums()))
     )
     sales = (
         delivered(sources.orders)

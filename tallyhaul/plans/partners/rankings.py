@@ -13,7 +13,7 @@ from tallyhaul.functions.quality import AVAILABILITY
 from tallyhaul.operators.joins import lookup
 from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import numbered, running_totals
-from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, with_partner
+from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, partner_totals
 from tallyhaul.plans.report.store_lists import TOP_STORE_COUNT
 from tallyhaul.sources.tables import Sources
 
@@ -25,7 +25,7 @@ def availability_ranking(metrics: DataFrame, stores: DataFrame) -> DataFrame:
     """
     market = ["country_code", "month"]
     dated = metrics.where(present("metric_timestamp_local")).withColumn("month", month_of("metric_timestamp_local"))
-    sums = with_partner(dated, stores).groupBy(*PARTNER, "month").agg(*AVAILABILITY.sums(F.col(COPIES)))
+    sums = partner_totals(dated, stores, ["month"], **AVAILABILITY.sums())
     # Inside a struct a missing rate is a join key like any other.
     partners = reusable(sums.withColumn("level", F.struct(AVAILABILITY.rounded().alias("rate"))))
 

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_counted_review, is_delivered, is_failed, present
-from tallyhaul.functions.measures import (
-    COPIES,
-    as_double,
-    count_copies,
-    mean_copies,
-    or_zero,
-    percent,
-    ratio,
-    sum_copies,
-)
+from tallyhaul.functions.measures import as_double, or_zero, percent, ratio, sum_copies
 from tallyhaul.functions.periods import month_label, month_of, quarter_label, quarter_of
 from tallyhaul.functions.quality import AVAILABILITY
-from tallyhaul.operators.joins import join_null_safe, lookup
-from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, with_partner
+from tallyhaul.operators.joins import join_null_safe, stack
+from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, partner_totals, with_partner
 from tallyhaul.sources.tables import Sources
 
 _CITY = (*PARTNER, "city_name")
@@ -30,45 +21,46 @@ ROLLUP_LEVELS = ("all", "country", "partner", "city")
 
 def monthly_scorecard(sources: Sources) -> DataFrame:
     """Orders, failures, GMV, customers, refunds, lateness, availability and stars per partner and month."""
-    keys, partners = [*PARTNER, "month"], partner_stores(sources.stores)
-
-    def by_month(rows: DataFrame, moment: str) -> GroupedData:
-        matched = lookup(rows.where(present(moment)), partners, ["provider_id"])
-        return matched.withColumn("month", month_of(moment)).groupBy(keys)
-
-    placed, sold = count_copies(), count_copies(is_delivered())
-    gmv = sum_copies(F.when(is_delivered(), F.col("order_gmv")))
-    order_figures = named(
-        total_placed=placed,
-        failed_rate_pct=percent(count_copies(is_failed()), placed),
-        gmv_local=as_double(gmv),
-        refund_rate_pct=percent(sum_copies(F.when(is_delivered(), F.col("total_refunded_amount"))), gmv),
-        late_delivery_rate=percent(count_copies(is_delivered() & F.col("is_late_delivery")), sold),
+    keys = [*PARTNER, "month"]
+
+    def in_months(rows: DataFrame, moment: str, *columns: str) -> DataFrame:
+        return rows.where(present(moment)).select("provider_id", month_of(moment).alias("month"), *columns)
+
+    order_columns = ("order_state", "order_gmv", "total_refunded_amount", "is_late_delivery")
+    events = stack(
+        in_months(sources.orders, "order_created_date", *order_columns).withColumn("is_order", F.lit(True)),
+        in_months(sources.metrics, "metric_timestamp_local", "active_value", "active_weight"),
+        in_months(sources.reviews.where(is_counted_review()), "created_date", "rating_value"),
     )
-    orders = by_month(sources.orders, "order_created_date").agg(*order_figures)
-    # Counted apart, so that the shuffle by customer carries ids only.
-    customers = by_month(delivered(sources.orders), "order_created_date").agg(*named(users=F.count_distinct("user_id")))
-    metrics = by_month(sources.metrics, "metric_timestamp_local").agg(*AVAILABILITY.sums(F.col(COPIES)))
-    reviews = by_month(sources.reviews.where(is_counted_review()), "created_date").agg(
-        mean_copies("rating_value").alias("avg_review_rating")
+    totals = partner_totals(
+        events,
+        sources.stores,
+        ["month"],
+        total_placed=F.count("is_order"),
+        failed=F.count_if(is_failed()),
+        sold=F.count_if(is_delivered()),
+        late=F.count_if(is_delivered() & F.col("is_late_delivery")),
+        gmv=F.sum(F.when(is_delivered(), F.col("order_gmv"))),
+        refunded=F.sum(F.when(is_delivered(), F.col("total_refunded_amount"))),
+        stars=F.sum("rating_value"),
+        starred=F.count("rating_value"),
+        **AVAILABILITY.sums(),
     )
-    return (
-        orders.join(customers, keys, "left")
-        .join(metrics, keys, "left")
-        .join(reviews, keys, "left")
-        .select(
-            *PARTNER,
-            month_label("month").alias("period"),
-            "total_placed",
-            "failed_rate_pct",
-            "gmv_local",
-            or_zero("users").alias("active_users"),
-            "refund_rate_pct",
-            "late_delivery_rate",
-            AVAILABILITY.exact().alias(AVAILABILITY.name),
-            "avg_review_rating",
-        )
+    # Counted apart, so that the shuffle by customer carries ids only.
+    visits = with_partner(in_months(delivered(sources.orders), "order_created_date", "user_id"), sources.stores)
+    customers = visits.groupBy(keys).agg(F.count_distinct("user_id").alias("users"))
+    figures = named(
+        period=month_label("month"),
+        total_placed=F.col("total_placed"),
+        failed_rate_pct=percent("failed", "total_placed"),
+        gmv_local=as_double("gmv"),
+        active_users=or_zero("users"),
+        refund_rate_pct=percent("refunded", "gmv"),
+        late_delivery_rate=percent("late", "sold"),
+        availability_rate=AVAILABILITY.exact(),
+        avg_review_rating=ratio("stars", "starred"),
     )
+    return totals.where(F.col("total_placed") > 0).join(customers, keys, "left").select(*PARTNER, *figures)
 
 
 def quarterly_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:

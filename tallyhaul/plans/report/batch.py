@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import present
-from tallyhaul.functions.measures import or_zero
+from tallyhaul.functions.measures import as_double, or_zero
 from tallyhaul.plans.report.document import write_documents
 from tallyhaul.plans.report.records import report_records
 from tallyhaul.plans.report.scope import REQUEST, Scope
@@ -75,7 +75,7 @@ def _pending(sources: Sources, output_dir: str) -> Iterator[tuple[int, ReportSet
 
 def _headline_figures(records: DataFrame) -> DataFrame:
     """Figures read from the very records that make up the documents, so that the two cannot disagree."""
-    values = F.from_json("record", "orders long, gmv_local double, network_store_count long")
+    values = F.from_json("record", "orders long, gmv_local decimal(38, 2), network_store_count long")
 
     def value(section: str, field: str) -> Column:
         return F.when(F.col("section") == section, values[field])
@@ -83,7 +83,7 @@ def _headline_figures(records: DataFrame) -> DataFrame:
     figures = named(
         month_count=F.count(value("monthly.financial", "orders")),
         monthly_orders=or_zero(F.sum(value("monthly.financial", "orders"))),
-        gmv_local=or_zero(F.sum(value("monthly.financial", "gmv_local"))),
+        gmv_local=as_double(or_zero(F.sum(value("monthly.financial", "gmv_local")))),
         weekly_orders=or_zero(F.sum(value("weekly.financial", "orders"))),
         network_store_count=F.max(value("header", "network_store_count")),
     )

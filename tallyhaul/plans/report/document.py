@@ -1,7 +1,7 @@
 """Writing a report as one nested JSON document and, from a template, as a web page.
 
-Executors render and sort the document's lines and write them as text parts. What remains is to give a document's
-only part its name, or, for a document too large for one task, to copy its parts end to end.
+Executors render and sort the document's lines and write them as text parts, which the file system then joins end to
+end. No process ever holds a document in memory.
 """
 
 from __future__ import annotations
@@ -60,12 +60,9 @@ def write_documents(records: DataFrame, output_dir: str, file_names: Mapping[int
     with files.staging(output_dir) as staging:
         lines.write.partitionBy(REQUEST).text(staging, compression="none")
         for request_id, file_name in file_names.items():
-            folder, target = f"{staging}/{REQUEST}={request_id}", f"{output_dir}/{file_name}"
+            folder = f"{staging}/{REQUEST}={request_id}"
             parts = [f"{folder}/{name}" for name in sorted(files.names(folder), key=_writing_order)]
-            if len(parts) == 1:
-                files.rename(parts[0], target)
-            else:
-                files.publish(target, map(FileContent, parts))
+            files.join(parts, f"{output_dir}/{file_name}")
 
 
 def partner_report(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions import ColumnOrName, as_column, named
-from tallyhaul.functions.conditions import is_delivered, is_failed
-from tallyhaul.functions.measures import (
-    COPIES,
-    add_up,
-    as_double,
-    count_copies,
-    mean_copies,
-    percent,
-    ratio,
-    sum_copies,
-)
+from tallyhaul.functions import named
+from tallyhaul.functions.conditions import is_delivered, is_failed, present
+from tallyhaul.functions.measures import COPIES, add_up, as_double, count_copies, one_if, percent, ratio, sum_copies
 from tallyhaul.functions.periods import day_of
 from tallyhaul.functions.quality import quality_sums, rounded_quality
 from tallyhaul.operators.joins import lookup, stack
 from tallyhaul.operators.sizing import reusable
+from tallyhaul.plans.catalogue import delivered
 from tallyhaul.plans.report.scope import CURRENT, PERIOD_KEYS, REQUEST, WEEKLY, Scope, Span, period_label
 from tallyhaul.sources.schemas import MERCHANT_SPEND, PLATFORM_SPEND
 
@@ -35,89 +28,112 @@ FLAG_RATES = {
     "late_delivery_rate": "is_late_delivery",
     "late_pickup_rate": "is_late_pickup",
 }
+MEAN_TIMES = {"avg_delivery_minutes": "order_delivery_minutes", "avg_courier_delivery_min": "courier_delivery_time_min"}
+
+DAY = "order_created_date"
+
+
+@dataclass(frozen=True)
+class Measures:
+    """What each order adds to the totals (``amounts``), and the aggregates of those that a section shows."""
+
+    amounts: dict[str, Column]
+    figures: dict[str, Column]
 
 
 def financial(scope: Scope, *grains: Span) -> DataFrame:
     """Sales, order value, customers, refunds and the implied exchange rate of delivered orders."""
-    orders = scope.periods(scope.sources.orders.where(is_delivered()), "order_created_date", *grains)
+    orders = delivered(scope.sources.orders)
     amounts = {
-        "price": "provider_price_before_discount",
-        "gmv": "order_gmv",
-        "gmv_eur": "order_gmv_eur",
-        "refunded": "total_refunded_amount",
+        "orders": F.lit(1),
+        "price": F.col("provider_price_before_discount"),
+        "gmv": F.col("order_gmv"),
+        "gmv_eur": F.col("order_gmv_eur"),
+        "refunded": F.col("total_refunded_amount"),
     }
+    sales = _in_periods(scope, orders, amounts, grains)
     # Only ids go through the shuffle by customer. Two distinct counts beside the sums would send every sum
     # through it as well, twice, which costs more than reading the ids in a scan of their own.
-    customers = orders.groupBy(*PERIOD_KEYS, "user_id").agg(F.bool_or("is_first_delivery_order").alias("activated"))
-    figures = named(
-        orders=count_copies(),
-        **{name: sum_copies(column) for name, column in amounts.items()},
+    customers = (
+        scope.periods(orders, DAY, *grains)
+        .groupBy(*PERIOD_KEYS, "user_id")
+        .agg(F.bool_or("is_first_delivery_order").alias("activated"))
+    )
+    totals = named(
+        **{name: sum_copies(name) for name in amounts},
         users_activated=F.count(F.when(F.col("activated"), F.col("user_id"))),
         active_users=F.count("user_id"),
     )
-    sales = orders.select(*PERIOD_KEYS, COPIES, *amounts.values())
-    totals = stack(sales, customers).groupBy(*PERIOD_KEYS).agg(*figures)
-    return totals.withColumns(
-        {
-            "period": period_label(),
-            "merchant_price_local": as_double("price"),
-            "merchant_price_per_order": ratio("price", "orders"),
-            "gmv_local": as_double("gmv"),
-            "aov_local": ratio("gmv", "orders"),
-            "refund_rate_pct": percent("refunded", "gmv"),
-            "local_per_eur": ratio("gmv", "gmv_eur"),
-        }
-    )
+    figures = {
+        "period": period_label(),
+        "merchant_price_local": as_double("price"),
+        "merchant_price_per_order": ratio("price", "orders"),
+        "gmv_local": as_double("gmv"),
+        "aov_local": ratio("gmv", "orders"),
+        "refund_rate_pct": percent("refunded", "gmv"),
+        "local_per_eur": ratio("gmv", "gmv_eur"),
+    }
+    return stack(sales, customers).groupBy(*PERIOD_KEYS).agg(*totals).withColumns(figures)
 
 
-def order_figures(scope: Scope, orders: DataFrame, measures: dict[str, Column], *grains: Span) -> DataFrame:
+def order_figures(scope: Scope, orders: DataFrame, measures: Sequence[Measures], *grains: Span) -> DataFrame:
     """Any mix of the operational, failure and campaign measures below, from one aggregation of ``orders``."""
-    placed = scope.periods(orders, "order_created_date", *grains)
-    return placed.groupBy(*PERIOD_KEYS).agg(*named(**measures)).withColumn("period", period_label())
+    amounts = {name: amount for part in measures for name, amount in part.amounts.items()}
+    figures = [figure for part in measures for figure in named(**part.figures)]
+    totals = _in_periods(scope, orders, amounts, grains).groupBy(*PERIOD_KEYS).agg(*figures)
+    return totals.withColumn("period", period_label())
 
 
-def operational_measures() -> dict[str, Column]:
+def operational_measures() -> Measures:
     """Selling stores, quality marks, lateness and delivery times of delivered orders. A null mark is false."""
-    delivered = count_copies(is_delivered())
-    return {
-        "delivered_orders": delivered,
-        "active_stores": F.count_distinct(_if_delivered("provider_id")),
-        **{rate: percent(count_copies(_if_delivered(flag)), delivered) for rate, flag in FLAG_RATES.items()},
-        "avg_delivery_minutes": mean_copies(_if_delivered("order_delivery_minutes")),
-        "avg_courier_delivery_min": mean_copies(_if_delivered("courier_delivery_time_min")),
+    sold, deliveries = is_delivered(), sum_copies("deliveries")
+    amounts = {"deliveries": one_if(sold)}
+    figures = {
+        "delivered_orders": deliveries,
+        "active_stores": F.count_distinct(F.when(F.col("deliveries") > 0, F.col("provider_id"))),
     }
+    for rate, flag in FLAG_RATES.items():
+        amounts[flag] = one_if(sold & F.col(flag))
+        figures[rate] = percent(sum_copies(flag), deliveries)
+    for mean, minutes in MEAN_TIMES.items():
+        amounts |= {minutes: F.when(sold, F.col(minutes)), f"has_{minutes}": one_if(sold & present(minutes))}
+        figures[mean] = ratio(sum_copies(minutes), sum_copies(f"has_{minutes}"))
+    return Measures(amounts, figures)
 
 
-def failure_measures() -> dict[str, Column]:
+def failure_measures() -> Measures:
     """Placed, delivered and failed orders. An order without a state counts as placed only."""
-    placed, failed = count_copies(), count_copies(is_failed())
-    return {
-        "total_placed": placed,
-        "delivered": count_copies(is_delivered()),
-        "failed_total": failed,
-        "failed_rate_pct": percent(failed, placed),
-    }
+    placed, failed = sum_copies("orders"), sum_copies("failures")
+    return Measures(
+        amounts={"orders": F.lit(1), "deliveries": one_if(is_delivered()), "failures": one_if(is_failed())},
+        figures={
+            "total_placed": placed,
+            "delivered": sum_copies("deliveries"),
+            "failed_total": failed,
+            "failed_rate_pct": percent(failed, placed),
+        },
+    )
 
 
-def campaign_measures() -> dict[str, Column]:
+def campaign_measures() -> Measures:
     """Discounts on delivered orders in local currency, and campaign spend by payer in euros."""
-    discount = _if_delivered("demand_incentives_local")
-
-    def spend(columns: tuple[str, ...]) -> Column:
-        # The columns are mostly null, so summing each alone does far less decimal arithmetic than adding per row.
-        return as_double(add_up(sum_copies(_if_delivered(column)) for column in columns))
-
-    return {
-        "campaigns_discount_local": as_double(sum_copies(discount)),
-        "platform_spend_eur": spend(PLATFORM_SPEND),
-        "merchant_spend_eur": spend(MERCHANT_SPEND),
-        "campaign_orders": count_copies(discount > 0),
-    }
+    sold, discount = is_delivered(), "demand_incentives_local"
+    # The spend columns are mostly null, so summing each alone does far less decimal arithmetic than adding per row.
+    money = {name: F.when(sold, F.col(name)) for name in (discount, *PLATFORM_SPEND, *MERCHANT_SPEND)}
+    return Measures(
+        amounts={**money, "discounted": one_if(money[discount] > 0)},
+        figures={
+            "campaigns_discount_local": as_double(sum_copies(discount)),
+            "platform_spend_eur": as_double(add_up(map(sum_copies, PLATFORM_SPEND))),
+            "merchant_spend_eur": as_double(add_up(map(sum_copies, MERCHANT_SPEND))),
+            "campaign_orders": sum_copies("discounted"),
+        },
+    )
 
 
 def failed_reasons(scope: Scope, *grains: Span) -> DataFrame:
     """Resolution rows of failed orders by reason and actor. An order counts once for each of its resolutions."""
-    failed = scope.periods(scope.sources.orders.where(is_failed()), "order_created_date", *grains)
+    failed = scope.periods(scope.sources.orders.where(is_failed()), DAY, *grains)
     failed = reusable(failed.select(*PERIOD_KEYS, "order_id", COPIES))
     resolved = lookup(scope.sources.resolutions, failed, ["order_id"])
     counts = resolved.groupBy(*PERIOD_KEYS, "reason", "actor_type").agg(count_copies().alias("cnt"))
@@ -139,5 +155,5 @@ def current_quality(scope: Scope) -> DataFrame:
     return sums.withColumns(rounded_quality())
 
 
-def _if_delivered(column: ColumnOrName) -> Column:
-    return F.when(is_delivered(), as_column(column))
+def _in_periods(scope: Scope, orders: DataFrame, amounts: dict[str, Column], grains: Sequence[Span]) -> DataFrame:
+    return scope.periods(orders.select("provider_id", DAY, *named(**amounts)), DAY, *grains, amounts=list(amounts))

@@ -76,7 +76,7 @@ def _header(scope: Scope, generated_at: datetime) -> DataFrame:
 
 def _order_figure_records(scope: Scope) -> DataFrame:
     """Six lists from one scan: failed orders, operations and campaigns, by month and by week."""
-    measures = kpis.failure_measures() | kpis.operational_measures() | kpis.campaign_measures()
+    measures = [kpis.failure_measures(), kpis.operational_measures(), kpis.campaign_measures()]
     figures = kpis.order_figures(scope, scope.sources.orders, measures, MONTHLY, WEEKLY)
     placed = [F.struct(*_entry(layout.FAILED_ORDERS))]
     delivered = [F.struct(*_entry(section)) for section in (layout.OPERATIONAL, layout.CAMPAIGNS)]

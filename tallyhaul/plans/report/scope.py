@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions import ColumnOrName
+from tallyhaul.functions import ColumnOrName, named
 from tallyhaul.functions.conditions import is_live_store
 from tallyhaul.functions.measures import COPIES
 from tallyhaul.functions.periods import day_label, month_label, month_of, week_of
-from tallyhaul.operators.joins import lookup
+from tallyhaul.operators.joins import lookup, needs_shuffle
 from tallyhaul.operators.windows import top_per_group
 from tallyhaul.plans.catalogue import PARTNER
 from tallyhaul.settings import ReportSettings
@@ -88,28 +88,42 @@ class Scope:
         partner = (F.col("country_code") == settings.country_code) & (F.col("group_name") == settings.group_name)
         return stores.where(partner).withColumn(REQUEST, F.lit(request_id).cast("long"))
 
-    def facts(self, rows: DataFrame, moment: str, *spans: Span, live: bool = False) -> DataFrame:
-        """The rows of each report's stores whose ``moment`` lies in one of the spans, with their ``copies``."""
-        # Bounds that hold for all reports are literals, which prune files before any join.
-        reachable = [_between(moment, self._outer(min, span.first), self._outer(max, span.last)) for span in spans]
+    def facts(
+        self, rows: DataFrame, moment: str, *spans: Span, live: bool = False, amounts: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of each report's stores whose ``moment`` lies in one of the spans, with their ``copies``.
+
+        Name as ``amounts`` the columns that will only be summed. If the stores are too many to broadcast, those
+        are added up per store and period first, so that the join shuffles totals rather than single facts.
+        """
         bounds = {name for span in spans for name in (span.first, span.last)}
         differing = tuple(name for name in _BOUNDS if name in bounds and self._differs(name))
-        matched = lookup(rows.where(reduce(operator.or_, reachable)), self._stores(live, differing), ["provider_id"])
-        if not differing:
-            return matched
-        return matched.where(reduce(operator.or_, (self._within(moment, span) for span in spans)))
-
-    def periods(self, rows: DataFrame, moment: str, *grains: Span, live: bool = False) -> DataFrame:
+        stores = self._stores(live, differing)
+        # Bounds that hold for all reports are literals, which prune files before any join.
+        reachable = [_between(moment, self._outer(min, span.first), self._outer(max, span.last)) for span in spans]
+        rows = rows.where(reduce(operator.or_, reachable))
+
+        if amounts and needs_shuffle(rows, stores):
+            # Any moment can stand for all those that fall in the same period of every span.
+            periods = [F.col(moment)] if differing else [self._period(moment, span) for span in spans]
+            keys = [name for name in rows.columns if name not in (moment, *amounts)]
+            totals = [F.min(moment).alias(moment), *(F.sum(name).alias(name) for name in amounts)]
+            matched = rows.groupBy(*keys, F.struct(*periods).alias("_periods")).agg(*totals).join(stores, "provider_id")
+        else:
+            matched = lookup(rows, stores, ["provider_id"])
+        if differing:
+            return matched.where(reduce(operator.or_, (self._within(moment, span) for span in spans)))
+        return matched
+
+    def periods(
+        self, rows: DataFrame, moment: str, *grains: Span, live: bool = False, amounts: Sequence[str] = ()
+    ) -> DataFrame:
         """:meth:`facts`, once for each grain whose span holds the row, with ``grain`` and ``period_start``."""
-        matched = self.facts(rows, moment, *grains, live=live)
+        matched = self.facts(rows, moment, *grains, live=live, amounts=amounts)
         if len(grains) == 1:
             return matched.withColumns({"grain": F.lit(grains[0].name), "period_start": grains[0].period_of(moment)})
         placements = [
-            F.struct(
-                F.lit(grain.name).alias("grain"),
-                F.when(self._within(moment, grain), grain.period_of(moment)).alias("period_start"),
-            )
-            for grain in grains
+            F.struct(*named(grain=F.lit(grain.name), period_start=self._period(moment, grain))) for grain in grains
         ]
         return matched.select("*", F.inline(F.array(*placements))).where(F.col("period_start").isNotNull())
 
@@ -141,6 +155,9 @@ class Scope:
     def _within(self, moment: str, span: Span) -> Column:
         return _between(moment, self._bound(span.first), self._bound(span.last))
 
+    def _period(self, moment: str, span: Span) -> Column:
+        return F.when(self._within(moment, span), span.period_of(moment))
+
 
 def _between(moment: str, first: Column, last: Column | None) -> Column:
     return F.col(moment) >= first if last is None else F.col(moment).between(first, last)

@@ -112,13 +112,14 @@ def customer_reviews(spark: SparkSession, data_dir: str, settings: ReportSetting
 
 def _operational(scope: Scope, grain: Span) -> DataFrame:
     orders = delivered(scope.sources.orders)
-    return layout.OPERATIONAL.present(kpis.order_figures(scope, orders, kpis.operational_measures(), grain))
+    return layout.OPERATIONAL.present(kpis.order_figures(scope, orders, [kpis.operational_measures()], grain))
 
 
 def _failed_orders(scope: Scope, grain: Span) -> DataFrame:
-    return layout.FAILED_ORDERS.present(kpis.order_figures(scope, scope.sources.orders, kpis.failure_measures(), grain))
+    orders = scope.sources.orders
+    return layout.FAILED_ORDERS.present(kpis.order_figures(scope, orders, [kpis.failure_measures()], grain))
 
 
 def _campaigns(scope: Scope, grain: Span) -> DataFrame:
     orders = delivered(scope.sources.orders)
-    return layout.CAMPAIGNS.present(kpis.order_figures(scope, orders, kpis.campaign_measures(), grain))
+    return layout.CAMPAIGNS.present(kpis.order_figures(scope, orders, [kpis.campaign_measures()], grain))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
-from tallyhaul.functions.conditions import has_comment, is_counted_review, is_delivered
+from tallyhaul.functions.conditions import has_comment, is_counted_review
 from tallyhaul.functions.measures import as_double, count_copies, or_zero, ratio, sum_copies
 from tallyhaul.functions.periods import day_label
 from tallyhaul.functions.quality import quality_sums, rounded_quality
 from tallyhaul.operators.joins import fetch
 from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import top_per_group, with_group_totals
-from tallyhaul.plans.report.kpis import METRIC_WEEKLY
+from tallyhaul.plans.catalogue import delivered
+from tallyhaul.plans.report.kpis import DAY, METRIC_WEEKLY
 from tallyhaul.plans.report.layout import CUSTOMER_REVIEWS, TOP_STORES
 from tallyhaul.plans.report.scope import PREVIOUS_MONTH, REQUEST, WEEKLY, Scope
 
@@ -23,11 +24,12 @@ NEWEST_REVIEW_COUNT = 2000
 _STORE = [REQUEST, "provider_id"]
 _STORE_WEEK = [*_STORE, "period_start"]
 _NAME = ("provider_name", "city_name")
+_SALES = ("orders", "exact_price")
 
 
 def best_sellers(scope: Scope, count: int = TOP_STORE_COUNT) -> DataFrame:
     """The best-selling stores of the last complete month, by the name and city that their orders carry."""
-    orders = scope.facts(scope.sources.orders.where(is_delivered()), "order_created_date", PREVIOUS_MONTH)
+    orders = scope.facts(_sold(scope), DAY, PREVIOUS_MONTH, amounts=_SALES)
     return scope.first(_sales(orders, [REQUEST]), TOP_STORES.sort_order(), count)
 
 
@@ -38,7 +40,7 @@ def network(scope: Scope) -> DataFrame:
 
 def store_sales(scope: Scope) -> DataFrame:
     """Orders, sales and order value per store and week. A rename within a week gives two rows."""
-    orders = scope.periods(scope.sources.orders.where(is_delivered()), "order_created_date", WEEKLY, live=True)
+    orders = scope.periods(_sold(scope), DAY, WEEKLY, live=True, amounts=_SALES)
     return _labelled(_sales(orders, _STORE_WEEK))
 
 
@@ -98,8 +100,13 @@ def newest_reviews(scope: Scope, count: int = NEWEST_REVIEW_COUNT) -> DataFrame:
     return fetch(newest, codes, "order_id").withColumn("created_at", F.col("created").cast("string"))
 
 
+def _sold(scope: Scope) -> DataFrame:
+    amounts = named(orders=F.lit(1), exact_price=F.col("provider_price_before_discount"))
+    return delivered(scope.sources.orders).select("provider_id", *_NAME, DAY, *amounts)
+
+
 def _sales(orders: DataFrame, keys: list[str]) -> DataFrame:
-    totals = named(orders=count_copies(), exact_price=sum_copies("provider_price_before_discount"))
+    totals = [sum_copies(name).alias(name) for name in _SALES]
     derived = {"merchant_price_local": as_double("exact_price"), "aov_local": ratio("exact_price", "orders")}
     return orders.groupBy(*keys, *_NAME).agg(*totals).withColumns(derived)
 

@@ -53,7 +53,7 @@ def reconcile_ratings(metrics: DataFrame, reviews: DataFrame) -> DataFrame:
         by_month(metrics, "metric_timestamp_local", "rating_value", "rating_weight"),
         by_month(reviews.where(is_counted_review()), "created_date", F.col("rating_value").alias("stars")),
     )
-    months = ratings.groupBy("provider_id", "month").agg(*RATING.sums(), F.avg("stars").alias("review_rating"))
+    months = ratings.groupBy("provider_id", "month").agg(*named(**RATING.sums(), review_rating=F.avg("stars")))
     metric, review = RATING.exact(), F.col("review_rating")
     status = (
         F.when(review.isNull(), "metric_only")

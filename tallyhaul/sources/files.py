@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -62,6 +62,21 @@ class Files:
                     self._hadoop.io.IOUtils.copyBytes(source, target, COPY_BUFFER_BYTES, False)
         self.rename(draft, path)
 
+    def join(self, parts: Sequence[str], path: str) -> None:
+        """Make the one file ``path`` of ``parts``, which lie in one staging folder and are used up.
+
+        HDFS links the parts' blocks without moving a byte. Where that is not possible they are copied as a stream.
+        """
+        if len(parts) == 1:
+            self.rename(parts[0], path)
+        elif self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat"):
+            joined = f"{parts[0]}.joined"
+            self._system.create(self._path(joined), False).close()
+            self._system.concat(self._path(joined), self._array(self._path, list(map(self._path, parts))))
+            self.rename(joined, path)
+        else:
+            self.publish(path, map(FileContent, parts))
+
     def rename(self, source: str, target: str) -> None:
         """Give a finished file its name, taking the place of an earlier edition."""
         source_path, target_path = self._path(source), self._path(target)
@@ -69,30 +84,33 @@ class Files:
             raise IsADirectoryError(target)
         if not self._system.rename(source_path, target_path):
             option = self._hadoop.fs.Options.Rename
-            options = self._gateway.new_array(option, 1)
-            options[0] = option.OVERWRITE
             context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._conf)
-            context.rename(source_path, target_path, options)
+            context.rename(source_path, target_path, self._array(option, [option.OVERWRITE]))
+
+    def reserve(self, path: str) -> str:
+        """Take an unused ``path`` as this object's own. Only such paths can be removed again."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} was written by another job in the meantime")
+        self._own.add(path)
+        return path
 
     def new_folder(self, parent: str, prefix: str) -> str:
-        """A path under ``parent`` that nothing else uses. Only such folders can be removed again."""
-        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
-        self._own.add(folder)
-        return folder
-
-    def owns(self, folder: str) -> bool:
-        """Whether this object made ``folder`` with :meth:`new_folder`."""
-        return folder in self._own
-
-    def remove(self, folder: str, at_exit: bool = False) -> None:
-        """Remove a folder from :meth:`new_folder`, now or when the application ends."""
-        if not self.owns(folder):
-            raise PermissionError(f"{folder} was not made by this run and is left alone")
-        self._own.discard(folder)
+        """Reserve a path with a unique name under ``parent``."""
+        return self.reserve(f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+    def owns(self, path: str) -> bool:
+        """Whether this object reserved ``path``."""
+        return path in self._own
+
+    def remove(self, path: str, at_exit: bool = False) -> None:
+        """Remove a reserved path, now or when the application ends."""
+        if not self.owns(path):
+            raise PermissionError(f"{path} was not made by this run and is left alone")
+        self._own.discard(path)
         if at_exit:
-            self._system.deleteOnExit(self._path(folder))
+            self._system.deleteOnExit(self._path(path))
         else:
-            self._system.delete(self._path(folder), True)
+            self._system.delete(self._path(path), True)
 
     def make(self, folder: str) -> None:
         """Create ``folder`` and its parents."""
@@ -106,3 +124,9 @@ class Files:
             yield folder
         finally:
             self.remove(folder)
+
+    def _array(self, java_type, items: Sequence):
+        array = self._gateway.new_array(java_type, len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array

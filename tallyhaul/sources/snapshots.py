@@ -119,15 +119,12 @@ class SnapshotTable:
         return {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(target)}
 
     def _commit(self, commit: Commit) -> None:
-        path = self._commit_path(commit.number)
-        if self._files.exists(path):
-            raise RuntimeError(f"Another job wrote to {self.folder} in the meantime; run this one again")
-        self._files.publish(path, [json.dumps(asdict(commit))])
-        if commit.number > RETAINED_COMMITS:
-            expired = commit.number - RETAINED_COMMITS
-            for write in self._load(expired).writes() - self._load(expired + 1).writes():
-                if self._files.owns(f"{self._data}/{write}"):
-                    self._files.remove(f"{self._data}/{write}")
+        self._files.publish(self._files.reserve(self._commit_path(commit.number)), [json.dumps(asdict(commit))])
+        if (expired := commit.number - RETAINED_COMMITS) > 0:
+            unused = self._load(expired).writes() - self._load(expired + 1).writes()
+            for path in (self._commit_path(expired), *(f"{self._data}/{write}" for write in unused)):
+                if self._files.owns(path):
+                    self._files.remove(path)
 
     def _load(self, number: int) -> Commit:
         return Commit(**json.loads(self._files.read_text(self._commit_path(number))))
