@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,13 @@ from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_failed, present
 from tallyhaul.functions.measures import ratio
 from tallyhaul.models.fitting import feature_vector
+from tallyhaul.session import concurrently
 from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 SEGMENTS = 5
 MIN_ORDERS = 20
-SEEDS = (1, 2)
+SEEDS = (1, 2, 3, 4)
 
 
 def segment_stores(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -37,8 +40,8 @@ def segment_stores(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     scaled = [ratio(axis - mean, F.lit(deviation)) for axis, mean, deviation in zip(axes, means, deviations)]
     points = stores.select("*", feature_vector(scaled))
 
-    k_means = KMeans(k=segments, solver="row", maxIter=100, tol=0.01, predictionCol="segment")
-    models = [k_means.setSeed(seed).fit(points) for seed in SEEDS]
+    k_means = partial(KMeans, k=segments, solver="row", maxIter=100, tol=0.01, predictionCol="segment")
+    models = concurrently(orders.sparkSession, lambda seed: k_means(seed=seed).fit(points), SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -20,10 +20,9 @@ class Section:
     order: tuple[str, ...] = ("period",)
     descending: tuple[str, ...] = ()
 
-    def sort_order(self, prefix: str = "", without: tuple[str, ...] = ()) -> list[Column]:
-        """The order as Spark sort expressions, over columns whose names carry ``prefix``."""
-        names = [name for name in self.order if name not in without]
-        return [F.desc(prefix + name) if name in self.descending else F.asc(prefix + name) for name in names]
+    def sort_order(self, without: tuple[str, ...] = ()) -> list[Column]:
+        """The order as Spark sort expressions."""
+        return [F.desc(name) if name in self.descending else F.asc(name) for name in self.order if name not in without]
 
     def present(self, rows: DataFrame) -> DataFrame:
         """One report's rows as the section shows them."""

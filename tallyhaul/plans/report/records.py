@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tallyhaul.operators.windows import numbered
 from tallyhaul.plans.report import kpis, layout, store_lists
 from tallyhaul.plans.report.layout import Section
 from tallyhaul.plans.report.scope import MONTHLY, REQUEST, WEEKLY, Scope
+from tallyhaul.session import concurrently
 from tallyhaul.sources.scratch import stash
 
 REPORT_TABLES = ("orders_fact", "stores_dim", "order_resolution", "store_weekly_metrics", "rating_history")
@@ -27,25 +30,22 @@ def report_records(scope: Scope, generated_at: datetime | None = None) -> DataFr
     ``section`` is a path in the document, ``record_no`` counts from 1 within it, and ``record`` is JSON text.
     No list is ever gathered into one row, so a section can be as long as the partner is large.
     """
-    for table in REPORT_TABLES:
-        scope.sources.table(table)
-    lists = {
-        layout.HEADER: _header(scope, generated_at or datetime.now(UTC)),
-        layout.FINANCIAL: kpis.financial(scope, MONTHLY, WEEKLY),
-        layout.FAILED_REASONS: kpis.failed_reasons(scope, MONTHLY, WEEKLY),
-        layout.QUALITY: kpis.quality(scope, MONTHLY, WEEKLY),
-        layout.CURRENT_QUALITY: kpis.current_quality(scope),
-        layout.TOP_STORES: store_lists.best_sellers(scope),
-        layout.NETWORK_STORES: store_lists.network(scope),
-        layout.STORE_PANEL: store_lists.panel(scope),
-        layout.CUSTOMER_REVIEWS: store_lists.newest_reviews(scope),
+    spark, grains = scope.sources.spark, (MONTHLY, WEEKLY)
+    concurrently(spark, scope.sources.table, REPORT_TABLES)
+    # Each computation with the sections that it fills.
+    computations = {
+        (layout.FAILED_ORDERS, layout.OPERATIONAL, layout.CAMPAIGNS): partial(_all_order_figures, scope),
+        (layout.FINANCIAL,): partial(kpis.financial, scope, *grains),
+        (layout.FAILED_REASONS,): partial(kpis.failed_reasons, scope, *grains),
+        (layout.QUALITY,): partial(kpis.quality, scope, *grains),
+        (layout.CURRENT_QUALITY,): partial(kpis.current_quality, scope),
+        (layout.TOP_STORES,): partial(store_lists.best_sellers, scope),
+        (layout.NETWORK_STORES,): partial(store_lists.network, scope),
+        (layout.STORE_PANEL,): partial(store_lists.panel, scope),
+        (layout.CUSTOMER_REVIEWS,): partial(store_lists.newest_reviews, scope),
+        (layout.HEADER,): partial(_header, scope, generated_at or datetime.now(UTC)),
     }
-    records = [rows.select(REQUEST, *_entry(section), *_sort_columns(section)) for section, rows in lists.items()]
-    records.append(_order_figure_records(scope))
-    # A record has values only in its own section's sort columns, so one combined order sorts every section.
-    order = [key for section in (*lists, layout.FAILED_ORDERS) for key in section.sort_order(f"{section.name}_")]
-    listed = numbered(reusable(stack(*records)), [REQUEST, "section"], order, "record_no")
-    return stash(listed.select(REQUEST, "section", "record_no", "record"))
+    return stack(*concurrently(spark, lambda sections: _records(computations[sections](), sections), computations))
 
 
 def record_values(records: DataFrame) -> DataFrame:
@@ -74,21 +74,25 @@ def _header(scope: Scope, generated_at: datetime) -> DataFrame:
     )
 
 
-def _order_figure_records(scope: Scope) -> DataFrame:
-    """Six lists from one scan: failed orders, operations and campaigns, by month and by week."""
+def _all_order_figures(scope: Scope) -> DataFrame:
     measures = [kpis.failure_measures(), kpis.operational_measures(), kpis.campaign_measures()]
-    figures = kpis.order_figures(scope, scope.sources.orders, measures, MONTHLY, WEEKLY)
-    placed = [F.struct(*_entry(layout.FAILED_ORDERS))]
-    delivered = [F.struct(*_entry(section)) for section in (layout.OPERATIONAL, layout.CAMPAIGNS)]
-    entries = F.when(F.col("delivered") > 0, F.array(*placed, *delivered)).otherwise(F.array(*placed))
-    return figures.select(REQUEST, F.inline(entries), *_sort_columns(layout.FAILED_ORDERS))
+    return kpis.order_figures(scope, scope.sources.orders, measures, MONTHLY, WEEKLY)
 
 
-def _entry(section: Section) -> list[Column]:
-    name = F.lit(section.name)
-    path = F.concat_ws(".", "grain", name) if section in layout.PERIOD_SECTIONS else name
-    return [path.alias("section"), json_record(*section.columns).alias("record")]
+def _records(rows: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """Turn ``rows`` into the stashed, numbered records of sections that share one order."""
+    entries = rows.select(REQUEST, *sections[0].order, F.inline(F.array(*map(_entry, sections))))
+    shown = entries.where(F.col("section").isNotNull())
+    if sections[0].order:
+        listed = numbered(reusable(shown), [REQUEST, "section"], sections[0].sort_order(), "record_no")
+    else:
+        listed = shown.withColumn("record_no", F.lit(1).cast("long"))
+    return stash(listed.select(REQUEST, "section", "record_no", "record"))
 
 
-def _sort_columns(section: Section) -> list[Column]:
-    return [F.col(name).alias(f"{section.name}_{name}") for name in section.order]
+def _entry(section: Section) -> Column:
+    name = F.lit(section.name)
+    path = F.concat_ws(".", "grain", name) if section in layout.PERIOD_SECTIONS else name
+    if section in (layout.OPERATIONAL, layout.CAMPAIGNS):
+        path = F.when(F.col("delivered") > 0, path)
+    return F.struct(path.alias("section"), json_record(*section.columns).alias("record"))

@@ -1,16 +1,21 @@
-"""A Spark session for one machine. On a cluster, use the session that ``spark-submit`` configures."""
+"""Starting a session on one machine, and submitting independent jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, memory: str = "8g", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start (or reuse) a local session with as many shuffle partitions as ``cores``."""
+    """Start or reuse a local session. On a cluster, use the session that ``spark-submit`` configures instead."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        # One report compiles more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
@@ -20,3 +25,12 @@ def local_session(cores: int = 8, memory: str = "8g", conf: Mapping[str, str] |
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyhaul")
     return builder.config(map={**defaults, **(conf or {})}).getOrCreate()
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run ``job`` for all items at once, in the caller's job group, so that small jobs do not wait for one another."""
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]
