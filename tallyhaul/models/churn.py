@@ -46,7 +46,8 @@ def churn_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     counts = ("all_orders", "recent_orders", "newest_orders", "days_since_last", "days_since_first")
     setbacks = [ratio("failed", F.col("failed") + F.col("recent_orders")), ratio("let_down", "recent_orders")]
     examples = customers.select("*", feature_vector([*map(F.log1p, counts), F.col("days_since_last"), *setbacks]))
-    training = examples.where(F.col("asked_on") == rehearsal).select(as_double("churned").alias("label"), "features")
+    answers = named(label=as_double("churned"), weight=F.lit(1))
+    training = examples.where(F.col("asked_on") == rehearsal).select("features", *answers)
     risks = with_probability(training, examples.where(F.col("asked_on") == cutoff), "churn_probability")
     return risks.select("user_id", "recent_orders", "churned", "churn_probability")
 

@@ -2,6 +2,9 @@
 
 Both models see how the order's store and city have done so far, the weekday, and how large the basket is for that
 store. Nothing else of a scored order is read, so its outcome cannot leak into any prediction.
+
+The features lie on a fine grid, and orders on the same grid point are merged before fitting. The solver therefore
+iterates over a bounded number of weighted rows, however many orders they stand for.
 """
 
 from __future__ import annotations
@@ -9,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
+from tallyhaul.functions.conditions import is_true
 from tallyhaul.functions.measures import as_double, or_zero, ratio
 from tallyhaul.models.fitting import feature_vector, with_estimate, with_probability
 from tallyhaul.operators.joins import lookup
@@ -30,8 +34,8 @@ _SUMS = ("orders", "labels", "priced", "log_prices")
 
 def lateness_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """Learn from delivered orders before ``cutoff`` and give each later one its chance of arriving late."""
-    training, scored = _examples(orders, cutoff, as_double("is_late_delivery"), _log_odds)
-    risks = with_probability(training, scored, "late_probability")
+    history, scored = _examples(orders, cutoff, as_double("is_late_delivery"), lambda mean: _snap(_log_odds(mean), 0.1))
+    risks = with_probability(_merged(history.groupBy("point", "label")), scored, "late_probability")
     return risks.select("order_id", "is_late_delivery", "late_probability")
 
 
@@ -40,7 +44,8 @@ def delivery_minutes(orders: DataFrame, cutoff: date) -> DataFrame:
     minutes = F.col("order_delivery_minutes")
     # Times are skewed. A fit to their logarithm aims at the median, which keeps the absolute error low.
     label = F.when(minutes.between(0, MAX_MINUTES), F.log1p(minutes))
-    training, scored = _examples(orders, cutoff, label, lambda mean: mean)
+    history, scored = _examples(orders, cutoff, label, lambda mean: _snap(mean, 0.01))
+    training = _merged(history.groupBy("point"), label=F.avg("label"))
     estimate = _clip(F.expm1("estimate"), 0.0, MAX_MINUTES).alias("predicted_minutes")
     return with_estimate(training, scored, "estimate").select("order_id", minutes, estimate)
 
@@ -58,7 +63,7 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str, settings: ReportS
 def _examples(
     orders: DataFrame, cutoff: date, label: Column, link: Callable[[Column], Column]
 ) -> tuple[DataFrame, DataFrame]:
-    """Features of the labelled orders before ``cutoff``, and of all delivered orders from then on."""
+    """The labelled orders before ``cutoff`` and all delivered orders from then on, each with its grid ``point``."""
     sold = delivered(orders).withColumn("log_price", F.ln("provider_price_before_discount"))
     history = sold.where((F.col("order_created_date") < cutoff) & label.isNotNull()).withColumn("label", label)
     upcoming = sold.where(F.col("order_created_date") >= cutoff)
@@ -67,22 +72,39 @@ def _examples(
     cells = stash(history.groupBy(*_LEVEL_KEYS.values()).agg(*sums))
     overall = cells.agg(ratio(F.sum("labels"), F.sum("orders"))).first()[0] or 0.0
 
-    def with_features(rows: DataFrame, own_label: Column, own_count: int) -> DataFrame:
+    records = {
+        level: cells.groupBy(key).agg(*(F.sum(name).alias(f"{level}_{name}") for name in _SUMS))
+        for level, key in _LEVEL_KEYS.items()
+    }
+
+    def with_point(rows: DataFrame, own_label: Column, own_count: int) -> DataFrame:
         mean = F.lit(overall)
         for level in ("city", "store"):
-            key, prior = _LEVEL_KEYS[level], PRIOR_ORDERS[level]
-            record = cells.groupBy(key).agg(*(F.sum(name).alias(f"{level}_{name}") for name in _SUMS))
-            rows = lookup(rows, record, [key], "left")
+            rows, prior = lookup(rows, records[level], [_LEVEL_KEYS[level]], "left"), PRIOR_ORDERS[level]
             # A training order is left out of its own store's record, or the model would learn to overtrust it.
             labels, count = F.col(f"{level}_labels") - own_label, F.col(f"{level}_orders") - own_count
             mean = (or_zero(labels) + prior * mean) / (or_zero(count) + prior)
         usual_price = F.coalesce(ratio("store_log_prices", "store_priced"), ratio("city_log_prices", "city_priced"))
-        basket = _clip(or_zero(F.col("log_price") - usual_price), -2.0, 2.0)
-        weekdays = [F.weekday("order_created_date") == weekday for weekday in range(1, 7)]
-        return rows.select("*", feature_vector([link(mean), basket, F.col("demand_incentives_local") > 0, *weekdays]))
+        basket = _snap(_clip(or_zero(F.col("log_price") - usual_price), -2.0, 2.0), 0.1)
+        discounted, weekday = is_true(F.col("demand_incentives_local") > 0), F.weekday("order_created_date")
+        point = F.struct(*named(record=link(mean), basket=basket, discounted=discounted, weekday=weekday))
+        return rows.withColumn("point", point)
+
+    return with_point(history, F.col("label"), 1), with_point(upcoming, F.lit(0.0), 0).select("*", _features())
+
+
+def _merged(points: GroupedData, **aggregates: Column) -> DataFrame:
+    return stash(points.agg(*named(weight=F.count("*"), **aggregates))).select("*", _features())
+
+
+def _features() -> Column:
+    point = F.col("point")
+    weekdays = [point["weekday"] == weekday for weekday in range(1, 7)]
+    return feature_vector([point["record"], point["basket"], point["discounted"], *weekdays])
+
 
-    training = with_features(history, F.col("label"), 1).select("label", "features")
-    return training, with_features(upcoming, F.lit(0.0), 0)
+def _snap(value: Column, step: float) -> Column:
+    return F.floor(value / step + 0.5) * step
 
 
 def _clip(value: Column, lowest: float, highest: float) -> Column:

@@ -1,4 +1,7 @@
-"""Fitting a Spark ML model on one frame and scoring another."""
+"""Fitting a Spark ML model on one frame and scoring another.
+
+Training rows have ``features``, a ``label`` and a ``weight``, which is the number of examples that they stand for.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +25,8 @@ def with_probability(training: DataFrame, scored: DataFrame, name: str, **parame
     """Add to ``scored`` the chance of label 1 under a logistic regression on ``training``; 0.5 if that is empty."""
     if training.isEmpty():
         return scored.withColumn(name, F.lit(0.5))
-    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).setParams(**parameters)
-    model = regression.fit(training)
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
+    model = regression.setParams(**parameters).fit(training)
     # The training summary refers to the session, which Spark 4.1 cannot ship to tasks once it has observed a metric.
     model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
     return model.transform(scored).withColumn(name, vector_to_array(F.col("probability"))[1])
@@ -33,4 +36,5 @@ def with_estimate(training: DataFrame, scored: DataFrame, name: str) -> DataFram
     """Add to ``scored`` the label that a one-pass ridge regression on ``training`` expects; 0 if that is empty."""
     if training.isEmpty():
         return scored.withColumn(name, F.lit(0.0))
-    return LinearRegression(solver="normal", regParam=1e-4, predictionCol=name).fit(training).transform(scored)
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4, predictionCol=name)
+    return regression.fit(training).transform(scored)

@@ -29,15 +29,14 @@ def complaint_probabilities(reviews: DataFrame, cutoff: date, buckets: int = WOR
     )
     earlier = written.where((F.col("created_date") < cutoff) & present("is_low"))
     # Stock phrases repeat, so equal examples are merged into one with a weight.
-    examples = stash(earlier.groupBy("words", as_double("is_low").alias("label")).count())
-    review_count = examples.agg(F.sum("count")).first()[0] or 1
+    examples = stash(earlier.groupBy("words", as_double("is_low").alias("label")).agg(F.count("*").alias("weight")))
+    review_count = examples.agg(F.sum("weight")).first()[0] or 1
 
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     scored = with_probability(
         hashing.transform(examples),
         hashing.transform(written.where(F.col("created_date") >= cutoff)),
         "low_probability",
-        weightCol="count",
         regParam=PRIOR_REVIEWS / review_count,
         standardization=False,
     )

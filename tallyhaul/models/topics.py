@@ -31,6 +31,7 @@ from tallyhaul.sources.tables import Sources
 
 CLUSTERS = 128
 VOCABULARY = 4096
+SEEDING_ROWS = 20_000
 WORDS_IN_NAME = 6
 WORDINGS_SHOWN = 6
 MIN_SIMILARITY = 0.55
@@ -103,9 +104,15 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_theme(mentions: DataFrame, clusters: int, glossary: Mapping[str, str]) -> DataFrame:
     """Fit clusters to all phrases, weighted by how often they occur, and label each with its cluster's theme."""
-    if mentions.isEmpty():
+    total = mentions.agg(F.sum("mentions")).first()[0]
+    if not total:
         return mentions.withColumns({"theme": F.lit(""), "wordings": F.lit("")})
-    phrases = mentions.withColumn("words", F.split("phrase", " "))
+    # K-means picks its starting points without regard to weights, so a frequent phrase is given several rows.
+    rows = F.ceil(F.col("mentions") * (SEEDING_ROWS / total))
+    counted = mentions.groupBy("phrase").agg(F.sum("mentions").alias("mentions"))
+    repeated = counted.withColumn("row", F.explode(F.sequence(F.lit(1), rows)))
+    tokens = F.split("phrase", " ")
+    phrases = stash(repeated.withColumn("mentions", F.col("mentions") / rows)).withColumn("words", tokens)
     stages = [
         CountVectorizer(inputCol="words", outputCol="occurs", vocabSize=VOCABULARY, binary=True),
         Normalizer(inputCol="occurs", outputCol="features"),
@@ -116,14 +123,14 @@ def _with_theme(mentions: DataFrame, clusters: int, glossary: Mapping[str, str])
     clustered, centres = model.transform(phrases), np.array(model.stages[-1].clusterCenters())
     themes, wordings = _name_clusters(_describe_clusters(clustered, glossary), centres, model.stages[0].vocabulary)
     labels = {"theme": F.get(F.lit(themes), "cluster"), "wordings": F.get(F.lit(wordings), "cluster")}
-    return clustered.withColumns(labels)
+    return model.transform(mentions.withColumn("words", tokens)).withColumns(labels)
 
 
 def _describe_clusters(clustered: DataFrame, glossary: Mapping[str, str]) -> list[_Cluster]:
     """The clusters, largest first."""
     patterns = [rf"(^| )({'|'.join(map(re.escape, stems.split()))})" for stems in glossary.values()]
     votes = [F.sum(F.when(F.col("phrase").rlike(pattern), F.col("mentions")).otherwise(0)) for pattern in patterns]
-    tallies = clustered.groupBy("cluster").agg(F.sum("mentions"), F.max_by("words", "mentions"), F.array(*votes))
+    tallies = clustered.groupBy("cluster").agg(F.sum("mentions"), F.max_by("words", "row"), F.array(*votes))
     described = []
     for number, size, example, support in sorted(tallies.collect(), key=lambda tally: (-tally[1], tally[0])):
         most = max(support, default=0)

@@ -84,6 +84,25 @@ def test_delivery_estimates_beat_the_median_without_seeing_outcomes(spark, sampl
     assert np.allclose(again.predicted_minutes, estimates.predicted_minutes)
 
 
+def test_delivery_models_learn_a_planted_slow_store_and_busy_weekday(spark, tables):
+    chance, orders = np.random.default_rng(6), []
+    for offset in range(1, 141):
+        day = AUGUST - timedelta(days=offset)
+        for provider_id in (1, 2) * 3:
+            minutes = 20 * provider_id * (1.5 if day.weekday() == 4 else 1) * chance.lognormal(0, 0.3)
+            orders.append(order(provider_id, day, order_delivery_minutes=minutes, is_late_delivery=bool(minutes > 35)))
+    orders += [order(1, "2026-07-06", order_delivery_minutes=minutes) for minutes in (-5.0, 1440.0, None)]
+    asked = [(1, "2026-08-03"), (1, "2026-08-07"), (2, "2026-08-03"), (99, "2026-08-03"), (None, "2026-08-03")]
+    folder = tables(orders_fact=orders + [order(*placed, order_id=number) for number, placed in enumerate(asked)])
+
+    estimates = table(delivery.delivery_time_estimate(spark, folder), "order_id").predicted_minutes
+    assert estimates.tolist() == pytest.approx([20, 30, 40, 28.3, 28.3], rel=0.1)
+    risks = table(delivery.late_delivery_risk(spark, folder), "order_id")
+    quick, friday, slow, unseen, unnamed = risks.late_probability
+    assert quick < 0.1 < friday < 0.5 < slow
+    assert quick < unseen == unnamed < slow
+
+
 def test_the_forecast_beats_repeating_last_week_without_seeing_later_orders(spark, sample, sample_dir):
     weeks = table(forecast.store_orders_forecast(spark, sample_dir), "provider_id", "week_start")
     last_week = run_sql(
@@ -130,6 +149,28 @@ def test_churn_risk_ranks_and_is_calibrated_without_seeing_later_orders(spark, s
     assert np.allclose(blind.churn_probability, risks.churn_probability)
 
 
+def test_churn_risk_tells_regulars_from_one_time_customers(spark, tables):
+    def visit(user_id, days_back, state="delivered"):
+        return order(day=FORECAST_START - timedelta(days=days_back), state=state, user_id=user_id)
+
+    regulars = [visit(user_id, days_back) for user_id in range(30) for days_back in range(user_id % 7 - 20, 100, 7)]
+    passers_by = [visit(100 + days_back, days_back) for days_back in range(0, 100)]
+    odd = [visit(None, 3), visit(500, 3, "failed"), visit(101, -3, "failed"), order(day=None, user_id=101)]
+    risks = table(churn.user_churn_risk(spark, tables(orders_fact=regulars + passers_by + odd)), "user_id")
+    assert risks.index.tolist() == [*range(30), *range(101, 157)]
+    assert risks.churned.tolist() == (risks.churn_probability > 0.5).tolist() == [False] * 30 + [True] * 56
+
+
+def test_sentiment_learns_words_of_every_script_and_scores_unrated_reviews(spark, tables):
+    taught = {"усе холодне": 1, "zimne żarcie": 2, "усе смачно": 5, "świeże żarcie": 4, "12345": 3}
+    earlier = [review(stars=stars, comment=text, created="2026-06-30 12:00") for text, stars in taught.items()] * 40
+    later = [review(stars=stars, comment=text) for text, stars in {"ХОЛОДНЕ!": None, "Zimne": 0, "Смачно": 5}.items()]
+    later += [review(comment="\t"), review(comment="  "), review(comment="zimne", ignore_rating=True)]
+    scored = table(sentiment.review_sentiment(spark, tables(rating_history=earlier + later)), "comment")
+    assert (scored.low_probability > 0.5).to_dict() == {"\t": False, "Zimne": True, "Смачно": False, "ХОЛОДНЕ!": True}
+    assert scored.is_low.tolist() == [False, None, False, None]
+
+
 def test_sentiment_finds_complaints_from_the_text_alone(spark, sample, sample_dir):
     scored = table(sentiment.review_sentiment(spark, sample_dir))
     assert area_under_curve(scored.is_low, scored.low_probability) >= 0.85
@@ -154,6 +195,20 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
     assert distances[np.arange(len(stores)), stores.segment].sum() <= 0.5 * (points**2).to_numpy().sum()
 
 
+def test_segments_recover_five_planted_kinds_of_store(spark, tables):
+    kinds = [{}, {"state": "failed"}, {"is_late_delivery": True}, {"is_bad_order": True}, {"day": None, "state": None}]
+    orders = [
+        order(10 * kind + number, **marks)
+        for kind, marks in enumerate(kinds)
+        for number in range(4)
+        for _ in range((200 if kind == 4 else 20) + number)
+    ]
+    left_out = [order(99) for _ in range(19)] + [order(None) for _ in range(20)]
+    stores = table(segments.store_segments(spark, tables(orders_fact=orders + left_out)), "provider_id")
+    assert sorted(stores.groupby(stores.index // 10).segment.agg(list)) == [[segment] * 4 for segment in range(5)]
+    assert stores.loc[11].drop("segment").tolist() == [21, 1, 0, 0]
+
+
 def test_themes_join_languages_and_unforeseen_subjects_surface(spark, tables):
     comments = ["Rude courier. The app crashed!", "Кур'єр був грубий", "Niemiły kurier", "the APP crashed", "123"]
     reviews = [review(stars=2, comment=comment) for comment in comments] * 4
