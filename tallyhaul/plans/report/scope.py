@@ -93,8 +93,8 @@ class Scope:
     ) -> DataFrame:
         """The rows of each report's stores whose ``moment`` lies in one of the spans, with their ``copies``.
 
-        Name as ``amounts`` the columns that will only be summed. If the stores are too many to broadcast, those
-        are added up per store and period first, so that the join shuffles totals rather than single facts.
+        Where ``moment`` is a date, name as ``amounts`` the columns that will only be summed. If the stores are too
+        many to broadcast, those are added up per store and period first, so that the join shuffles only totals.
         """
         bounds = {name for span in spans for name in (span.first, span.last)}
         differing = tuple(name for name in _BOUNDS if name in bounds and self._differs(name))
@@ -104,8 +104,10 @@ class Scope:
         rows = rows.where(reduce(operator.or_, reachable))
 
         if amounts and needs_shuffle(rows, stores):
-            # Any moment can stand for all those that fall in the same period of every span.
-            periods = [F.col(moment)] if differing else [self._period(moment, span) for span in spans]
+            # Any day can stand for all those in the same periods. Only a data start can cut a period in two.
+            cut_months = [start.replace(day=1) for start in set(self._values("data_start")) if start.day > 1]
+            periods = [F.when(within, span.period_of(moment)) for within, span in zip(reachable, spans)]
+            periods.append(F.when(month_of(moment).isin(cut_months), F.col(moment)))
             keys = [name for name in rows.columns if name not in (moment, *amounts)]
             totals = [F.min(moment).alias(moment), *(F.sum(name).alias(name) for name in amounts)]
             matched = rows.groupBy(*keys, F.struct(*periods).alias("_periods")).agg(*totals).join(stores, "provider_id")
@@ -122,9 +124,8 @@ class Scope:
         matched = self.facts(rows, moment, *grains, live=live, amounts=amounts)
         if len(grains) == 1:
             return matched.withColumns({"grain": F.lit(grains[0].name), "period_start": grains[0].period_of(moment)})
-        placements = [
-            F.struct(*named(grain=F.lit(grain.name), period_start=self._period(moment, grain))) for grain in grains
-        ]
+        starts = {grain.name: F.when(self._within(moment, grain), grain.period_of(moment)) for grain in grains}
+        placements = [F.struct(*named(grain=F.lit(name), period_start=start)) for name, start in starts.items()]
         return matched.select("*", F.inline(F.array(*placements))).where(F.col("period_start").isNotNull())
 
     def first(self, rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -155,9 +156,6 @@ class Scope:
     def _within(self, moment: str, span: Span) -> Column:
         return _between(moment, self._bound(span.first), self._bound(span.last))
 
-    def _period(self, moment: str, span: Span) -> Column:
-        return F.when(self._within(moment, span), span.period_of(moment))
-
 
 def _between(moment: str, first: Column, last: Column | None) -> Column:
     return F.col(moment) >= first if last is None else F.col(moment).between(first, last)

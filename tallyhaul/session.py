@@ -13,7 +13,6 @@ def local_session(cores: int = 8, memory: str = "8g", conf: Mapping[str, str] |
     """Start or reuse a local session. On a cluster, use the session that ``spark-submit`` configures instead."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         # One report compiles more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": str(cores),

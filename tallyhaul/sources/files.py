@@ -36,6 +36,12 @@ class Files:
         """Whether a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what lies at ``path`` is a folder."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"There is nothing at {path}")
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """Names in ``folder`` other than hidden ones; none if there is no such folder."""
         if not self.exists(folder):
@@ -80,7 +86,7 @@ class Files:
     def rename(self, source: str, target: str) -> None:
         """Give a finished file its name, taking the place of an earlier edition."""
         source_path, target_path = self._path(source), self._path(target)
-        if self._system.isDirectory(target_path):
+        if self.exists(target) and self.is_folder(target):
             raise IsADirectoryError(target)
         if not self._system.rename(source_path, target_path):
             option = self._hadoop.fs.Options.Rename

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul.sources.files import Files
 from tallyhaul.sources.schemas import SCHEMAS, check_schema
 
 
@@ -79,6 +80,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
+    path = f"{folder}/{table}.parquet"
+    if Files(spark, path).is_folder(path):
+        return reader.parquet(path)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
     return reader.parquet(f"{literal_folder}/{{{table}.parquet}}")

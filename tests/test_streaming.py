@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +73,13 @@ def test_a_stream_that_stops_and_resumes_equals_the_batch_result(interrupted_run
     assert_same_rows(interrupted_runs[name].result().select(expected.column_names), expected)
 
 
+def test_a_source_split_by_day_streams_with_its_days(spark, tables, tmp_path):
+    failed = Sources.from_folder(spark, tables(orders_fact=[order(state="failed") for _ in range(5)])).orders
+    failed.write.partitionBy("order_created_date").parquet(str(tmp_path / "orders_fact.parquet"))
+    alerts = orders.stream_failure_alerts(few_partitions(spark), str(tmp_path))
+    assert bag(alerts, "week_start", "failed_total") == [(date(2026, 8, 10), 5)]
+
+
 @pytest.fixture
 def arrive(spark, tables, tmp_path):
     """Adds rows to the source tables, lets a job catch up as a new process would, and returns its result."""
