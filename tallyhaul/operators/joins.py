@@ -98,7 +98,7 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def _worth_broadcasting(table: DataFrame, rows: DataFrame) -> bool:
-    cheap_to_measure = rows.isStreaming or input_bytes(table) < input_bytes(rows)
+    cheap_to_measure = rows.isStreaming or input_bytes(table) <= input_bytes(rows)
     return cheap_to_measure and fits_broadcast(table)
 
 

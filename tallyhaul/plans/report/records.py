@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.json_forms import json_record
-from tallyhaul.functions.measures import or_zero
 from tallyhaul.operators.joins import stack
 from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import numbered
@@ -63,13 +62,13 @@ def record_values(records: DataFrame) -> DataFrame:
 
 
 def _header(scope: Scope, generated_at: datetime) -> DataFrame:
-    sizes = store_lists.network(scope).groupBy(REQUEST).count()
-    return scope.requests.join(sizes, REQUEST, "left").withColumns(
+    listed = stack(store_lists.network(scope), scope.requests.select(REQUEST))
+    sizes = listed.groupBy(REQUEST).agg(F.count("provider_id").alias("network_store_count"))
+    return scope.requests.join(sizes, REQUEST).withColumns(
         {
             "generated_at": F.lit(generated_at.astimezone(UTC).strftime(STAMP_FORMAT)),
             "partner_name": F.col("group_name"),
             "partner_display": F.col("display_name"),
-            "network_store_count": or_zero("count"),
         }
     )
 

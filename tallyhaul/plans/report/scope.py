@@ -42,6 +42,11 @@ class Span:
     last: str | None
     period_of: Callable[[ColumnOrName], Column] = month_of
 
+    @property
+    def bounds(self) -> tuple[str, str | None]:
+        """The names of the first and the last day; a span without a last day is open-ended."""
+        return self.first, self.last
+
 
 MONTHLY = Span("monthly", "data_start", "data_end")
 WEEKLY = Span("weekly", "weekly_start", "weekly_end", week_of)
@@ -96,21 +101,12 @@ class Scope:
         Where ``moment`` is a date, name as ``amounts`` the columns that will only be summed. If the stores are too
         many to broadcast, those are added up per store and period first, so that the join shuffles only totals.
         """
-        bounds = {name for span in spans for name in (span.first, span.last)}
+        bounds = {name for span in spans for name in span.bounds}
         differing = tuple(name for name in _BOUNDS if name in bounds and self._differs(name))
         stores = self._stores(live, differing)
-        # Bounds that hold for all reports are literals, which prune files before any join.
-        reachable = [_between(moment, self._outer(min, span.first), self._outer(max, span.last)) for span in spans]
-        rows = rows.where(reduce(operator.or_, reachable))
-
+        rows = rows.where(reduce(operator.or_, (self._within_any(moment, span) for span in spans)))
         if amounts and needs_shuffle(rows, stores):
-            # Any day can stand for all those in the same periods. Only a data start can cut a period in two.
-            cut_months = [start.replace(day=1) for start in set(self._values("data_start")) if start.day > 1]
-            periods = [F.when(within, span.period_of(moment)) for within, span in zip(reachable, spans)]
-            periods.append(F.when(month_of(moment).isin(cut_months), F.col(moment)))
-            keys = [name for name in rows.columns if name not in (moment, *amounts)]
-            totals = [F.min(moment).alias(moment), *(F.sum(name).alias(name) for name in amounts)]
-            matched = rows.groupBy(*keys, F.struct(*periods).alias("_periods")).agg(*totals).join(stores, "provider_id")
+            matched = self._added_up(rows, moment, spans, amounts).join(stores, "provider_id")
         else:
             matched = lookup(rows, stores, ["provider_id"])
         if differing:
@@ -141,21 +137,33 @@ class Scope:
             self._store_frames[live, bounds] = stores.agg(F.count("*").alias(COPIES))
         return self._store_frames[live, bounds]
 
+    def _added_up(self, rows: DataFrame, day: str, spans: Sequence[Span], amounts: Sequence[str]) -> DataFrame:
+        """Merge rows whose days every report treats alike; the first of those days stands for them all."""
+        periods = [F.when(self._within_any(day, span), span.period_of(day)) for span in spans]
+        # All other bounds lie between periods, but a data start can cut a month in two.
+        cut_months = [start.replace(day=1) for start in set(self._values("data_start")) if start.day > 1]
+        stretch = F.struct(*periods, F.when(month_of(day).isin(cut_months), F.col(day))).alias("_stretch")
+        keys = [name for name in rows.columns if name not in (day, *amounts)]
+        return rows.groupBy(*keys, stretch).agg(F.min(day).alias(day), *(F.sum(name).alias(name) for name in amounts))
+
+    def _within(self, moment: str, span: Span) -> Column:
+        """Whether the span of a matched row's own report holds it."""
+        first, last = (F.col(name) if self._differs(name) else self._literal(min, name) for name in span.bounds)
+        return _between(moment, first, last)
+
+    def _within_any(self, moment: str, span: Span) -> Column:
+        """The widest reach of the span over all reports, as literals that prune files before any join."""
+        return _between(moment, self._literal(min, span.first), self._literal(max, span.last))
+
     def _values(self, name: str) -> list:
         return [getattr(settings, name) for settings in self.reports.values()]
 
     def _differs(self, bound: str | None) -> bool:
         return bound is not None and len(set(self._values(bound))) > 1
 
-    def _outer(self, pick: Callable, bound: str | None) -> Column | None:
+    def _literal(self, pick: Callable, bound: str | None) -> Column | None:
         return None if bound is None else F.lit(pick(self._values(bound)))
 
-    def _bound(self, name: str | None) -> Column | None:
-        return F.col(name) if self._differs(name) else self._outer(min, name)
-
-    def _within(self, moment: str, span: Span) -> Column:
-        return _between(moment, self._bound(span.first), self._bound(span.last))
-
 
 def _between(moment: str, first: Column, last: Column | None) -> Column:
     return F.col(moment) >= first if last is None else F.col(moment).between(first, last)
