@@ -117,17 +117,15 @@ def failure_measures() -> Measures:
 
 def campaign_measures() -> Measures:
     """Discounts on delivered orders in local currency, and campaign spend by payer in euros."""
-    sold, discount = is_delivered(), "demand_incentives_local"
-    # The spend columns are mostly null, so summing each alone does far less decimal arithmetic than adding per row.
-    money = {name: F.when(sold, F.col(name)) for name in (discount, *PLATFORM_SPEND, *MERCHANT_SPEND)}
+    sold, discount = is_delivered(), F.col("demand_incentives_local")
+    money = {
+        "campaigns_discount_local": F.when(sold, discount),
+        "platform_spend_eur": F.when(sold, add_up(PLATFORM_SPEND)),
+        "merchant_spend_eur": F.when(sold, add_up(MERCHANT_SPEND)),
+    }
     return Measures(
-        amounts={**money, "discounted": one_if(money[discount] > 0)},
-        figures={
-            "campaigns_discount_local": as_double(sum_copies(discount)),
-            "platform_spend_eur": as_double(add_up(map(sum_copies, PLATFORM_SPEND))),
-            "merchant_spend_eur": as_double(add_up(map(sum_copies, MERCHANT_SPEND))),
-            "campaign_orders": sum_copies("discounted"),
-        },
+        amounts={**money, "discounted": one_if(sold & (discount > 0))},
+        figures={**{name: as_double(sum_copies(name)) for name in money}, "campaign_orders": sum_copies("discounted")},
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,21 +54,19 @@ def weekly_order_series(orders: DataFrame, last_day: date) -> DataFrame:
 
 def order_anomalies(orders: DataFrame, last_day: date) -> DataFrame:
     """Store weeks that lie more than three orders and three standard deviations from the eight weeks before."""
-    baseline = Window.partitionBy("provider_id").orderBy("week").rowsBetween(-BASELINE_WEEKS, -1)
-    count = F.col("orders").cast("decimal(16, 0)")
-    sums = {"weeks": F.count("*"), "total": F.sum(count), "squares": F.sum(count * count)}
-    series = weekly_order_series(orders, last_day)
-    judged = series.withColumns({name: total.over(baseline) for name, total in sums.items()})
+    timeline = Window.partitionBy("provider_id").orderBy("week")
+    earlier = {f"back_{weeks}": F.lag("orders", weeks).over(timeline) for weeks in range(1, BASELINE_WEEKS + 1)}
+    count, *baseline = (F.col(name).cast("decimal(14, 0)") for name in ("orders", *earlier))
+    # Both sums are null until a store has a full baseline.
+    sums = {"total": reduce(operator.add, baseline), "squares": reduce(operator.add, (n * n for n in baseline))}
+    judged = weekly_order_series(orders, last_day).withColumns(earlier).withColumns(sums)
 
     # Scaled by the baseline's length everything is a whole number, so a week exactly on a limit is never flagged.
     difference = BASELINE_WEEKS * count - F.col("total")
     variance = BASELINE_WEEKS * F.col("squares") - F.col("total") * F.col("total")
-    is_anomaly = (
-        (F.col("weeks") == BASELINE_WEEKS)
-        & (F.abs(difference) > BASELINE_WEEKS * MIN_DIFFERENCE)
-        & (difference * difference > MIN_STANDARD_DEVIATIONS**2 * variance)
-    )
-    return judged.where(is_anomaly).select(
+    is_large = F.abs(difference) > BASELINE_WEEKS * MIN_DIFFERENCE
+    is_unusual = difference * difference > MIN_STANDARD_DEVIATIONS**2 * variance
+    return judged.where(is_large & is_unusual).select(
         "provider_id",
         week_from_number("week").alias("week_start"),
         "orders",

@@ -60,6 +60,35 @@ def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_files_and_tables_work_on_a_file_system_that_cannot_link_parts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.mounted.link./output", tmp_path.as_uri())
+    output = "viewfs://mounted/output"
+    files = Files(session, output)
+    with files.staging(output) as staging:
+        parts = [f"{staging}/{name}" for name in "ab"]
+        for part, text in zip(parts, ("Звіт, ", "part two")):
+            files.publish(part, [text])
+        files.join(parts, f"{output}/joined.txt")
+    assert (files.names(output), files.read_text(f"{output}/joined.txt")) == (["joined.txt"], "Звіт, part two")
+
+    table = SnapshotTable(session, f"{output}/table", split_by=["part"])
+    table.replace(rows_of(session, ("a", 1, 1)))
+    assert bag(table.read()) == [("a", 1, 1)]
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    table, rival = (SnapshotTable(spark, str(tmp_path), split_by=["part"]) for _ in range(2))
+
+    def parts_named_after_the_rival_commits():
+        rival.replace(rows_of(spark, ("a", 1, 2)))
+        yield "a"
+
+    with pytest.raises(FileExistsError):
+        table.replace(rows_of(spark, ("a", 1, 1)), parts_named_after_the_rival_commits())
+    assert bag(table.read()) == [("a", 1, 2)]
+
+
 def test_replacing_parts_leaves_the_others_alone(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), split_by=["part"])
     with pytest.raises(FileNotFoundError):
