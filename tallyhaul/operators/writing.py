@@ -20,11 +20,17 @@ def clustered(rows: DataFrame, table: SnapshotTable) -> DataFrame:
 
 
 def upsert(
-    table: SnapshotTable, rows: DataFrame, keys: Sequence[str], keep: Column | None = None, mark: int | None = None
+    table: SnapshotTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    keep: Column | None = None,
+    mark: int | None = None,
+    search: Column | None = None,
 ) -> None:
     """Put ``rows`` in the place of stored rows with equal keys; a row that fails ``keep`` only deletes.
 
-    Only the parts that gain or lose a row are rewritten. ``rows`` is read several times, so stash it.
+    Only the parts that gain or lose a row are rewritten. If the keys do not tell a row's part, the stored keys are
+    scanned for it, in the parts that meet ``search``. ``rows`` is read several times, so stash it.
     """
     content = rows if keep is None else rows.where(keep)
     if not table.exists():
@@ -33,7 +39,8 @@ def upsert(
     incoming, split = rows.select(*keys), table.split_by[0]
     touched = rows.select(split)
     if split not in keys:
-        touched = touched.union(join_null_safe(table.read(), incoming, keys, "left_semi").select(split))
+        stored = table.read() if search is None else table.read().where(search)
+        touched = touched.union(join_null_safe(stored, incoming, keys, "left_semi").select(split))
     parts = table.parts_of(touched)
     others = join_null_safe(table.read(parts), incoming, keys, "left_anti")
     table.replace(clustered(content.unionByName(others), table), parts, mark)

@@ -10,7 +10,7 @@ from tallyhaul.functions.conditions import is_failed, present
 from tallyhaul.functions.measures import COPIES, as_double, count_copies, percent, ratio, sum_copies
 from tallyhaul.functions.periods import day_label, day_of, week_of
 from tallyhaul.operators.joins import stack
-from tallyhaul.operators.writing import clustered
+from tallyhaul.operators.writing import clustered, upsert
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
 from tallyhaul.plans.loads.corrections import winning_change
 from tallyhaul.sources.scratch import scratch_folder
@@ -93,7 +93,7 @@ class LatestOrders(LiveTable):
     """The latest state of each corrected order, deletions included, however repeated or out of order they come.
 
     The table is split by the day of the winning change. Corrections to an order come close together, so a
-    micro-batch rewrites recent days only.
+    micro-batch reads and rewrites recent days only.
     """
 
     keys = ("order_id",)
@@ -101,15 +101,21 @@ class LatestOrders(LiveTable):
 
     def updates(self, changes: DataFrame) -> DataFrame:
         """From a stream of changes."""
-        state = named(winner=winning_change(), change_count=F.count("*"))
+        state = named(winner=winning_change(), change_count=F.count("*"), first_changed_on=F.min(day_of("changed_at")))
         return (
             first_seen(changes, ["change_id"])
             .groupBy("order_id")
             .agg(*state)
-            .select("order_id", "change_count", "winner.*", day_of("winner.changed_at").alias("changed_on"))
+            .select("order_id", "change_count", "first_changed_on", "winner.*")
+            .withColumn("changed_on", day_of("changed_at"))
             .withColumnRenamed("change_id", "last_change_id")
         )
 
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert the batch. An order's stored row cannot lie before the day of its first change."""
+        earliest = rows.agg(F.min("first_changed_on")).first()[0]
+        upsert(self.table, rows, self.keys, mark=batch_id, search=F.col("changed_on") >= F.lit(earliest))
+
 
 def stream_financial_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the orders into a table of every partner's weekly sales and customers, and returns it."""

@@ -69,10 +69,11 @@ class RatingWindows(LiveTable):
 class ComplaintBursts(LiveTable):
     """Runs of a store's complaints that follow one another within 72 hours.
 
-    The table also holds lone complaints, since a late one can extend them or bridge two runs.
+    The table also holds lone complaints, since a late one can extend them or bridge two runs. It is split by the
+    month in which a run ends, so a micro-batch never reads runs that ended well before its earliest complaint.
     """
 
-    keys = ("provider_id", "first_at", "month")
+    keys = ("provider_id", "last_at", "month")
     split_by = "month"
     output_mode = "append"
 
@@ -86,8 +87,9 @@ class ComplaintBursts(LiveTable):
         extent = named(first_at=F.min("created"), last_at=F.max("created"), complaints=F.count("*"), is_new=F.lit(True))
         pieces = rows.groupBy("provider_id", day_of("created").alias("day")).agg(*extent)
         if self.table.exists():
-            stores = rows.select("provider_id").distinct()
-            pieces = stack(pieces, self.table.read().join(stores, "provider_id", "left_semi"))
+            earliest = rows.agg(month_of(F.min("created") - F.lit(BURST_GAP))).first()[0]
+            in_reach = self.table.read().where(F.col("month") >= F.lit(earliest))
+            pieces = stack(pieces, in_reach.join(rows.select("provider_id").distinct(), "provider_id", "left_semi"))
         with stashed(_changed_runs(pieces)) as changed:
             upsert(self.table, changed, self.keys, F.col("complaints") > 0, batch_id)
 
@@ -126,11 +128,12 @@ def _changed_runs(pieces: DataFrame) -> DataFrame:
     placed = pieces.withColumn("opening", opening).withColumn("run", F.max("opening").over(in_time))
 
     run = Window.partitionBy("provider_id", "run")
-    total = F.when(F.col("first_at") == F.col("run"), F.sum("complaints").over(run)).otherwise(0)
+    ends_run = F.col("last_at") == F.max("last_at").over(run)
     merged = named(
-        last_at=F.max("last_at").over(run),
-        complaints=total,
-        month=month_of("first_at"),
+        first_at=F.col("run"),
+        last_at=F.col("last_at"),
+        complaints=F.when(ends_run, F.sum("complaints").over(run)).otherwise(0),
+        month=month_of("last_at"),
         is_new=F.bool_or("is_new").over(run),
     )
-    return placed.select("provider_id", "first_at", *merged).where("is_new").drop("is_new").distinct()
+    return placed.select("provider_id", *merged).where("is_new").drop("is_new").distinct()
