@@ -19,6 +19,7 @@ from tallyhaul.operators.windows import numbered, with_group_totals
 from tallyhaul.sources.scratch import stash
 
 BASKET_SIZE = 32
+_DESCRIPTION = ("set", "size", "held")
 
 
 def overlap_counts(
@@ -77,23 +78,27 @@ def similar_sets(
 
     sized = with_group_totals(members, [set_id], size=F.count("*")).where(F.col("size") >= min_shared)
     spread = stash(with_group_totals(reusable(sized), [element], reach=F.count("*")).where(F.col("reach") > 1))
-    sizes = reusable(spread.select(set_id, "size").distinct())
+    widespread = spread.where(F.col("reach") > basket_size)
 
-    def candidates(kept: DataFrame) -> DataFrame:
-        return describe_both(overlap_counts(kept, set_id, element, basket_size=basket_size), sizes, set_id, "size")
+    def hopeful_pairs(kept: DataFrame, held_back: Column) -> DataFrame:
+        """The pairs that meet in ``kept`` and would be similar if they also shared all that they hold back."""
+        # Each set carries its figures with it, so that hopeless pairs are dropped without any join.
+        described = F.struct(F.col(set_id).alias("set"), "size", held_back.alias("held"))
+        met = overlap_counts(kept.select(described.alias("set"), element), "set", element, basket_size=basket_size)
+        sides = [F.col(f"set_{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in _DESCRIPTION]
+        at_best = F.least(F.col("shared") + F.greatest("held_a", "held_b"), "size_a", "size_b")
+        return met.select("shared", *sides).where(similar(at_best))
 
-    widespread = spread.where(F.col("reach") > basket_size)
     if widespread.isEmpty():
-        return candidates(spread).where(similar(F.col("shared"))).select("set_a", "set_b")
+        return hopeful_pairs(spread, F.lit(0)).select("set_a", "set_b")
 
     rank = F.col("rank")
     can_wait = (rank < min_shared) | (rank * min_jaccard.denominator < F.col("size") * min_jaccard.numerator)
     ranked = stash(numbered(widespread, [set_id], [F.desc("reach"), element], "rank"))
     held = ranked.where(can_wait)
-    met = candidates(spread.where(F.col("reach") <= basket_size).unionByName(ranked.where(~can_wait).drop("rank")))
-    met = describe_both(met, held.groupBy(set_id).agg(F.count("*").alias("held")), set_id, "held")
-    at_best = F.least(F.col("shared") + or_zero(F.greatest("held_a", "held_b")), "size_a", "size_b")
-    hopeful = stash(met.where(similar(at_best)))
+    kept = spread.where(F.col("reach") <= basket_size).unionByName(ranked.where(~can_wait).drop("rank"))
+    kept = reusable(lookup(kept, held.groupBy(set_id).count(), [set_id], "left"))
+    hopeful = stash(hopeful_pairs(kept, or_zero("count")))
 
     both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("holder", set_id)
     held_elements = held.select(F.col(set_id).alias("holder"), element)
@@ -102,11 +107,3 @@ def similar_sets(
     late = found.groupBy("set_a", "set_b").agg(F.count_distinct(element).alias("shared_late"))
     counted = hopeful.join(late, ["set_a", "set_b"], "left")
     return counted.where(similar(F.col("shared") + or_zero("shared_late"))).select("set_a", "set_b")
-
-
-def describe_both(pairs: DataFrame, sets: DataFrame, set_id: str, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``<column>_a`` and ``<column>_b`` to ``pairs`` from a table with one row per set."""
-    for side in "ab":
-        details = sets.withColumnsRenamed({set_id: f"set_{side}", column: f"{column}_{side}"})
-        pairs = lookup(reusable(pairs), details, [*keys, f"set_{side}"], "left")
-    return pairs

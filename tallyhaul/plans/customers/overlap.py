@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.measures import ratio
-from tallyhaul.operators.overlap import describe_both, overlap_counts
+from tallyhaul.operators.joins import lookup
+from tallyhaul.operators.overlap import overlap_counts
 from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
 from tallyhaul.sources.tables import Sources
@@ -17,7 +18,10 @@ def customer_overlap(orders: DataFrame, stores: DataFrame) -> DataFrame:
     customers = reusable(with_partner(delivered(orders, "user_id"), stores).select(*PARTNER, "user_id").distinct())
     sizes = reusable(customers.groupBy(*PARTNER).agg(F.count("*").alias("users")))
     pairs = overlap_counts(customers, "group_name", "user_id", ["country_code"])
-    return describe_both(pairs, sizes, "group_name", "users", ["country_code"]).select(
+    for side in "ab":
+        own_size = sizes.withColumnsRenamed({"group_name": f"set_{side}", "users": f"users_{side}"})
+        pairs = lookup(reusable(pairs), own_size, ["country_code", f"set_{side}"])
+    return pairs.select(
         "country_code",
         F.col("set_a").alias("group_a"),
         F.col("set_b").alias("group_b"),
