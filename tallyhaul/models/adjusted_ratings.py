@@ -9,7 +9,7 @@ from tallyhaul.functions import named
 from tallyhaul.functions.conditions import has_valid_stars, is_counted_review, present
 from tallyhaul.functions.measures import or_zero, ratio
 from tallyhaul.operators.joins import lookup, repeated_lookup
-from tallyhaul.sources.scratch import stash
+from tallyhaul.sources.scratch import release, stash
 from tallyhaul.sources.tables import Sources
 
 ITERATIONS = 10
@@ -31,11 +31,13 @@ def adjusted_ratings(reviews: DataFrame, orders: DataFrame, iterations: int = IT
 
     unexplained = F.sum(F.col("stars") - F.col("reviews") * (or_zero("effect") + overall))
     effect = (unexplained / (F.sum("reviews") + PRIOR_REVIEWS)).alias("effect")
-    store_effects = cells.select("provider_id", F.lit(0.0).alias("effect")).limit(0)
+    store_effects = stash(cells.select("provider_id", F.lit(0.0).alias("effect")).limit(0))
     with repeated_lookup(cells, "provider_id") as by_store, repeated_lookup(cells, "user_id") as by_customer:
         for _ in range(iterations):
-            customer_effects = by_store(store_effects).groupBy("user_id").agg(effect)
+            previous = store_effects
+            customer_effects = by_store(previous).groupBy("user_id").agg(effect)
             store_effects = stash(by_customer(customer_effects).groupBy("provider_id").agg(effect))
+            release(previous)
 
     stores = cells.groupBy("provider_id").agg(*named(reviews_count=F.sum("reviews"), avg_review_rating=plain_mean))
     rated = stores.join(store_effects, "provider_id", "left")

@@ -22,9 +22,9 @@ from tallyhaul.functions import named
 from tallyhaul.functions.measures import add_up, as_double, ratio
 from tallyhaul.functions.periods import week_of
 from tallyhaul.operators.joins import lookup
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
 from tallyhaul.sources.schemas import CAMPAIGN_TYPES
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 # Before seeing data, an effect is expected within about this many orders per euro of 0.
@@ -95,9 +95,9 @@ def _less_store_means(panel: DataFrame) -> DataFrame:
 
 
 def _less_week_means(panel: DataFrame) -> DataFrame:
-    panel, market_week = reusable(panel), ["country_code", "week"]
+    panel, market_week = stash(panel), ["country_code", "week"]
     means = {f"mean_{name}": F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _VARIABLES}
-    compared = lookup(panel, reusable(panel.groupBy(*market_week).agg(*named(**means))), market_week)
+    compared = lookup(panel, stash(panel.groupBy(*market_week).agg(*named(**means))), market_week)
     return compared.withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _VARIABLES}).drop(*means)
 
 

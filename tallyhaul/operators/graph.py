@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 from tallyhaul.operators.joins import repeated_lookup
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import with_group_totals
-from tallyhaul.sources.scratch import stash
+from tallyhaul.sources.scratch import release, stash
 
 
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -19,10 +18,13 @@ def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014) until no edge moves. The edges never grow
     in number, and even a long chain takes only logarithmically many iterations.
     """
-    links = edges.select(*named(node=F.greatest(one, other), root=F.least(one, other))).where("node != root")
+    links = stash(edges.select(*named(node=F.greatest(one, other), root=F.least(one, other))).where("node != root"))
     while True:
-        links = stash(_small_star(reusable(_large_star(links))))
-        if links.where("moved").isEmpty():
+        lowered = stash(_large_star(links))
+        settled = stash(_small_star(lowered))
+        release(links, lowered)
+        links = settled
+        if not links.where("moved").count():
             return links.drop("moved")
 
 
@@ -52,13 +54,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, node: str, iterations: int, da
     shares = stash(outgoing.select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share")))
 
     even_part = 1 / node_count
-    received = shares.select("source", F.lit(0.0).alias("received")).limit(0)
+    received = stash(shares.select("source", F.lit(0.0).alias("received")).limit(0))
     with repeated_lookup(shares, "source") as with_received:
         for _ in range(iterations):
             passed = F.sum(F.col("share") * (or_zero("received") + even_part)).alias("received")
             sums = with_received(received).groupBy(F.col("target").alias("source")).agg(passed)
-            travelled = Observation()
+            travelled, previous = Observation(), received
             received = stash(sums.observe(travelled, or_zero(F.sum("received")).alias("total")))
             even_part = (1 - travelled.get["total"]) / node_count
+            release(previous)
+    release(shares)
     scored = nodes.join(received.withColumnRenamed("source", node), node, "left")
     return scored.withColumn("score", or_zero("received") + even_part).drop("received")

@@ -9,31 +9,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.operators.sizing import (
-    SLICES,
-    find_hot_keys,
-    fits_broadcast,
-    input_bytes,
-    is_small,
-    shuffle_partitions,
-)
+from tallyhaul.operators.sizing import SLICES, find_hot_keys, fits_broadcast, input_bytes, shuffle_partitions
 
 _SALT = "_salt"
 # A stream cannot be sampled ahead of time, so all of its keys get this many slices.
 STREAM_SLICES = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", allowance: int = 0) -> DataFrame:
     """``rows.join(table, keys, how)`` for inner, left, semi and anti joins, safe against hot keys in ``rows``.
 
-    A table that measures small enough is broadcast, so that ``rows`` is not shuffled at all. Otherwise each hot
-    key's rows are cut into slices, and the table's rows for that key are repeated once per slice. The key
-    columns must have the same types on both sides.
+    A table that measures within the session's broadcast limit, or within ``allowance`` bytes, is broadcast, so that
+    ``rows`` is not shuffled at all. Otherwise each hot key's rows are cut into slices, and the table's rows for
+    that key are repeated once per slice. The key columns must have the same types on both sides.
     """
     keys = list(keys)
-    if not rows.isStreaming and is_small(rows):
-        return rows.join(table, keys, how)
-    if _worth_broadcasting(table, rows):
+    if _worth_broadcasting(table, rows, allowance):
         return rows.join(F.broadcast(table), keys, how)
     _check_key_types(rows, table, keys)
     tag = _slicer(rows, keys)
@@ -43,8 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
-    """Whether :func:`lookup` would shuffle a large ``rows``, in which case aggregating them first pays."""
-    return not is_small(rows) and not _worth_broadcasting(table, rows)
+    """Whether :func:`lookup` would shuffle ``rows``, in which case aggregating them first pays."""
+    return not _worth_broadcasting(table, rows)
 
 
 def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -53,11 +44,10 @@ def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     A left join can only broadcast its right side, so the table is first cut down to the wanted keys. Their range
     also goes to the scan, which skips most of a table that is stored roughly in key order.
     """
-    if not is_small(table):
-        wanted = rows.select(key).distinct()
-        table = table.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
-        if fits_broadcast(wanted):
-            table = table.join(F.broadcast(wanted), key, "left_semi")
+    wanted = rows.select(key).distinct()
+    table = table.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+    if fits_broadcast(wanted):
+        table = table.join(F.broadcast(wanted), key, "left_semi")
     return lookup(rows, table, [key], "left")
 
 
@@ -68,9 +58,6 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The partitioned rows are cached for the ``with`` block. Pass stashed rows, so that a lost executor's share
     is cheap to rebuild.
     """
-    if is_small(rows):
-        yield lambda table: rows.join(table, key, "left")
-        return
     tag = _slicer(rows, [key])
     keys = [key, _SALT] if tag else [key]
     placed = (_sliced(tag(rows)) if tag else rows).repartition(shuffle_partitions(rows), *keys)
@@ -97,14 +84,14 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _worth_broadcasting(table: DataFrame, rows: DataFrame) -> bool:
+def _worth_broadcasting(table: DataFrame, rows: DataFrame, allowance: int = 0) -> bool:
     cheap_to_measure = rows.isStreaming or input_bytes(table) <= input_bytes(rows)
-    return cheap_to_measure and fits_broadcast(table)
+    return cheap_to_measure and fits_broadcast(table, allowance)
 
 
 def _check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
+        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise TypeError(f"Join key {key} has different types on the two sides")
 
 

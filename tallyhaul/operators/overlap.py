@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 from tallyhaul.operators.joins import lookup
-from tallyhaul.operators.sizing import reusable, shuffle_partitions
+from tallyhaul.operators.sizing import shuffle_partitions
 from tallyhaul.operators.windows import numbered, with_group_totals
 from tallyhaul.sources.scratch import stash
 
@@ -33,7 +33,7 @@ def overlap_counts(
     holder = [*keys, element]
     sized = with_group_totals(members, holder, _sets=F.count("*")).where(F.col("_sets") > 1)
     dealt = sized.withColumn("_baskets", F.ceil(F.col("_sets") / basket_size))
-    baskets = reusable(
+    baskets = stash(
         dealt.groupBy(*holder, "_baskets", F.pmod(F.xxhash64(set_id), "_baskets").alias("_number")).agg(
             F.sort_array(F.collect_list(set_id)).alias("_basket")
         )
@@ -77,7 +77,7 @@ def similar_sets(
         return (shared >= min_shared) & (shared * min_jaccard.denominator >= union * min_jaccard.numerator)
 
     sized = with_group_totals(members, [set_id], size=F.count("*")).where(F.col("size") >= min_shared)
-    spread = stash(with_group_totals(reusable(sized), [element], reach=F.count("*")).where(F.col("reach") > 1))
+    spread = stash(with_group_totals(stash(sized), [element], reach=F.count("*")).where(F.col("reach") > 1))
     widespread = spread.where(F.col("reach") > basket_size)
 
     def hopeful_pairs(kept: DataFrame, held_back: Column) -> DataFrame:
@@ -97,7 +97,7 @@ def similar_sets(
     ranked = stash(numbered(widespread, [set_id], [F.desc("reach"), element], "rank"))
     held = ranked.where(can_wait)
     kept = spread.where(F.col("reach") <= basket_size).unionByName(ranked.where(~can_wait).drop("rank"))
-    kept = reusable(lookup(kept, held.groupBy(set_id).count(), [set_id], "left"))
+    kept = stash(lookup(kept, held.groupBy(set_id).count(), [set_id], "left"))
     hopeful = stash(hopeful_pairs(kept, or_zero("count")))
 
     both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("holder", set_id)

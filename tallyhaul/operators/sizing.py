@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhaul.functions.measures import add_up
-from tallyhaul.sources.scratch import stash
 
-SMALL_INPUT = ("spark.tallyhaul.smallInputBytes", "10m")
 ROWS_PER_TASK = ("spark.tallyhaul.hotKeyRows", "250000")
 BROADCAST_LIMIT = ("spark.sql.autoBroadcastJoinThreshold", "10m")
 
@@ -47,20 +45,13 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` reads so little that no key can overload a task."""
-    return input_bytes(rows) < _byte_setting(rows, SMALL_INPUT)
+def fits_broadcast(rows: DataFrame, allowance: int = 0) -> bool:
+    """Measure ``rows`` and say whether they lie within the session's broadcast limit, or ``allowance`` bytes.
 
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for reading more than once: stashed, unless computing them again is cheaper than writing them."""
-    return rows if is_small(rows) else stash(rows)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they lie within the session's broadcast limit."""
+    Nothing fits in a session that has switched broadcasts off.
+    """
     limit = _byte_setting(rows, BROADCAST_LIMIT)
-    return limit > 0 and _measured_bytes(rows) <= limit
+    return limit > 0 and _measured_bytes(rows) <= max(limit, allowance)
 
 
 @lru_cache(maxsize=8)
@@ -99,8 +90,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     With P shuffle partitions at most P keys are listed. Any other key holds less than 1/P of the rows, which is
     no more than a task gets anyway.
     """
-    if is_small(rows):
-        return None
     spark, tasks = rows.sparkSession, shuffle_partitions(rows)
     rows_per_task = int(spark.conf.get(*ROWS_PER_TASK))
     sampled_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)

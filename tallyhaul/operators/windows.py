@@ -1,8 +1,8 @@
 """Window functions for groups of any size.
 
 A Spark window puts each group into one task. These operators do the same for ordinary groups, but cut a hot
-group into consecutive blocks, run the window per block, and carry one summary row from block to block. They
-read their input more than once when it is large, so pass costly input through ``reusable`` first.
+group into consecutive blocks, run the window per block, and carry one summary row from block to block. Without
+keys the whole table is one such group. They read their input more than once, so stash costly input first.
 """
 
 from __future__ import annotations
@@ -116,6 +116,8 @@ def top_per_group(
 
 
 def _by_group_size(rows: DataFrame, keys: Sequence[str], for_ordinary: Step, for_hot: Step) -> DataFrame:
+    if not keys:
+        return for_hot(rows).select(*for_ordinary(rows).columns)
     hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
         return for_ordinary(rows)

@@ -7,15 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tallyhaul.operators.joins import join_null_safe
-from tallyhaul.operators.sizing import is_small, shuffle_partitions
 from tallyhaul.sources.snapshots import SnapshotTable
 
 
 def clustered(rows: DataFrame, table: SnapshotTable) -> DataFrame:
     """Shuffle ``rows`` so that a small part of ``table`` becomes one file and many tasks write a large one."""
-    if is_small(rows):
-        # Rebalancing would leave all the little files to one task.
-        return rows.repartition(shuffle_partitions(rows), *table.split_by)
     return rows.hint("rebalance", *table.split_by)
 
 

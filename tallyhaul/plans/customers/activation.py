@@ -10,9 +10,9 @@ from tallyhaul.functions.conditions import is_true
 from tallyhaul.functions.measures import add_up, as_double, or_zero
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import lookup
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.sources.schemas import MERCHANT_SPEND, PLATFORM_SPEND
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 FOLLOW_UP_DAYS = 28
@@ -49,7 +49,7 @@ def activation_payback(orders: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS)
     )
     earliest = F.min(F.struct(F.col("order_created_date").alias("activated_on"), "order_id", *details))
     activations = sold.where("is_first_delivery_order").groupBy("user_id").agg(earliest.alias("first"))
-    activations = reusable(activations.select("user_id", "first.activated_on", "first.discounted", "first.spend"))
+    activations = stash(activations.select("user_id", "first.activated_on", "first.discounted", "first.spend"))
 
     later = lookup(sold, activations.select("user_id", "activated_on"), ["user_id"])
     follow_ups = (

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.measures import ratio
 from tallyhaul.operators.joins import lookup
 from tallyhaul.operators.overlap import overlap_counts
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 
 def customer_overlap(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Shared customers and Jaccard similarity of every two partners in a country that have any in common."""
-    customers = reusable(with_partner(delivered(orders, "user_id"), stores).select(*PARTNER, "user_id").distinct())
-    sizes = reusable(customers.groupBy(*PARTNER).agg(F.count("*").alias("users")))
+    customers = stash(with_partner(delivered(orders, "user_id"), stores).select(*PARTNER, "user_id").distinct())
+    sizes = stash(customers.groupBy(*PARTNER).agg(F.count("*").alias("users")))
     pairs = overlap_counts(customers, "group_name", "user_id", ["country_code"])
     for side in "ab":
         own_size = sizes.withColumnsRenamed({"group_name": f"set_{side}", "users": f"users_{side}"})
-        pairs = lookup(reusable(pairs), own_size, ["country_code", f"set_{side}"])
+        pairs = lookup(stash(pairs), own_size, ["country_code", f"set_{side}"])
     return pairs.select(
         "country_code",
         F.col("set_a").alias("group_a"),

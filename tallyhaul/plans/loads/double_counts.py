@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import COPIES, as_double, or_zero, sum_copies
 from tallyhaul.functions.periods import month_label, month_of
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import with_group_totals
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 
@@ -20,7 +20,7 @@ def double_counts(orders: DataFrame, stores: DataFrame) -> DataFrame:
     ``repeated_*`` is what a store's further rows under the same partner add. ``shared_orders`` are the orders
     that some other partner's report holds too.
     """
-    listed = with_group_totals(reusable(partner_stores(stores)), ["provider_id"], partners=F.count("*"))
+    listed = with_group_totals(stash(partner_stores(stores)), ["provider_id"], partners=F.count("*"))
     is_shared = F.col("partners") > 1
     totals = {
         "affected_stores": F.count_if(is_shared | (F.col(COPIES) > 1)),

@@ -9,8 +9,8 @@ from tallyhaul.functions import named
 from tallyhaul.functions.measures import count_copies
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.percentiles import exact_percentiles
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 MINUTES = "order_delivery_minutes"
@@ -23,7 +23,7 @@ def partner_percentiles(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Exact, interpolated percentiles of delivery minutes per partner and month."""
     keys = [*PARTNER, "month"]
     histogram = with_partner(_timed(orders), stores).groupBy(*keys, MINUTES).agg(count_copies().alias("timed_orders"))
-    percentiles = exact_percentiles(reusable(histogram), keys, MINUTES, "timed_orders", **PERCENTILES)
+    percentiles = exact_percentiles(stash(histogram), keys, MINUTES, "timed_orders", **PERCENTILES)
     return percentiles.select(*PARTNER, month_label("month").alias("period"), "timed_orders", *PERCENTILES)
 
 

@@ -9,8 +9,8 @@ from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero, ratio
 from tallyhaul.operators.joins import lookup
 from tallyhaul.operators.percentiles import exact_percentiles
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import delivered, with_country
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 STRAY_DEVIATION = 0.05
@@ -20,12 +20,12 @@ def daily_exchange_rates(orders: DataFrame, stores: DataFrame, tolerance: float
     """Per country and day: the pooled rate, the exact median of the orders' own rates, and the strays from it."""
     keys = ["country_code", "order_created_date"]
     priced = delivered(orders, "order_created_date").where((F.col("order_gmv") > 0) & (F.col("order_gmv_eur") > 0))
-    rates = reusable(
+    rates = stash(
         with_country(priced, stores)
         .groupBy(*keys, ratio("order_gmv", "order_gmv_eur").alias("rate"))
         .agg(*named(orders=F.count("*"), local=F.sum("order_gmv"), euros=F.sum("order_gmv_eur")))
     )
-    medians = reusable(exact_percentiles(rates, keys, "rate", "orders", median_rate=0.5).drop("orders"))
+    medians = stash(exact_percentiles(rates, keys, "rate", "orders", median_rate=0.5).drop("orders"))
     is_stray = F.abs(F.col("rate") - F.col("median_rate")) > tolerance * F.col("median_rate")
     figures = named(
         orders=F.sum("orders"),

@@ -14,9 +14,9 @@ from tallyhaul.functions.conditions import is_failed, present
 from tallyhaul.functions.measures import as_double, count_copies, or_zero, percent, sum_copies
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import lookup, stack
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import with_group_totals
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 
@@ -28,7 +28,7 @@ def losses_by_reason(orders: DataFrame, resolutions: DataFrame, stores: DataFram
         lost_gmv_local=sum_copies(as_double(or_zero("order_gmv")) * F.col("part")),
         failures=sum_copies("part"),
     )
-    by_reason = reusable(_per_reason(failed, resolutions).groupBy(*PARTNER, "reason").agg(*totals))
+    by_reason = stash(_per_reason(failed, resolutions).groupBy(*PARTNER, "reason").agg(*totals))
     share = percent("failures", "all_failures").alias("failure_share_pct")
     compared = with_group_totals(by_reason, PARTNER, all_failures=F.sum("failures"))
     return compared.select(*PARTNER, "reason", "failed_orders", "lost_gmv_local", share)
@@ -58,8 +58,8 @@ def refund_reasons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_reason(orders: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Each order once per distinct ``reason``, with the ``part`` of it that falls to that reason."""
-    orders = reusable(orders)
-    reasons = reusable(resolutions.where(present("order_id", "reason")).select("order_id", "reason").distinct())
+    orders = stash(orders)
+    reasons = stash(resolutions.where(present("order_id", "reason")).select("order_id", "reason").distinct())
     explained = lookup(with_group_totals(reasons, ["order_id"], reasons=F.count("*")), orders, ["order_id"])
     unexplained = orders.join(reasons.select("order_id").distinct(), "order_id", "left_anti")
     return stack(explained, unexplained).withColumn("part", 1 / F.coalesce("reasons", F.lit(1)))

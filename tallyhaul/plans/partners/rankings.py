@@ -11,10 +11,10 @@ from tallyhaul.functions.measures import COPIES, as_double, or_zero, percent
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.functions.quality import AVAILABILITY
 from tallyhaul.operators.joins import lookup
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import numbered, running_totals
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, partner_totals
 from tallyhaul.plans.report.store_lists import TOP_STORE_COUNT
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 
@@ -27,7 +27,7 @@ def availability_ranking(metrics: DataFrame, stores: DataFrame) -> DataFrame:
     dated = metrics.where(present("metric_timestamp_local")).withColumn("month", month_of("metric_timestamp_local"))
     sums = partner_totals(dated, stores, ["month"], **AVAILABILITY.sums())
     # Inside a struct a missing rate is a join key like any other.
-    partners = reusable(sums.withColumn("level", F.struct(AVAILABILITY.rounded().alias("rate"))))
+    partners = stash(sums.withColumn("level", F.struct(AVAILABILITY.rounded().alias("rate"))))
 
     # A market can have any number of partners but only so many rounded rates, so it is the rates that get ranked.
     levels = partners.groupBy(*market, "level").agg(
@@ -106,7 +106,7 @@ def store_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 def _store_sales(orders: DataFrame, stores: DataFrame, *keys: str) -> DataFrame:
     totals = named(orders=F.count("*"), price=F.sum("provider_price_before_discount"))
     matched = orders.groupBy("provider_id", *keys).agg(*totals).join(partner_stores(stores), "provider_id")
-    return reusable(matched.withColumns({name: F.col(name) * F.col(COPIES) for name in ("orders", "price")}))
+    return stash(matched.withColumns({name: F.col(name) * F.col(COPIES) for name in ("orders", "price")}))
 
 
 def _best_first() -> list[Column]:

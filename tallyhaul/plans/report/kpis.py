@@ -14,10 +14,10 @@ from tallyhaul.functions.measures import COPIES, add_up, as_double, count_copies
 from tallyhaul.functions.periods import day_of
 from tallyhaul.functions.quality import quality_sums, rounded_quality
 from tallyhaul.operators.joins import lookup, stack
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.plans.report.scope import CURRENT, PERIOD_KEYS, REQUEST, WEEKLY, Scope, Span, period_label
 from tallyhaul.sources.schemas import MERCHANT_SPEND, PLATFORM_SPEND
+from tallyhaul.sources.scratch import stash
 
 # Weekly metrics are labelled with their own day, so that a stamp off Monday shows as a period of its own.
 METRIC_WEEKLY = replace(WEEKLY, period_of=day_of)
@@ -132,7 +132,7 @@ def campaign_measures() -> Measures:
 def failed_reasons(scope: Scope, *grains: Span) -> DataFrame:
     """Resolution rows of failed orders by reason and actor. An order counts once for each of its resolutions."""
     failed = scope.periods(scope.sources.orders.where(is_failed()), DAY, *grains)
-    failed = reusable(failed.select(*PERIOD_KEYS, "order_id", COPIES))
+    failed = stash(failed.select(*PERIOD_KEYS, "order_id", COPIES))
     resolved = lookup(scope.sources.resolutions, failed, ["order_id"])
     counts = resolved.groupBy(*PERIOD_KEYS, "reason", "actor_type").agg(count_copies().alias("cnt"))
     return counts.withColumn("period", period_label())

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.json_forms import json_record
 from tallyhaul.operators.joins import stack
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import numbered
 from tallyhaul.plans.report import kpis, layout, store_lists
 from tallyhaul.plans.report.layout import Section
@@ -83,7 +82,7 @@ def _records(rows: DataFrame, sections: Sequence[Section]) -> DataFrame:
     entries = rows.select(REQUEST, *sections[0].order, F.inline(F.array(*map(_entry, sections))))
     shown = entries.where(F.col("section").isNotNull())
     if sections[0].order:
-        listed = numbered(reusable(shown), [REQUEST, "section"], sections[0].sort_order(), "record_no")
+        listed = numbered(stash(shown), [REQUEST, "section"], sections[0].sort_order(), "record_no")
     else:
         listed = shown.withColumn("record_no", F.lit(1).cast("long"))
     return stash(listed.select(REQUEST, "section", "record_no", "record"))

@@ -20,10 +20,10 @@ from tallyhaul.functions.conditions import is_live_store
 from tallyhaul.functions.measures import COPIES
 from tallyhaul.functions.periods import day_label, month_label, month_of, week_of
 from tallyhaul.operators.joins import lookup, needs_shuffle
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import top_per_group
 from tallyhaul.plans.catalogue import PARTNER
 from tallyhaul.settings import ReportSettings
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 REQUEST = "request_id"
@@ -129,7 +129,7 @@ class Scope:
         """The first ``count`` rows of each report in ``order``."""
         if len(self.reports) == 1:
             return rows.orderBy(*order).limit(count)
-        return top_per_group(reusable(rows), [REQUEST], order, count, "_place").drop("_place")
+        return top_per_group(stash(rows), [REQUEST], order, count, "_place").drop("_place")
 
     def _stores(self, live: bool, bounds: tuple[str, ...]) -> DataFrame:
         """The catalogue with ``copies`` per store. Sections get the same frame, so its size is measured once."""

@@ -11,12 +11,12 @@ from tallyhaul.functions.measures import as_double, count_copies, or_zero, ratio
 from tallyhaul.functions.periods import day_label
 from tallyhaul.functions.quality import quality_sums, rounded_quality
 from tallyhaul.operators.joins import fetch
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import top_per_group, with_group_totals
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.plans.report.kpis import DAY, METRIC_WEEKLY
 from tallyhaul.plans.report.layout import CUSTOMER_REVIEWS, TOP_STORES
 from tallyhaul.plans.report.scope import PREVIOUS_MONTH, REQUEST, WEEKLY, Scope
+from tallyhaul.sources.scratch import stash
 
 TOP_STORE_COUNT = 15
 NEWEST_REVIEW_COUNT = 2000
@@ -95,7 +95,7 @@ def newest_reviews(scope: Scope, count: int = NEWEST_REVIEW_COUNT) -> DataFrame:
     # A review shows once per catalogue row. Only the first reviews, and each store's first rows, can make the cut.
     candidates = scope.first(reviews, CUSTOMER_REVIEWS.sort_order(without=_NAME), count)
     listings = top_per_group(network(scope), _STORE, _NAME, count, "listing_no")
-    newest = reusable(scope.first(candidates.join(listings, _STORE), CUSTOMER_REVIEWS.sort_order(), count))
+    newest = stash(scope.first(candidates.join(listings, _STORE), CUSTOMER_REVIEWS.sort_order(), count))
     codes = scope.sources.orders.select("order_id", "order_reference_id")
     return fetch(newest, codes, "order_id").withColumn("created_at", F.col("created").cast("string"))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.conditions import has_comment, has_valid_stars, is_counted_review, present
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import fetch
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import top_per_group
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 REVIEWS_PER_STORE = 5
@@ -21,7 +21,7 @@ def newest_per_store(reviews: DataFrame, orders: DataFrame, count: int = REVIEWS
     written = reviews.where(present("provider_id", "created") & is_counted_review() & has_comment())
     distinct = written.select("provider_id", "created", "order_id", "rating_value", "comment").distinct()
     newest_first = [F.desc("created"), "order_id", "rating_value", "comment"]
-    newest = reusable(top_per_group(distinct, ["provider_id"], newest_first, count, "review_no"))
+    newest = stash(top_per_group(distinct, ["provider_id"], newest_first, count, "review_no"))
     with_codes = fetch(newest, orders.select("order_id", "order_reference_id"), "order_id")
     return with_codes.select("provider_id", "review_no", "created", "rating_value", "comment", "order_reference_id")
 
@@ -35,7 +35,7 @@ def stratified_sample(reviews: DataFrame, count: int = REVIEWS_PER_STRATUM, seed
     member = ["rating_value", "order_id", "provider_id", "created_date", "comment"]
     stratum = ["month", "rating_value"]
     eligible = reviews.where(present("created_date") & has_valid_stars() & is_counted_review() & has_comment())
-    population = reusable(eligible.select(*member).distinct().withColumn("month", month_of("created_date")))
+    population = stash(eligible.select(*member).distinct().withColumn("month", month_of("created_date")))
     # The hash skips nulls, so without the flag a lone order id would draw the same lot as an equal lone store id.
     lot = F.xxhash64(F.lit(seed), *member, F.col("order_id").isNull())
     drawn = top_per_group(population, stratum, [lot, *member], count, "draw")

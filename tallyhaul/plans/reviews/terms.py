@@ -9,9 +9,9 @@ from tallyhaul.functions import named
 from tallyhaul.functions.conditions import has_comment, has_high_stars, has_low_stars, is_counted_review
 from tallyhaul.functions.measures import count_copies
 from tallyhaul.functions.text import WORD, words
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import top_per_group, with_group_totals
 from tallyhaul.plans.catalogue import PARTNER, with_partner
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 TERM_COUNT = 20
@@ -29,7 +29,7 @@ def complaint_terms(reviews: DataFrame, stores: DataFrame, count: int = TERM_COU
     counts = terms.groupBy(*PARTNER, "term").agg(
         *named(low_reviews=count_copies(has_low_stars()), high_reviews=count_copies(has_high_stars()))
     )
-    counts = with_group_totals(reusable(counts), PARTNER, all_low=F.max("low_reviews"), all_high=F.max("high_reviews"))
+    counts = with_group_totals(stash(counts), PARTNER, all_low=F.max("low_reviews"), all_high=F.max("high_reviews"))
 
     # Shares are compared by cross-multiplying exact numbers, so that a lift of exactly two qualifies.
     low, high = (F.col(name).cast("decimal(18, 0)") for name in ("low_reviews", "high_reviews"))

@@ -12,7 +12,6 @@ from tallyhaul.functions.measures import or_zero
 from tallyhaul.operators.graph import component_roots, page_rank
 from tallyhaul.operators.joins import stack
 from tallyhaul.operators.overlap import similar_sets
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import last_before, with_group_totals
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.sources.scratch import stash
@@ -28,7 +27,7 @@ def trade_areas(orders: DataFrame) -> DataFrame:
 
     Two stores are linked if they share at least three customers who make up a tenth of all their customers.
     """
-    customers = reusable(delivered(orders, "provider_id", "user_id").select("provider_id", "user_id").distinct())
+    customers = stash(delivered(orders, "provider_id", "user_id").select("provider_id", "user_id").distinct())
     links = stash(similar_sets(customers, "provider_id", "user_id", MIN_SHARED_CUSTOMERS, MIN_SHARE_OF_UNION))
     facts = stack(
         customers.select("provider_id"),
@@ -38,7 +37,7 @@ def trade_areas(orders: DataFrame) -> DataFrame:
     stores = facts.groupBy("provider_id").agg(
         *named(area_id=F.coalesce(F.min("root"), "provider_id"), linked_stores=F.count("link"))
     )
-    areas = with_group_totals(reusable(stores), ["area_id"], area_stores=F.count("*"))
+    areas = with_group_totals(stash(stores), ["area_id"], area_stores=F.count("*"))
     return areas.select("provider_id", "area_id", "area_stores", "linked_stores")
 
 
@@ -58,7 +57,7 @@ def switch_rank(orders: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFra
         switches.select(*named(provider_id=F.col("source"), switches_out=F.col("weight"))),
     )
     totals = [or_zero(F.sum(name)).alias(name) for name in ("switches_in", "switches_out")]
-    return page_rank(reusable(flows.groupBy("provider_id").agg(*totals)), switches, "provider_id", iterations)
+    return page_rank(stash(flows.groupBy("provider_id").agg(*totals)), switches, "provider_id", iterations)
 
 
 def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:

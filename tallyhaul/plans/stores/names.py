@@ -9,8 +9,8 @@ from tallyhaul.functions import named
 from tallyhaul.functions.conditions import present
 from tallyhaul.functions.periods import week_of
 from tallyhaul.operators.joins import lookup
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import last_before, running_totals, with_group_totals
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 _STORE = ["provider_id"]
@@ -21,7 +21,7 @@ def name_history(orders: DataFrame) -> DataFrame:
     latest_first = [F.desc("day"), F.desc("order_id")]
     pieces = last_before(_pieces(orders), _STORE, latest_first, F.struct("provider_name", "day"), "following")
     renamed_on = F.when(F.col("following.provider_name") != F.col("provider_name"), F.col("following.day"))
-    pieces = reusable(pieces.withColumn("renamed_on", renamed_on).drop("following"))
+    pieces = stash(pieces.withColumn("renamed_on", renamed_on).drop("following"))
 
     ends_version = F.col("renamed_on").isNotNull().cast("long")
     counted = running_totals(pieces, _STORE, ["day", "order_id"], renames=ends_version)
@@ -50,7 +50,7 @@ def _pieces(orders: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("orders"),
     )
     merged = named(day=F.min("day"), order_id=F.min("order_id"), orders=F.count("*"))
-    names = reusable(single.groupBy(*store_week, "provider_name").agg(*merged))
+    names = stash(single.groupBy(*store_week, "provider_name").agg(*merged))
     steady = with_group_totals(names, store_week, names=F.count("*")).where("names = 1").drop("names")
     mixed_weeks = names.groupBy(*store_week).count().where("count > 1").drop("count")
-    return reusable(steady.unionByName(lookup(single, mixed_weeks, store_week, "left_semi")))
+    return stash(steady.unionByName(lookup(single, mixed_weeks, store_week, "left_semi")))

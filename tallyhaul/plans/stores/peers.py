@@ -9,9 +9,9 @@ from tallyhaul.functions import named
 from tallyhaul.functions.conditions import present
 from tallyhaul.functions.measures import or_zero, percent, ratio
 from tallyhaul.functions.periods import month_label, month_of
-from tallyhaul.operators.sizing import reusable
 from tallyhaul.operators.windows import with_group_totals
 from tallyhaul.plans.catalogue import delivered
+from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 CITY = ("country_code", "city_name")
@@ -31,7 +31,7 @@ def peer_benchmark(orders: DataFrame, stores: DataFrame) -> DataFrame:
         .join(cities, "provider_id")
     )
     city_totals = {f"city_{name}_total": F.sum(name) for name in amounts}
-    compared = with_group_totals(reusable(store_months), [*CITY, "month"], city_stores=F.count("*"), **city_totals)
+    compared = with_group_totals(stash(store_months), [*CITY, "month"], city_stores=F.count("*"), **city_totals)
     peer = {name: F.col(f"city_{name}_total") - F.col(name) for name in amounts}
     return compared.select(
         *CITY,

@@ -56,13 +56,13 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def publish(self, path: str, pieces: Iterable[str | FileContent]) -> None:
+    def publish(self, path: str, pieces: Iterable[str | bytes | FileContent]) -> None:
         """Write ``pieces`` as the one file ``path``, which appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         with closing(self._system.create(self._path(draft), False)) as target:
             for piece in pieces:
-                if isinstance(piece, str):
-                    target.write(piece.encode("utf-8"))
+                if not isinstance(piece, FileContent):
+                    target.write(piece.encode("utf-8") if isinstance(piece, str) else piece)
                     continue
                 with closing(self._system.open(self._path(piece.path))) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, target, COPY_BUFFER_BYTES, False)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,9 @@ from tallyhaul.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_opening = threading.Lock()
+_application_folders: dict[tuple[str, str], tuple[Files, str]] = {}
+_stash_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder. It lasts until the application ends."""
-    shared = shared_folder(spark)
-    application = (spark.sparkContext.applicationId, shared)
-    if application not in _application_folders:
-        files = Files(spark, shared)
-        folder = files.new_folder(shared, "tallyhaul-")
-        files.make(folder)
-        files.remove(folder, at_exit=True)
-        _application_folders[application] = folder
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application(spark)[1]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -46,17 +42,39 @@ def stash(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table can be read column by column and tells the optimizer its true size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "stash"))
+    spark = rows.sparkSession
+    folder = _application(spark)[0].reserve(scratch_folder(spark, "stash"))
+    rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _stash_folders[stored] = folder
+    return stored
+
+
+def release(*stashes: DataFrame) -> None:
+    """Remove the files of frames that :func:`stash` returned, once nothing will read them again."""
+    for stored in stashes:
+        _application(stored.sparkSession)[0].remove(_stash_folders.pop(stored))
 
 
 @contextmanager
 def stashed(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`stash` for the length of a ``with`` block, for jobs that run for too long to let files pile up."""
-    shared = shared_folder(rows.sparkSession)
-    with Files(rows.sparkSession, shared).staging(shared) as staging:
-        yield _written(rows, f"{staging}/rows")
+    stored = stash(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _application(spark: SparkSession) -> tuple[Files, str]:
+    """The application's own folder within the shared one, and its file system."""
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
+    with _opening:
+        if application not in _application_folders:
+            files = Files(spark, shared)
+            folder = files.new_folder(shared, "tallyhaul-")
+            files.make(folder)
+            files.remove(folder, at_exit=True)
+            _application_folders[application] = files, folder
+    return _application_folders[application]

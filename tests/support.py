@@ -86,7 +86,6 @@ def _typed(value, kind: pa.DataType):
 
 
 def as_if_large(session: SparkSession) -> SparkSession:
-    session.conf.set("spark.tallyhaul.smallInputBytes", "0")
     session.conf.set("spark.tallyhaul.hotKeyRows", "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

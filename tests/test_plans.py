@@ -25,7 +25,6 @@ def plan(capsys, data_root):
 def large_facts(spark):
     """A session in which the facts count as large while the catalogue can still be broadcast."""
     session = spark.newSession()
-    session.conf.set("spark.tallyhaul.smallInputBytes", "50k")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     return session
 
