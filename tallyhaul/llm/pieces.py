@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tallyhaul.llm.pretokenizer import split_pieces
 from tallyhaul.llm.ragged import Ragged
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 # About 70 MB in each Python worker.
 CACHED_PIECES = 500_000

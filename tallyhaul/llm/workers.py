@@ -33,7 +33,7 @@ def sliced_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], re
 
     def over_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            for start, stop in _slice_bounds(column):
+            for start, stop in slice_bounds(_sizes(column)):
                 yield function(column[start:stop])
 
     ship_library(spark)
@@ -45,7 +45,7 @@ def map_slices(rows: DataFrame, sized_by: str, function: Callable[[Batches], Bat
 
     def slices(batches: Batches) -> Batches:
         for batch in batches:
-            for start, stop in _slice_bounds(batch[sized_by]):
+            for start, stop in slice_bounds(_sizes(batch[sized_by])):
                 yield batch[start:stop]
 
     ship_library(rows.sparkSession)
@@ -70,7 +70,12 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def _slice_bounds(column: pa.Array) -> Iterable[tuple[int, int]]:
+def slice_bounds(sizes: np.ndarray) -> Iterable[tuple[int, int]]:
+    """Ranges of consecutive rows whose ``sizes``, without the last one, add up to less than ``SLICE_BYTES``."""
+    slice_of_row = offsets_of(sizes)[:-1] // SLICE_BYTES
+    return pairwise([*np.unique(slice_of_row, return_index=True)[1].tolist(), len(sizes)])
+
+
+def _sizes(column: pa.Array) -> np.ndarray:
     sizes = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
-    slice_of_row = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // SLICE_BYTES
-    return pairwise([*np.unique(slice_of_row, return_index=True)[1].tolist(), len(column)])
+    return sizes.fill_null(0).to_numpy()
