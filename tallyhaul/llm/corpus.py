@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName
 from tallyhaul.operators.joins import lookup
+from tallyhaul.sources.scratch import stash
 
 ROW_KEY = ("doc_id", "row_hash")
 
@@ -50,3 +51,13 @@ def result_key() -> Column:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows that ``dropped`` names by ``doc_id`` and ``row_hash``. Texts move at most once."""
     return lookup(keyed_rows(docs), dropped.select(result_key()), ["key"], "left_anti").select("row.*")
+
+
+def labelled_sample(rows: DataFrame, labels: DataFrame, key: str, column: str, size: int) -> DataFrame:
+    """At most ``size`` rows of ``labels``, chosen by a hash of their unique ``key``, each with its whole ``column``.
+
+    Only the chosen texts are shuffled. Where ``rows`` repeats a key, the first text in sort order stands for it.
+    """
+    chosen = stash(labels.orderBy(F.xxhash64(key), key).limit(size))
+    found = rows.select(key, whole_text(column).alias(column)).join(F.broadcast(chosen), key)
+    return found.groupBy(*labels.columns).agg(F.min(column).alias(column))
