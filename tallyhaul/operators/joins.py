@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.operators.sizing import SLICES, find_hot_keys, fits_broadcast, input_bytes, shuffle_partitions
 
 _SALT = "_salt"
-# A stream cannot be sampled ahead of time, so all of its keys get this many slices.
-STREAM_SLICES = 16
+KEY_RANGES = 16
+_CELLS_PER_E_FOLD = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", allowance: int = 0) -> DataFrame:
@@ -27,10 +29,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if _worth_broadcasting(table, rows, allowance):
         return rows.join(F.broadcast(table), keys, how)
     _check_key_types(rows, table, keys)
-    tag = _slicer(rows, keys)
-    if tag is None:
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return rows.join(table, keys, how)
-    return _sliced(tag(rows)).join(_repeated(tag(table)), [*keys, _SALT], how).drop(_SALT)
+    return _sliced(hot.tag(rows)).join(_repeated(hot.tag(table)), [*keys, _SALT], how).drop(_SALT)
 
 
 def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
@@ -41,14 +43,33 @@ def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
 def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join few ``rows`` to a far larger ``table`` without shuffling it, if their keys can be broadcast.
 
-    A left join can only broadcast its right side, so the table is first cut down to the wanted keys. Their range
-    also goes to the scan, which skips most of a table that is stored roughly in key order.
+    A left join can only broadcast its right side, so the table is first cut down to the wanted keys.
+    """
+    return lookup(rows, matching(table, rows, key), [key], "left")
+
+
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose numeric ``key`` occurs in the few, stashed ``rows``."""
+    wanted = rows.select(key)
+    keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
+    return table.where(within_key_ranges(rows, key)).join(keys, key, "left_semi")
+
+
+def within_key_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition that all numeric keys of ``rows`` meet, as at most ``KEY_RANGES`` ranges around the widest gaps.
+
+    A scan can skip most of a table that is stored roughly in key order by it, even if a few keys are far astray.
     """
-    wanted = rows.select(key).distinct()
-    table = table.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
-    if fits_broadcast(wanted):
-        table = table.join(F.broadcast(wanted), key, "left_semi")
-    return lookup(rows, table, [key], "left")
+    middle = rows.agg(F.percentile_approx(key, 0.5)).first()[0]
+    if middle is None:
+        return F.lit(False)
+    # Cells widen with their distance from the median, so there are at most about 1400 over all 64-bit keys.
+    cell = F.floor(F.asinh(F.col(key).cast("double") - float(middle)) * _CELLS_PER_E_FOLD)
+    cells = sorted(rows.where(F.col(key).isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(below, above) for (_, _, below), (_, above, _) in pairwise(cells)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: KEY_RANGES - 1]
+    bounds = [cells[0][1], *chain.from_iterable(sorted(widest)), cells[-1][2]]
+    return F.expr(" OR ".join(f"`{key}` >= {first} AND `{key}` <= {last}" for first, last in batched(bounds, 2)))
 
 
 @contextmanager
@@ -58,7 +79,8 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The partitioned rows are cached for the ``with`` block. Pass stashed rows, so that a lost executor's share
     is cheap to rebuild.
     """
-    tag = _slicer(rows, [key])
+    hot = find_hot_keys(rows, [key])
+    tag = hot and hot.tag
     keys = [key, _SALT] if tag else [key]
     placed = (_sliced(tag(rows)) if tag else rows).repartition(shuffle_partitions(rows), *keys)
     placed = placed.sortWithinPartitions(*keys).persist()
@@ -69,6 +91,16 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         placed.unpersist()
 
 
+def join_totals(rows: DataFrame, on: str, grouped: DataFrame, by: str, **aggregates: Column) -> DataFrame:
+    """Left-join to ``rows``, ``on`` a column, the named aggregates of ``grouped`` per value of its column ``by``.
+
+    Adaptive execution splits a hot key's share of a join over tasks, but only if both sides come straight from a
+    shuffle. Grouping by a wrapped key makes Spark shuffle the totals once more.
+    """
+    totals = grouped.groupBy(F.struct(by).alias("_group")).agg(*named(**aggregates))
+    return rows.join(totals.select(F.col("_group")[by].alias(on), *aggregates), on, "left")
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on ``keys`` in which null equals null, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -85,7 +117,7 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def _worth_broadcasting(table: DataFrame, rows: DataFrame, allowance: int = 0) -> bool:
-    cheap_to_measure = rows.isStreaming or input_bytes(table) <= input_bytes(rows)
+    cheap_to_measure = input_bytes(table) <= max(input_bytes(rows), allowance)
     return cheap_to_measure and fits_broadcast(table, allowance)
 
 
@@ -95,13 +127,6 @@ def _check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
             raise TypeError(f"Join key {key} has different types on the two sides")
 
 
-def _slicer(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame] | None:
-    if rows.isStreaming:
-        return lambda frame: frame.withColumn(SLICES, F.lit(STREAM_SLICES))
-    hot = find_hot_keys(rows, keys)
-    return hot.tag if hot else None
-
-
 def _sliced(tagged: DataFrame) -> DataFrame:
     # The input partition parts even identical rows, and unlike a random number it is the same on a retry.
     salt = F.spark_partition_id() % F.coalesce(SLICES, F.lit(1))

@@ -5,18 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhaul.operators.joins import join_null_safe
-from tallyhaul.sources.snapshots import SnapshotTable
+from tallyhaul.operators.joins import join_null_safe, stack
+from tallyhaul.sources.output import OutputTable
 
 
-def clustered(rows: DataFrame, table: SnapshotTable) -> DataFrame:
+def clustered(rows: DataFrame, table: OutputTable) -> DataFrame:
     """Shuffle ``rows`` so that a small part of ``table`` becomes one file and many tasks write a large one."""
     return rows.hint("rebalance", *table.split_by)
 
 
+def add_to(table: OutputTable, rows: DataFrame, keys: Sequence[str], mark: int, **derived: Column) -> None:
+    """Add the other columns of the stashed ``rows`` to the stored sums of their keys, and compute ``derived`` anew."""
+    parts, amounts = table.parts_of(rows), [name for name in rows.columns if name not in keys]
+    if table.exists():
+        rows = stack(rows, table.read(parts))
+    sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    table.replace(clustered(sums.withColumns(derived), table), parts, mark)
+
+
 def upsert(
-    table: SnapshotTable,
+    table: OutputTable,
     rows: DataFrame,
     keys: Sequence[str],
     keep: Column | None = None,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.periods import month_label, month_of, quarter_label
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_country, with_partner
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
 SKETCH_BITS = 14
@@ -32,7 +32,7 @@ def country_sketches(orders: DataFrame, stores: DataFrame) -> DataFrame:
 
 def save_sketches(sketches: DataFrame, folder: str) -> DataFrame:
     """Write the sketches as a table and return them as stored."""
-    table = SnapshotTable(sketches.sparkSession, folder)
+    table = OutputTable(sketches.sparkSession, folder)
     table.replace(sketches)
     return table.read()
 
@@ -61,14 +61,14 @@ def estimate_returning(sketches: DataFrame) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores monthly customer sketches per partner and estimates customers per month, quarter and all time."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     sketches = partner_sketches(sources.orders, sources.stores)
     return estimate_active(save_sketches(sketches, scratch_folder(spark, "partner-sketches")))
 
 
 def approx_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores monthly customer sketches per country and estimates the customers that any two months share."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     sketches = country_sketches(sources.orders, sources.stores)
     return estimate_returning(save_sketches(sketches, scratch_folder(spark, "country-sketches")))
 

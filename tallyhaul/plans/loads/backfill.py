@@ -17,8 +17,8 @@ from tallyhaul.operators.series import rolling_distinct
 from tallyhaul.operators.writing import clustered
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores, with_partner
 from tallyhaul.settings import REPORT_WEEKS, STANDARD_REPORT, ReportSettings
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
 MONDAYS_PER_PASS = 30
@@ -69,14 +69,16 @@ def backfill_history(
     mondays = [first_monday + timedelta(days=days) for days in range(0, (last_as_of - first_monday).days + 1, 7)]
     if not mondays:
         raise ValueError(f"There is no Monday from {first_as_of} to {last_as_of}")
-    table = SnapshotTable(sources.spark, folder, split_by=["as_of"])
-    done = {} if redo else table.current().parts
-    for chunk in batched((monday for monday in mondays if str(monday) not in done), mondays_per_pass):
-        table.replace(clustered(headline_figures(sources.orders, sources.stores, chunk), table), chunk)
+    table = OutputTable(sources.spark, folder, split_by=["as_of"])
+    # A Monday without figures has no folder, so the finished ones are listed in the table's mark.
+    done = set(table.mark() or ())
+    for chunk in batched([monday for monday in mondays if redo or str(monday) not in done], mondays_per_pass):
+        done.update(map(str, chunk))
+        table.replace(clustered(headline_figures(sources.orders, sources.stores, chunk), table), chunk, sorted(done))
     return table.read()
 
 
 def report_backfill(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Writes every partner's four-week headline figures for each Monday since the data start, and returns them."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return backfill_history(sources, scratch_folder(spark, "history"), settings.data_start, settings.as_of)

@@ -7,16 +7,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul.functions.conditions import present
 from tallyhaul.functions.measures import as_double, or_zero
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import stack
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_totals
 from tallyhaul.settings import STANDARD_REPORT, ReportSettings
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.schemas import ORDERS, SCHEMAS
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
+DAY = "order_created_date"
+
 
 def winning_change() -> Column:
     """Aggregate of an order's changes: the latest, by time and then id, as a struct of its other columns."""
@@ -40,10 +43,27 @@ def changed_ids(changes: DataFrame) -> DataFrame:
     return changes.select("order_id").distinct()
 
 
+def split_by_touched_days(orders: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders of the days on which no order was changed, and those of the other days.
+
+    The days come from a scan of two columns. Corrections concern recent orders, so most whole rows need no join.
+    """
+    changed = orders.select("order_id", DAY).join(changed_ids(changes), "order_id", "left_semi")
+    days = [day for (day,) in changed.select(DAY).where(present(DAY)).distinct().collect()]
+    touched = F.col(DAY).isNull() | F.col(DAY).isin(days)
+    return orders.where(~touched), orders.where(touched)
+
+
+def corrected_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """:func:`apply_changes` for a whole table, in which the orders of untouched days are not shuffled."""
+    untouched, touched = split_by_touched_days(orders, changes)
+    return stack(untouched, apply_changes(touched, changes).hint("rebalance", DAY))
+
+
 def write_corrected_orders(orders: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Write the corrected orders as a table of their own, which switches from old to new at once; return it."""
-    table = SnapshotTable(orders.sparkSession, folder)
-    table.replace(apply_changes(orders, changes))
+    """Write the corrected orders to ``<folder>/orders``, split by day and swapped in as a whole; return them."""
+    table = OutputTable(orders.sparkSession, folder, split_by=[DAY], subfolder="orders")
+    table.replace(corrected_orders(orders, changes))
     return table.read()
 
 
@@ -72,7 +92,7 @@ def restatements(
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the order table with all corrections merged in, and returns each order's main columns."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     merged = write_corrected_orders(sources.orders, sources.changes, scratch_folder(spark, "corrected-orders"))
     amounts = ("order_gmv", "total_refunded_amount")
     return merged.select("order_id", "provider_id", "order_created_date", "order_state", *amounts, "last_change_id")
@@ -80,5 +100,5 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_restatements(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """The reported partner months whose orders, GMV or refunds change once corrections are applied."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return restatements(sources.orders, sources.changes, sources.stores, settings.data_start, settings.data_end)

@@ -12,13 +12,11 @@ from tallyhaul.functions.conditions import is_delivered, present
 from tallyhaul.functions.measures import as_double, or_zero
 from tallyhaul.operators.joins import stack
 from tallyhaul.operators.writing import clustered
-from tallyhaul.plans.loads.corrections import apply_changes, changed_ids
-from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
+from tallyhaul.plans.loads.corrections import DAY, apply_changes, changed_ids
+from tallyhaul.sources.output import OutputTable
+from tallyhaul.sources.scratch import scratch_folder, stashed
 from tallyhaul.sources.tables import Sources
 
-DAY = "order_created_date"
-
 
 def daily_totals(orders: DataFrame) -> DataFrame:
     """Per store and day: placed orders, and the count, customers, GMV and refunds of the delivered ones."""
@@ -33,15 +31,25 @@ def daily_totals(orders: DataFrame) -> DataFrame:
 
 
 class DailyTotals:
-    """The totals as a table split by day."""
+    """The totals as a table split by day, with a hidden list of the corrections that they already reflect."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = SnapshotTable(spark, folder, split_by=[DAY])
+        self.table = OutputTable(spark, folder, split_by=[DAY])
+        self._settled = OutputTable(spark, f"{folder}/_settled", subfolder="changes")
 
     def build(self, orders: DataFrame) -> None:
         """Write all days."""
+        self._settled.replace(orders.sparkSession.range(0).toDF("change_id"))
         self.table.replace(clustered(daily_totals(orders), self.table))
 
+    def catch_up(self, orders: DataFrame, changes: DataFrame) -> list[date]:
+        """:meth:`refresh` for those of ``changes`` that no earlier call has settled."""
+        unsettled = changes.select("change_id", "order_id").distinct()
+        with stashed(unsettled.join(self._settled.read(), "change_id", "left_anti")) as arrived:
+            days = self.refresh(orders, changes, arrived)
+            self._settled.append(arrived.select("change_id"))
+        return days
+
     def refresh(self, orders: DataFrame, changes: DataFrame, arrived: DataFrame | None = None) -> list[date]:
         """Recompute the days that a changed order enters or leaves, and return them.
 
@@ -61,7 +69,7 @@ class DailyTotals:
 
 def store_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the table of daily store totals, refreshes it with the corrections, and returns it."""
-    sources, totals = Sources.from_folder(spark, data_dir), DailyTotals(spark, scratch_folder(spark, "daily-totals"))
+    sources, totals = Sources.at(spark, data_dir), DailyTotals(spark, scratch_folder(spark, "daily-totals"))
     totals.build(sources.orders)
     totals.refresh(sources.orders, sources.changes)
     return totals.table.read()

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.functions.json_forms import KEEP_NULLS, export_forms
 from tallyhaul.operators.joins import lookup
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
 
-def review_export(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The export in ``folder``. It is read back with the schema that was declared when it was written."""
-    return SnapshotTable(spark, folder, file_format="json", options={**KEEP_NULLS, "encoding": "UTF-8"})
+def review_export(spark: SparkSession, folder: str) -> OutputTable:
+    """The JSON files right in ``folder``. They are read back with the schema that they were written in."""
+    return OutputTable(spark, folder, file_format="json", options={**KEEP_NULLS, "encoding": "UTF-8"})
 
 
 def export_reviews(reviews: DataFrame, orders: DataFrame, folder: str) -> DataFrame:
@@ -27,5 +27,5 @@ def export_reviews(reviews: DataFrame, orders: DataFrame, folder: str) -> DataFr
 
 def export_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports every review as a JSON record with floats and ISO text, and returns the records as read back."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return export_reviews(sources.reviews, sources.orders, scratch_folder(spark, "review-export"))

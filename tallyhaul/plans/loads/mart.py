@@ -9,9 +9,9 @@ from tallyhaul.functions.measures import add_up, as_double
 from tallyhaul.functions.periods import day_label, month_label, week_of
 from tallyhaul.operators.joins import lookup
 from tallyhaul.plans.catalogue import PARTNER
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.schemas import MERCHANT_SPEND, ORDERS, PLATFORM_SPEND
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
 LOADED = "loaded"
@@ -49,11 +49,12 @@ def assign_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
 class OrderMart:
     """The reporting table, split by month, and its quarantine, split by outcome.
 
-    They are written by one pass over the orders and committed together, so no order is ever in both or neither.
+    The table is ``<folder>/outcome=loaded/order_month=<month>``, and the other outcomes are the quarantine. One
+    pass over the orders writes both.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = SnapshotTable(spark, folder, split_by=["outcome", "order_month"])
+        self.table = OutputTable(spark, folder, split_by=["outcome", "order_month"])
 
     def load(self, orders: DataFrame, stores: DataFrame) -> None:
         """Replace both with the assignment of ``orders``."""
@@ -71,6 +72,6 @@ class OrderMart:
 
 def orders_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the order mart and its quarantine, and returns what became of each order."""
-    sources, mart = Sources.from_folder(spark, data_dir), OrderMart(spark, scratch_folder(spark, "mart"))
+    sources, mart = Sources.at(spark, data_dir), OrderMart(spark, scratch_folder(spark, "mart"))
     mart.load(sources.orders, sources.stores)
     return mart.table.read().select("order_id", "outcome", *ADDED_COLUMNS)

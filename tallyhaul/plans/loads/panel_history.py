@@ -16,8 +16,8 @@ from tallyhaul.functions.quality import ACCEPTANCE, AVAILABILITY
 from tallyhaul.operators.joins import stack
 from tallyhaul.operators.writing import clustered
 from tallyhaul.plans.catalogue import delivered
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
 
@@ -62,11 +62,11 @@ def weekly_panel(sources: Sources, mondays: Collection[date] | None = None) -> D
 def write_panel_history(sources: Sources, folder: str, weeks: Collection[date] | None = None) -> DataFrame:
     """Write the panel split by week and return the table. Given ``weeks`` (any day of each), replace only those."""
     mondays = {day - timedelta(days=day.weekday()) for day in weeks} if weeks else None
-    table = SnapshotTable(sources.spark, folder, split_by=["week_start"])
+    table = OutputTable(sources.spark, folder, split_by=["week_start"])
     table.replace(clustered(weekly_panel(sources, mondays), table), mondays)
     return table.read()
 
 
 def store_panel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes sales, quality and reviews of every store in every week as a table, and returns it."""
-    return write_panel_history(Sources.from_folder(spark, data_dir), scratch_folder(spark, "panel-history"))
+    return write_panel_history(Sources.at(spark, data_dir), scratch_folder(spark, "panel-history"))

@@ -16,8 +16,8 @@ from tallyhaul.plans.report.records import report_records
 from tallyhaul.plans.report.scope import REQUEST, Scope
 from tallyhaul.settings import REQUIRED_SETTINGS, ReportSettings
 from tallyhaul.sources.files import Files
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.scratch import scratch_folder
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 
 REQUESTS_PER_PASS = 500
@@ -36,7 +36,7 @@ def write_requested_reports(sources: Sources, output_dir: str, requests_per_pass
     A request without a country, group, data start or as-of date is rejected, and the others go ahead. All the
     requests of one pass share the same scans of the facts, and a stop loses at most the pass in progress.
     """
-    figures = SnapshotTable(sources.spark, f"{output_dir}/figures")
+    figures = OutputTable(sources.spark, f"{output_dir}/figures")
     for chunk in batched(_pending(sources, output_dir), requests_per_pass):
         scope = Scope(sources, dict(chunk))
         records = report_records(scope)
@@ -61,7 +61,7 @@ def document_name(request_id: int) -> str:
 
 def partner_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes one report per row of the requests table, and returns each request's status and headline figures."""
-    return write_requested_reports(Sources.from_folder(spark, data_dir), scratch_folder(spark, "reports"))
+    return write_requested_reports(Sources.at(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def _pending(sources: Sources, output_dir: str) -> Iterator[tuple[int, ReportSettings]]:

@@ -36,6 +36,10 @@ class Files:
         """Whether a file or folder lies at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` from the root of its file system, with that one's scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         """Whether what lies at ``path`` is a folder."""
         if not self.exists(path):
@@ -93,6 +97,15 @@ class Files:
             context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._conf)
             context.rename(source_path, target_path, self._array(option, [option.OVERWRITE]))
 
+    def move(self, names: Iterable[str], source: str, target: str) -> None:
+        """Move the named entries of the folder ``source`` into ``target``, merging folders of the same name."""
+        for name in names:
+            old, new = f"{source}/{name}", f"{target}/{name}"
+            if self.exists(new) and self.is_folder(new):
+                self.move(self.names(old), old, new)
+            elif not (self._system.mkdirs(self._path(target)) and self._system.rename(*map(self._path, (old, new)))):
+                raise OSError(f"{old} could not be moved to {new}")
+
     def reserve(self, path: str) -> str:
         """Take an unused ``path`` as this object's own. Only such paths can be removed again."""
         if self.exists(path):

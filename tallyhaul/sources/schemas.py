@@ -85,6 +85,16 @@ SCHEMAS = {
         data_start=_DAY,
         as_of=_DAY,
     ),
+    "review_tags": _schema(order_id=_LONG, created=_MOMENT, language=_TEXT, tag=_TEXT),
+    "campaign_calendar": _schema(
+        campaign_id=_LONG,
+        provider_id=_LONG,
+        campaign_type=_TEXT,
+        first_day=_DAY,
+        last_day=_DAY,
+        is_holdout=_FLAG,
+        spend_eur=_MONEY,
+    ),
 }
 
 

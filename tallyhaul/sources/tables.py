@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.sources.files import Files
 from tallyhaul.sources.schemas import SCHEMAS, check_schema
 
+# Put before a database's name, where otherwise the folder of the tables would be given.
+CATALOG = "catalog:"
+
 
 class Sources:
     """Opens each table when it is first used, and checks it against its declared schema."""
@@ -19,6 +23,13 @@ class Sources:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Sources:
+        """The tables in a folder, or for ``catalog:<database>`` those in that database."""
+        if str(location).startswith(CATALOG):
+            return cls.from_catalog(spark, location.removeprefix(CATALOG))
+        return cls.from_folder(spark, location)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<table>.parquet``, each one file or a folder of files."""
@@ -74,9 +85,30 @@ class Sources:
         """One row of settings per report to make."""
         return self.table("report_requests")
 
+    @property
+    def tags(self) -> DataFrame:
+        """The subjects under which support staff filed some of the reviews."""
+        return self.table("review_tags")
+
+    @property
+    def calendar(self) -> DataFrame:
+        """The days and cost of each campaign in each store that ran it or was held out of it."""
+        return self.table("campaign_calendar")
+
+    def has(self, name: str) -> bool:
+        """Whether there is a table called ``name``, for jobs that can do without it."""
+        try:
+            self.table(name)
+        except AnalysisException as problem:
+            if problem.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+        return name in self._opened
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """``<folder>/<table>.parquet`` as a stream with the declared schema; files added to it later are picked up."""
+    if str(folder).startswith(CATALOG):
+        raise ValueError("Streams follow arriving files, and need the folder of the tables")
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhaul.operators.writing import upsert
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.scratch import stashed
-from tallyhaul.sources.snapshots import SnapshotTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Without watermarks state only grows, so it belongs on disk. A session's own choices take precedence.
@@ -25,17 +25,19 @@ STATE_DEFAULTS = {
 class LiveTable(ABC):
     """A streaming job and its output, both under ``folder``.
 
-    The table's commit records the id of the micro-batch that made it. If the job stops after that commit but
-    before Spark's own, Spark replays the batch and the id tells us to skip it.
+    A table is marked with the id of the micro-batch that last changed it. If the job stops after that but before
+    Spark's own commit, Spark replays the batch and the mark tells us to skip it.
     """
 
     keys: tuple[str, ...]
-    split_by: str
+    split_by: str | None = None
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self.table = SnapshotTable(spark, f"{folder}/table", split_by=[self.split_by])
+        self.table = OutputTable(spark, f"{folder}/table", split_by=[self.split_by] if self.split_by else [])
+        # The table that a merge writes last. A job that keeps further tables names its own.
+        self.last_written = self.table
 
     @abstractmethod
     def updates(self, *inputs: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ class LiveTable(ABC):
         return self.read()
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        applied = self.table.current().mark
+        applied = self.last_written.mark()
         if applied is not None and batch_id < applied:
             raise RuntimeError(f"The checkpoint in {self.folder} is older than its table; start in a new folder")
         # Spark saves a batch's state only if the batch is computed, so even a replayed one must be.

@@ -7,42 +7,64 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import is_failed, present
-from tallyhaul.functions.measures import COPIES, as_double, count_copies, percent, ratio, sum_copies
+from tallyhaul.functions.measures import as_double, percent, ratio, sum_copies
 from tallyhaul.functions.periods import day_label, day_of, week_of
-from tallyhaul.operators.joins import stack
-from tallyhaul.operators.writing import clustered, upsert
+from tallyhaul.operators.joins import fetch, matching, stack, within_key_ranges
+from tallyhaul.operators.writing import add_to, clustered, upsert
 from tallyhaul.plans.catalogue import PARTNER, delivered, with_partner
 from tallyhaul.plans.loads.corrections import winning_change
-from tallyhaul.sources.scratch import scratch_folder
+from tallyhaul.sources.output import OutputTable
+from tallyhaul.sources.scratch import scratch_folder, stashed
 from tallyhaul.sources.tables import Sources, read_stream
 from tallyhaul.streaming.live_table import LiveTable
-from tallyhaul.streaming.repeats import count_repeats, first_seen
+from tallyhaul.streaming.repeats import first_seen
 
 ALERT_MIN_ORDERS = 5
 ALERT_FAILED_PCT = 25
 
 
 class WeeklyFinancials(LiveTable):
-    """Delivered orders, GMV and exact active customers per partner and week."""
+    """Delivered orders, GMV and exact active customers per partner and week.
+
+    A second table lists the customers counted so far, so that each micro-batch adds only the new ones.
+    """
 
     keys = (*PARTNER, "period")
     split_by = "period"
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, stores: DataFrame) -> None:
         super().__init__(spark, folder)
         self._stores = stores
+        self.last_written = self._customers = OutputTable(spark, f"{folder}/customers", split_by=[self.split_by])
 
     def updates(self, orders: DataFrame) -> DataFrame:
-        """From a stream of orders."""
-        sold = with_partner(delivered(orders, "order_created_date"), self._stores)
-        sold = sold.withColumn("period", day_label(week_of("order_created_date")))
-        # Streams have no distinct count. One state row per customer and week gives it without any large set.
-        customers = first_seen(sold.where(present("user_id")).select(*self.keys, "user_id"))
-        count, gmv = count_copies(), sum_copies("order_gmv")
-        figures = named(
-            orders=count, gmv_local=as_double(gmv), aov_local=ratio(gmv, count), active_users=F.count("user_id")
-        )
-        return stack(sold.select(*self.keys, COPIES, "order_gmv"), customers).groupBy(*self.keys).agg(*figures)
+        """The delivered orders of a stream of orders."""
+        return delivered(orders, "order_created_date").select("provider_id", _week(), "user_id", "order_gmv")
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Reduce the batch per store, week and customer, and add it to the totals of the stores' partners."""
+        amounts = named(orders=F.count("*"), gmv=F.sum("order_gmv"))
+        with stashed(rows.groupBy("provider_id", "period", "user_id").agg(*amounts)) as visits:
+            sold = with_partner(visits, self._stores)
+            customers = sold.where(present("user_id")).select(*self.keys, "user_id").distinct()
+            if self._customers.exists():
+                counted = self._customers.read(self._customers.parts_of(visits))
+                customers = customers.join(counted, customers.columns, "left_anti")
+            with stashed(customers) as newcomers:
+                if self.table.mark() != batch_id:
+                    self._add(stack(sold.drop("user_id"), newcomers), batch_id)
+                self._customers.append(clustered(newcomers, self._customers), batch_id)
+
+    def read(self) -> DataFrame:
+        """The figures, without the exact sum that they are carried on from."""
+        return self.table.read().select(*self.keys, "orders", "gmv_local", "aov_local", "active_users")
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        sums = named(orders=sum_copies("orders"), gmv=sum_copies("gmv"), active_users=F.count("user_id"))
+        figures = {"gmv_local": as_double("gmv"), "aov_local": ratio("gmv", "orders")}
+        with stashed(rows.groupBy(*self.keys).agg(*sums)) as totals:
+            add_to(self.table, totals, self.keys, batch_id, **figures)
 
 
 class FailureAlerts(LiveTable):
@@ -67,59 +89,74 @@ class FailureAlerts(LiveTable):
 
 
 class FailureReasons(LiveTable):
-    """Resolution rows of failed orders per week, reason and actor, whichever of order and resolution comes first."""
+    """Resolution rows of failed orders per week, reason and actor, whichever of order and resolution comes first.
+
+    One further table lists the orders seen so far, and another the resolutions that still wait for theirs. Unlike
+    in a join of two streams, an order with very many resolutions is split over tasks, and matched ones are let go.
+    """
 
     keys = ("period", "reason", "actor_type")
     split_by = "period"
     output_mode = "append"
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._orders = OutputTable(spark, f"{folder}/orders")
+        self.last_written = self.waiting = OutputTable(spark, f"{folder}/waiting")
+
     def updates(self, orders: DataFrame, resolutions: DataFrame) -> DataFrame:
-        """Newly matched resolutions, from two streams. Unmatched rows wait in the join's checkpointed state."""
-        failed = orders.where(is_failed() & present("order_created_date"))
-        weeks = failed.select("order_id", day_label(week_of("order_created_date")).alias("period"))
-        reasons = resolutions.where(present("order_id")).select("order_id", "reason", "actor_type")
-        return count_repeats(reasons, reasons.columns, "cnt").join(weeks, "order_id")
+        """Both streams as one. Only a failed order has a ``period``."""
+        placed = orders.select("order_id", *named(period=F.when(is_failed(), _week()), is_order=F.lit(True)))
+        return stack(placed, resolutions.where(present("order_id")).withColumn("cnt", F.lit(1).cast("long")))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the new matches to the stored counts of their weeks."""
-        weeks = self.table.parts_of(rows)
-        if self.table.exists():
-            rows = stack(rows, self.table.read(weeks))
-        counts = rows.groupBy(*self.keys).agg(F.sum("cnt").alias("cnt"))
-        self.table.replace(clustered(counts, self.table), weeks, batch_id)
+        """Store the batch's orders, count the resolutions that now have one, and let the others wait."""
+        if self._orders.mark() != batch_id:
+            self._orders.append(rows.where("is_order").select("order_id", "period", "is_order"), batch_id)
+        resolutions = rows.where(present("cnt"))
+        if self.waiting.exists():
+            resolutions = stack(resolutions, self.waiting.read())
+        with stashed(resolutions.groupBy("order_id", "reason", "actor_type").agg(F.sum("cnt").alias("cnt"))) as due:
+            with stashed(fetch(due, self._orders.read(), "order_id")) as matched:
+                if self.table.mark() != batch_id:
+                    add_to(self.table, matched.where(present("period")).select(*self.keys, "cnt"), self.keys, batch_id)
+                self.waiting.replace(matched.where(~present("is_order")).select(*due.columns), mark=batch_id)
 
 
 class LatestOrders(LiveTable):
     """The latest state of each corrected order, deletions included, however repeated or out of order they come.
 
     The table is split by the day of the winning change. Corrections to an order come close together, so a
-    micro-batch reads and rewrites recent days only.
+    micro-batch rewrites recent days only.
     """
 
     keys = ("order_id",)
     split_by = "changed_on"
 
     def updates(self, changes: DataFrame) -> DataFrame:
-        """From a stream of changes."""
-        state = named(winner=winning_change(), change_count=F.count("*"), first_changed_on=F.min(day_of("changed_at")))
-        return (
-            first_seen(changes, ["change_id"])
-            .groupBy("order_id")
-            .agg(*state)
-            .select("order_id", "change_count", "first_changed_on", "winner.*")
+        """The changes of a stream that have not been seen before."""
+        return first_seen(changes)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Let the new changes compete with their orders' stored winners."""
+        rivals = rows.withColumn("change_count", F.lit(1))
+        if self.table.exists():
+            stored = matching(self.table.read(), rows, "order_id")
+            rivals = stack(rivals, stored.withColumnRenamed("last_change_id", "change_id"))
+        winners = (
+            rivals.groupBy("order_id")
+            .agg(*named(winner=winning_change(), change_count=F.sum("change_count")))
+            .select("order_id", "change_count", "winner.*")
             .withColumn("changed_on", day_of("changed_at"))
             .withColumnRenamed("change_id", "last_change_id")
         )
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert the batch. An order's stored row cannot lie before the day of its first change."""
-        earliest = rows.agg(F.min("first_changed_on")).first()[0]
-        upsert(self.table, rows, self.keys, mark=batch_id, search=F.col("changed_on") >= F.lit(earliest))
+        with stashed(winners) as latest:
+            upsert(self.table, latest, self.keys, mark=batch_id, search=within_key_ranges(latest, "order_id"))
 
 
 def stream_financial_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the orders into a table of every partner's weekly sales and customers, and returns it."""
-    stores = Sources.from_folder(spark, data_dir).stores
+    stores = Sources.at(spark, data_dir).stores
     job = WeeklyFinancials(spark, scratch_folder(spark, "weekly-financials"), stores)
     return job.catch_up(read_stream(spark, data_dir, "orders_fact"))
 
@@ -150,3 +187,7 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_gmv",
         "total_refunded_amount",
     )
+
+
+def _week() -> Column:
+    return day_label(week_of("order_created_date")).alias("period")

@@ -6,45 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.conditions import present
+from tallyhaul.functions.periods import week_of
 from tallyhaul.functions.quality import QUALITY_FIGURES, quality_sums
-from tallyhaul.operators.writing import clustered
-from tallyhaul.sources.scratch import scratch_folder
+from tallyhaul.operators.joins import matching, stack
+from tallyhaul.operators.writing import upsert
+from tallyhaul.sources.scratch import scratch_folder, stashed
 from tallyhaul.sources.tables import read_stream
 from tallyhaul.streaming.live_table import LiveTable
 
-# Fixed for the life of a table, since it decides where a store's row is looked for.
-STORE_BUCKETS = 16
-
 
 class LatestQuality(LiveTable):
     """Acceptance, availability and rating over all of a store's metric rows that carry its greatest stamp.
 
     The table holds the sums behind the figures and is the job's only state: one row per store, however long the
     history grows. A row with the stored stamp adds to the sums, a newer one replaces them, an older one is moot.
+    It is split by the stamp's week, so stores that have stopped reporting are never written again.
     """
 
-    keys = ("bucket", "provider_id")
-    split_by = "bucket"
+    keys = ("provider_id",)
+    split_by = "week_start"
     output_mode = "append"
 
     def updates(self, metrics: DataFrame) -> DataFrame:
         """From a stream of weekly metrics."""
-        stamped = metrics.withColumnRenamed("metric_timestamp_local", "latest_at")
-        bucket = F.pmod(F.xxhash64("provider_id"), F.lit(STORE_BUCKETS))
-        return stamped.where(present("provider_id", "latest_at")).withColumn("bucket", bucket)
+        return metrics.withColumnRenamed("metric_timestamp_local", "latest_at").where(present(*self.keys, "latest_at"))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Pool the batch with the stored sums and keep each store's newest stamp."""
+        """Pool the batch with its stores' stored sums and keep each one's newest stamp."""
         totals = [name for figure in QUALITY_FIGURES for name in (figure.points, figure.weight)]
-        buckets = self.table.parts_of(rows)
         sums = rows.groupBy(*self.keys, "latest_at").agg(*quality_sums())
         if self.table.exists():
-            pooled = sums.unionByName(self.table.read(buckets)).groupBy(*self.keys, "latest_at")
+            pooled = stack(sums, matching(self.table.read(), rows, "provider_id")).groupBy(*self.keys, "latest_at")
             sums = pooled.agg(*(F.sum(name).alias(name) for name in totals))
         newest = sums.groupBy(*self.keys).agg(
             F.max("latest_at").alias("latest_at"), *(F.max_by(name, "latest_at").alias(name) for name in totals)
         )
-        self.table.replace(clustered(newest, self.table), buckets, batch_id)
+        with stashed(newest.withColumn("week_start", week_of("latest_at"))) as latest:
+            upsert(self.table, latest, self.keys, mark=batch_id)
 
     def read(self) -> DataFrame:
         """One row per store with its stamp and unrounded figures."""

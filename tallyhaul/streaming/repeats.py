@@ -1,34 +1,16 @@
-"""Thinning out repeated rows of a stream before they are shuffled.
-
-Spark combines rows on the map side for streaming aggregations, but not for stream joins or deduplication. There,
-one row that is sent over and over would flood a single task.
-"""
+"""Dropping the repeated rows of a stream, however often one of them comes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-
-def count_repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Within each Arrow batch keep the first row of every key, with the number of its rows in ``name``."""
-    keys = list(keys)
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("_at", pa.array(np.arange(batch.num_rows)))
-            groups = places.group_by(keys, use_threads=False).aggregate([("_at", "min"), ("_at", "count")])
-            firsts, counts = groups["_at_min"].combine_chunks(), groups["_at_count"].combine_chunks()
-            yield batch.take(firsts).append_column(name, counts)
+from pyspark.sql import functions as F
 
-    return rows.mapInArrow(combine, T.StructType([*rows.schema, T.StructField(name, T.LongType())]))
 
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives. The query must run in update mode.
 
-def first_seen(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """The first row of every key (by default, every distinct row) over the whole life of the stream."""
-    keys = list(keys or rows.columns)
-    return count_repeats(rows, keys, "_repeats").drop("_repeats").dropDuplicates(keys)
+    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregation combines copies on the
+    map side. A micro-batch has one timestamp, which a replay keeps, so a row is new if it has met only that one.
+    """
+    sightings = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")

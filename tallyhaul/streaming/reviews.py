@@ -23,11 +23,13 @@ BURST_MIN_COMPLAINTS = 2
 
 
 class ComplaintFeed(LiveTable):
-    """Each written one- or two-star review once, with its order's code. Every micro-batch appends one folder."""
+    """Each written one- or two-star review once, with its order's code.
+
+    A micro-batch's files are written under a hidden name and appear only together with its mark, so a stop at any
+    point leaves no complaint in the folder twice.
+    """
 
     keys = ("provider_id", "order_id", "created", "rating_value", "comment")
-    split_by = "delivery"
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -39,8 +41,7 @@ class ComplaintFeed(LiveTable):
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Look up the batch's order codes and append it."""
-        delivery = fetch(rows, self._codes, "order_id").withColumn("delivery", F.lit(batch_id).cast("long"))
-        self.table.replace(delivery, [batch_id], batch_id)
+        self.table.append(fetch(rows, self._codes, "order_id"), batch_id)
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""
@@ -75,7 +76,6 @@ class ComplaintBursts(LiveTable):
 
     keys = ("provider_id", "last_at", "month")
     split_by = "month"
-    output_mode = "append"
 
     def updates(self, reviews: DataFrame) -> DataFrame:
         """The complaints in a stream of reviews that have not been seen before."""
@@ -100,7 +100,7 @@ class ComplaintBursts(LiveTable):
 
 def stream_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the reviews into a feed that delivers each written complaint once, and returns the feed."""
-    job = ComplaintFeed(spark, scratch_folder(spark, "complaint-feed"), Sources.from_folder(spark, data_dir).orders)
+    job = ComplaintFeed(spark, scratch_folder(spark, "complaint-feed"), Sources.at(spark, data_dir).orders)
     return job.catch_up(read_stream(spark, data_dir, "rating_history"))
 
 

@@ -126,13 +126,28 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "as_of": pick("2026-09-13", "2026-09-07", "2026-08-01", "2028-02-29"),
         }
 
+    def booking() -> dict:
+        first_day = day()
+        return {
+            "campaign_id": chance.randrange(40),
+            "provider_id": skewed(STORE_COUNT + 3),
+            "campaign_type": pick("am", "AM", "marketing"),
+            "first_day": first_day,
+            "last_day": pick(first_day and first_day + timedelta(days=chance.choice([-3, 6, 27]))),
+            "is_holdout": pick(True, False, False),
+            "spend_eur": money(),
+        }
+
+    def tag(tagged: dict) -> dict:
+        return {"order_id": tagged["order_id"], "created": tagged["created"], "tag": pick("late", "late", "other")}
+
     def with_repeats(rows: list[dict]) -> list[dict]:
         repeated = rows + chance.choices(rows, k=len(rows) // 5)
         return chance.sample(repeated, len(repeated))
 
     hot_order = {**order(1), "provider_id": 1, "order_state": "failed", "order_created_date": date(2026, 8, 12)}
     listed = [*range(1, STORE_COUNT + 1), *range(1, 12), *[1] * 30]
-    return {
+    tables = {
         "orders_fact": [hot_order, *map(order, range(2, ORDER_COUNT + 1))],
         "stores_dim": with_repeats([store(provider_id) for provider_id in listed]),
         "order_resolution": with_repeats([resolution() for _ in range(1200)]),
@@ -140,4 +155,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "rating_history": with_repeats([review() for _ in range(1200)]),
         "order_changes": with_repeats([change(change_id) for change_id in range(200)]),
         "report_requests": [request(request_id) for request_id in range(-2, 14)],
+        "campaign_calendar": with_repeats([booking() for _ in range(400)]),
     }
+    return tables | {"review_tags": with_repeats([tag(tagged) for tagged in tables["rating_history"][::3]])}

@@ -27,7 +27,7 @@ def large(spark):
 
 @pytest.fixture(params=["spark", "large"])
 def any_size(request):
-    """Runs a test once with the plain plans and once with those for large, skewed input."""
+    """Runs a test once with broadcasts and once with the plans for large, skewed input."""
     return request.getfixturevalue(request.param)
 
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhaul.plans.loads import backfill
-from tallyhaul.plans.loads.corrections import apply_changes, write_corrected_orders
+from tallyhaul.plans.loads.corrections import apply_changes, corrected_orders, write_corrected_orders
 from tallyhaul.plans.loads.daily_totals import DailyTotals, daily_totals
 from tallyhaul.plans.loads.export import export_reviews
 from tallyhaul.plans.loads.mart import OrderMart
 from tallyhaul.plans.loads.panel_history import write_panel_history
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.schemas import ORDERS
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 from tests.support import bag, change, metric, order, review, store
 
@@ -33,7 +34,8 @@ def test_the_mart_quarantines_what_it_cannot_assign_and_a_rerun_repeats_nothing(
     )
     mart = OrderMart(spark, str(tmp_path))
     mart.load(given.orders, given.stores)
-    mart.load(given.orders, given.stores)
+    OrderMart(spark, str(tmp_path)).load(given.orders, given.stores)
+    assert bag(spark.read.parquet(str(tmp_path)), "order_id") == [(number,) for number in range(5)]
 
     loaded = bag(mart.loaded(), "order_id", "group_name", "order_month", "order_week")
     assert loaded == [(0, "PARTNER_A", "2026-07", "2026-07-27"), (1, None, "2026-08", "2026-07-27")]
@@ -53,8 +55,8 @@ def test_the_export_keeps_text_nulls_large_ids_and_skipped_clock_times(spark, ta
         given = Sources.from_folder(session, tables(rating_history=rows))
         exported = export_reviews(given.reviews, given.orders, str(tmp_path))
 
-    files = [Path(file.removeprefix("file://")) for file in exported.inputFiles()]
-    (line,) = [line for file in files for line in file.read_bytes().splitlines()]
+    assert spark.read.schema(exported.schema).json(str(tmp_path)).collect() == exported.collect()
+    (line,) = [line for file in tmp_path.glob("*.json") for line in file.read_bytes().splitlines()]
     assert "Їжа".encode() in line
     assert [json.loads(line)] == [row.asDict() for row in exported.collect()]
     assert json.loads(line) == {
@@ -77,7 +79,7 @@ def test_rerunning_weeks_of_the_panel_replaces_only_those(sources, tmp_path):
     assert bag(panel, "week_start", "provider_id", "orders") == [(date(2026, 8, 10), 2, 0), (date(2026, 8, 17), 1, 1)]
 
 
-def test_the_latest_change_wins_and_merging_twice_changes_nothing(sources, tmp_path):
+def test_the_latest_change_wins_and_merging_twice_changes_nothing(spark, sources, tmp_path):
     changes = [
         change(10, 1, "2026-09-15", order_gmv=None),
         change(11, 1, "2026-09-14", order_gmv=7),
@@ -92,7 +94,24 @@ def test_the_latest_change_wins_and_merging_twice_changes_nothing(sources, tmp_p
     assert merged.columns == [*ORDERS.names, "last_change_id"]
     expected = [(1, None, 10), (2, 8, 21), (4, 1, None), (5, 9, 50)]
     assert bag(merged, "order_id", "order_gmv", "last_change_id") == expected
-    assert bag(write_corrected_orders(merged, given.changes, str(tmp_path))) == bag(merged)
+    assert bag(merged) == bag(write_corrected_orders(merged, given.changes, str(tmp_path)))
+    assert spark.read.parquet(str(tmp_path)).count() == len(expected)
+
+
+def test_orders_of_untouched_days_reach_the_writer_without_a_shuffle(large, tables, capsys):
+    orders = [order(day=f"2026-08-0{day}", order_id=day) for day in (1, 2, 3)]
+    given = Sources.from_folder(large, tables(orders_fact=orders, order_changes=[change(1, 2)]))
+    corrected_orders(given.orders, given.changes).explain()
+    before_any_exchange = capsys.readouterr().out.partition("Exchange")[0]
+    assert re.search(r"Union.*NOT \(order_created_date#\d+ = 2026-08-02\).*FileScan", before_any_exchange, re.DOTALL)
+
+
+def test_daily_totals_do_not_recompute_days_that_an_earlier_run_settled(spark, sources, tmp_path):
+    given = sources(order_changes=[change(day, day, day=f"2026-08-0{day}") for day in (1, 2)])
+    DailyTotals(spark, str(tmp_path)).build(given.orders)
+    for changes, days in ((given.changes.where("change_id = 2"), [2]), (given.changes, [1]), (given.changes, [])):
+        assert [day.day for day in DailyTotals(spark, str(tmp_path)).catch_up(given.orders, changes)] == days
+    assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
 def test_daily_totals_refresh_only_the_days_that_an_order_enters_or_leaves(spark, sources, tmp_path):
@@ -133,4 +152,4 @@ def test_a_backfill_resumes_and_redoes_single_dates(spark, sources, tmp_path, mo
 
     redone = date(2026, 8, 17)
     backfill.backfill_history(sources(stores_dim=[store()]), folder, redone, redone, redo=True)
-    assert [as_of.day for (as_of,) in bag(SnapshotTable(spark, folder).read(), "as_of")] == [10, 24]
+    assert [as_of.day for (as_of,) in bag(OutputTable(spark, folder).read(), "as_of")] == [10, 24]

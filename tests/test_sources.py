@@ -10,11 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.writing import upsert
-from tallyhaul.sources import snapshots
 from tallyhaul.sources.files import Files
+from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.schemas import SCHEMAS, SchemaMismatch
 from tallyhaul.sources.scratch import shared_folder, stash, stashed
-from tallyhaul.sources.snapshots import SnapshotTable
 from tallyhaul.sources.tables import Sources
 from tests.support import bag, store
 
@@ -72,13 +71,13 @@ def test_files_and_tables_work_on_a_file_system_that_cannot_link_parts(spark, tm
         files.join(parts, f"{output}/joined.txt")
     assert (files.names(output), files.read_text(f"{output}/joined.txt")) == (["joined.txt"], "Звіт, part two")
 
-    table = SnapshotTable(session, f"{output}/table", split_by=["part"])
+    table = OutputTable(session, f"{output}/table", split_by=["part"])
     table.replace(rows_of(session, ("a", 1, 1)))
     assert bag(table.read()) == [("a", 1, 1)]
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
-    table, rival = (SnapshotTable(spark, str(tmp_path), split_by=["part"]) for _ in range(2))
+    table, rival = (OutputTable(spark, str(tmp_path), split_by=["part"]) for _ in range(2))
 
     def parts_named_after_the_rival_commits():
         rival.replace(rows_of(spark, ("a", 1, 2)))
@@ -90,7 +89,7 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def test_replacing_parts_leaves_the_others_alone(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), split_by=["part"])
+    table = OutputTable(spark, str(tmp_path), split_by=["part"])
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows_of(spark, ("a", 1, 1), ("b", 2, 1), ("c", 3, 1)))
@@ -100,36 +99,60 @@ def test_replacing_parts_leaves_the_others_alone(spark, tmp_path):
     assert bag(table.read()) == [("a", 1, 1), ("b", 2, 2)]
     assert bag(table.read(["c", "z"])) == []
     assert table.read(["a"]).inputFiles() == untouched
-    assert [Path(folder).name for folder in table.current_folders()] == ["part=a", "part=b"]
+    assert bag(spark.read.parquet(str(tmp_path)), "part", "value") == [("a", 1), ("b", 2)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), split_by=["part"])
+    table = OutputTable(spark, str(tmp_path), split_by=["part"])
     table.replace(rows_of(spark, ("a", 1, 1)))
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(table.read().withColumn("value", F.raise_error("stopped").cast("int")))
     with pytest.raises(ValueError, match="outside"):
         table.replace(rows_of(spark, ("b", 2, 2)), parts=["a"])
     assert bag(table.read()) == [("a", 1, 1)]
-    assert len(table.superseded_folders()) == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 1
 
 
-def test_a_long_run_clears_its_own_old_writes_but_no_others(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "RETAINED_COMMITS", 2)
-    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = SnapshotTable(spark, str(tmp_path))
-    (from_earlier_run,) = table.current_folders()
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2, 3])
+def test_a_switch_that_stops_half_way_is_finished_by_the_next_use(spark, tmp_path, monkeypatch, moves_before_the_stop):
+    table = OutputTable(spark, str(tmp_path), split_by=["part"])
+    table.replace(rows_of(spark, ("a", 1, 1), ("b", 2, 1)))
+    allowed, move = iter(range(moves_before_the_stop)), Files.move
+
+    def move_until_stopped(files, names, source, target):
+        for name in names:
+            if next(allowed, None) is None:
+                raise KeyboardInterrupt
+            move(files, [name], source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", move_until_stopped)
+        table.replace(rows_of(spark, ("b", 2, 2), ("c", 3, 2)), mark=7)
+    assert OutputTable(spark, str(tmp_path)).mark() == 7
+    assert bag(spark.read.parquet(str(tmp_path)), "part", "value") == [("b", 2), ("c", 2)]
+
+
+def test_a_long_run_clears_its_own_old_writes_but_no_others(spark, tmp_path):
+    OutputTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = OutputTable(spark, str(tmp_path))
     for size in range(2, 7):
         table.replace(spark.range(size))
-    assert table.read().count() == 6
-    assert from_earlier_run in table.superseded_folders()
-    assert len(table.superseded_folders()) == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 6
+    (from_earlier_run,) = (tmp_path / "_superseded").iterdir()
+    assert bag(spark.read.parquet(str(from_earlier_run))) == [(0,)]
+
+
+def test_a_folder_of_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        OutputTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_upsert_moves_deletes_and_matches_null_keys(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), split_by=["part"])
+    table = OutputTable(spark, str(tmp_path), split_by=["part"])
     upsert(table, rows_of(spark, ("a", 1, 1), ("b", 2, 1), ("b", None, 1), ("c", 3, 1)), ["key"])
     untouched = table.read(["c"]).inputFiles()
     upsert(table, rows_of(spark, ("d", 1, 2), ("b", 2, 0), ("b", None, 2)), ["key"], keep=F.col("value") > 0, mark=4)
     assert bag(table.read()) == [("b", None, 2), ("c", 3, 1), ("d", 1, 2)]
-    assert (table.read(["c"]).inputFiles(), table.current().mark) == (untouched, 4)
+    assert (table.read(["c"]).inputFiles(), table.mark()) == (untouched, 4)

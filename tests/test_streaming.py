@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhaul.cli import STREAMS
 from tallyhaul.crosscheck import duckdb_sql
 from tallyhaul.sources.tables import Sources, read_stream
 from tallyhaul.streaming import orders, quality, reviews
-from tests.support import add_file, assert_same_rows, bag, change, metric, order, review, run_sql
+from tests.support import add_file, as_if_large, assert_same_rows, bag, change, metric, order, review, run_sql, store
 
 QUERIES = {
     "weekly-financials": orders.stream_financial_weekly,
@@ -33,26 +36,34 @@ def few_partitions(spark):
 
 
 def run_with_stops(session, name: str, data_dir: str, folder: str):
-    """Feed one file per batch; stop once just before the second batch's commit, and once just after it."""
+    """Feed one file per batch; stop after a batch's files are written, amid their switch, and just after one."""
     job_type, streamed, fixed = STREAMS[name]
 
     def attempt(stop: str | None):
-        class Stopping(job_type):
-            def merge(self, rows, batch_id):
-                if (stop, batch_id) == ("before", 1):
-                    raise RuntimeError("stopped")
-                super().merge(rows, batch_id)
-                if (stop, batch_id) == ("after", 1):
-                    raise RuntimeError("stopped")
-
-        job = Stopping(session, folder, *map(Sources.from_folder(session, data_dir).table, fixed))
+        job = job_type(session, folder, *map(Sources.from_folder(session, data_dir).table, fixed))
+        switch = job.table._switch
+
+        def halt(*_):
+            raise RuntimeError("stopped")
+
+        def interrupted_switch(schema, mark, *details, **named_details):
+            if (stop, mark) == ("before", 1):
+                halt()
+            if (stop, mark) == ("amid", 1):
+                job.table._files.move = halt
+            switch(schema, mark, *details, **named_details)
+            if (stop, mark) == ("after", 2):
+                halt()
+
+        job.table._switch = interrupted_switch
         return job, job.catch_up(*(read_stream(session, data_dir, table, files_per_batch=1) for table in streamed))
 
-    for stop in ("before", "after"):
+    for stop in ("before", "amid", "after"):
         with pytest.raises(StreamingQueryException, match="stopped"):
             attempt(stop)
     job, result = attempt(None)
-    assert job.table.current().mark == 2
+    assert job.table.mark() == job.last_written.mark() == 2
+    assert session.read.parquet(job.table.folder).count() == job.table.read().distinct().count()
     return result.toArrow()
 
 
@@ -100,11 +111,42 @@ def test_later_orders_withdraw_an_alert(arrive):
     assert bag(arrive("failure-alerts", orders_fact=[order()])) == []
 
 
-def test_a_resolution_waits_for_its_order(arrive):
+def test_a_resolution_waits_for_its_order_and_no_longer(spark, arrive, tmp_path):
     resolution = {"order_id": 1, "reason": "store_closed"}
     assert bag(arrive("failure-reasons", order_resolution=[resolution] * 2)) == []
     matched = arrive("failure-reasons", orders_fact=[order(order_id=1, state="failed")], order_resolution=[resolution])
     assert bag(matched) == [("2026-08-10", "store_closed", None, 3)]
+    assert bag(orders.FailureReasons(spark, str(tmp_path)).waiting.read()) == []
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_no_stream_passes_its_rows_through_python(spark, awkward_dir, tmp_path, capsys, name):
+    job_type, streamed, fixed = STREAMS[name]
+    job = job_type(spark, str(tmp_path), *map(Sources.from_folder(spark, awkward_dir).table, fixed))
+    job.updates(*(read_stream(spark, awkward_dir, table) for table in streamed)).explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(("name", "join"), [("weekly-financials", "with_partner"), ("failure-reasons", "fetch")])
+def test_a_store_or_order_with_a_third_of_the_rows_is_spread_over_tasks(spark, tables, monkeypatch, name, join):
+    keys = [1 if number < 200 else number for number in range(600)]
+    folder = tables(
+        files=4,
+        orders_fact=[order(key, order_id=number, user_id=number) for number, key in enumerate(keys)],
+        order_resolution=[{"order_id": key, "reason": f"note {number}"} for number, key in enumerate(keys)],
+        stores_dim=[store(key) for key in set(keys)],
+    )
+    session, joining, tasks = as_if_large(spark.newSession()), getattr(orders, join), Counter()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+
+    def watched(*arguments):
+        joined = joining(*arguments)
+        tasks.update(bag(joined.where(F.col(joined.columns[0]) == 1).select(F.spark_partition_id())))
+        return joined
+
+    monkeypatch.setattr(orders, join, watched)
+    QUERIES[name](session, folder)
+    assert tasks.total() == 200 and max(tasks.values()) < 100
 
 
 def test_an_older_change_does_not_undo_a_deletion(arrive):
