@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhaul.plans.report.layout import DOCUMENT_LISTS, HEADER
 from tallyhaul.plans.report.records import record_values, report_records
 from tallyhaul.plans.report.scope import REQUEST, Scope
+from tallyhaul.session import concurrently
 from tallyhaul.settings import STANDARD_REPORT, MissingSetting, ReportSettings
 from tallyhaul.sources.files import FileContent, Files
 from tallyhaul.sources.scratch import scratch_folder
@@ -58,16 +59,19 @@ def write_documents(records: DataFrame, output_dir: str, file_names: Mapping[int
     files = Files(records.sparkSession, output_dir)
     lines = _document_lines(records).orderBy(REQUEST, "list_no", "record_no").select(REQUEST, "line")
     with files.staging(output_dir) as staging:
-        lines.write.partitionBy(REQUEST).text(staging, compression="none")
-        for request_id, file_name in file_names.items():
+
+        def finish(request_id: int) -> None:
             folder = f"{staging}/{REQUEST}={request_id}"
             parts = [f"{folder}/{name}" for name in sorted(files.names(folder), key=_writing_order)]
-            files.join(parts, f"{output_dir}/{file_name}")
+            files.join(parts, f"{output_dir}/{file_names[request_id]}")
+
+        lines.write.partitionBy(REQUEST).text(staging, compression="none")
+        concurrently(records.sparkSession, finish, file_names)
 
 
 def partner_report(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """One partner's whole report: writes the document and returns every value in it except its time stamp."""
-    records = write_report(Sources.from_folder(spark, data_dir), settings, scratch_folder(spark, "report"))
+    records = write_report(Sources.at(spark, data_dir), settings, scratch_folder(spark, "report"))
     return record_values(records).where(F.col("field_name") != "generated_at").drop(REQUEST)
 
 

@@ -35,53 +35,48 @@ DAY = "order_created_date"
 
 @dataclass(frozen=True)
 class Measures:
-    """What each order adds to the totals (``amounts``), and the aggregates of those that a section shows."""
+    """What each order adds to the totals (``amounts``), and the aggregates of those that a section shows.
+
+    With ``customers``, the aggregates also see one row of ``user_id`` and ``activated`` per customer of the period.
+    """
 
     amounts: dict[str, Column]
     figures: dict[str, Column]
-
-
-def financial(scope: Scope, *grains: Span) -> DataFrame:
-    """Sales, order value, customers, refunds and the implied exchange rate of delivered orders."""
-    orders = delivered(scope.sources.orders)
-    amounts = {
-        "orders": F.lit(1),
-        "price": F.col("provider_price_before_discount"),
-        "gmv": F.col("order_gmv"),
-        "gmv_eur": F.col("order_gmv_eur"),
-        "refunded": F.col("total_refunded_amount"),
-    }
-    sales = _in_periods(scope, orders, amounts, grains)
-    # Only ids go through the shuffle by customer. Two distinct counts beside the sums would send every sum
-    # through it as well, twice, which costs more than reading the ids in a scan of their own.
-    customers = (
-        scope.periods(orders, DAY, *grains)
-        .groupBy(*PERIOD_KEYS, "user_id")
-        .agg(F.bool_or("is_first_delivery_order").alias("activated"))
-    )
-    totals = named(
-        **{name: sum_copies(name) for name in amounts},
-        users_activated=F.count(F.when(F.col("activated"), F.col("user_id"))),
-        active_users=F.count("user_id"),
-    )
-    figures = {
-        "period": period_label(),
-        "merchant_price_local": as_double("price"),
-        "merchant_price_per_order": ratio("price", "orders"),
-        "gmv_local": as_double("gmv"),
-        "aov_local": ratio("gmv", "orders"),
-        "refund_rate_pct": percent("refunded", "gmv"),
-        "local_per_eur": ratio("gmv", "gmv_eur"),
-    }
-    return stack(sales, customers).groupBy(*PERIOD_KEYS).agg(*totals).withColumns(figures)
+    customers: bool = False
 
 
 def order_figures(scope: Scope, orders: DataFrame, measures: Sequence[Measures], *grains: Span) -> DataFrame:
-    """Any mix of the operational, failure and campaign measures below, from one aggregation of ``orders``."""
+    """Any mix of the measures below, from one aggregation of ``orders``."""
     amounts = {name: amount for part in measures for name, amount in part.amounts.items()}
-    figures = [figure for part in measures for figure in named(**part.figures)]
-    totals = _in_periods(scope, orders, amounts, grains).groupBy(*PERIOD_KEYS).agg(*figures)
-    return totals.withColumn("period", period_label())
+    rows = scope.periods(orders.select("provider_id", DAY, *named(**amounts)), DAY, *grains, amounts=list(amounts))
+    if any(part.customers for part in measures):
+        # Only ids go through the shuffle by customer. Two distinct counts beside the sums would send every sum
+        # through it as well, twice, which costs more than reading the ids in a scan of their own.
+        visits = scope.periods(delivered(orders), DAY, *grains).groupBy(*PERIOD_KEYS, "user_id")
+        rows = stack(rows, visits.agg(F.bool_or("is_first_delivery_order").alias("activated")))
+    totals = rows.groupBy(*PERIOD_KEYS).agg(*(figure for part in measures for figure in named(**part.figures)))
+    return scope.to_reports(totals, *grains).withColumn("period", period_label())
+
+
+def financial_measures() -> Measures:
+    """Sales, order value, customers, refunds and the implied exchange rate of delivered orders."""
+    money = ("provider_price_before_discount", "order_gmv", "order_gmv_eur", "total_refunded_amount")
+    orders, price, gmv, gmv_eur, refunded = map(sum_copies, ("deliveries", *money))
+    return Measures(
+        amounts={"deliveries": one_if(is_delivered()), **{name: F.when(is_delivered(), F.col(name)) for name in money}},
+        figures={
+            "orders": orders,
+            "merchant_price_local": as_double(price),
+            "merchant_price_per_order": ratio(price, orders),
+            "gmv_local": as_double(gmv),
+            "aov_local": ratio(gmv, orders),
+            "users_activated": F.count(F.when(F.col("activated"), F.col("user_id"))),
+            "active_users": F.count("user_id"),
+            "refund_rate_pct": percent(refunded, gmv),
+            "local_per_eur": ratio(gmv, gmv_eur),
+        },
+        customers=True,
+    )
 
 
 def operational_measures() -> Measures:
@@ -135,23 +130,19 @@ def failed_reasons(scope: Scope, *grains: Span) -> DataFrame:
     failed = stash(failed.select(*PERIOD_KEYS, "order_id", COPIES))
     resolved = lookup(scope.sources.resolutions, failed, ["order_id"])
     counts = resolved.groupBy(*PERIOD_KEYS, "reason", "actor_type").agg(count_copies().alias("cnt"))
-    return counts.withColumn("period", period_label())
+    return scope.to_reports(counts, *grains).withColumn("period", period_label())
 
 
 def quality(scope: Scope, *grains: Span) -> DataFrame:
     """Weighted acceptance, availability and rating over all of the partner's stores."""
     grains = tuple(METRIC_WEEKLY if grain == WEEKLY else grain for grain in grains)
-    metrics = scope.periods(scope.sources.metrics, "metric_timestamp_local", *grains)
-    sums = metrics.groupBy(*PERIOD_KEYS).agg(*quality_sums(F.col(COPIES)))
+    metrics = scope.stamped(scope.sources.metrics, "metric_timestamp_local", *grains)
+    sums = metrics.groupBy(REQUEST, "grain", "period_start").agg(*quality_sums(F.col(COPIES)))
     return sums.withColumns({"period": period_label(), **rounded_quality()})
 
 
 def current_quality(scope: Scope) -> DataFrame:
     """The same figures from seven days before the run onwards: one row per report, of nulls if there is no data."""
-    metrics = scope.facts(scope.sources.metrics, "metric_timestamp_local", CURRENT)
+    metrics = scope.stamped(scope.sources.metrics, "metric_timestamp_local", CURRENT)
     sums = stack(metrics, scope.requests.select(REQUEST)).groupBy(REQUEST).agg(*quality_sums(F.col(COPIES)))
     return sums.withColumns(rounded_quality())
-
-
-def _in_periods(scope: Scope, orders: DataFrame, amounts: dict[str, Column], grains: Sequence[Span]) -> DataFrame:
-    return scope.periods(orders.select("provider_id", DAY, *named(**amounts)), DAY, *grains, amounts=list(amounts))

@@ -13,12 +13,19 @@ class Section:
     """A list in the report. ``order`` leaves no ties between different rows and may use columns not shown.
 
     Sorting is ascending with nulls first, or, for the columns in ``descending``, descending with nulls last.
+    The length of a ``bounded`` list is fixed by the calendar or by a top-k, so one task can sort it.
     """
 
     name: str
     columns: tuple[str, ...]
     order: tuple[str, ...] = ("period",)
     descending: tuple[str, ...] = ()
+    is_top_list: bool = False
+
+    @property
+    def bounded(self) -> bool:
+        """Whether the list stays short however large the partner is."""
+        return self.is_top_list or self.order in ((), ("period",))
 
     def sort_order(self, without: tuple[str, ...] = ()) -> list[Column]:
         """The order as Spark sort expressions."""
@@ -26,7 +33,9 @@ class Section:
 
     def present(self, rows: DataFrame) -> DataFrame:
         """One report's rows as the section shows them."""
-        return (rows.orderBy(*self.sort_order()) if self.order else rows).select(*self.columns)
+        if self.order:
+            rows = (rows.coalesce(1).sortWithinPartitions if self.bounded else rows.orderBy)(*self.sort_order())
+        return rows.select(*self.columns)
 
 
 _STORE = ("provider_id", "provider_name", "city_name")
@@ -95,6 +104,7 @@ TOP_STORES = Section(
     ("provider_name", "city_name", "orders", "merchant_price_local"),
     order=("exact_price", "provider_name", "city_name"),
     descending=("exact_price",),
+    is_top_list=True,
 )
 NETWORK_STORES = Section("network_stores", _STORE, order=("provider_name", "provider_id", "city_name"))
 STORE_SALES = Section(
@@ -117,6 +127,7 @@ CUSTOMER_REVIEWS = Section(
     ("period", *_STORE, "rating_value", "comment", "created_at", "order_reference_id"),
     order=("created", "order_id", "provider_id", "comment", "period", "provider_name", "city_name", "rating_value"),
     descending=("created",),
+    is_top_list=True,
 )
 
 PERIOD_SECTIONS = (FINANCIAL, OPERATIONAL, FAILED_ORDERS, FAILED_REASONS, CAMPAIGNS, QUALITY)

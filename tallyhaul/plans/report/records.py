@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.json_forms import json_record
@@ -30,20 +28,18 @@ def report_records(scope: Scope, generated_at: datetime | None = None) -> DataFr
     """
     spark, grains = scope.sources.spark, (MONTHLY, WEEKLY)
     concurrently(spark, scope.sources.table, REPORT_TABLES)
-    # Each computation with the sections that it fills.
-    computations = {
-        (layout.FAILED_ORDERS, layout.OPERATIONAL, layout.CAMPAIGNS): partial(_all_order_figures, scope),
-        (layout.FINANCIAL,): partial(kpis.financial, scope, *grains),
-        (layout.FAILED_REASONS,): partial(kpis.failed_reasons, scope, *grains),
-        (layout.QUALITY,): partial(kpis.quality, scope, *grains),
-        (layout.CURRENT_QUALITY,): partial(kpis.current_quality, scope),
-        (layout.TOP_STORES,): partial(store_lists.best_sellers, scope),
-        (layout.NETWORK_STORES,): partial(store_lists.network, scope),
-        (layout.STORE_PANEL,): partial(store_lists.panel, scope),
-        (layout.CUSTOMER_REVIEWS,): partial(store_lists.newest_reviews, scope),
-        (layout.HEADER,): partial(_header, scope, generated_at or datetime.now(UTC)),
-    }
-    return stack(*concurrently(spark, lambda sections: _records(computations[sections](), sections), computations))
+    from_orders = (layout.FINANCIAL, layout.OPERATIONAL, layout.FAILED_ORDERS, layout.CAMPAIGNS)
+    jobs = [
+        lambda: _records(_all_order_figures(scope), *from_orders),
+        lambda: _records(kpis.failed_reasons(scope, *grains), layout.FAILED_REASONS),
+        lambda: _records(kpis.quality(scope, *grains), layout.QUALITY),
+        lambda: _records(kpis.current_quality(scope), layout.CURRENT_QUALITY),
+        lambda: _store_records(scope),
+        lambda: _records(store_lists.network(scope), layout.NETWORK_STORES),
+        lambda: _records(store_lists.newest_reviews(scope), layout.CUSTOMER_REVIEWS),
+        lambda: _records(_header(scope, generated_at or datetime.now(UTC)), layout.HEADER),
+    ]
+    return stack(*concurrently(spark, lambda job: stash(job()), jobs))
 
 
 def record_values(records: DataFrame) -> DataFrame:
@@ -73,24 +69,31 @@ def _header(scope: Scope, generated_at: datetime) -> DataFrame:
 
 
 def _all_order_figures(scope: Scope) -> DataFrame:
-    measures = [kpis.failure_measures(), kpis.operational_measures(), kpis.campaign_measures()]
+    measures = kpis.financial_measures(), kpis.operational_measures(), kpis.failure_measures(), kpis.campaign_measures()
     return kpis.order_figures(scope, scope.sources.orders, measures, MONTHLY, WEEKLY)
 
 
-def _records(rows: DataFrame, sections: Sequence[Section]) -> DataFrame:
-    """Turn ``rows`` into the stashed, numbered records of sections that share one order."""
+def _store_records(scope: Scope) -> DataFrame:
+    sold = store_lists.recent_sales(scope)
+    ranking = _records(store_lists.best_sellers(scope, sold), layout.TOP_STORES)
+    return stack(ranking, _records(store_lists.panel(scope, sold), layout.STORE_PANEL))
+
+
+def _records(rows: DataFrame, *sections: Section) -> DataFrame:
+    """Turn ``rows`` into the numbered records of sections that share one order."""
     entries = rows.select(REQUEST, *sections[0].order, F.inline(F.array(*map(_entry, sections))))
-    shown = entries.where(F.col("section").isNotNull())
-    if sections[0].order:
-        listed = numbered(stash(shown), [REQUEST, "section"], sections[0].sort_order(), "record_no")
+    shown, lists, order = entries.where(F.col("section").isNotNull()), [REQUEST, "section"], sections[0].sort_order()
+    if sections[0].bounded:
+        place = F.row_number().over(Window.partitionBy(*lists).orderBy(*order)) if order else F.lit(1)
+        listed = shown.withColumn("record_no", place.cast("long"))
     else:
-        listed = shown.withColumn("record_no", F.lit(1).cast("long"))
-    return stash(listed.select(REQUEST, "section", "record_no", "record"))
+        listed = numbered(stash(shown), lists, order, "record_no")
+    return listed.select(*lists, "record_no", "record")
 
 
 def _entry(section: Section) -> Column:
     name = F.lit(section.name)
     path = F.concat_ws(".", "grain", name) if section in layout.PERIOD_SECTIONS else name
-    if section in (layout.OPERATIONAL, layout.CAMPAIGNS):
+    if section in (layout.FINANCIAL, layout.OPERATIONAL, layout.CAMPAIGNS):
         path = F.when(F.col("delivered") > 0, path)
     return F.struct(path.alias("section"), json_record(*section.columns).alias("record"))

@@ -35,4 +35,4 @@ def windows_by_run_day(orders: DataFrame, data_start: date) -> DataFrame:
 
 def reporting_windows(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """The monthly, weekly and current windows for each possible run day, with the orders that they hold."""
-    return windows_by_run_day(Sources.from_folder(spark, data_dir).orders, settings.data_start)
+    return windows_by_run_day(Sources.at(spark, data_dir).orders, settings.data_start)

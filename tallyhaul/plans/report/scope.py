@@ -1,18 +1,19 @@
 """Which stores and days each report covers.
 
-Sections are written against a :class:`Scope` and group by ``request_id``, so the same code computes one report
-or a thousand in one pass over the facts.
+Sections are written against a :class:`Scope`, so the same code computes one report or a thousand in one pass over
+the facts. They aggregate per partner and period, and only those totals are then handed to the reports that show them.
 """
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName, named
@@ -27,7 +28,8 @@ from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 REQUEST = "request_id"
-PERIOD_KEYS = (REQUEST, "grain", "period_start")
+PARTNER_NO = "partner_no"
+PERIOD_KEYS = (PARTNER_NO, "grain", "period_start")
 MAX_REQUESTS = 10_000
 
 
@@ -43,11 +45,6 @@ class Span:
     last: str | None
     period_of: Callable[[ColumnOrName], Column] = month_of
 
-    @property
-    def bounds(self) -> tuple[str, str | None]:
-        """The names of the first and the last day; a span without a last day is open-ended."""
-        return self.first, self.last
-
 
 MONTHLY = Span("monthly", "data_start", "data_end")
 WEEKLY = Span("weekly", "weekly_start", "weekly_end", week_of)
@@ -70,73 +67,111 @@ class Scope:
         if not 0 < len(reports) <= MAX_REQUESTS:
             raise ValueError(f"One pass computes from 1 to {MAX_REQUESTS} reports, not {len(reports)}")
         self.sources, self.reports = sources, dict(reports)
-        self._store_frames: dict[tuple, DataFrame] = {}
-
-    @classmethod
-    def single(cls, spark: SparkSession, data_dir: str, settings: ReportSettings) -> Scope:
-        """One report over the tables in ``data_dir``."""
-        return cls(Sources.from_folder(spark, data_dir), {0: settings})
+        self._partners = list(dict.fromkeys(zip(*map(self._values, PARTNER))))
+        self._store_frames: dict[bool, DataFrame] = {}
 
     @cached_property
     def requests(self) -> DataFrame:
         """One row per report, with its partner, display name and window bounds."""
-        names = (*PARTNER, "display_name", *_BOUNDS)
-        columns = {REQUEST: list(self.reports), **{name: self._values(name) for name in names}}
-        return self.sources.spark.createDataFrame(pa.table(columns))
+        columns = {name: self._values(name) for name in (*PARTNER, "display_name", *_BOUNDS)}
+        numbers = {REQUEST: list(self.reports), PARTNER_NO: self._partner_numbers}
+        return self.sources.spark.createDataFrame(pa.table(numbers | columns))
 
     def catalogue(self, live: bool = False) -> DataFrame:
-        """The catalogue rows of each report's partner, repeats included; if ``live``, only those ready for work."""
+        """The catalogue rows of the reports' partners, repeats included; if ``live``, only those ready for work."""
         stores = self.sources.stores.where(is_live_store()) if live else self.sources.stores
-        if len(self.reports) > 1:
+        if len(self._partners) > 1:
             # At most MAX_REQUESTS short rows.
-            return stores.join(F.broadcast(self.requests), list(PARTNER))
-        ((request_id, settings),) = self.reports.items()
-        partner = (F.col("country_code") == settings.country_code) & (F.col("group_name") == settings.group_name)
-        return stores.where(partner).withColumn(REQUEST, F.lit(request_id).cast("long"))
+            partners = pa.table([*zip(*self._partners), range(len(self._partners))], [*PARTNER, PARTNER_NO])
+            return stores.join(F.broadcast(self.sources.spark.createDataFrame(partners)), list(PARTNER))
+        ((country, group),) = self._partners
+        stores = stores.where((F.col("country_code") == country) & (F.col("group_name") == group))
+        return stores.withColumn(PARTNER_NO, F.lit(0).cast("long"))
 
     def facts(
         self, rows: DataFrame, moment: str, *spans: Span, live: bool = False, amounts: Sequence[str] = ()
     ) -> DataFrame:
-        """The rows of each report's stores whose ``moment`` lies in one of the spans, with their ``copies``.
+        """The rows of each partner's stores whose ``moment`` lies within reach of the spans, with their ``copies``.
 
         Where ``moment`` is a date, name as ``amounts`` the columns that will only be summed. If the stores are too
         many to broadcast, those are added up per store and period first, so that the join shuffles only totals.
         """
-        bounds = {name for span in spans for name in span.bounds}
-        differing = tuple(name for name in _BOUNDS if name in bounds and self._differs(name))
-        stores = self._stores(live, differing)
-        rows = rows.where(reduce(operator.or_, (self._within_any(moment, span) for span in spans)))
+        rows, stores = rows.where(self._within_any(moment, *spans)), self._stores(live)
         if amounts and needs_shuffle(rows, stores):
-            matched = self._added_up(rows, moment, spans, amounts).join(stores, "provider_id")
-        else:
-            matched = lookup(rows, stores, ["provider_id"])
-        if differing:
-            return matched.where(reduce(operator.or_, (self._within(moment, span) for span in spans)))
-        return matched
+            return self._added_up(rows, moment, spans, amounts).join(stores, "provider_id")
+        return lookup(rows, stores, ["provider_id"])
+
+    def condensed(self, rows: DataFrame, day: str, *spans: Span, amounts: Sequence[str]) -> DataFrame:
+        """Stashed totals per store and period, which can stand in for ``rows`` in several sections over the spans."""
+        rows, stores = rows.where(self._within_any(day, *spans)), self._stores(live=False)
+        if not needs_shuffle(rows, stores):
+            rows = lookup(rows, stores, ["provider_id"], "left_semi")
+        return stash(self._added_up(rows, day, spans, amounts))
 
     def periods(
-        self, rows: DataFrame, moment: str, *grains: Span, live: bool = False, amounts: Sequence[str] = ()
+        self, rows: DataFrame, day: str, *grains: Span, live: bool = False, amounts: Sequence[str] = ()
     ) -> DataFrame:
-        """:meth:`facts`, once for each grain whose span holds the row, with ``grain`` and ``period_start``."""
-        matched = self.facts(rows, moment, *grains, live=live, amounts=amounts)
-        if len(grains) == 1:
-            return matched.withColumns({"grain": F.lit(grains[0].name), "period_start": grains[0].period_of(moment)})
-        starts = {grain.name: F.when(self._within(moment, grain), grain.period_of(moment)) for grain in grains}
-        placements = [F.struct(*named(grain=F.lit(name), period_start=start)) for name, start in starts.items()]
-        return matched.select("*", F.inline(F.array(*placements))).where(F.col("period_start").isNotNull())
+        """:meth:`facts`, once for each period that holds the row's ``day``, with ``grain`` and ``period_start``.
+
+        What is left of a month from one of the partner's data starts onwards is a period of its own.
+        """
+        matched = self.facts(rows, day, *grains, live=live, amounts=amounts)
+        placed = _placed(matched, day, {grain: self._within_any(day, grain) for grain in grains})
+        cuts: list[set[str]] = [set() for _ in self._partners]
+        for number, start in zip(self._partner_numbers, self._values("data_start")):
+            if start.day > 1 and MONTHLY in grains:
+                cuts[number].add(str(start))
+        if not any(cuts):
+            return placed
+        own_cuts = F.get(F.from_json(F.lit(json.dumps(list(map(sorted, cuts)))), "array<array<date>>"), PARTNER_NO)
+        starts = F.when(F.col("grain") == MONTHLY.name, F.array_append(own_cuts, F.col("period_start")))
+        placed = placed.withColumn("_start", F.explode(starts.otherwise(F.array("period_start"))))
+        holds_day = F.col("_start").between(F.col("period_start"), F.col(day))
+        return placed.where(holds_day).drop("period_start").withColumnRenamed("_start", "period_start")
+
+    def to_reports(self, totals: DataFrame, *grains: Span) -> DataFrame:
+        """A partner's rows once for each of its reports, with ``request_id``.
+
+        Given the grains of rows that stand for :meth:`periods`, a report gets only the periods that it shows.
+        """
+        start = F.col("period_start")
+
+        def shown(grain: Span) -> Column:
+            uncut = (start == grain.period_of(start)) | (start == self._bound(grain.first))
+            inside = uncut & self._within("period_start", grain)
+            return inside if len(grains) == 1 else inside & (F.col("grain") == grain.name)
+
+        if len(self.reports) == 1:
+            dealt = totals.withColumn(REQUEST, F.lit(next(iter(self.reports))).cast("long"))
+        else:
+            dealt = totals.join(F.broadcast(self.requests.select(PARTNER_NO, REQUEST, *_BOUNDS)), PARTNER_NO)
+        return dealt.where(reduce(operator.or_, map(shown, grains))) if grains else dealt
+
+    def stamped(self, rows: DataFrame, moment: str, *spans: Span, live: bool = False) -> DataFrame:
+        """:meth:`facts` once for each report and span that holds their timestamp, with the period in that span.
+
+        A span ends at a midnight, so unlike days, stamps cannot be put into periods that all reports share.
+        """
+        dealt = self.to_reports(self.facts(rows, moment, *spans, live=live))
+        return _placed(dealt, moment, {span: self._within(moment, span) for span in spans})
 
     def first(self, rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
         """The first ``count`` rows of each report in ``order``."""
         if len(self.reports) == 1:
             return rows.orderBy(*order).limit(count)
-        return top_per_group(stash(rows), [REQUEST], order, count, "_place").drop("_place")
+        return top_per_group(rows, [REQUEST], order, count, "_place").drop("_place")
 
-    def _stores(self, live: bool, bounds: tuple[str, ...]) -> DataFrame:
+    @cached_property
+    def _partner_numbers(self) -> list[int]:
+        numbers = {partner: number for number, partner in enumerate(self._partners)}
+        return [numbers[partner] for partner in zip(*map(self._values, PARTNER))]
+
+    def _stores(self, live: bool) -> DataFrame:
         """The catalogue with ``copies`` per store. Sections get the same frame, so its size is measured once."""
-        if (live, bounds) not in self._store_frames:
-            stores = self.catalogue(live).groupBy(REQUEST, "provider_id", *bounds)
-            self._store_frames[live, bounds] = stores.agg(F.count("*").alias(COPIES))
-        return self._store_frames[live, bounds]
+        if live not in self._store_frames:
+            stores = self.catalogue(live).groupBy(PARTNER_NO, "provider_id").agg(F.count("*").alias(COPIES))
+            self._store_frames.setdefault(live, stores)
+        return self._store_frames[live]
 
     def _added_up(self, rows: DataFrame, day: str, spans: Sequence[Span], amounts: Sequence[str]) -> DataFrame:
         """Merge rows whose days every report treats alike; the first of those days stands for them all."""
@@ -145,26 +180,37 @@ class Scope:
         cut_months = [start.replace(day=1) for start in set(self._values("data_start")) if start.day > 1]
         stretch = F.struct(*periods, F.when(month_of(day).isin(cut_months), F.col(day))).alias("_stretch")
         keys = [name for name in rows.columns if name not in (day, *amounts)]
-        return rows.groupBy(*keys, stretch).agg(F.min(day).alias(day), *(F.sum(name).alias(name) for name in amounts))
+        totals = [F.min(day).alias(day), *(F.sum(name).alias(name) for name in amounts)]
+        return rows.groupBy(*keys, stretch).agg(*totals).drop("_stretch")
 
     def _within(self, moment: str, span: Span) -> Column:
         """Whether the span of a matched row's own report holds it."""
-        first, last = (F.col(name) if self._differs(name) else self._literal(min, name) for name in span.bounds)
-        return _between(moment, first, last)
+        return _between(moment, self._bound(span.first), self._bound(span.last))
 
-    def _within_any(self, moment: str, span: Span) -> Column:
-        """The widest reach of the span over all reports, as literals that prune files before any join."""
-        return _between(moment, self._literal(min, span.first), self._literal(max, span.last))
+    def _within_any(self, moment: str, *spans: Span) -> Column:
+        """The widest reach of the spans over all reports, as literals that prune files before any join."""
+        reaches = (_between(moment, self._literal(min, span.first), self._literal(max, span.last)) for span in spans)
+        return reduce(operator.or_, reaches)
 
     def _values(self, name: str) -> list:
         return [getattr(settings, name) for settings in self.reports.values()]
 
-    def _differs(self, bound: str | None) -> bool:
-        return bound is not None and len(set(self._values(bound))) > 1
+    def _bound(self, name: str | None) -> Column | None:
+        return F.col(name) if name and len(self.reports) > 1 else self._literal(min, name)
 
     def _literal(self, pick: Callable, bound: str | None) -> Column | None:
         return None if bound is None else F.lit(pick(self._values(bound)))
 
 
+def _placed(rows: DataFrame, moment: str, holds: Mapping[Span, Column]) -> DataFrame:
+    """Each row once for each span whose condition it meets, with ``grain`` and ``period_start``."""
+    if len(holds) == 1:
+        ((span, condition),) = holds.items()
+        return rows.where(condition).withColumns({"grain": F.lit(span.name), "period_start": span.period_of(moment)})
+    starts = {span.name: F.when(condition, span.period_of(moment)) for span, condition in holds.items()}
+    placements = [F.struct(*named(grain=F.lit(name), period_start=start)) for name, start in starts.items()]
+    return rows.select("*", F.inline(F.array(*placements))).where(F.col("period_start").isNotNull())
+
+
 def _between(moment: str, first: Column, last: Column | None) -> Column:
     return F.col(moment) >= first if last is None else F.col(moment).between(first, last)

@@ -2,124 +2,153 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.plans.report import kpis, layout, store_lists
 from tallyhaul.plans.report.scope import MONTHLY, WEEKLY, Scope, Span
 from tallyhaul.settings import STANDARD_REPORT, ReportSettings
+from tallyhaul.sources.tables import Sources
+
+
+def _period_sections(grain: Span) -> dict[str, tuple[layout.Section, Callable[[Scope], DataFrame]]]:
+    def of_sales(measures: Callable[[], kpis.Measures]) -> Callable[[Scope], DataFrame]:
+        return lambda scope: kpis.order_figures(scope, delivered(scope.sources.orders), [measures()], grain)
+
+    def failures(scope: Scope) -> DataFrame:
+        return kpis.order_figures(scope, scope.sources.orders, [kpis.failure_measures()], grain)
+
+    sections = {
+        "financial": (layout.FINANCIAL, of_sales(kpis.financial_measures)),
+        "operational": (layout.OPERATIONAL, of_sales(kpis.operational_measures)),
+        "failed_orders": (layout.FAILED_ORDERS, failures),
+        "failed_reasons": (layout.FAILED_REASONS, lambda scope: kpis.failed_reasons(scope, grain)),
+        "campaigns": (layout.CAMPAIGNS, of_sales(kpis.campaign_measures)),
+        "quality": (layout.QUALITY, lambda scope: kpis.quality(scope, grain)),
+    }
+    return {f"{subject}_{grain.name}": section for subject, section in sections.items()}
+
+
+# Each section by name: its layout, and how its rows are computed.
+SECTIONS = {
+    **_period_sections(MONTHLY),
+    **_period_sections(WEEKLY),
+    "quality_current": (layout.CURRENT_QUALITY, kpis.current_quality),
+    "top_stores": (layout.TOP_STORES, store_lists.best_sellers),
+    "network_stores": (layout.NETWORK_STORES, store_lists.network),
+    "store_weekly": (layout.STORE_SALES, store_lists.store_sales),
+    "store_quality_weekly": (layout.STORE_QUALITY, store_lists.store_quality),
+    "store_ratings_weekly": (layout.STORE_RATINGS, store_lists.store_ratings),
+    "customer_reviews": (layout.CUSTOMER_REVIEWS, store_lists.newest_reviews),
+    "store_panel": (layout.STORE_PANEL, store_lists.panel),
+}
+
+
+def report_section(sources: Sources, name: str, settings: ReportSettings) -> DataFrame:
+    """The rows of the section ``name``, from files or a catalog. Only the tables that it needs are opened."""
+    if name not in SECTIONS:
+        raise ValueError(f"There is no report section {name!r}; choose from {', '.join(SECTIONS)}")
+    section, compute = SECTIONS[name]
+    return section.present(compute(Scope(sources, {0: settings})))
 
 
 def financial_monthly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Sales, order value, customers, refunds and exchange rate of one partner in each complete month."""
-    return layout.FINANCIAL.present(kpis.financial(Scope.single(spark, data_dir, settings), MONTHLY))
+    return report_section(Sources.at(spark, data_dir), "financial_monthly", settings)
 
 
 def financial_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Sales, order value, customers, refunds and exchange rate of one partner in each of the last four weeks."""
-    return layout.FINANCIAL.present(kpis.financial(Scope.single(spark, data_dir, settings), WEEKLY))
+    return report_section(Sources.at(spark, data_dir), "financial_weekly", settings)
 
 
 def operational_monthly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Selling stores, order quality, lateness and delivery times of one partner in each complete month."""
-    return _operational(Scope.single(spark, data_dir, settings), MONTHLY)
+    return report_section(Sources.at(spark, data_dir), "operational_monthly", settings)
 
 
 def operational_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Selling stores, order quality, lateness and delivery times of one partner in each of the last four weeks."""
-    return _operational(Scope.single(spark, data_dir, settings), WEEKLY)
+    return report_section(Sources.at(spark, data_dir), "operational_weekly", settings)
 
 
 def failed_orders_monthly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """How many of one partner's orders were placed, delivered and failed in each complete month."""
-    return _failed_orders(Scope.single(spark, data_dir, settings), MONTHLY)
+    return report_section(Sources.at(spark, data_dir), "failed_orders_monthly", settings)
 
 
 def failed_orders_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """How many of one partner's orders were placed, delivered and failed in each of the last four weeks."""
-    return _failed_orders(Scope.single(spark, data_dir, settings), WEEKLY)
+    return report_section(Sources.at(spark, data_dir), "failed_orders_weekly", settings)
 
 
 def failed_reasons_monthly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Reasons for one partner's failed orders, and who resolved them, in each complete month."""
-    return layout.FAILED_REASONS.present(kpis.failed_reasons(Scope.single(spark, data_dir, settings), MONTHLY))
+    return report_section(Sources.at(spark, data_dir), "failed_reasons_monthly", settings)
 
 
 def failed_reasons_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Reasons for one partner's failed orders, and who resolved them, in each of the last four weeks."""
-    return layout.FAILED_REASONS.present(kpis.failed_reasons(Scope.single(spark, data_dir, settings), WEEKLY))
+    return report_section(Sources.at(spark, data_dir), "failed_reasons_weekly", settings)
 
 
 def campaigns_monthly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Discounts at one partner, and what platform and merchant spent on campaigns, in each complete month."""
-    return _campaigns(Scope.single(spark, data_dir, settings), MONTHLY)
+    return report_section(Sources.at(spark, data_dir), "campaigns_monthly", settings)
 
 
 def campaigns_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Discounts at one partner, and what platform and merchant spent on campaigns, in the last four weeks."""
-    return _campaigns(Scope.single(spark, data_dir, settings), WEEKLY)
+    return report_section(Sources.at(spark, data_dir), "campaigns_weekly", settings)
 
 
 def quality_current(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """One partner's acceptance, availability and rating since seven days before the run, as a single row."""
-    return layout.CURRENT_QUALITY.present(kpis.current_quality(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "quality_current", settings)
 
 
 def quality_monthly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """One partner's acceptance, availability and rating in each complete month."""
-    return layout.QUALITY.present(kpis.quality(Scope.single(spark, data_dir, settings), MONTHLY))
+    return report_section(Sources.at(spark, data_dir), "quality_monthly", settings)
 
 
 def quality_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """One partner's acceptance, availability and rating on each metric day of the last four weeks."""
-    return layout.QUALITY.present(kpis.quality(Scope.single(spark, data_dir, settings), WEEKLY))
+    return report_section(Sources.at(spark, data_dir), "quality_weekly", settings)
 
 
 def top_stores(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """The fifteen stores of one partner that sold most in the last complete month."""
-    return layout.TOP_STORES.present(store_lists.best_sellers(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "top_stores", settings)
 
 
 def network_stores(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """One partner's stores that are active and ready for work, by name."""
-    return layout.NETWORK_STORES.present(store_lists.network(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "network_stores", settings)
 
 
 def store_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Orders and sales of each of one partner's live stores in the last four weeks."""
-    return layout.STORE_SALES.present(store_lists.store_sales(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "store_weekly", settings)
 
 
 def store_quality_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Availability, acceptance and rating of each of one partner's live stores in the last four weeks."""
-    return layout.STORE_QUALITY.present(store_lists.store_quality(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "store_quality_weekly", settings)
 
 
 def store_ratings_weekly(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Stars, reviews and comments of each of one partner's live stores in the last four weeks."""
-    return layout.STORE_RATINGS.present(store_lists.store_ratings(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "store_ratings_weekly", settings)
 
 
 def store_panel(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Sales, quality and ratings of one partner's live stores per week, weeks without orders included."""
-    return layout.STORE_PANEL.present(store_lists.panel(Scope.single(spark, data_dir, settings)))
+    return report_section(Sources.at(spark, data_dir), "store_panel", settings)
 
 
 def customer_reviews(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """The 2000 newest written reviews of one partner's live stores in the last four weeks."""
-    return layout.CUSTOMER_REVIEWS.present(store_lists.newest_reviews(Scope.single(spark, data_dir, settings)))
-
-
-def _operational(scope: Scope, grain: Span) -> DataFrame:
-    orders = delivered(scope.sources.orders)
-    return layout.OPERATIONAL.present(kpis.order_figures(scope, orders, [kpis.operational_measures()], grain))
-
-
-def _failed_orders(scope: Scope, grain: Span) -> DataFrame:
-    orders = scope.sources.orders
-    return layout.FAILED_ORDERS.present(kpis.order_figures(scope, orders, [kpis.failure_measures()], grain))
-
-
-def _campaigns(scope: Scope, grain: Span) -> DataFrame:
-    orders = delivered(scope.sources.orders)
-    return layout.CAMPAIGNS.present(kpis.order_figures(scope, orders, [kpis.campaign_measures()], grain))
+    return report_section(Sources.at(spark, data_dir), "customer_reviews", settings)

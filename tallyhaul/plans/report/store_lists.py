@@ -15,7 +15,7 @@ from tallyhaul.operators.windows import top_per_group, with_group_totals
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.plans.report.kpis import DAY, METRIC_WEEKLY
 from tallyhaul.plans.report.layout import CUSTOMER_REVIEWS, TOP_STORES
-from tallyhaul.plans.report.scope import PREVIOUS_MONTH, REQUEST, WEEKLY, Scope
+from tallyhaul.plans.report.scope import PARTNER_NO, PREVIOUS_MONTH, REQUEST, WEEKLY, Scope
 from tallyhaul.sources.scratch import stash
 
 TOP_STORE_COUNT = 15
@@ -23,25 +23,31 @@ NEWEST_REVIEW_COUNT = 2000
 
 _STORE = [REQUEST, "provider_id"]
 _STORE_WEEK = [*_STORE, "period_start"]
+_PARTNER_PERIOD = [PARTNER_NO, "period_start"]
 _NAME = ("provider_name", "city_name")
 _SALES = ("orders", "exact_price")
 
 
-def best_sellers(scope: Scope, count: int = TOP_STORE_COUNT) -> DataFrame:
+def recent_sales(scope: Scope) -> DataFrame:
+    """One small table for :func:`best_sellers` and :func:`panel` to take as ``sold``, so that they share a scan."""
+    return scope.condensed(_sold(scope), DAY, PREVIOUS_MONTH, WEEKLY, amounts=_SALES)
+
+
+def best_sellers(scope: Scope, sold: DataFrame | None = None, count: int = TOP_STORE_COUNT) -> DataFrame:
     """The best-selling stores of the last complete month, by the name and city that their orders carry."""
-    orders = scope.facts(_sold(scope), DAY, PREVIOUS_MONTH, amounts=_SALES)
-    return scope.first(_sales(orders, [REQUEST]), TOP_STORES.sort_order(), count)
+    orders = scope.periods(sold or _sold(scope), DAY, PREVIOUS_MONTH, amounts=_SALES)
+    return scope.first(scope.to_reports(_sales(orders), PREVIOUS_MONTH), TOP_STORES.sort_order(), count)
 
 
 def network(scope: Scope) -> DataFrame:
     """The partner's live catalogue rows, repeats included."""
-    return scope.catalogue(live=True).select(*_STORE, *_NAME)
+    return scope.to_reports(scope.catalogue(live=True)).select(*_STORE, *_NAME)
 
 
-def store_sales(scope: Scope) -> DataFrame:
+def store_sales(scope: Scope, sold: DataFrame | None = None) -> DataFrame:
     """Orders, sales and order value per store and week. A rename within a week gives two rows."""
-    orders = scope.periods(_sold(scope), DAY, WEEKLY, live=True, amounts=_SALES)
-    return _labelled(_sales(orders, _STORE_WEEK))
+    orders = scope.periods(sold or _sold(scope), DAY, WEEKLY, live=True, amounts=_SALES)
+    return _labelled(scope.to_reports(_sales(orders, "provider_id"), WEEKLY))
 
 
 def store_quality(scope: Scope) -> DataFrame:
@@ -58,17 +64,17 @@ def store_ratings(scope: Scope) -> DataFrame:
         reviews_count=count_copies(),
         comments_count=count_copies(has_comment()),
     )
-    return _labelled(reviews.groupBy(*_STORE_WEEK).agg(*figures))
+    return _labelled(scope.to_reports(reviews.groupBy(*_PARTNER_PERIOD, "provider_id").agg(*figures), WEEKLY))
 
 
-def panel(scope: Scope) -> DataFrame:
+def panel(scope: Scope, sold: DataFrame | None = None) -> DataFrame:
     """Sales, quality and ratings side by side per store and week.
 
     A store can be online for a week and sell nothing. Such a week gets a row with no orders, named from the
     catalogue, so that its availability still shows. Reviews alone give no row.
     """
     weeks = (
-        store_sales(scope)
+        store_sales(scope, sold)
         .join(_quality_by_store(scope), _STORE_WEEK, "full")
         .join(store_ratings(scope).drop("period"), _STORE_WEEK, "left")
         .withColumn("without_orders", F.col("orders").isNull())
@@ -91,9 +97,14 @@ def newest_reviews(scope: Scope, count: int = NEWEST_REVIEW_COUNT) -> DataFrame:
     """The newest written reviews of the last four weeks, with their store's name and their order's code."""
     written = scope.sources.reviews.where(is_counted_review() & has_comment())
     reviews = _labelled(scope.periods(written, "created_date", WEEKLY, live=True))
-    reviews = reviews.select(*_STORE, "period", "order_id", "rating_value", "comment", "created")
+    reviews = reviews.select(*_PARTNER_PERIOD, *(name for name in CUSTOMER_REVIEWS.order if name not in _NAME))
+    newest_first = CUSTOMER_REVIEWS.sort_order(without=_NAME)
     # A review shows once per catalogue row. Only the first reviews, and each store's first rows, can make the cut.
-    candidates = scope.first(reviews, CUSTOMER_REVIEWS.sort_order(without=_NAME), count)
+    if len(scope.reports) == 1:
+        candidates = scope.first(scope.to_reports(reviews), newest_first, count)
+    else:
+        weekly = stash(top_per_group(stash(reviews), _PARTNER_PERIOD, newest_first, count, "place_in_week"))
+        candidates = stash(scope.first(scope.to_reports(weekly, WEEKLY), newest_first, count))
     listings = top_per_group(network(scope), _STORE, _NAME, count, "listing_no")
     newest = stash(scope.first(candidates.join(listings, _STORE), CUSTOMER_REVIEWS.sort_order(), count))
     codes = scope.sources.orders.select("order_id", "order_reference_id")
@@ -105,14 +116,14 @@ def _sold(scope: Scope) -> DataFrame:
     return delivered(scope.sources.orders).select("provider_id", *_NAME, DAY, *amounts)
 
 
-def _sales(orders: DataFrame, keys: list[str]) -> DataFrame:
+def _sales(orders: DataFrame, *keys: str) -> DataFrame:
     totals = [sum_copies(name).alias(name) for name in _SALES]
     derived = {"merchant_price_local": as_double("exact_price"), "aov_local": ratio("exact_price", "orders")}
-    return orders.groupBy(*keys, *_NAME).agg(*totals).withColumns(derived)
+    return orders.groupBy(*_PARTNER_PERIOD, *keys, *_NAME).agg(*totals).withColumns(derived)
 
 
 def _quality_by_store(scope: Scope) -> DataFrame:
-    metrics = scope.periods(scope.sources.metrics, "metric_timestamp_local", METRIC_WEEKLY, live=True)
+    metrics = scope.stamped(scope.sources.metrics, "metric_timestamp_local", METRIC_WEEKLY, live=True)
     # Within one store the catalogue's copies weigh on both sides of each ratio and cancel out.
     sums = metrics.groupBy(*_STORE_WEEK).agg(*quality_sums())
     return sums.select(*_STORE_WEEK, *named(**rounded_quality()))

@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_JOBS = 16
+
 
 def local_session(cores: int = 8, memory: str = "8g", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a local session. On a cluster, use the session that ``spark-submit`` configures instead."""
@@ -29,7 +31,7 @@ def local_session(cores: int = 8, memory: str = "8g", conf: Mapping[str, str] |
 def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
-    """Run ``job`` for all items at once, in the caller's job group, so that small jobs do not wait for one another."""
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+    """Run ``job`` for the items side by side, in the caller's job group, so that small jobs need not wait."""
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]

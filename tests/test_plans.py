@@ -3,21 +3,35 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyhaul import STANDARD_REPORT, Sources
 from tallyhaul.plans.customers.overlap import partner_customer_overlap
 from tallyhaul.plans.partners.scorecard import kpi_rollup_quarterly
 from tallyhaul.plans.report import sections
+from tallyhaul.plans.report.document import partner_report
+from tallyhaul.plans.report.scope import MONTHLY, WEEKLY, Scope
 from tallyhaul.plans.reviews.reading_lists import latest_reviews_per_store
 
 
 @pytest.fixture
-def plan(capsys, data_root):
+def plan(data_root, monkeypatch):
+    """The physical plans of a query and of everything that it stashes on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note(rows) -> None:
+        plans.append(rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+
     def explain(query, session) -> str:
-        query(session, str(data_root / "sf0.01")).explain("formatted")
-        return capsys.readouterr().out
+        plans.clear()
+        note(query(session, str(data_root / "sf0.01")))
+        return "\n\n".join(plans)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: note(writer._df) or write(writer, path))
     return explain
 
 
@@ -70,3 +84,17 @@ def test_order_codes_are_picked_out_before_any_shuffle(large_facts, plan):
 @pytest.mark.parametrize("query", [sections.store_panel, kpi_rollup_quarterly, partner_customer_overlap])
 def test_every_join_has_keys(any_size, plan, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(query, any_size))
+
+
+def test_the_whole_report_scans_the_orders_five_times(any_size, plan):
+    assert len(scans_of("orders_fact", plan(partner_report, any_size))) == 5
+
+
+def test_fifty_run_days_of_a_partner_do_not_multiply_its_orders(spark, data_root):
+    sources = Sources.from_folder(spark, str(data_root / "sf0.01"))
+    reports = {days: replace(STANDARD_REPORT, as_of=STANDARD_REPORT.as_of - timedelta(days)) for days in range(50)}
+    one, fifty = (
+        Scope(sources, chosen).periods(sources.orders, "order_created_date", MONTHLY, WEEKLY).count()
+        for chosen in ({0: reports[0]}, reports)
+    )
+    assert one < fifty < 1.2 * one
