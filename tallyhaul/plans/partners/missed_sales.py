@@ -2,56 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
+from tallyhaul.functions.conditions import present
 from tallyhaul.functions.measures import as_double, count_copies, or_zero, ratio, sum_copies
-from tallyhaul.functions.periods import month_label, month_of, week_of
+from tallyhaul.functions.periods import month_label, month_of, week_number, week_of
 from tallyhaul.functions.quality import ACCEPTANCE, AVAILABILITY
+from tallyhaul.operators.joins import stack
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
 from tallyhaul.sources.tables import Sources
 
-# Below this share a week's sales say too little about its demand to be scaled up any further.
-MIN_SHARE = 0.25
+NEARBY_WEEKS = 4
 
 
 def missed_sales(sources: Sources) -> DataFrame:
     """Per partner and month: the orders and GMV that stores would have added by being online and accepting all.
 
-    Demand is taken to be even over a store's planned hours, so a week's sales are scaled up by its availability
-    and then by its acceptance. Only weeks with both sales and metrics count, under the month of their Monday.
-    Unlike in the report, a missing or impossible rate is ignored instead of lowering the figure.
+    Time offline, and the declined share of the time online, are priced at what the store sold per second of being
+    online and accepting, over that week and the four on either side. So a week without any sale counts in full.
+    ``unestimated_weeks`` are those with no usable availability, or with no time online that near. A week belongs
+    to the month of its Monday. Unlike in the report, a missing or impossible rate is ignored.
     """
-    plausible = {
-        rate.weight: F.when(F.col(f"{rate.source}_value").between(0, 1), F.col(rate.weight))
-        for rate in (AVAILABILITY, ACCEPTANCE)
-    }
-    rates = (
-        sources.metrics.withColumns(plausible)
-        .groupBy("provider_id", week_of("metric_timestamp_local").alias("week"))
-        .agg(*named(**AVAILABILITY.sums(), **ACCEPTANCE.sums()))
-    )
-    sales = (
-        delivered(sources.orders)
-        .groupBy("provider_id", week_of("order_created_date").alias("week"))
-        .agg(*named(orders=F.count("*"), gmv=as_double(or_zero(F.sum("order_gmv")))))
-    )
-    online, accepted = (
-        F.greatest(F.coalesce(ratio(rate.points, rate.weight), F.lit(1.0)), F.lit(MIN_SHARE))
-        for rate in (AVAILABILITY, ACCEPTANCE)
-    )
-    offline, declined = 1 / online - 1, (1 / accepted - 1) / online
+    planned, online = F.col("planned"), ratio(AVAILABILITY.points, AVAILABILITY.weight)
+    accepted = F.coalesce(ratio(ACCEPTANCE.points, ACCEPTANCE.weight), F.lit(1.0))
+    selling, offline, declining = planned * online * accepted, planned * (1 - online), planned * online * (1 - accepted)
+    nearby = Window.partitionBy("provider_id").orderBy(week_number("week")).rangeBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
+
+    def per_second(amount: str) -> Column:
+        return ratio(F.sum(F.when(selling > 0, F.col(amount))).over(nearby), F.sum(selling).over(nearby))
+
+    order_rate, gmv_rate = F.col("order_rate"), F.col("gmv_rate")
     totals = {
         "store_weeks": count_copies(),
+        "unestimated_weeks": count_copies(~present("planned", "order_rate")),
         "orders": sum_copies("orders"),
-        "orders_missed_offline": sum_copies(F.col("orders") * offline),
-        "orders_missed_declined": sum_copies(F.col("orders") * declined),
+        "orders_missed_offline": sum_copies(order_rate * offline),
+        "orders_missed_declined": sum_copies(order_rate * declining),
         "gmv_local": sum_copies("gmv"),
-        "missed_gmv_local": sum_copies(F.col("gmv") * (offline + declined)),
+        "missed_gmv_local": sum_copies(gmv_rate * (offline + declining)),
     }
     return (
-        sales.join(rates, ["provider_id", "week"])
+        _store_weeks(sources)
+        .withColumns({"order_rate": per_second("orders"), "gmv_rate": per_second("gmv")})
         .join(partner_stores(sources.stores), "provider_id")
         .groupBy(*PARTNER, month_of("week").alias("month"))
         .agg(*named(**totals))
@@ -61,4 +55,24 @@ def missed_sales(sources: Sources) -> DataFrame:
 
 def missed_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and GMV that every partner misses each month while stores are offline or decline orders."""
-    return missed_sales(Sources.from_folder(spark, data_dir))
+    return missed_sales(Sources.at(spark, data_dir))
+
+
+def _store_weeks(sources: Sources) -> DataFrame:
+    """Every week in which a store has metrics or sales. Several metric rows describe the same planned time."""
+    plausible = {
+        rate.weight: F.when(F.col(f"{rate.source}_value").between(0, 1) & (F.col(rate.weight) > 0), F.col(rate.weight))
+        for rate in (AVAILABILITY, ACCEPTANCE)
+    }
+    events = stack(
+        sources.metrics.withColumns({**plausible, "week": week_of("metric_timestamp_local")}),
+        delivered(sources.orders).withColumn("week", week_of("order_created_date")),
+    )
+    sums = named(
+        orders=F.count("order_state"),
+        gmv=as_double(or_zero(F.sum("order_gmv"))),
+        planned=F.avg(AVAILABILITY.weight),
+        **AVAILABILITY.sums(),
+        **ACCEPTANCE.sums(),
+    )
+    return events.where(present("provider_id", "week")).groupBy("provider_id", "week").agg(*sums)
