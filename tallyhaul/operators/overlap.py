@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
-from tallyhaul.operators.joins import lookup
+from tallyhaul.operators.joins import join_totals, lookup, stack
 from tallyhaul.operators.sizing import shuffle_partitions
 from tallyhaul.operators.windows import numbered, with_group_totals
 from tallyhaul.sources.scratch import stash
@@ -57,6 +58,13 @@ def overlap_counts(
     return meetings.groupBy(*keys, *ends).agg(F.sum("count").alias("shared"))
 
 
+class SimilarityGraph(NamedTuple):
+    """``degrees`` has each linked set's number of ``links``. The ``edges`` connect whatever the links connect."""
+
+    degrees: DataFrame
+    edges: DataFrame
+
+
 def similar_sets(
     members: DataFrame,
     set_id: str,
@@ -65,45 +73,118 @@ def similar_sets(
     min_jaccard: Fraction,
     basket_size: int = BASKET_SIZE,
 ) -> DataFrame:
-    """All ``set_a < set_b`` that share at least ``min_shared`` elements and ``min_jaccard`` of their union.
+    """All ``set_a < set_b`` that share at least ``min_shared`` elements and ``min_jaccard`` of their union."""
+    spread = _shared_elements(members, set_id, element, min_shared)
+    return _prefix_filtered(spread, _Threshold(min_shared, min_jaccard), basket_size)
 
-    An element found in very many sets would pair them all. But a set that needs k shared elements can hold back
-    its k - 1 most widespread ones and still meet every similar set through another (prefix filtering; Chaudhuri,
-    Ganti and Kaushik, 2006). Held-back elements are then counted only for the pairs that did meet.
-    """
 
-    def similar(shared: Column) -> Column:
-        union = F.col("size_a") + F.col("size_b") - shared
-        return (shared >= min_shared) & (shared * min_jaccard.denominator >= union * min_jaccard.numerator)
+def similarity_graph(
+    members: DataFrame,
+    set_id: str,
+    element: str,
+    min_shared: int,
+    min_jaccard: Fraction,
+    basket_size: int = BASKET_SIZE,
+) -> SimilarityGraph:
+    """The graph of :func:`similar_sets`, without listing the links that widespread elements make by themselves.
 
-    sized = with_group_totals(members, [set_id], size=F.count("*")).where(F.col("size") >= min_shared)
-    spread = stash(with_group_totals(stash(sized), [element], reach=F.count("*")).where(F.col("reach") > 1))
+    Sets of one size with the same widespread elements are twins: those elements link them all to the same sets.
+    One leader stands for them, and links are counted from the numbers of twins. Only pairs that also need a rarer
+    element are listed, and such an element pairs at most a basket of sets.
+    """
+    threshold = _Threshold(min_shared, min_jaccard)
+    spread = _shared_elements(members, set_id, element, min_shared)
     widespread = spread.where(F.col("reach") > basket_size)
+    if widespread.isEmpty():
+        links = stash(_prefix_filtered(spread, threshold, basket_size))
+        return SimilarityGraph(_degrees(_ends(links), set_id), links)
+
+    # Two independent hashes of the widespread elements, 128 bits in all, stand for them in any order and number.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")))
+    profiles = widespread.groupBy("set", "size").agg(*named(held=F.count("*"), profile=F.struct("size", digest)))
+    profiles = stash(profiles)
+    twins = stash(join_totals(profiles, "profile", profiles, "profile", leader=F.min("set"), twins=F.count("*")))
+    leaders = twins.where("set = leader")
+    leading = stash(lookup(widespread, leaders.select("set"), ["set"]).drop("reach"))
+    leading = stash(with_group_totals(leading, ["element"], reach=F.count("*")))
+    between = stash(_prefix_filtered(leading, threshold, basket_size))
+
+    among_twins = leaders.where(threshold.met(F.col("held"), 2 * F.col("size")) & (F.col("twins") > 1))
+    reached = stack(
+        lookup(_ends(between).drop("links"), leaders.select(F.col("set").alias("other"), "twins"), ["other"]),
+        among_twins.select("set", (F.col("twins") - 1).alias("twins")),
+    )
+    linked = stash(join_totals(twins, "leader", reached, "set", links=F.sum("twins")).where("links > 0"))
+
+    rare = stash(lookup(spread.where(F.col("reach") <= basket_size), twins.select("set", "held"), ["set"], "left"))
+    pairs = _with_held_back(stash(_hopeful_pairs(rare, threshold, basket_size)), widespread, widespread)
+    late = F.col("shared_late")
+    further = stash(pairs.where(threshold.met(F.col("shared") + late) & ~threshold.met(late)).select("set_a", "set_b"))
+    edges = between.union(further).union(linked.select("leader", "set"))
+    return SimilarityGraph(_degrees(stack(linked, _ends(further)), set_id), edges)
+
 
-    def hopeful_pairs(kept: DataFrame, held_back: Column) -> DataFrame:
-        """The pairs that meet in ``kept`` and would be similar if they also shared all that they hold back."""
-        # Each set carries its figures with it, so that hopeless pairs are dropped without any join.
-        described = F.struct(F.col(set_id).alias("set"), "size", held_back.alias("held"))
-        met = overlap_counts(kept.select(described.alias("set"), element), "set", element, basket_size=basket_size)
-        sides = [F.col(f"set_{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in _DESCRIPTION]
-        at_best = F.least(F.col("shared") + F.greatest("held_a", "held_b"), "size_a", "size_b")
-        return met.select("shared", *sides).where(similar(at_best))
+class _Threshold(NamedTuple):
+    min_shared: int
+    min_jaccard: Fraction
 
+    def met(self, shared: Column, sizes: Column | None = None) -> Column:
+        union = (F.col("size_a") + F.col("size_b") if sizes is None else sizes) - shared
+        share = self.min_jaccard
+        return (shared >= self.min_shared) & (shared * share.denominator >= union * share.numerator)
+
+
+def _shared_elements(members: DataFrame, set_id: str, element: str, min_shared: int) -> DataFrame:
+    """``set``, its ``size``, ``element`` and its ``reach``, for large enough sets and elements in more than one."""
+    members = members.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
+    sized = stash(with_group_totals(members, ["set"], size=F.count("*")).where(F.col("size") >= min_shared))
+    return stash(with_group_totals(sized, ["element"], reach=F.count("*")).where(F.col("reach") > 1))
+
+
+def _prefix_filtered(spread: DataFrame, threshold: _Threshold, basket_size: int) -> DataFrame:
+    """The similar pairs of sets.
+
+    An element found in very many sets would pair them all. But a set that needs k shared elements can hold back
+    its k - 1 most widespread ones and still meet every similar set through another (prefix filtering; Chaudhuri,
+    Ganti and Kaushik, 2006). Held-back elements are then counted only for the pairs that did meet.
+    """
+    widespread = spread.where(F.col("reach") > basket_size)
     if widespread.isEmpty():
-        return hopeful_pairs(spread, F.lit(0)).select("set_a", "set_b")
+        return _hopeful_pairs(spread.withColumn("held", F.lit(0)), threshold, basket_size).select("set_a", "set_b")
 
-    rank = F.col("rank")
-    can_wait = (rank < min_shared) | (rank * min_jaccard.denominator < F.col("size") * min_jaccard.numerator)
-    ranked = stash(numbered(widespread, [set_id], [F.desc("reach"), element], "rank"))
+    can_wait = ~threshold.met(F.col("rank"), F.col("size") + F.col("rank"))
+    ranked = stash(numbered(widespread, ["set"], [F.desc("reach"), "element"], "rank"))
     held = ranked.where(can_wait)
     kept = spread.where(F.col("reach") <= basket_size).unionByName(ranked.where(~can_wait).drop("rank"))
-    kept = stash(lookup(kept, held.groupBy(set_id).count(), [set_id], "left"))
-    hopeful = stash(hopeful_pairs(kept, or_zero("count")))
-
-    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("holder", set_id)
-    held_elements = held.select(F.col(set_id).alias("holder"), element)
-    probes = lookup(hopeful.select("set_a", "set_b", both_ways), held_elements, ["holder"])
-    found = lookup(probes, widespread.select(set_id, element), [set_id, element], "left_semi")
-    late = found.groupBy("set_a", "set_b").agg(F.count_distinct(element).alias("shared_late"))
-    counted = hopeful.join(late, ["set_a", "set_b"], "left")
-    return counted.where(similar(F.col("shared") + or_zero("shared_late"))).select("set_a", "set_b")
+    kept = stash(lookup(kept, held.groupBy("set").agg(F.count("*").alias("held")), ["set"], "left"))
+    pairs = _with_held_back(stash(_hopeful_pairs(kept, threshold, basket_size)), held, widespread)
+    return pairs.where(threshold.met(F.col("shared") + F.col("shared_late"))).select("set_a", "set_b")
+
+
+def _hopeful_pairs(kept: DataFrame, threshold: _Threshold, basket_size: int) -> DataFrame:
+    """The pairs that meet in ``kept`` and would be similar if they also shared all that they have ``held`` back."""
+    # Each set carries its figures with it, so that hopeless pairs are dropped without any join.
+    described = F.struct("set", "size", or_zero("held").alias("held"))
+    met = overlap_counts(kept.select(described.alias("set"), "element"), "set", "element", basket_size=basket_size)
+    sides = [F.col(f"set_{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in _DESCRIPTION]
+    at_best = F.least(F.col("shared") + F.greatest("held_a", "held_b"), "size_a", "size_b")
+    return met.select("shared", *sides).where(threshold.met(at_best))
+
+
+def _with_held_back(pairs: DataFrame, held: DataFrame, widespread: DataFrame) -> DataFrame:
+    """Add ``shared_late``: the number of common elements that one of the two sets had held back."""
+    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("holder", "set")
+    held_elements = held.select(F.col("set").alias("holder"), "element")
+    probes = lookup(pairs.select("set_a", "set_b", both_ways), held_elements, ["holder"])
+    found = lookup(probes, widespread.select("set", "element"), ["set", "element"], "left_semi")
+    late = found.groupBy("set_a", "set_b").agg(F.count_distinct("element").alias("shared_late"))
+    return pairs.join(late, ["set_a", "set_b"], "left").withColumn("shared_late", or_zero("shared_late"))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("set", "other")
+    return links.select(both_ways, F.lit(1).alias("links"))
+
+
+def _degrees(ends: DataFrame, set_id: str) -> DataFrame:
+    return ends.groupBy(F.col("set").alias(set_id)).agg(F.sum("links").alias("links"))

@@ -11,7 +11,7 @@ from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 from tallyhaul.operators.graph import component_roots, page_rank
 from tallyhaul.operators.joins import stack
-from tallyhaul.operators.overlap import similar_sets
+from tallyhaul.operators.overlap import similarity_graph
 from tallyhaul.operators.windows import last_before, with_group_totals
 from tallyhaul.plans.catalogue import delivered
 from tallyhaul.sources.scratch import stash
@@ -28,14 +28,11 @@ def trade_areas(orders: DataFrame) -> DataFrame:
     Two stores are linked if they share at least three customers who make up a tenth of all their customers.
     """
     customers = stash(delivered(orders, "provider_id", "user_id").select("provider_id", "user_id").distinct())
-    links = stash(similar_sets(customers, "provider_id", "user_id", MIN_SHARED_CUSTOMERS, MIN_SHARE_OF_UNION))
-    facts = stack(
-        customers.select("provider_id"),
-        links.select(F.explode(F.array("set_a", "set_b")).alias("provider_id"), F.lit(True).alias("link")),
-        component_roots(links, "set_a", "set_b").withColumnRenamed("node", "provider_id"),
-    )
+    graph = similarity_graph(customers, "provider_id", "user_id", MIN_SHARED_CUSTOMERS, MIN_SHARE_OF_UNION)
+    roots = component_roots(graph.edges, "set_a", "set_b").withColumnRenamed("node", "provider_id")
+    facts = stack(customers.select("provider_id"), graph.degrees, roots)
     stores = facts.groupBy("provider_id").agg(
-        *named(area_id=F.coalesce(F.min("root"), "provider_id"), linked_stores=F.count("link"))
+        *named(area_id=F.coalesce(F.min("root"), "provider_id"), linked_stores=or_zero(F.sum("links")))
     )
     areas = with_group_totals(stash(stores), ["area_id"], area_stores=F.count("*"))
     return areas.select("provider_id", "area_id", "area_stores", "linked_stores")
@@ -62,9 +59,9 @@ def switch_rank(orders: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFra
 
 def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores grouped into trade areas by the customers they share."""
-    return trade_areas(Sources.from_folder(spark, data_dir).orders)
+    return trade_areas(Sources.at(spark, data_dir).orders)
 
 
 def store_switch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for how strongly each store attracts the customers of other stores."""
-    return switch_rank(Sources.from_folder(spark, data_dir).orders)
+    return switch_rank(Sources.at(spark, data_dir).orders)

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.graph import component_roots, page_rank
-from tallyhaul.operators.joins import fetch, lookup, repeated_lookup
-from tallyhaul.operators.overlap import overlap_counts, similar_sets
+from tallyhaul.operators.joins import fetch, lookup, repeated_lookup, within_key_ranges
+from tallyhaul.operators.overlap import overlap_counts, similar_sets, similarity_graph
 from tallyhaul.operators.percentiles import exact_percentiles
 from tallyhaul.operators.series import fill_gaps, rolling_distinct
 from tallyhaul.operators.sizing import find_hot_keys, fits_broadcast
 from tallyhaul.operators.windows import last_before, numbered, running_totals, top_per_group, with_group_totals
+from tallyhaul.sources.scratch import scratch_folder
 from tests.support import as_if_large, bag, nulls_first
 
 
@@ -190,6 +192,38 @@ def test_holding_back_widespread_elements_loses_no_similar_pair(spark, sets, bas
     assert bag(similar_sets(memberships(spark, sets), "set", "element", 3, Fraction(1, 10), basket_size)) == expected
 
 
+@pytest.mark.parametrize("basket_size", [2, 20])
+def test_counting_links_through_twins_gives_the_same_graph(spark, sets, basket_size):
+    links = [(a, b) for a, b in combinations(sets, 2) if 3 * len(sets[a] & sets[b]) >= max(9, len(sets[a] | sets[b]))]
+    graph = similarity_graph(memberships(spark, sets), "set", "element", 3, Fraction(1, 3), basket_size)
+    assert dict(bag(graph.degrees)) == Counter(end for link in links for end in link)
+    expected = component_roots(frame(spark, links, "a", "b"), "a", "b")
+    assert bag(component_roots(graph.edges, "set_a", "set_b")) == bag(expected)
+
+
+def test_five_thousand_sets_that_share_three_elements_need_no_list_of_their_links(spark):
+    sets = {n: {-1, -2, -3, n // 2, *range(9000 + 9 * n, 9000 + 9 * n + n % 4)} for n in range(5000)}
+    graph = similarity_graph(memberships(spark, sets), "set", "element", 3, Fraction(1, 10))
+    assert dict(bag(graph.degrees)) == dict.fromkeys(sets, 4999)
+    assert graph.edges.count() < 2 * len(sets)
+
+
+def test_one_stray_key_does_not_open_the_range_of_a_scan(spark):
+    keys = [-(2**63), 5, *range(90_000, 91_000, 7)]
+    for wanted in (keys, keys[1:]):
+        within = within_key_ranges(frame(spark, [(key,) for key in [None, *wanted]], "id"), "id")
+        assert frame(spark, [(key,) for key in wanted], "id").where(within).count() == len(wanted)
+        assert spark.range(100_000).where(within).count() < 1100
+
+
+def test_iterations_leave_a_fixed_number_of_stashes(spark):
+    nodes, edges = frame(spark, [(1,), (2,)], "node"), frame(spark, [(1, 2, 1)], "source", "target", "weight")
+    folder = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(folder.iterdir())
+    page_rank(nodes, edges, "node", iterations=6)
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(4).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1100, leaf) for leaf in range(1000, 1100)), (5000, 5000)]
