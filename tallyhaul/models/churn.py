@@ -54,4 +54,4 @@ def churn_risk(orders: DataFrame, cutoff: date) -> DataFrame:
 
 def user_churn_risk(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Each recent customer's chance of ordering nothing in the report's four weeks, beside what happened."""
-    return churn_risk(Sources.from_folder(spark, data_dir).orders, settings.weekly_start)
+    return churn_risk(Sources.at(spark, data_dir).orders, settings.weekly_start)

@@ -52,12 +52,12 @@ def delivery_minutes(orders: DataFrame, cutoff: date) -> DataFrame:
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Each delivered order's chance of being late, from the last complete month on, learned from earlier orders."""
-    return lateness_risk(Sources.from_folder(spark, data_dir).orders, settings.previous_month_start)
+    return lateness_risk(Sources.at(spark, data_dir).orders, settings.previous_month_start)
 
 
 def delivery_time_estimate(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Each delivered order's expected minutes, from the last complete month on, learned from earlier orders."""
-    return delivery_minutes(Sources.from_folder(spark, data_dir).orders, settings.previous_month_start)
+    return delivery_minutes(Sources.at(spark, data_dir).orders, settings.previous_month_start)
 
 
 def _examples(

@@ -47,7 +47,7 @@ def forecast_orders(orders: DataFrame, first_monday: date, weeks: int = REPORT_W
 
 def store_orders_forecast(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Each store's orders in the report's four weeks, as forecast before they began and as they turned out."""
-    return forecast_orders(Sources.from_folder(spark, data_dir).orders, settings.weekly_start)
+    return forecast_orders(Sources.at(spark, data_dir).orders, settings.weekly_start)
 
 
 def _weekly_growth(history: DataFrame) -> float:

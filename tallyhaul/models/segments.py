@@ -47,4 +47,4 @@ def segment_stores(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every established store in one of five segments of similar volume and service quality."""
-    return segment_stores(Sources.from_folder(spark, data_dir).orders)
+    return segment_stores(Sources.at(spark, data_dir).orders)

@@ -46,4 +46,4 @@ def complaint_probabilities(reviews: DataFrame, cutoff: date, buckets: int = WOR
 def review_sentiment(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Each comment's chance of being a complaint, from the last two complete months on, learned from older ones."""
     cutoff = (settings.previous_month_start - timedelta(days=1)).replace(day=1)
-    return complaint_probabilities(Sources.from_folder(spark, data_dir).reviews, cutoff)
+    return complaint_probabilities(Sources.at(spark, data_dir).reviews, cutoff)

@@ -1,157 +1,118 @@
 """The recurring themes of written reviews, across languages.
 
-A review often makes several points, so themes are found among its sentences, by clustering the words they use.
-Languages share no words and therefore no clusters. A small glossary bridges them: a cluster joins the theme whose
-stems most of its sentences use. Any other cluster joins a larger one with similar words, or else is a theme of its
-own, named by its leading words, so that subjects nobody foresaw still surface.
+A review often makes several points, so themes are found among its sentences. These are first reduced to their
+wordings, which belong to one language each. Wordings then join into a theme on evidence that needs no dictionary:
+
+- they flare up in the same stores and weeks with like stars, as reports of one fault do in any language;
+- or staff, where they tag reviews, mostly file them under the same tag.
+
+Any other wording is a theme by itself, so a subject that nobody foresaw still surfaces.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from fractions import Fraction
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.conditions import has_comment, has_valid_stars, is_counted_review, present
 from tallyhaul.functions.measures import count_copies, percent, ratio, sum_copies
-from tallyhaul.functions.periods import month_label, month_of
-from tallyhaul.functions.text import words
+from tallyhaul.functions.periods import month_label, month_of, week_of
+from tallyhaul.models.wordings import find_wordings, phrases_of
+from tallyhaul.operators.graph import component_roots
+from tallyhaul.operators.joins import join_totals, lookup
+from tallyhaul.operators.overlap import similarity_graph
+from tallyhaul.operators.windows import top_per_group, with_group_totals
 from tallyhaul.plans.catalogue import PARTNER, with_partner
 from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
-CLUSTERS = 128
-VOCABULARY = 4096
-SEEDING_ROWS = 20_000
-WORDS_IN_NAME = 6
+# A wording flares up where it has this many times its usual share of the sentences.
+FLARE_LIFT = 1.5
+MIN_SHARED_FLARES = 3
+MIN_SHARE_OF_FLARES = Fraction(2, 5)
+MIN_TAGGED_REVIEWS = 2
+CATCH_ALL_TAG = "other"
 WORDINGS_SHOWN = 6
-MIN_SIMILARITY = 0.55
-SENTENCE_END = r"[.!?;\n]+"
-APOSTROPHES = "'’ʼ"
-
-# Beginnings of English, Ukrainian and Polish words for the usual subjects of a delivery review.
-GLOSSARY = {
-    "delivery time": "quick fast slow wait delay minute швидк довго чека запізн хвилин szybk spóźn czeka minut",
-    "courier": "courier rider курєр kurier",
-    "temperature": "cold warm hot холод тепл гаряч zimn ciepł gorąc",
-    "freshness": "fresh stale expired rotten свіж термін зіпсов прострочен śwież nieśwież termin",
-    "taste": "tast delicious смач смак smaczn smak pyszn",
-    "packaging": "pack torn leak запак упак пакет порван zapakow opakow",
-    "missing or wrong items": "missing never instead asked помилк поклали замість braku zamiast",
-    "price": "price overpriced deal discount expensive ціна знижк дорог cena drog rabat promoc",
-    "refund": "refund гроші повернул zwrot",
-    "ordering again": "again замовлятиму ponownie",
-    "range of goods": "stock catalog каталог асортимент dodajcie asortyment",
-}
-
-
-class _Cluster(NamedTuple):
-    """A cluster's number, a frequent sentence in it, and the glossary theme that most of its sentences use."""
-
-    number: int
-    example: list[str]
-    theme: str | None
-
-
-def monthly_themes(
-    reviews: DataFrame, stores: DataFrame, clusters: int = CLUSTERS, glossary: Mapping[str, str] = GLOSSARY
-) -> DataFrame:
-    """Per partner, month and theme: the sentences on it, their share of the month's, and their reviews' mean stars.
-
-    ``wordings`` shows the leading words of the theme's largest clusters.
+
+
+def monthly_themes(reviews: DataFrame, stores: DataFrame, tags: DataFrame | None = None) -> DataFrame:
+    """Per partner, month and theme: the sentences on it, their share of the month's, and their reviews' mean stars."""
+    keys, stars = [*PARTNER, "period"], F.when(has_valid_stars(), F.col("rating_value"))
+    totals = named(mentions=count_copies(), avg_review_rating=ratio(sum_copies(stars), count_copies(has_valid_stars())))
+    sentences = stash(themed_sentences(reviews, tags).withColumn("period", month_label("created_date")))
+    months = with_partner(sentences, stores).groupBy(*keys, "theme", "wordings").agg(*totals)
+    months = with_group_totals(stash(months), keys, in_month=F.sum("mentions"))
+    share = percent("mentions", "in_month").alias("share_pct")
+    return months.select(*keys, "theme", "wordings", "mentions", share, "avg_review_rating")
+
+
+def themed_sentences(reviews: DataFrame, tags: DataFrame | None = None) -> DataFrame:
+    """Each sentence of the counted, dated reviews with its ``theme``, and that theme's commonest ``wordings``.
+
+    A theme is named by its staff tag, or else by its commonest sentence.
     """
-    keys = [*PARTNER, "month"]
     written = reviews.where(present("created_date") & is_counted_review() & has_comment())
-    sentences = with_partner(written, stores).withColumn("sentence", F.explode(F.split("comment", SENTENCE_END)))
-    phrase = F.array_join(words(F.translate("sentence", APOSTROPHES, "")), " ")
-    phrased = sentences.withColumns({"month": month_of("created_date"), "phrase": phrase})
-    stars = F.when(has_valid_stars(), F.col("rating_value"))
-    tallies = named(mentions=count_copies(), stars=sum_copies(stars), starred=count_copies(has_valid_stars()))
-    mentions = stash(phrased.where(F.col("phrase") != "").groupBy(*keys, "phrase").agg(*tallies))
-
-    themed = _with_theme(mentions, clusters, glossary)
-    totals = named(mentions=F.sum("mentions"), avg_review_rating=ratio(F.sum("stars"), F.sum("starred")))
-    share = percent("mentions", F.sum("mentions").over(Window.partitionBy(*keys)))
-    return (
-        themed.groupBy(*keys, "theme", "wordings")
-        .agg(*totals)
-        .select(
-            *PARTNER,
-            month_label("month").alias("period"),
-            "theme",
-            "wordings",
-            "mentions",
-            share.alias("share_pct"),
-            "avg_review_rating",
-        )
-    )
+    sentences = stash(written.withColumn("phrase", F.explode(phrases_of("comment"))).drop("comment", "ignore_rating"))
+    phrases = stash(find_wordings(stash(sentences.groupBy("phrase").agg(F.count("*").alias("mentions")))))
+    described = named(mentions=F.sum("mentions"), example=F.max(F.struct("mentions", "phrase"))["phrase"])
+    wordings = stash(phrases.groupBy("wording").agg(*described))
+    sentences = stash(lookup(sentences, phrases.drop("mentions"), ["phrase"]))
+
+    if tags is None:
+        wordings = wordings.withColumn("tag", F.lit(None).cast("string"))
+    else:
+        wordings = stash(wordings.join(_usual_tags(sentences, tags), "wording", "left"))
+    tagged = wordings.where(present("tag"))
+    same_tag = join_totals(tagged, "tag", tagged, "tag", first=F.min("wording")).select("wording", "first")
+    roots = component_roots(same_tag.union(_flaring_together(sentences, wordings)), "wording", "first")
+
+    members = wordings.join(roots.withColumnRenamed("node", "wording"), "wording", "left")
+    members = stash(members.withColumn("root", F.coalesce("root", "wording")))
+    themes = members.select("wording", "root").join(_theme_names(members), "root").drop("root")
+    return lookup(sentences, stash(themes), ["wording"])
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes that written reviews raise in any language, and each partner's monthly mix of them."""
-    sources = Sources.from_folder(spark, data_dir)
-    return monthly_themes(sources.reviews, sources.stores)
-
-
-def _with_theme(mentions: DataFrame, clusters: int, glossary: Mapping[str, str]) -> DataFrame:
-    """Fit clusters to all phrases, weighted by how often they occur, and label each with its cluster's theme."""
-    total = mentions.agg(F.sum("mentions")).first()[0]
-    if not total:
-        return mentions.withColumns({"theme": F.lit(""), "wordings": F.lit("")})
-    # K-means picks its starting points without regard to weights, so a frequent phrase is given several rows.
-    rows = F.ceil(F.col("mentions") * (SEEDING_ROWS / total))
-    counted = mentions.groupBy("phrase").agg(F.sum("mentions").alias("mentions"))
-    repeated = counted.withColumn("row", F.explode(F.sequence(F.lit(1), rows)))
-    tokens = F.split("phrase", " ")
-    phrases = stash(repeated.withColumn("mentions", F.col("mentions") / rows)).withColumn("words", tokens)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="occurs", vocabSize=VOCABULARY, binary=True),
-        Normalizer(inputCol="occurs", outputCol="features"),
-        # The default solver fails when there are fewer distinct phrases than clusters.
-        KMeans(k=clusters, solver="row", seed=1, maxIter=10, tol=0.01, weightCol="mentions", predictionCol="cluster"),
-    ]
-    model = Pipeline(stages=stages).fit(phrases)
-    clustered, centres = model.transform(phrases), np.array(model.stages[-1].clusterCenters())
-    themes, wordings = _name_clusters(_describe_clusters(clustered, glossary), centres, model.stages[0].vocabulary)
-    labels = {"theme": F.get(F.lit(themes), "cluster"), "wordings": F.get(F.lit(wordings), "cluster")}
-    return model.transform(mentions.withColumn("words", tokens)).withColumns(labels)
-
-
-def _describe_clusters(clustered: DataFrame, glossary: Mapping[str, str]) -> list[_Cluster]:
-    """The clusters, largest first."""
-    patterns = [rf"(^| )({'|'.join(map(re.escape, stems.split()))})" for stems in glossary.values()]
-    votes = [F.sum(F.when(F.col("phrase").rlike(pattern), F.col("mentions")).otherwise(0)) for pattern in patterns]
-    tallies = clustered.groupBy("cluster").agg(F.sum("mentions"), F.max_by("words", "row"), F.array(*votes))
-    described = []
-    for number, size, example, support in sorted(tallies.collect(), key=lambda tally: (-tally[1], tally[0])):
-        most = max(support, default=0)
-        described.append(_Cluster(number, example, list(glossary)[support.index(most)] if 2 * most > size else None))
-    return described
-
-
-def _name_clusters(
-    clusters: Sequence[_Cluster], centres: np.ndarray, vocabulary: Sequence[str]
-) -> tuple[list[str], list[str]]:
-    """By cluster number: its theme, and that theme's wordings."""
-    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    similarity = directions @ directions.T
-    themes, wordings, larger = [""] * len(centres), defaultdict(list), []
-    for number, example, theme in clusters:
-        usual = {vocabulary[index] for index in np.flatnonzero(2 * centres[number] >= centres[number].max())}
-        wording = " ".join([word for word in example if word in usual][:WORDS_IN_NAME]) or "other"
-        nearest = max(larger, key=similarity[number].__getitem__, default=None)
-        if theme is None and nearest is not None and similarity[number, nearest] >= MIN_SIMILARITY:
-            theme = themes[nearest]
-        themes[number] = theme or wording
-        wordings[themes[number]].append(wording)
-        larger.append(number)
-    return themes, ["; ".join(list(dict.fromkeys(wordings[theme]))[:WORDINGS_SHOWN]) for theme in themes]
+    sources = Sources.at(spark, data_dir)
+    return monthly_themes(sources.reviews, sources.stores, sources.tags if sources.has("review_tags") else None)
+
+
+def _flaring_together(sentences: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Edges that connect the wordings which flare up on much the same occasions: a store, a week and a mood."""
+    occasion = F.xxhash64("provider_id", week_of("created_date"), F.signum(F.col("rating_value").cast("double") - 3))
+    counts = stash(sentences.groupBy(occasion.alias("occasion"), "wording").count())
+    usual_share = F.col("mentions") / max(sentences.count(), 1)
+    compared = join_totals(lookup(counts, wordings, ["wording"]), "occasion", counts, "occasion", said=F.sum("count"))
+    flares = compared.where(F.col("count") >= FLARE_LIFT * usual_share * F.col("said")).select("wording", "occasion")
+    return similarity_graph(stash(flares), "wording", "occasion", MIN_SHARED_FLARES, MIN_SHARE_OF_FLARES).edges
+
+
+def _usual_tags(sentences: DataFrame, tags: DataFrame) -> DataFrame:
+    """The tag, if any, that a wording's reviews have mostly been given since staff began to use that tag.
+
+    A tag names one subject of a review, so a review of n sentences counts 1/n² for each.
+    """
+    review = ["order_id", "created"]
+    opinions = stash(tags.where(present(*review, "tag")).select(*review, "tag").distinct())
+    tagged = stash(lookup(sentences, opinions, review).select(*review, "tag", "wording").distinct())
+    tagged = with_group_totals(tagged, [*review, "tag"], subjects=F.count("*"))
+    tallies = named(votes=F.sum(1 / F.col("subjects") ** 2), reviews=F.count("*"))
+    votes = stash(tagged.groupBy("wording", "tag", month_of("created").alias("month")).agg(*tallies))
+
+    earned = votes.groupBy("wording", "tag").agg(*named(earned=F.sum("votes"), reviews=F.sum("reviews")))
+    earned = earned.where((F.col("reviews") >= MIN_TAGGED_REVIEWS) & (F.col("tag") != CATCH_ALL_TAG))
+    earned = join_totals(earned, "tag", votes, "tag", since=F.min("month"))
+    cast = earned.join(votes.select("wording", "month", "votes"), "wording").where("month >= since")
+    won = cast.groupBy("wording", "tag", "earned").agg(F.sum("votes").alias("cast")).where("2 * earned > cast")
+    return won.groupBy("wording").agg(F.max(F.struct("earned", "tag"))["tag"].alias("tag"))
+
+
+def _theme_names(members: DataFrame) -> DataFrame:
+    leading = top_per_group(members, ["root"], [F.desc("mentions"), "wording"], WORDINGS_SHOWN, "place")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "example", "tag")))
+    theme = F.coalesce(F.get(F.array_compact(ranked["tag"]), 0), ranked[0]["example"])
+    return leading.groupBy("root").agg(*named(theme=theme, wordings=F.array_join(ranked["example"], "; ")))

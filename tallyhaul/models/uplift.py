@@ -1,12 +1,13 @@
 """Estimating the extra orders that a euro of each campaign type brings a partner.
 
-Campaigns are not randomised, so this is a two-way fixed-effects estimate: a store's weeks are compared with its own
-other weeks, after taking out what all stores of the country did in the same week. Spend is measured per order,
-because total spend rises with orders even when a campaign does nothing. The coefficient of spend per order on the
-logarithm of orders is then the number of extra orders per euro.
-
-The estimate is causal only if campaigns are not timed to a store's own swings in demand, and it errs towards 0
-where spend per order varies mostly by chance. Read it with its standard error.
+Spend per order is not randomised, so this is a two-way fixed-effects estimate within each partner: a store's weeks
+are compared with its own other weeks, after taking out what the partner's other stores did in the same week. No
+partner's figures touch another's. Spend is measured per order, because total spend rises with orders even when a
+campaign does nothing. Its coefficient on the logarithm of orders is then the number of extra orders per euro.
+
+A campaign that ran in all of a partner's stores at once cannot be told from the season, and gets no estimate. The
+others are causal only if they were not timed to a store's own swings in demand. Where stores were held out of a
+campaign, :mod:`tallyhaul.models.holdouts` measures it without that assumption.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import add_up, as_double, ratio
 from tallyhaul.functions.periods import week_of
+from tallyhaul.models.verdicts import with_verdict
 from tallyhaul.operators.joins import lookup
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_stores
 from tallyhaul.sources.schemas import CAMPAIGN_TYPES
 from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
-# Before seeing data, an effect is expected within about this many orders per euro of 0.
-PRIOR_DEVIATION = 0.5
-CLEAR_AT_STANDARD_ERRORS = 2
+# Errors come from how stores differ, which takes at least this many of them.
+MIN_STORES = 4
+# An effect is identified if more than this share of the squared spend is left once store and week are taken out.
+MIN_VARIATION = 1e-3
 
 _STORE = [*PARTNER, "provider_id"]
 _VARIABLES = [*(f"{kind}_per_order" for kind in CAMPAIGN_TYPES), "log_orders"]
@@ -38,37 +41,54 @@ _VARIABLES = [*(f"{kind}_per_order" for kind in CAMPAIGN_TYPES), "log_orders"]
 def uplift_by_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Per partner and campaign type that it spent on: extra orders and euro sales per euro, and how sure that is.
 
-    Extra orders are valued at the partner's typical order value.
+    Standard errors are clustered by store, by leaving out one store at a time. Extra orders are valued at the
+    partner's typical order value. The figures are null where the verdict is ``too_little_data`` or ``not_identified``.
     """
-    # Stores open and close, so taking out the week means brings back a little of the store means.
-    panel = _less_store_means(_less_week_means(_less_store_means(_store_weeks(orders, stores))))
+    panel = _store_weeks(orders, stores)
+    # Stores open and close, so taking out one kind of mean brings back a little of the other.
+    for _ in range(2):
+        panel = _less_store_means(_less_week_means(panel))
     products = [F.sum(F.col("weight") * F.col(a) * F.col(b)) for a, b in combinations_with_replacement(_VARIABLES, 2)]
-    partners = panel.groupBy(*PARTNER).agg(
-        F.array(*products).alias("products"),
-        F.array(*map(F.sum, CAMPAIGN_TYPES)).alias("spends"),
-        F.count("*").alias("store_weeks"),
-        F.sum(1 - 1 / F.col("weeks")).alias("freedom"),
-        F.percentile_approx("order_value", 0.5).alias("order_value"),
+    sums = named(
+        products=F.array(*products),
+        scales=F.array(*(F.sum(F.col("weight") * ratio(kind, "orders") ** 2) for kind in CAMPAIGN_TYPES)),
+        spends=F.array(*map(F.sum, CAMPAIGN_TYPES)),
+        store_weeks=F.count("*"),
+        stores=F.round(F.sum(F.when(F.col("weeks") > 1, 1 / F.col("weeks")).otherwise(0))),
+        freedom=F.sum(1 - 1 / F.col("weeks") - 1 / F.col("peers")),
+        order_value=F.percentile_approx("order_value", 0.5),
     )
-    fits = F.posexplode(_ridge_fits(F.col("products"), F.col("freedom"))).alias("type_no", "fit")
-    effect, error, spend = F.col("fit")[0], F.col("fit")[1], F.round(F.get("spends", "type_no"), 2)
-    margin = CLEAR_AT_STANDARD_ERRORS * error
+    panel = stash(panel)
+    partners = stash(panel.groupBy(*PARTNER).agg(*sums).withColumn("effects", _slopes(F.col("products"))))
+
+    each_store = panel.groupBy(*_STORE).agg(F.array(*products).alias("own"))
+    others = lookup(stash(each_store), partners.select(*PARTNER, "products", "scales", "effects"), PARTNER)
+    refits = F.posexplode(_slopes(F.zip_with("products", "own", lambda whole, own: whole - own)))
+    shifts = others.select(*PARTNER, "effects", refits.alias("type_no", "refit"))
+    shift = F.col("refit") - F.get("effects", "type_no")
+    error = F.when(F.count("refit") == F.count("*"), F.sqrt(F.sum(shift**2) * (1 - 1 / F.count("*"))))
+    fits = partners.join(shifts.groupBy(*PARTNER, "type_no").agg(error.alias("error")), list(PARTNER))
+
+    scant = (F.col("stores") < MIN_STORES) | (F.col("freedom") <= len(_VARIABLES))
+    obstacle = F.when(scant, "too_little_data").when(F.col("error").isNull(), "not_identified")
+    effect, spend = F.when(obstacle.isNull(), F.get("effects", "type_no")), F.round(F.get("spends", "type_no"), 2)
     results = named(
         campaign_type=F.get(F.lit(list(CAMPAIGN_TYPES)), "type_no"),
         store_weeks=F.col("store_weeks"),
         spend_eur=spend,
         extra_orders_per_eur=effect,
-        standard_error=error,
+        standard_error=F.when(obstacle.isNull(), F.col("error")),
         extra_gmv_per_eur=effect * F.col("order_value"),
         extra_orders=effect * spend,
-        verdict=F.when(effect > margin, "more_orders").when(effect < -margin, "fewer_orders").otherwise("unclear"),
+        verdict=obstacle,
     )
-    return partners.select("*", fits).where(spend != 0).select(*PARTNER, *results)
+    estimates = fits.where(spend != 0).select(*PARTNER, *results, "stores")
+    return with_verdict(estimates, "extra_orders_per_eur", "standard_error", "stores").drop("stores")
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra orders and sales that each partner gets per euro spent on each type of campaign."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return uplift_by_type(sources.orders, sources.stores)
 
 
@@ -95,30 +115,28 @@ def _less_store_means(panel: DataFrame) -> DataFrame:
 
 
 def _less_week_means(panel: DataFrame) -> DataFrame:
-    panel, market_week = stash(panel), ["country_code", "week"]
+    panel, partner_week = stash(panel.drop("peers")), [*PARTNER, "week"]
     means = {f"mean_{name}": F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _VARIABLES}
-    compared = lookup(panel, stash(panel.groupBy(*market_week).agg(*named(**means))), market_week)
+    compared = lookup(panel, stash(panel.groupBy(*partner_week).agg(*named(**means, peers=F.count("*")))), partner_week)
     return compared.withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _VARIABLES}).drop(*means)
 
 
-def _ridge_fits(products: Column, freedom: Column) -> Column:
-    """``[effect, standard error]`` per campaign type, from the upper triangle of a partner's cross products."""
-    size, prior_variance = len(_VARIABLES), PRIOR_DEVIATION**2
+def _slopes(products: Column) -> Column:
+    """Each campaign type's least-squares slope from the upper triangle of cross products; null if not identified."""
+    size, least_left = len(_VARIABLES), MIN_VARIATION
 
-    def fit(triangle: np.ndarray, freedom: float) -> list[list[float]]:
+    def solve(triangle: np.ndarray, scales: np.ndarray) -> list[float | None]:
         moments = np.zeros((size, size))
         moments[np.triu_indices(size)] = triangle
         moments += np.triu(moments, 1).T
-        inputs, with_outcome, outcome = moments[:-1, :-1], moments[:-1, -1], moments[-1, -1]
-        if freedom <= size or outcome < 1e-9:
-            return [[0.0, prior_variance**0.5]] * (size - 1)
-        explained = with_outcome @ np.linalg.pinv(inputs, hermitian=True) @ with_outcome
-        noise = max(outcome - explained, 1e-9 * outcome) / (freedom - (size - 1))
-        covariance = np.linalg.inv(inputs / noise + np.eye(size - 1) / prior_variance)
-        return np.column_stack([covariance @ with_outcome / noise, np.sqrt(np.diag(covariance))]).tolist()
-
-    @F.pandas_udf("array<array<double>>")
-    def fit_all(triangles: pd.Series, freedoms: pd.Series) -> pd.Series:
-        return pd.Series(list(map(fit, triangles, freedoms)), dtype=object)
-
-    return fit_all(products, freedom)
+        norms = np.sqrt(np.where(scales > 0, scales, 1))
+        inverse = np.linalg.inv(moments[:-1, :-1] / np.outer(norms, norms) + 1e-9 * np.eye(size - 1))
+        slopes = inverse @ (moments[:-1, -1] / norms) / norms
+        # One over a diagonal entry is the share of a type's squared spend that nothing else explains.
+        return [float(slope) if 1 / entry > least_left else None for slope, entry in zip(slopes, np.diag(inverse))]
+
+    @F.pandas_udf("array<double>")
+    def solve_all(triangles: pd.Series, scales: pd.Series) -> pd.Series:
+        return pd.Series(list(map(solve, triangles, scales)), dtype=object)
+
+    return solve_all(products, "scales")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import batched, product
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyhaul.models import churn, delivery, forecast, segments, sentiment, topics, uplift
+from tallyhaul.models import churn, delivery, forecast, holdouts, segments, sentiment, topics, uplift
 from tallyhaul.sources.tables import Sources
 from tests.support import order, review, run_sql, store
 
@@ -26,7 +27,6 @@ PREDICTIONS = [
     (sentiment.review_sentiment, "low_probability", 0, 1),
     (segments.store_segments, "segment", 0, 4),
     (topics.review_topics, "share_pct", 0, 100),
-    (uplift.campaign_uplift, "standard_error", 0, uplift.PRIOR_DEVIATION),
 ]
 
 
@@ -209,12 +209,39 @@ def test_segments_recover_five_planted_kinds_of_store(spark, tables):
     assert stores.loc[11].drop("segment").tolist() == [21, 1, 0, 0]
 
 
-def test_themes_join_languages_and_unforeseen_subjects_surface(spark, tables):
-    comments = ["Rude courier. The app crashed!", "Кур'єр був грубий", "Niemiły kurier", "the APP crashed", "123"]
-    reviews = [review(stars=2, comment=comment) for comment in comments] * 4
-    themes = table(topics.review_topics(spark, tables(rating_history=reviews, stores_dim=[store()])), "theme")
-    assert themes.mentions.to_dict() == {"courier": 12, "the app crashed": 8}
-    assert themes.share_pct.tolist() == [60.0, 40.0]
+def test_a_theme_that_no_tag_knows_joins_three_languages_and_markup_forms_none(spark, tables):
+    crash, praise = ["The app crashed </script><b>", "Застосунок завис", r"Aplikacja padła a\b\n"], ["Lovely soup"] * 4
+    occasions = [(provider_id, f"2026-08-{day}") for provider_id in range(1, 5) for day in (10, 17, 24)]
+    reviews = [
+        review(provider_id, 1 if comment in crash else 5, comment, created)
+        for number, (provider_id, created) in enumerate(occasions)
+        for comment in [*praise, "<br>&nbsp;", "123", *(crash if number % 3 == 0 else ["Neatly packed"])]
+    ]
+    themes = table(topics.review_topics(spark, tables(rating_history=reviews, stores_dim=[*map(store, range(1, 5))])))
+    assert {frozenset(row.wordings.split("; ")): row.mentions for row in themes.itertuples()} == {
+        frozenset(["the app crashed", "застосунок завис", "aplikacja padła"]): 12,
+        frozenset(["lovely soup"]): 48,
+        frozenset(["neatly packed"]): 8,
+    }
+
+
+def test_a_small_partner_keeps_its_themes_among_thousands_of_other_words(spark, tables):
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrstvwx", repeat=3)]
+    crowd = [review(2, comment=" ".join(three)) for three in batched(words, 3)] * 3
+    own = ["rude courier", "zimne jedzenie", "refund refused"]
+    reviews = crowd + [review(stars=1, comment=comment) for comment in own]
+    folder = tables(rating_history=reviews, stores_dim=[store(1), store(2, group_name="B")])
+    assert len(words) > 5000
+    assert set(table(topics.review_topics(spark, folder).where("group_name = 'PARTNER_A'")).theme) == set(own)
+
+
+def test_themes_agree_with_staff_tags_that_were_held_out(spark, data_root):
+    sources = Sources.from_folder(spark, str(data_root / "sf0.1"))
+    held_out = F.xxhash64("order_id") % 2 == 0
+    themed = topics.themed_sentences(sources.reviews, sources.tags.where(~held_out))
+    judged = themed.join(sources.tags.where(held_out & (F.col("tag") != "other")), ["order_id", "created"])
+    found = table(judged.groupBy("order_id", "language", "tag").agg(F.expr("bool_or(theme = tag) AS found")))
+    assert found.groupby("language").found.mean().min() >= 0.8
 
 
 def test_the_largest_themes_of_the_sample_span_scripts(spark, sample_dir):
@@ -244,6 +271,47 @@ def test_uplift_recovers_a_planted_effect_and_finds_none_where_there_is_none(spa
     assert effects.extra_gmv_per_eur["marketing"] == pytest.approx(3, abs=0.8)
 
 
+def test_one_partner_s_chain_wide_campaign_is_not_credited_to_another(spark, tables):
+    chance, orders = np.random.default_rng(6), []
+    for week in range(30):
+        chain_wide, day = float(chance.choice([0, 2])), date(2026, 1, 5) + timedelta(weeks=week)
+        for provider_id in range(25):
+            spend, effect = (chain_wide, 0.15) if provider_id < 12 else (float(chance.choice([0.4, 0.6])), 0)
+            demand = chance.poisson(40 * np.exp(effect * spend))
+            orders += [order(provider_id, day, platform_spend_marketing=spend) for _ in range(demand)]
+    stores = [store(provider_id, group_name="ABC"[provider_id // 12]) for provider_id in range(25)]
+    effects = table(uplift.campaign_uplift(spark, tables(orders_fact=orders, stores_dim=stores)), "group_name")
+    assert effects.verdict.to_dict() == {"A": "not_identified", "B": "unclear", "C": "too_little_data"}
+    assert effects.extra_orders.isna().tolist() == [True, False, True]
+    assert abs(effects.extra_orders_per_eur["B"]) < 2.5 * effects.standard_error["B"] < 0.4
+
+
+def test_held_out_stores_reveal_a_planted_lift_through_a_busy_season(spark, tables):
+    chance, orders, calendar = np.random.default_rng(7), [], []
+    for provider_id in range(80):
+        kind, held_out = ("marketing", "am")[provider_id // 40], provider_id % 2 == 0
+        days = {"first_day": "2026-06-01", "last_day": "2026-06-14", "spend_eur": None if held_out else 30}
+        booking = {"campaign_id": provider_id // 4, "provider_id": provider_id, "campaign_type": kind.upper(), **days}
+        calendar += [{**booking, "is_holdout": held_out}] * 2
+        during = 200 * (1.3 if kind == "marketing" and not held_out else 1)
+        for day, demand in (("2026-05-31", 100), ("2026-06-14", during), ("2026-06-15", 50 * held_out)):
+            orders += [order(provider_id, day, order_gmv_eur=10.0) for _ in range(chance.poisson(demand))]
+    folder = tables(orders_fact=orders, campaign_calendar=calendar, stores_dim=[*map(store, range(80))])
+    effects = table(holdouts.campaign_holdout_lift(spark, folder), "campaign_type")
+    assert effects.verdict.to_dict() == {"am": "unclear", "marketing": "more_orders"}
+    assert effects.lift_pct.tolist() == pytest.approx([0, 30], abs=10)
+    assert effects.extra_gmv_per_eur["marketing"] == pytest.approx(20, abs=6)
+
+
+@pytest.mark.parametrize("query", [uplift.campaign_uplift, holdouts.campaign_holdout_lift])
+def test_effects_are_null_exactly_where_they_cannot_be_estimated(spark, large, awkward_dir, sample_dir, tables, query):
+    for session, folder in ((large, awkward_dir), (spark, sample_dir)):
+        effects = table(query(session, folder))
+        assert (effects.extra_orders.isna() == effects.verdict.isin(["too_little_data", "not_identified"])).all()
+    assert 0 < effects.extra_orders.isna().mean() < 1
+    assert query(spark, tables()).collect() == []
+
+
 @pytest.mark.parametrize(("query", "column", "lowest", "highest"), PREDICTIONS)
 def test_predictions_stay_in_range_on_hostile_scant_and_empty_tables(
     spark, large, awkward_dir, tables, query, column, lowest, highest
