@@ -17,6 +17,7 @@ from tallyhaul.plans.loads.corrections import write_corrected_orders
 from tallyhaul.plans.loads.daily_totals import DailyTotals
 from tallyhaul.plans.loads.export import export_reviews
 from tallyhaul.plans.loads.mart import OrderMart
+from tallyhaul.plans.loads.order_history import write_order_history
 from tallyhaul.plans.loads.panel_history import write_panel_history
 from tallyhaul.plans.loads.validation import validate
 from tallyhaul.plans.report.batch import write_requested_reports
@@ -24,7 +25,7 @@ from tallyhaul.plans.report.document import write_report
 from tallyhaul.queries import ready_queries
 from tallyhaul.session import local_session
 from tallyhaul.settings import STANDARD_REPORT, ReportSettings
-from tallyhaul.sources.tables import Sources, read_stream
+from tallyhaul.sources.tables import CATALOG, Sources, read_stream
 from tallyhaul.streaming import orders, quality, reviews
 
 Arguments = argparse.Namespace
@@ -51,11 +52,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:<30} {inspect.getdoc(query).splitlines()[0]}")
         return 0
     spark = local_session(arguments.local) if arguments.local else SparkSession.builder.getOrCreate()
-    database = getattr(arguments, "database", None)
-    sources = Sources.from_catalog(spark, database) if database else Sources.from_folder(spark, arguments.data)
     try:
-        arguments.run(sources, arguments)
-    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+        arguments.run(Sources.at(spark, arguments.data), arguments)
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as problem:
         print(f"tallyhaul {arguments.command}: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -101,12 +100,17 @@ def _merge_orders(sources: Sources, arguments: Arguments) -> None:
     write_corrected_orders(sources.orders, sources.changes, arguments.output)
 
 
+def _order_history(sources: Sources, arguments: Arguments) -> None:
+    """Write every version of every order with its period of validity."""
+    write_order_history(sources.orders, sources.changes, arguments.output)
+
+
 def _daily_totals(sources: Sources, arguments: Arguments) -> None:
-    """Build the daily store totals if need be, and refresh the days that corrections touch."""
+    """Build the daily store totals if need be, and refresh the days that new corrections touch."""
     totals = DailyTotals(sources.spark, arguments.output)
     if arguments.rebuild or not totals.table.exists():
         totals.build(sources.orders)
-    totals.refresh(sources.orders, sources.changes)
+    totals.catch_up(sources.orders, sources.changes)
 
 
 def _stream(sources: Sources, arguments: Arguments) -> None:
@@ -132,6 +136,10 @@ def _query(sources: Sources, arguments: Arguments) -> None:
         rows.show(ROWS_SHOWN, truncate=40)
 
 
+def _in_catalog(database: str) -> str:
+    return CATALOG + database
+
+
 def _given_settings(arguments: Arguments) -> dict:
     values = {field.name: getattr(arguments, field.name) for field in fields(ReportSettings)}
     return {name: value for name, value in values.items() if value is not None}
@@ -148,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", metavar="FOLDER", help="folder that holds <table>.parquet for each source")
         if catalog:
-            source.add_argument("--database", help="catalog database that holds the source tables")
+            where = "catalog database that holds the source tables"
+            source.add_argument("--database", dest="data", metavar="NAME", type=_in_catalog, help=where)
         if output:
             sub.add_argument("--output", metavar="FOLDER", required=True, help="where the job keeps its output")
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
@@ -168,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most input files per micro-batch")
 
-    query = command("query", _query, output=False, catalog=False)
+    query = command("query", _query, output=False)
     query.add_argument("name")
     query.add_argument("--output", metavar="FOLDER", help="new folder for the whole result")
     _add_settings(query, required=False)
@@ -182,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-mart", _load_mart)
     command("export-reviews", _export_reviews)
     command("merge-orders", _merge_orders)
+    command("order-history", _order_history)
     return parser
 
 

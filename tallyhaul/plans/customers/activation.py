@@ -74,9 +74,9 @@ def activation_payback(orders: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS)
 
 def first_order_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose first-order mark contradicts their order history, which skews the activation count."""
-    return audit_first_order_flags(Sources.from_folder(spark, data_dir).orders)
+    return audit_first_order_flags(Sources.at(spark, data_dir).orders)
 
 
 def campaign_activation_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of winning customers with and without a discount, against their orders in the next four weeks."""
-    return activation_payback(Sources.from_folder(spark, data_dir).orders)
+    return activation_payback(Sources.at(spark, data_dir).orders)

@@ -33,4 +33,4 @@ def recoveries(orders: DataFrame, within_days: int = RECOVERY_DAYS) -> DataFrame
 
 def failed_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every failed order: whether, how soon and where its customer next had one delivered."""
-    return recoveries(Sources.from_folder(spark, data_dir).orders)
+    return recoveries(Sources.at(spark, data_dir).orders)

@@ -62,7 +62,7 @@ def validate(sources: Sources) -> DataFrame:
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks the five report sources against their schemas and counts the rows that break each of 17 rules."""
-    return validate(Sources.from_folder(spark, data_dir))
+    return validate(Sources.at(spark, data_dir))
 
 
 def _run(check: Check, rows: DataFrame) -> DataFrame:

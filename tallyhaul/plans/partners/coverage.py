@@ -44,4 +44,4 @@ def coverage_by_city(sources: Sources, first_day: date, last_day: date) -> DataF
 
 def network_coverage(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Every partner's listed, live, selling, idle and offline stores by city over the last four weeks."""
-    return coverage_by_city(Sources.from_folder(spark, data_dir), settings.weekly_start, settings.weekly_end)
+    return coverage_by_city(Sources.at(spark, data_dir), settings.weekly_start, settings.weekly_end)

@@ -37,13 +37,13 @@ def estimated_store_percentiles(orders: DataFrame, accuracy: int = SKETCH_ACCURA
 
 def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 50th, 90th and 99th percentiles of delivery time for every partner and month."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return partner_percentiles(sources.orders, sources.stores)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 50th, 90th and 99th percentiles of delivery time for every store and month."""
-    return estimated_store_percentiles(Sources.from_folder(spark, data_dir).orders)
+    return estimated_store_percentiles(Sources.at(spark, data_dir).orders)
 
 
 def _timed(orders: DataFrame) -> DataFrame:

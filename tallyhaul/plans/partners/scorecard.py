@@ -102,10 +102,10 @@ def quarterly_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:
 
 def partner_scorecard_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order, availability and review headlines of every partner and month in one table."""
-    return monthly_scorecard(Sources.from_folder(spark, data_dir))
+    return monthly_scorecard(Sources.at(spark, data_dir))
 
 
 def kpi_rollup_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly totals per partner city, partner, country and overall, with exact distinct counts at each level."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return quarterly_rollup(sources.orders, sources.stores)

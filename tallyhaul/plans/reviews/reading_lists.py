@@ -48,10 +48,10 @@ def stratified_sample(reviews: DataFrame, count: int = REVIEWS_PER_STRATUM, seed
 
 def latest_reviews_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest written reviews of each store, so that quiet stores are heard too."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return newest_per_store(sources.reviews, sources.orders)
 
 
 def review_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty written reviews per month and star rating."""
-    return stratified_sample(Sources.from_folder(spark, data_dir).reviews)
+    return stratified_sample(Sources.at(spark, data_dir).reviews)

@@ -78,10 +78,10 @@ def order_anomalies(orders: DataFrame, last_day: date) -> DataFrame:
 
 def store_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of weeks in which each store was online without delivering an order."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return idle_spells(sources.metrics, sources.orders)
 
 
 def store_order_anomalies(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_REPORT) -> DataFrame:
     """Complete weeks in which a store's orders spiked or dropped against its own recent past."""
-    return order_anomalies(Sources.from_folder(spark, data_dir).orders, settings.weekly_end)
+    return order_anomalies(Sources.at(spark, data_dir).orders, settings.weekly_end)

@@ -32,7 +32,7 @@ def name_history(orders: DataFrame) -> DataFrame:
 
 def store_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that each store has traded under, with the dates, to explain rows that a rename splits."""
-    return name_history(Sources.from_folder(spark, data_dir).orders)
+    return name_history(Sources.at(spark, data_dir).orders)
 
 
 def _pieces(orders: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ import json
 
 import pytest
 
+from tallyhaul import STANDARD_REPORT, Sources
 from tallyhaul.cli import main
-from tallyhaul.sources.snapshots import SnapshotTable
+from tallyhaul.plans.report.control_totals import registered
+from tallyhaul.plans.report.sections import report_section
 from tests.support import bag, change, order, review, store
 
 PARTNER = ["--country", "ua", "--group", "PARTNER_A", "--data-start", "2026-01-01"]
@@ -43,6 +45,7 @@ def test_a_missing_setting_is_named(data, tmp_path, capsys):
         ("load-mart", "", 2),
         ("export-reviews", "", 1),
         ("merge-orders", "", 1),
+        ("order-history", "", 3),
         ("daily-totals", "", 1),
         ("panel-history --week 2026-08-12", "", 1),
         ("backfill --first 2026-08-10 --last 2026-08-24", "", 2),
@@ -51,7 +54,7 @@ def test_a_missing_setting_is_named(data, tmp_path, capsys):
 )
 def test_jobs_write_their_tables(spark, data, tmp_path, command, table, rows):
     assert main([*command.split(), *data, "--output", str(tmp_path)]) == 0
-    assert SnapshotTable(spark, str(tmp_path / table)).read().count() == rows
+    assert spark.read.load(str(tmp_path / table), "json" if "export" in command else "parquet").count() == rows
 
 
 def test_query_takes_settings_and_never_overwrites(spark, data, tmp_path, capsys):
@@ -62,6 +65,18 @@ def test_query_takes_settings_and_never_overwrites(spark, data, tmp_path, capsys
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_single_section_reads_only_its_own_tables_from_a_catalog(spark, data, tmp_path, capsys):
+    with registered(spark, data[1]) as database:
+        spark.sql(f"DROP TABLE {database}.rating_history")
+        assert main(["query", "financial_weekly", "--database", database, "--output", str(tmp_path / "weeks")]) == 0
+        assert main(["query", "customer_reviews", "--database", database]) == 1
+        with pytest.raises(ValueError, match="no report section 'profits'"):
+            report_section(Sources.from_catalog(spark, database), "profits", STANDARD_REPORT)
+    assert bag(spark.read.parquet(str(tmp_path / "weeks")), "period", "orders") == [("2026-08-10", 1)]
+    assert "rating_history" in capsys.readouterr().err
+    assert main(["query", "customer_reviews", *data]) == 0
+
+
 def test_problems_are_reported_in_a_line(data, tmp_path, capsys):
     assert main(["query", "no_such_query", *data]) == 1
     assert main(["validate", "--data", str(tmp_path)]) == 1
