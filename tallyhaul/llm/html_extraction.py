@@ -25,6 +25,7 @@ from tallyhaul.sources.scratch import stash
 BLOCK_SEPARATOR = "\n\n"
 TRAINING_PAGES = 200
 TRAINING_PAGE_BYTES = 256 << 10
+TRAINING_PAGE_DEPTH = 100
 PRIOR_PULL = 0.02
 
 _TELLING_MARKS = ARTICLE | CONTENT_NAME | CHROME
@@ -52,14 +53,15 @@ def label_by_markup(pages: DataFrame, size: int = TRAINING_PAGES) -> DataFrame:
 def fit_extractor(labelled: DataFrame, size: int = TRAINING_PAGES, page_bytes: int = TRAINING_PAGE_BYTES) -> TreeModel:
     """Train on pages with a known ``main_text``: at most ``size`` of them, each of at most ``page_bytes`` of ``html``.
 
-    A block is labelled content if the main text has it between blank lines. Rows with a null are ignored, and
-    without any labelled page the model is its prior.
+    A block is labelled content if the main text has it between blank lines. Rows with a null are ignored, and so are
+    pages nested deeper than ``TRAINING_PAGE_DEPTH``. Without any labelled page the model is its prior.
     """
     usable = labelled.select("html", "main_text").dropna().where(F.octet_length("html") <= page_bytes)
-    examples = stash(usable.orderBy(F.xxhash64("html")).limit(size)).collect()
+    sample = [_labelled_tree(*page) for page in stash(usable.orderBy(F.xxhash64("html")).limit(size)).collect()]
+    examples = [(nodes, labels) for nodes, labels in sample if all(node.depth <= TRAINING_PAGE_DEPTH for node in nodes)]
     if not examples:
         return PRIOR
-    trees, labels = zip(*(variant for example in examples for variant in _variants(*_labelled_tree(*example))))
+    trees, labels = zip(*(variant for example in examples for variant in _variants(*example)))
     pages = Pages(trees)
     return PRIOR.fitted(pages.forest, pages.matrix(), pages.kinds, pages.states(np.concatenate(labels)), PRIOR_PULL)
 
