@@ -89,13 +89,15 @@ class _TreeBuilder(HTMLParser):
         self._block_tags = [""]
         self._pieces: list[str] = []
         self._linked = 0
+        self._line_is_empty = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self._line_is_empty):
                 self._end_text()
+            elif tag == "br":
+                self.handle_data(" ")
+                self._line_is_empty = True
             return
         if tag == "a":
             self.handle_endtag("a")
@@ -123,6 +125,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._pieces.append(data)
+            self._line_is_empty &= data.isspace()
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

@@ -12,12 +12,12 @@ from tallyhaul.llm.tree_model import Forest, TreeModel
 
 # Each feature with its weight before training: a mild opinion, which lasts only where the labelled pages are silent.
 PRIOR_WEIGHTS = {
-    "bias": 0.0,
+    "bias": -0.5,
     "in_article": 2.0,
     "beside_article": -2.0,
     "in_chrome": -4.0,
     "in_content_name": 1.0,
-    "in_densest": 1.0,
+    "in_densest": 1.5,
     "above_densest": 0.0,
     "in_heading": 0.0,
     "in_title": 1.0,
@@ -25,10 +25,11 @@ PRIOR_WEIGHTS = {
     "block_length": 0.0,
     "page_share": 0.0,
 }
-# There are two kinds of edge: to an element, and to a block of text.
-PRIOR = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.zeros((2, 2, 2)))
+# There are two kinds of edge, to an element and to a block of text. Both start with a leaning towards agreement.
+PRIOR = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([np.eye(2), np.eye(2)]))
 
 _TYPICAL_BLOCK_CHARACTERS = 80
+_HEADLINE_FACTOR = 5
 
 
 class Pages:
@@ -106,10 +107,15 @@ class Pages:
         return self._marked(CHROME) & ~wraps_page & ~wraps_headline
 
     def _densest(self, prose: np.ndarray) -> np.ndarray:
-        """On each page, the element with the most prose in its own blocks and in its children of a single block."""
+        """On each page, the element with the most prose in its own blocks and in its children of a single block.
+
+        Prose beside a headline counts several times, so that a short article is not outdone by a long notice.
+        """
         parents = self.forest.parents
         is_paragraph = np.bincount(parents, minlength=len(parents)) == 1
         container = np.where(is_paragraph[parents], parents[parents], parents)
         amounts = np.bincount(container, prose, len(parents))
+        headlines = np.bincount(container, self.is_text & self._marked(TITLE)[parents], len(parents))
+        amounts[(headlines > 0) & (np.bincount(container, prose > 0, len(parents)) > headlines)] *= _HEADLINE_FACTOR
         most = np.maximum.reduceat(amounts, self.offsets[:-1]).repeat(np.diff(self.offsets))
         return (amounts == most) & (amounts > 0)

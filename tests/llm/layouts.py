@@ -42,6 +42,8 @@ LAYOUTS = {
         f'<div class="entry">{_PARAGRAPHS}</div></div><div id="footer">{_FOOTER}</div>'
     ),
     "nameless divs": f"<div><ul>{_LINKS}</ul></div><div>{_NOTICE}</div><div>{_BODY}</div><div>{_FOOTER}</div>",
+    "nameless comments": f"<div><div>{_BODY}</div><div>{_COMMENT * 8}</div></div><div>{_FOOTER}</div>",
+    "line breaks": f"<div><ul>{_LINKS}</ul></div><div><h1>{TITLE}</h1>{FIRST}<br><br>{SHORT}<br> <br>{LAST}</div>",
     "table": f"<table><tr><td><ul>{_LINKS}</ul><td>{_BODY}<tr><td colspan=2>{_FOOTER}</table>",
     "wrapped in a form": f'<form><div class="with-sidebar"><ul>{_LINKS}</ul><div>{_BODY}</div></div></form>',
     "straight in the body": f"<nav><ul>{_LINKS}</ul></nav>{_BODY}<footer>{_FOOTER}</footer>",
