@@ -121,12 +121,20 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     return map_slices(id_and_text(docs), "text", there_and_back, "doc_id long, packed_ids binary, decoded binary")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    coded = round_trip(read_table(spark, data_dir, "documents"), vocabulary_path(RANKS_FILE, tokenizer_dir))
+def with_digests(coded: DataFrame) -> DataFrame:
+    """From :func:`round_trip`: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``packed_ids``.
+
+    The second digest equals that of the text, which lets anyone check later that the ids lose nothing.
+    """
     digests = named(
         n_tokens=(F.octet_length("packed_ids") / TOKEN_ID.itemsize).cast("long"),
         ids_sha256=F.sha2("packed_ids", 256),
         decoded_sha256=F.sha2("decoded", 256),
     )
-    return coded.select("doc_id", *digests)
+    return coded.select("doc_id", *digests, "packed_ids")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    coded = round_trip(read_table(spark, data_dir, "documents"), vocabulary_path(RANKS_FILE, tokenizer_dir))
+    return with_digests(coded).drop("packed_ids")

@@ -17,7 +17,7 @@ from tallyhaul.llm.positional_index import (
     words_of,
 )
 from tallyhaul.operators.joins import lookup
-from tallyhaul.sources.scratch import stash
+from tallyhaul.sources.scratch import release, stash
 
 WINDOW_WORDS = 10
 SLOP = 1
@@ -70,8 +70,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which no window of the benchmark occurs."""
-    _, _, matches = _search(docs, benchmark, size, slop=0)
-    return without(docs, stash(matches.select(*ROW_KEY).distinct()))
+    _, postings, matches = _search(docs, benchmark, size, slop=0)
+    contaminated = stash(matches.select(*ROW_KEY).distinct())
+    release(postings)
+    return without(docs, contaminated)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

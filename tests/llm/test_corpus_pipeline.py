@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -45,7 +48,10 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, inputs):
     rows = [(doc_id, text, None if doc_id == 4 else "xx") for doc_id, text in (clean | planted).items()]
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [*rows, rows[3]], [(1, question)]))
 
-    assert bag(tokens) == [(doc_id, len(library_ids(text)), library_ids(text)) for doc_id, text in clean.items()]
+    assert bag(tokens, "doc_id", "packed_ids", "decoded_sha256") == [
+        (doc_id, np.array(library_ids(text), "<u4").tobytes(), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in clean.items()
+    ]
     assert len({tuple(columns) for columns, _ in inputs.values()}) == 1
     assert {name: [n for n in ids if n in planted or ids.count(n) > 1] for name, (_, ids) in inputs.items()} == {
         "language_id": [3, 3, 10, 11, 20, 30, 40],
