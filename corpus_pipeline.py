@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhaul.llm import bpe
 from tallyhaul.llm.corpus import read_table
@@ -44,9 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and ``token_ids``."""
-    encoded = bpe.encode(docs, vocabulary_path(bpe.RANKS_FILE))
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Each document's token ids and their number, with digests of the ids and of what they decode to."""
+    return bpe.with_digests(bpe.round_trip(docs, vocabulary_path(bpe.RANKS_FILE)))
 
 
 STAGES: list[tuple[str, Stage]] = [
