@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by MinHash buckets, without pairing up the members of a bucket.
 
 1. Documents with the same set of shingles are tied to the first of them, which alone goes on.
-2. Each bucket is a star around its smallest set, so n members give n - 1 candidate edges. Every edge is confirmed
-   on the two full sets, and confirmed edges join documents into components.
+2. Each bucket is a star around its most typical member, so n members give n - 1 candidate edges. Every edge is
+   confirmed on the two full sets, and confirmed edges join documents into components.
 3. A star can miss a link between two of its leaves. That matters only if the bucket still spans several
    components. The members of such buckets go through an exact prefix filter, which finds every link between their
    components. So no bucket is capped, and none loses a link.
@@ -23,7 +23,7 @@ from tallyhaul.llm.minhash import MinHash
 from tallyhaul.llm.ragged import Ragged
 from tallyhaul.llm.workers import Batches, map_slices, sliced_udf
 from tallyhaul.operators.graph import component_roots
-from tallyhaul.operators.joins import lookup
+from tallyhaul.operators.joins import join_totals, lookup
 from tallyhaul.operators.windows import with_group_totals
 from tallyhaul.sources.scratch import release, stash
 
@@ -39,9 +39,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     sketches = stash(_sketches(texts, minhash))
     sets, copies = _distinct_sets(sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull()))
 
-    members = sets.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    stars = with_group_totals(members, ["bucket"], centre=F.min(F.struct("size", "doc_id")), members=F.count("*"))
-    stars = stash(stars.where(F.col("members") > 1).select("bucket", "doc_id", F.col("centre.doc_id").alias("centre")))
+    stars = stash(_stars(sets))
     release(sets)
 
     candidates = stash(lookup(texts, stash(stars.select("doc_id").distinct()), ["doc_id"], "left_semi").distinct())
@@ -85,6 +83,20 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sets, tagged.where(is_copy).select("doc_id", "first")
 
 
+def _stars(sets: DataFrame) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``centre`` for the members of all buckets that have several.
+
+    The centre is the member that meets the most documents over all its buckets. Among edited copies that is the one
+    closest to their original, and so the one most likely to be linked with each of the others.
+    """
+    members = sets.select("doc_id", F.explode("buckets").alias("bucket"))
+    members = with_group_totals(members, ["bucket"], members=F.count("*")).where(F.col("members") > 1)
+    met = F.sum("members").over(Window.partitionBy("doc_id")).alias("met")
+    members = stash(members.select("bucket", "doc_id", met))
+    stars = join_totals(members, "bucket", members, "bucket", centre=F.max(F.struct("met", "doc_id")))
+    return stars.select("bucket", "doc_id", F.col("centre.doc_id").alias("centre"))
+
+
 def _confirmed(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The distinct ``doc_id, centre`` edges whose two texts are alike by their full sets of shingles."""
 
