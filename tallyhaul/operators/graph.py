@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
-from tallyhaul.operators.joins import repeated_lookup
+from tallyhaul.operators.joins import join_totals, repeated_lookup
 from tallyhaul.operators.windows import with_group_totals
 from tallyhaul.sources.scratch import release, stash
 
@@ -30,16 +30,15 @@ def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours to the lowest node that it knows."""
-    around = links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "node"))
-    known = with_group_totals(around, ["centre"], lowest=F.min("node")).where("node > centre")
-    return known.select("node", *named(root=F.least("lowest", "centre"), moved=F.col("lowest") < F.col("centre")))
+    known = join_totals(links, "root", links, "node", lowest=F.min("root"))
+    return known.select("node", *named(root=F.coalesce("lowest", "root"), moved=F.col("lowest").isNotNull()))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node keeps its link to the lowest node that it knows, and hands its other lower neighbours to that one."""
     handed_over = F.col("root") != F.col("lowest")
     ends = named(node=F.when(handed_over, F.col("root")).otherwise(F.col("node")), root=F.col("lowest"))
-    known = with_group_totals(links, ["node"], lowest=F.min("root"))
+    known = join_totals(links, "node", links, "node", lowest=F.min("root"))
     return known.groupBy(*ends).agg(F.bool_or(F.col("moved") | handed_over).alias("moved"))
 
 
