@@ -40,15 +40,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     sets, copies = _distinct_sets(sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull()))
 
     stars = stash(_stars(sets))
-    release(sets)
-
     candidates = stash(lookup(texts, stash(stars.select("doc_id").distinct()), ["doc_id"], "left_semi").distinct())
-    roots = component_roots(_confirmed(stars, candidates, minhash), "doc_id", "centre")
+    roots = component_roots(_confirmed(stars, candidates, minhash).union(copies), "doc_id", "centre")
 
-    unsettled = stash(lookup(candidates, _unsettled(stars, roots), ["doc_id"]))
+    unsettled = stash(candidates.join(_unsettled(stars, roots), "doc_id"))
     missed = _confirmed(_prefix_filtered(unsettled, minhash), unsettled, minhash)
-    roots = component_roots(roots.union(missed).union(copies), "node", "root")
-    release(stars, candidates, unsettled)
+    roots = component_roots(roots.union(missed), "node", "root")
+    release(sets, stars, candidates, unsettled)
 
     kept = F.col("doc_id").eqNullSafe(F.col("component"))
     verdict = named(n_shingles=F.col("size"), component_id=F.col("component"), kept=kept)
@@ -76,11 +74,10 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One sketch per set of shingles under its lowest id, and the edges from the set's other documents to that id."""
-    firsts = sketches.groupBy("digest").agg(*named(first=F.min("doc_id"), last=F.max("doc_id")))
-    tagged = lookup(sketches, stash(firsts.where("first != last").drop("last")), ["digest"], "left")
-    is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False))
-    sets = stash(tagged.where(~is_copy).select("doc_id", "size", "buckets"))
-    return sets, tagged.where(is_copy).select("doc_id", "first")
+    merged = named(doc_id=F.min("doc_id"), last=F.max("doc_id"), buckets=F.any_value("buckets"))
+    sets = stash(sketches.groupBy("digest").agg(*merged))
+    copied = sets.where("doc_id != last").select("digest", F.col("doc_id").alias("first"))
+    return sets, lookup(sketches, copied, ["digest"]).select("doc_id", "first")
 
 
 def _stars(sets: DataFrame) -> DataFrame:
@@ -115,17 +112,16 @@ def _confirmed(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = lookup(rows, roots.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
 def _unsettled(stars: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that span components, each with its ``component`` and that one's ``weight`` among them."""
     members = stash(_with_component(stars.drop("centre"), roots))
-    members = with_group_totals(members, ["bucket"], lowest=F.min("component"), highest=F.max("component"))
-    unsettled = stash(members.where("lowest != highest").select("doc_id", "component").distinct())
-    weights = stash(unsettled.groupBy("component").agg(F.count("*").alias("weight")))
-    return stash(lookup(unsettled, weights, ["component"]))
+    members = join_totals(members, "bucket", members, "bucket", mixed=F.min("component") != F.max("component"))
+    unsettled = stash(members.where("mixed").select("doc_id", "component").distinct())
+    return join_totals(unsettled, "component", unsettled, "component", weight=F.count("*"))
 
 
 def _prefix_filtered(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -155,7 +151,8 @@ def _prefix_filtered(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     # Members of a shingle's heaviest component are linked already; each of the others is the centre of a star.
     extremes = {"smallest": F.min("size"), "widest": F.max("reach"), "heaviest": F.max(F.struct("weight", "component"))}
-    hopeful = with_group_totals(prefixes, ["shingle"], **extremes).where("smallest <= reach AND size <= widest")
+    hopeful = join_totals(prefixes, "shingle", prefixes, "shingle", **extremes)
+    hopeful = hopeful.where("smallest <= reach AND size <= widest")
     hopeful = stash(hopeful.withColumn("outside", F.col("component") != F.col("heaviest.component")).drop(*extremes))
     centre = F.struct("doc_id", "component", "size", "reach").alias("centre")
     pairs = lookup(hopeful, hopeful.where("outside").select("shingle", centre), ["shingle"]).where(
