@@ -42,7 +42,9 @@ class OutputTable:
         self.spark, self.folder, self.split_by = spark, str(folder), list(split_by)
         self._format, self._options, self._subfolder = file_format, dict(options or {}), subfolder
         self._files = Files(spark, folder)
+        # The entries that this object wrote itself, as of the edition that it wrote last.
         self._written: set[str] = set()
+        self._edition: str | None = None
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -101,6 +103,9 @@ class OutputTable:
     def _switch(self, schema: StructType, mark, edition: str, retired: list[str], before: dict) -> None:
         if self._state() != before:
             raise FileExistsError(f"{self.folder} was written by another job in the meantime")
+        if before.get("edition") != self._edition:
+            self._written.clear()
+        self._edition = edition
         self._save({"schema": schema.jsonValue(), "mark": mark, "edition": edition, "retiring": retired})
         self._state()
         self._files.remove(self._staging(edition))

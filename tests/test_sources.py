@@ -142,6 +142,14 @@ def test_a_long_run_clears_its_own_old_writes_but_no_others(spark, tmp_path):
     assert bag(spark.read.parquet(str(from_earlier_run))) == [(0,)]
 
 
+def test_a_part_that_another_run_replaced_in_between_is_kept(spark, tmp_path):
+    table, other = (OutputTable(spark, str(tmp_path), split_by=["part"]) for _ in range(2))
+    for value, writer in enumerate([table, other, table]):
+        writer.replace(rows_of(spark, ("a", 1, value)))
+    kept = [str(file) for file in tmp_path.glob("_superseded/*/part=a/part-*")]
+    assert bag(spark.read.parquet(*kept), "value") == [(0,), (1,)]
+
+
 def test_a_folder_of_other_files_is_not_taken_over(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
