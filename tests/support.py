@@ -94,11 +94,10 @@ def as_if_large(session: SparkSession) -> SparkSession:
 
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
-    """Run ``sql`` in DuckDB over the source tables in ``folder``."""
+    """Run ``sql`` in DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
