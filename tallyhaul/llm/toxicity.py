@@ -68,7 +68,7 @@ class ToxicityModel:
         """The ``score`` and ``evidence`` of each text."""
 
         @cache
-        def judge(terms: bytes, weights: bytes) -> tuple:
+        def weigh(terms: bytes, weights: bytes) -> tuple:
             vector = np.frombuffer(terms, np.int64), np.frombuffer(weights)
             found, similarities = self.index.nearest(*vector, self.neighbours)
             intercept, slope = self.calibration
@@ -76,7 +76,7 @@ class ToxicityModel:
             return _logistic(intercept + slope * _vote(similarities, self.toxic[found])), list(evidence)
 
         terms, weights = self.tf_idf.vectors(texts)
-        verdicts = [judge(terms[row].tobytes(), weights[row].tobytes()) for row in range(len(terms))]
+        verdicts = [weigh(terms[row].tobytes(), weights[row].tobytes()) for row in range(len(terms))]
         return pa.array(verdicts, pa.struct({"score": pa.float64(), "evidence": _EVIDENCE}))
 
 

@@ -6,7 +6,6 @@ import random
 from functools import cache
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tokenizers import Tokenizer
 from tallyhaul.crosscheck import duckdb_sql
 from tallyhaul.llm.pieces import TOKENIZER_FILE, vocabulary_path
 from tallyhaul.sources.scratch import stash
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 # Names that the operators give to columns of their own. Every test corpus has them all.
 CLASHING = (
@@ -76,7 +75,4 @@ def library_ids(text: str | None) -> list[int]:
 
 
 def assert_matches_its_sql(spark: SparkSession, query, folder: Path) -> None:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder / table}.parquet'")
-        assert_same_rows(query(spark, str(folder)).toArrow(), connection.sql(duckdb_sql(query)).to_arrow_table())
+    assert_same_rows(query(spark, str(folder)).toArrow(), run_sql(folder, duckdb_sql(query)))
