@@ -119,7 +119,8 @@ def test_a_stopped_batch_resumes_with_the_missing_documents(spark, written, tmp_
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Files, "rename", stop_at_second_document)
         batch.write_requested_reports(sources, str(output))
-    assert sorted(path.name for path in output.iterdir()) == ["1.json", "figures"]
+    # Documents are finished side by side, so only the one that was stopped is missing.
+    assert sorted(path.name for path in output.iterdir()) == ["1.json", "3.json", "figures"]
     first_edition = (output / "1.json").stat().st_mtime_ns
 
     outcomes = {row.request_id: row for row in batch.write_requested_reports(sources, str(output)).collect()}
