@@ -8,10 +8,12 @@ ids and documents precede it and where the open document began, so a document ma
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +35,32 @@ _STREAM_ORDER = ("file", "block")
 
 @dataclass(frozen=True)
 class FlatFormat:
-    """The NumPy type of the ids in a flat file, and the id that ends a document and occurs nowhere else."""
+    """The NumPy type of the ids in a flat file, and the id that ends a document and occurs nowhere else.
+
+    A ``compressed`` file is the same bytes as a zstandard stream, which is unpacked one block at a time.
+    """
 
     dtype: str = "<u2"
     separator: int = 50256
+    compressed: bool = False
+
+    @property
+    def ending(self) -> bytes:
+        """The separator as it stands in a file."""
+        return self.pack(np.array([self.separator]))
 
     def pack(self, ids: np.ndarray) -> bytes:
-        """The ids as they stand in a file."""
+        """The ids as they stand in a file. Such pieces can be joined end to end."""
         if ids.max(initial=0) > np.iinfo(self.dtype).max:
             raise ValueError(f"Token id {ids.max()} does not fit the type {self.dtype}")
-        return ids.astype(self.dtype).tobytes()
+        content = ids.astype(self.dtype).tobytes()
+        return zstandard.compress(content) if self.compressed else content
+
+    def blocks(self, content: pa.Buffer, block_ids: int) -> Iterator[np.ndarray]:
+        """The ids of a file, ``block_ids`` at a time."""
+        stream = pa.input_stream(content, compression="zstd" if self.compressed else None)
+        while block := stream.read(block_ids * np.dtype(self.dtype).itemsize):
+            yield np.frombuffer(block, self.dtype)
 
 
 def write_flat_files(docs: DataFrame, folder: str, tokenizer_path: str, form: FlatFormat = FlatFormat()) -> None:
@@ -65,8 +83,7 @@ def write_flat_files(docs: DataFrame, folder: str, tokenizer_path: str, form: Fl
             yield pa.record_batch({"kind": ["tokens", "doc_ids"], "serial": [serial] * 2, "content": [tokens, doc_ids]})
 
     records = map_slices(id_and_text(docs), "text", tokenize, "kind string, serial long, content binary")
-    separator = form.pack(np.array([form.separator]))
-    write_records(records.sortWithinPartitions("kind", "serial"), folder, separator, SLICES_PER_FILE, ["kind"])
+    write_records(records.sortWithinPartitions("kind", "serial"), folder, form.ending, SLICES_PER_FILE, ["kind"])
 
 
 def scan_documents(files: DataFrame, form: FlatFormat = FlatFormat(), block_ids: int = BLOCK_IDS) -> DataFrame:
@@ -99,8 +116,7 @@ def count_tokens(
     spark: SparkSession, folder: str, form: FlatFormat = FlatFormat(), block_ids: int = BLOCK_IDS
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``n_tokens`` of each document that :func:`write_flat_files` wrote to ``folder``."""
-    separator = F.lit(form.pack(np.array([form.separator]))).cast("string")
-    joined = F.replace(F.col("content").cast("string"), F.concat(F.lit("]"), separator, F.lit("[")), F.lit(","))
+    joined = F.replace(F.col("content").cast("string"), F.lit(b"]" + form.ending + b"[").cast("string"), F.lit(","))
     listed = F.from_json(F.concat(F.substring_index(joined, "]", 1), F.lit("]")), "array<long>")
     lists = stash(read_files(spark, f"{folder}/{DOC_IDS}").select("file", listed.alias("doc_ids")))
     lists = running_totals(lists, [], ["file"], documents=F.size("doc_ids"))
@@ -113,9 +129,10 @@ def count_tokens(
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes the documents as flat token files, and counts each one's tokens by scanning these for separators."""
-    folder = scratch_folder(spark, "flat-tokens")
-    write_flat_files(read_table(spark, data_dir, "documents"), folder, vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
-    return count_tokens(spark, folder).drop("start")
+    folder, form = scratch_folder(spark, "flat-tokens"), FlatFormat(compressed=True)
+    docs = read_table(spark, data_dir, "documents")
+    write_flat_files(docs, folder, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), form)
+    return count_tokens(spark, folder, form).drop("start")
 
 
 def _separators(files: DataFrame, form: FlatFormat, block_ids: int) -> DataFrame:
@@ -124,16 +141,9 @@ def _separators(files: DataFrame, form: FlatFormat, block_ids: int) -> DataFrame
     def search(batches: Batches) -> Batches:
         for batch in batches:
             for name, content in zip(batch["file"], batch["content"]):
-                ids = np.frombuffer(content.as_buffer(), form.dtype)
-                blocks = [ids[start : start + block_ids] for start in range(0, len(ids), block_ids)]
-                found = [np.flatnonzero(block == form.separator) for block in blocks]
-                summaries = {
-                    "file": pa.repeat(name, len(blocks)),
-                    "block": np.arange(len(blocks)),
-                    "n_ids": pa.array(map(len, blocks), pa.int64()),
-                    "separators": pa.array(found, pa.list_(pa.int64())),
-                }
-                yield pa.record_batch(summaries)
+                for number, ids in enumerate(form.blocks(content.as_buffer(), block_ids)):
+                    summary = {"file": [name], "block": [number], "n_ids": [len(ids)]}
+                    yield pa.record_batch(summary | {"separators": [np.flatnonzero(ids == form.separator)]})
 
     schema = "file string, block long, n_ids long, separators array<long>"
     return map_slices(files.select("file", "content"), "content", search, schema)
