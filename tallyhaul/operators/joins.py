@@ -35,22 +35,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _sliced(hot.tag(rows)).join(_repeated(hot.tag(table)), [*keys, _SALT], how).drop(_SALT)
 
 
-def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
-    """Whether :func:`lookup` would shuffle ``rows``, in which case aggregating them first pays."""
-    return not _worth_broadcasting(table, rows)
-
-
 def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join few ``rows`` to a far larger ``table`` without shuffling it, if their keys can be broadcast.
 
     A left join can only broadcast its right side, so the table is first cut down to the wanted keys.
     """
-    return lookup(rows, matching(table, rows, key), [key], "left")
+    wanted = rows.select(key)
+    found = matching(table, wanted, key)
+    return rows.join(found, key, "left") if fits_broadcast(wanted) else lookup(rows, found, [key], "left")
 
 
 def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose numeric ``key`` occurs in the few, stashed ``rows``."""
-    wanted = rows.select(key)
+    wanted = rows if rows.columns == [key] else rows.select(key)
     keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
     return table.where(within_key_ranges(rows, key)).join(keys, key, "left_semi")
 
@@ -116,7 +113,7 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _worth_broadcasting(table: DataFrame, rows: DataFrame, allowance: int = 0) -> bool:
+def _worth_broadcasting(table: DataFrame, rows: DataFrame, allowance: int) -> bool:
     cheap_to_measure = input_bytes(table) <= max(input_bytes(rows), allowance)
     return cheap_to_measure and fits_broadcast(table, allowance)
 

@@ -51,18 +51,21 @@ def fits_broadcast(rows: DataFrame, allowance: int = 0) -> bool:
     Nothing fits in a session that has switched broadcasts off.
     """
     limit = _byte_setting(rows, BROADCAST_LIMIT)
-    return limit > 0 and _measured_bytes(rows) <= max(limit, allowance)
+    return limit > 0 and _fits(rows, max(limit, allowance))
 
 
 @lru_cache(maxsize=8)
-def _measured_bytes(rows: DataFrame) -> int:
-    widths = [F.lit(8 * (len(rows.columns) + 1))]
+def _fits(rows: DataFrame, limit: int) -> bool:
+    fixed, varying = 8 * (len(rows.columns) + 1), []
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            widths.append(F.octet_length(field.name))
+            varying.append(F.octet_length(field.name))
         elif not isinstance(field.dataType, T.AtomicType):
-            widths.append(F.octet_length(F.col(field.name).cast("string")))
-    return rows.agg(F.sum(add_up(widths))).first()[0] or 0
+            varying.append(F.octet_length(F.col(field.name).cast("string")))
+    if not varying:
+        # Looking for one row too many needs no shuffle, and stops early in a large table.
+        return not rows.select().offset(limit // fixed).take(1)
+    return (rows.agg(F.sum(add_up(varying) + fixed)).first()[0] or 0) <= limit
 
 
 @dataclass(frozen=True)

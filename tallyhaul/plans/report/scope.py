@@ -20,7 +20,8 @@ from tallyhaul.functions import ColumnOrName, named
 from tallyhaul.functions.conditions import is_live_store
 from tallyhaul.functions.measures import COPIES
 from tallyhaul.functions.periods import day_label, month_label, month_of, week_of
-from tallyhaul.operators.joins import lookup, needs_shuffle
+from tallyhaul.operators.joins import lookup
+from tallyhaul.operators.sizing import fits_broadcast
 from tallyhaul.operators.windows import top_per_group
 from tallyhaul.plans.catalogue import PARTNER
 from tallyhaul.settings import ReportSettings
@@ -68,7 +69,6 @@ class Scope:
             raise ValueError(f"One pass computes from 1 to {MAX_REQUESTS} reports, not {len(reports)}")
         self.sources, self.reports = sources, dict(reports)
         self._partners = list(dict.fromkeys(zip(*map(self._values, PARTNER))))
-        self._store_frames: dict[bool, DataFrame] = {}
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -97,15 +97,17 @@ class Scope:
         many to broadcast, those are added up per store and period first, so that the join shuffles only totals.
         """
         rows, stores = rows.where(self._within_any(moment, *spans)), self._stores(live)
-        if amounts and needs_shuffle(rows, stores):
+        if self._stores_fit_broadcast:
+            return rows.join(F.broadcast(stores), "provider_id")
+        if amounts:
             return self._added_up(rows, moment, spans, amounts).join(stores, "provider_id")
         return lookup(rows, stores, ["provider_id"])
 
     def condensed(self, rows: DataFrame, day: str, *spans: Span, amounts: Sequence[str]) -> DataFrame:
         """Stashed totals per store and period, which can stand in for ``rows`` in several sections over the spans."""
         rows, stores = rows.where(self._within_any(day, *spans)), self._stores(live=False)
-        if not needs_shuffle(rows, stores):
-            rows = lookup(rows, stores, ["provider_id"], "left_semi")
+        if self._stores_fit_broadcast:
+            rows = rows.join(F.broadcast(stores), "provider_id", "left_semi")
         return stash(self._added_up(rows, day, spans, amounts))
 
     def periods(
@@ -166,12 +168,13 @@ class Scope:
         numbers = {partner: number for number, partner in enumerate(self._partners)}
         return [numbers[partner] for partner in zip(*map(self._values, PARTNER))]
 
+    @cached_property
+    def _stores_fit_broadcast(self) -> bool:
+        """Measured once for all sections, on the catalogue rows before their repeats are merged."""
+        return fits_broadcast(self.catalogue().select(PARTNER_NO, "provider_id", F.lit(1).alias(COPIES)))
+
     def _stores(self, live: bool) -> DataFrame:
-        """The catalogue with ``copies`` per store. Sections get the same frame, so its size is measured once."""
-        if live not in self._store_frames:
-            stores = self.catalogue(live).groupBy(PARTNER_NO, "provider_id").agg(F.count("*").alias(COPIES))
-            self._store_frames.setdefault(live, stores)
-        return self._store_frames[live]
+        return self.catalogue(live).groupBy(PARTNER_NO, "provider_id").agg(F.count("*").alias(COPIES))
 
     def _added_up(self, rows: DataFrame, day: str, spans: Sequence[Span], amounts: Sequence[str]) -> DataFrame:
         """Merge rows whose days every report treats alike; the first of those days stands for them all."""
