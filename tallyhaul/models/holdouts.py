@@ -2,12 +2,13 @@
 
 Each campaign gives four counts of delivered orders: in its stores and in the held-out ones, during it and in the weeks
 before. Their cross ratio is the lift, free of store size and of the season. A partner's campaigns of one type are
-pooled by the Mantel-Haenszel estimator, which stays sound when most of them are tiny.
+pooled by the Mantel-Haenszel estimator, which stays sound when most of them are tiny. Its error is that of random
+arrivals (Robins, Breslow and Greenland, 1986), widened by as much as campaigns are seen to scatter beyond it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
@@ -19,7 +20,7 @@ from tallyhaul.sources.scratch import stash
 from tallyhaul.sources.tables import Sources
 
 BASELINE_DAYS = 56
-# Errors come from how campaigns differ, which takes at least this many of them.
+# It takes this many campaigns of one partner and type to see how they scatter.
 MIN_CAMPAIGNS = 4
 
 _KEYS = (*PARTNER, "campaign_type")
@@ -29,14 +30,14 @@ def lift_by_type(orders: DataFrame, stores: DataFrame, calendar: DataFrame) -> D
     """Per partner and campaign type: the lift of delivered orders, and the extra orders and euro sales per euro.
 
     Only ``measured_campaigns`` count towards the figures and the spend: those with orders on both sides of the
-    comparison. With too few of them the figures are null. Repeated calendar rows count once, further bookings add up.
+    comparison. Without any, the figures are null. Repeated calendar rows count once, further bookings add up.
     """
     campaigns = _campaign_counts(orders, stores, calendar)
     treated_now, treated_before = F.col("treated_during"), F.col("treated_before")
     everything = treated_now + treated_before + F.col("held_during") + F.col("held_before")
     up = ratio(treated_now * F.col("held_before"), everything)
     down = ratio(treated_before * F.col("held_during"), everything)
-    measured = up + down > 0
+    measured, diagonal = up + down > 0, ratio(treated_now + F.col("held_before"), everything)
     sums = named(
         campaigns=F.count("*"),
         measured_campaigns=F.count_if(measured),
@@ -46,11 +47,12 @@ def lift_by_type(orders: DataFrame, stores: DataFrame, calendar: DataFrame) -> D
         up_up=F.sum(up * up),
         up_down=F.sum(up * down),
         down_down=F.sum(down * down),
+        diagonal_up=F.sum(diagonal * up),
+        diagonal_down=F.sum(diagonal * down),
     )
-    enough = (F.col("measured_campaigns") >= MIN_CAMPAIGNS) & (F.least("up", "down") > 0)
-    factor = F.when(enough, ratio("up", "down"))
-    scatter = F.abs(F.col("up_up") - 2 * factor * F.col("up_down") + factor**2 * F.col("down_down"))
-    error = ratio(F.sqrt(scatter * ratio("measured_campaigns", F.col("measured_campaigns") - 1)), "down")
+    pooled = stash(campaigns.groupBy(*_KEYS).agg(*sums))
+    factor = F.when(F.least("up", "down") > 0, ratio("up", "down"))
+    error, units = _standard_error(pooled, factor)
     caused = 1 - 1 / factor
     results = named(
         lift_pct=100 * (factor - 1),
@@ -60,9 +62,10 @@ def lift_by_type(orders: DataFrame, stores: DataFrame, calendar: DataFrame) -> D
         extra_gmv_per_eur=ratio(caused * F.col("gmv_eur"), "spend_eur"),
         verdict=F.when(factor.isNull(), "too_little_data"),
     )
-    pooled = campaigns.groupBy(*_KEYS).agg(*sums)
-    pooled = pooled.select(*_KEYS, "campaigns", "measured_campaigns", "spend_eur", *results)
-    return with_verdict(pooled, "lift_pct", "standard_error_pct", "measured_campaigns")
+    estimates = pooled.select(*_KEYS, "campaigns", "measured_campaigns", "spend_eur", *results)
+    # Only on a logarithmic scale is a ratio of small counts about as likely to err up as down.
+    level = 100 + F.col("lift_pct")
+    return with_verdict(estimates, F.ln(level / 100), ratio("standard_error_pct", level), F.lit(units))
 
 
 def campaign_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +74,16 @@ def campaign_holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift_by_type(sources.orders, sources.stores, sources.calendar)
 
 
+def _standard_error(pooled: DataFrame, factor: Column) -> tuple[Column, int]:
+    """The error of the pooled ``factor``, and the number of campaigns that it rests on."""
+    count, weight = F.col("measured_campaigns"), F.col("diagonal_up") + factor * F.col("diagonal_down")
+    by_chance = (weight + factor * (2 * F.col("up") - weight)) / 2
+    scatter = F.col("up_up") - 2 * factor * F.col("up_down") + factor**2 * F.col("down_down")
+    excess = F.when(count >= MIN_CAMPAIGNS, ratio(scatter * count, by_chance * (count - 1)))
+    dispersion, units = pooled.agg(or_zero(F.avg(excess)), or_zero(F.sum(count))).first()
+    return ratio(F.sqrt(max(dispersion, 1.0) * by_chance), "down"), units
+
+
 def _campaign_counts(orders: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each campaign's spend, its four counts of orders, and its treated stores' euro sales while it ran."""
     booking = ["campaign_id", "campaign_type", "provider_id", "first_day", "last_day", "is_holdout"]

@@ -83,7 +83,7 @@ def uplift_by_type(orders: DataFrame, stores: DataFrame) -> DataFrame:
         verdict=obstacle,
     )
     estimates = fits.where(spend != 0).select(*PARTNER, *results, "stores")
-    return with_verdict(estimates, "extra_orders_per_eur", "standard_error", "stores").drop("stores")
+    return with_verdict(estimates, *map(F.col, ("extra_orders_per_eur", "standard_error", "stores"))).drop("stores")
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.measures import ratio
@@ -15,7 +15,7 @@ FALSE_ALARM_CHANCE = 0.05
 _LEAST_ERROR = 1e-9
 
 
-def with_verdict(estimates: DataFrame, effect: str, error: str, units: str) -> DataFrame:
+def with_verdict(estimates: DataFrame, effect: Column, error: Column, units: Column) -> DataFrame:
     """Fill the null values of ``verdict`` with ``more_orders``, ``fewer_orders`` or ``unclear``.
 
     ``error`` was estimated from ``units`` independent units. If nothing has any effect, the chance of even one
@@ -23,9 +23,9 @@ def with_verdict(estimates: DataFrame, effect: str, error: str, units: str) -> D
     """
     estimates = stash(estimates)
     tests = max(estimates.where(F.col("verdict").isNull()).count(), 1)
-    t, freedom = ratio(effect, F.greatest(error, F.lit(_LEAST_ERROR))), F.col(units) - 1
+    t, freedom = ratio(effect, F.greatest(error, F.lit(_LEAST_ERROR))), units - 1
     # Wallace's (1959) normal approximation of Student's t.
     z = ratio(8 * freedom + 1, 8 * freedom + 3) * F.sqrt(freedom * F.log1p(ratio(t**2, freedom)))
-    direction = F.when(F.col(effect) > 0, "more_orders").otherwise("fewer_orders")
+    direction = F.when(effect > 0, "more_orders").otherwise("fewer_orders")
     verdict = F.when(z > -NormalDist().inv_cdf(FALSE_ALARM_CHANCE / 2 / tests), direction).otherwise("unclear")
     return estimates.withColumn("verdict", F.coalesce("verdict", verdict))

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName
+from tallyhaul.functions.conditions import present
 from tallyhaul.functions.text import words
-from tallyhaul.operators.joins import join_totals
+from tallyhaul.operators.joins import join_totals, stack
 from tallyhaul.sources.scratch import stash
 
 SENTENCE_END = r"[.!?;\n]+"
+SHORT_WORDS = 3
 APOSTROPHES = "'’ʼ"
 # Tags, character references, and anything with a backslash or a scheme in it.
 MARKUP = r"</?[A-Za-z!][^<>]*>|&#?\w+;|(?<!\S)\S*?(?:\\|://)\S*"
@@ -30,20 +32,23 @@ def find_wordings(phrases: DataFrame) -> DataFrame:
     """``phrase``, ``mentions`` and ``wording`` for a stashed table of distinct phrases and their mentions.
 
     A pair of words scores its mentions times the information in its two words, so that neither a rare pair nor one
-    of everyday words wins. A phrase of one word is its own wording.
+    of everyday words wins. In a short phrase, each word also competes alone at half its
+    worth, and wins if it goes with many others, as in "stale bread", "stale milk" and so on.
     """
     total = phrases.agg(F.sum("mentions")).first()[0] or 0
     split = phrases.withColumn("words", F.split("phrase", " ")).withColumn("phrase_no", F.monotonically_increasing_id())
     split = stash(split)
     uses = split.select("mentions", F.explode(F.array_distinct("words")).alias("word"))
     placed = split.select("phrase_no", "mentions", "words", F.posexplode("words").alias("place", "one"))
-    pairs = placed.withColumn("other", F.get("words", F.col("place") + 1)).where("other IS NOT NULL OR place = 0")
-    pairs = stash(pairs.drop("words", "place").distinct().withColumn("wording", F.concat_ws(" ", "one", "other")))
+    pairs = placed.withColumn("other", F.get("words", F.col("place") + 1)).where(present("other"))
+    pairs = stack(pairs, placed.where(F.size("words") <= SHORT_WORDS)).drop("words", "place").distinct()
+    pairs = stash(pairs.withColumn("wording", F.concat_ws(" ", "one", "other")))
 
     information = F.ln((total + 1) / F.sum("mentions"))
     scored = join_totals(pairs, "wording", pairs, "wording", together=F.sum("mentions"))
     scored = join_totals(scored, "one", uses, "word", of_one=information)
     scored = join_totals(scored, "other", uses, "word", of_other=information)
-    merit = F.struct((F.col("together") * (F.col("of_one") + F.col("of_other"))).alias("score"), "wording")
+    worth = F.coalesce(F.col("of_one") + F.col("of_other"), F.col("of_one") / 2)
+    merit = F.struct((F.col("together") * worth).alias("score"), "wording")
     best = scored.groupBy("phrase_no").agg(F.max(merit)["wording"].alias("wording"))
     return split.join(best, "phrase_no").select("phrase", "mentions", "wording")
