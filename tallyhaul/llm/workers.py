@@ -21,6 +21,8 @@ from tallyhaul.sources.files import Files
 from tallyhaul.sources.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
+# Spark's default of 64 MB is held several times over, outside the heap and in Python. A session's own choice stands.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -35,8 +37,9 @@ def sliced_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], re
         for column in columns:
             for start, stop in slice_bounds(_sizes(column)):
                 yield function(column[start:stop])
+        _give_back_memory()
 
-    ship_library(spark)
+    _prepare(spark)
     return F.arrow_udf(over_slices, result)
 
 
@@ -48,8 +51,12 @@ def map_slices(rows: DataFrame, sized_by: str, function: Callable[[Batches], Bat
             for start, stop in slice_bounds(_sizes(batch[sized_by])):
                 yield batch[start:stop]
 
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(slices(batches)), schema)
+    def over_slices(batches: Batches) -> Batches:
+        yield from function(slices(batches))
+        _give_back_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(over_slices, schema)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -76,6 +83,17 @@ def slice_bounds(sizes: np.ndarray) -> Iterable[tuple[int, int]]:
     return pairwise([*np.unique(slice_of_row, return_index=True)[1].tolist(), len(sizes)])
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES[0], None) is None:
+        spark.conf.set(*BATCH_BYTES)
+
+
+def _give_back_memory() -> None:
+    """A worker outlives its task, and what it keeps is missing to the stages that run without Python."""
+    pa.default_memory_pool().release_unused()
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     sizes = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
     return sizes.fill_null(0).to_numpy()
