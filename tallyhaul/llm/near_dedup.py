@@ -106,9 +106,9 @@ def _confirmed(edges: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
 
     edges = stash(edges.select("doc_id", "centre").where("doc_id != centre").distinct())
     texts = texts.select("doc_id", F.col("text").cast("binary"))
-    # Ids alone are enough to find the hot centres, so the leaves' texts are joined last.
-    pairs = lookup(edges, texts.toDF("centre", "centre_text"), ["centre"]).join(texts, "doc_id")
-    return map_slices(pairs.sortWithinPartitions("centre"), "text", confirm, "doc_id long, centre long")
+    # A centre's text is joined last, so that it is never shuffled once for each of its leaves.
+    pairs = lookup(edges.join(texts, "doc_id"), texts.toDF("centre", "centre_text"), ["centre"])
+    return map_slices(pairs, "text", confirm, "doc_id long, centre long")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
