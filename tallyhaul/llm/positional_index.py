@@ -16,14 +16,13 @@ from tallyhaul.functions import named
 from tallyhaul.functions.measures import or_zero
 from tallyhaul.llm.corpus import ROW_KEY, id_and_text, row_hash
 from tallyhaul.operators.joins import join_null_safe, lookup
-from tallyhaul.sources.scratch import stash
+from tallyhaul.sources.scratch import release, stash
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty. This term closes every document, so its position is the document's number of words.
 END_OF_TEXT = ""
 # The side of the phrases does not grow with the corpus. Up to this measured size it goes to the postings.
 PHRASE_BROADCAST_BYTES = 128 << 20
-LEADING_TERMS = 3
 MAX_PHRASE_WORDS = 63
 
 _CANDIDATE = (*ROW_KEY, "phrase_id", "start")
@@ -56,43 +55,48 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     """Every occurrence of ``phrases`` (``phrase_id``, and ``words``: 1 to 63 of them) in stored ``postings``.
 
     The postings of a phrase's rarest term, each less the term's offset in the phrase, are the only places where
-    it can ``start``. They are intersected with the lists of the next rarest terms, and what is left with the lists
+    it can ``start``. They are intersected with the list of the next rarest term, and what is left with the lists
     of all terms, read only for the documents still in question. A phrase matches if each of its words stands
     within ``slop`` positions of where the rarest puts it, and ``exact`` says that all stand right there.
 
     Returns ``doc_id``, ``row_hash``, ``phrase_id``, ``start``, ``length`` and ``exact``.
     """
     terms = _by_rarity(postings, phrases)
-    leading = terms.where(F.col("rarity") <= LEADING_TERMS)
-    rare = stash(lookup(postings, leading.select("term").distinct(), ["term"], "left_semi", PHRASE_BROADCAST_BYTES))
+    rarest, next_rarest = terms.where("rarity = 1"), terms.where("rarity = least(length, 2)")
+    rare = stash(_postings_of(postings, terms.where("rarity <= 2")))
 
-    anchored = lookup(rare, terms.where(F.col("rarity") == 1), ["term"], allowance=PHRASE_BROADCAST_BYTES)
-    candidates = anchored.withColumn("start", F.col("position") - F.col("offset"))
-    candidates = stash(_intersect(candidates, leading, rare, slop, F.least("length", F.lit(LEADING_TERMS))))
+    anchored = lookup(rare, rarest, ["term"], allowance=PHRASE_BROADCAST_BYTES)
+    anchored = anchored.withColumn("start", F.col("position") - F.col("offset"))
+    candidates = _intersect(anchored, next_rarest, _postings_of(rare, next_rarest), slop, "left_semi")
+    candidates = stash(candidates.select(*_CANDIDATE).distinct())
+    release(rare)
 
     in_question = lookup(postings, stash(candidates.select("row_hash").distinct()), ["row_hash"], "left_semi")
-    return _intersect(candidates, terms, in_question, slop, F.col("length"))
+    word_bit = F.expr("shiftleft(1L, offset)")
+    near, in_place = F.bit_or(word_bit), F.bit_or(F.when(F.col("shift") == 0, word_bit))
+    tallies = named(found=F.bit_count(near), exact=near == in_place)
+    matches = _intersect(candidates, terms, in_question, slop, "inner").groupBy(*_CANDIDATE, "length").agg(*tallies)
+    return matches.where("found = length").drop("found")
+
+
+def _postings_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    return lookup(postings, terms.select("term").distinct(), ["term"], "left_semi", PHRASE_BROADCAST_BYTES)
 
 
 def _by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per word of a phrase, with its ``offset`` and its ``rarity`` there: 1 for the shortest posting list."""
     length = F.size("words").alias("length")
     terms = phrases.select("phrase_id", length, F.posexplode("words").alias("offset", "term"))
-    sought = lookup(postings, terms.select("term").distinct(), ["term"], "left_semi", PHRASE_BROADCAST_BYTES)
-    counted = lookup(terms, stash(sought.groupBy("term").count()), ["term"], "left", PHRASE_BROADCAST_BYTES)
+    frequencies = stash(_postings_of(postings, terms).groupBy("term").count())
+    counted = lookup(terms, frequencies, ["term"], "left", PHRASE_BROADCAST_BYTES)
     rarest_first = Window.partitionBy("phrase_id").orderBy(or_zero("count"), "offset")
     return stash(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count"))
 
 
-def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, needed: Column) -> DataFrame:
-    """The candidates for which ``needed`` of the phrase's ``terms`` have a posting in or near their place."""
+def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, how: str) -> DataFrame:
+    """Join each candidate to the postings that its phrase's ``terms`` have in or near their places."""
     leeway = F.when(F.col("rarity") == 1, 0).otherwise(slop)
     probes = lookup(candidates.select(*_CANDIDATE), terms, ["phrase_id"], allowance=PHRASE_BROADCAST_BYTES)
     probes = probes.withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
     probes = probes.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-    found = join_null_safe(probes, postings, [*ROW_KEY, "position", "term"])
-
-    word_bit = F.expr("shiftleft(1L, offset)")
-    near, in_place = F.bit_or(word_bit), F.bit_or(F.when(F.col("shift") == 0, word_bit))
-    tallies = found.groupBy(*_CANDIDATE, "length").agg(*named(found=F.bit_count(near), exact=near == in_place))
-    return tallies.where(F.col("found") == needed).drop("found")
+    return join_null_safe(probes, postings, [*ROW_KEY, "position", "term"], how)
