@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import lru_cache
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul.functions import named
 from tallyhaul.sources.files import Files
 
 # In this encoding every byte is one character.
@@ -28,6 +32,28 @@ def write_records(
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file`` name and ``content`` of each file in ``folder``; none if there is no such folder."""
+    return _files(spark, folder).select("file", "content")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file`` name, ``uri`` and ``length`` of each file in ``folder``. None is opened, so any size will do."""
+    return _files(spark, folder).drop("content")
+
+
+def read_range(uri: str, offset: int, size: int) -> bytes:
+    """Up to ``size`` bytes from ``offset`` on, for use in tasks. Arrow must know the file system of ``uri``."""
+    system, path = _located(uri)
+    with system.open_input_file(path) as file:
+        return file.read_at(size, offset)
+
+
+@lru_cache(maxsize=1)
+def _located(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark, folder).exists(folder):
-        return spark.range(0).select(F.lit("").alias("file"), F.lit(b"").alias("content"))
-    return spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("file"), "content")
+        return spark.range(0).selectExpr("'' AS file", "'' AS uri", "id AS length", "X'' AS content")
+    names = named(file=F.col("_metadata.file_name"), uri=F.col("_metadata.file_path"))
+    return spark.read.format("binaryFile").load(folder).select(*names, "length", "content")

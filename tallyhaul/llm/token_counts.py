@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions import named
-from tallyhaul.llm.binary_files import read_files, write_records
-from tallyhaul.llm.corpus import id_and_text, read_table
-from tallyhaul.llm.pieces import TOKENIZER_FILE, library_encoder, vocabulary_path
+from tallyhaul.llm.binary_files import list_files, read_files, read_range, write_records
+from tallyhaul.llm.corpus import id_and_text
+from tallyhaul.llm.pieces import library_encoder
 from tallyhaul.llm.workers import Batches, map_slices
+from tallyhaul.operators.sizing import shuffle_partitions
 from tallyhaul.operators.windows import last_before, running_totals
-from tallyhaul.sources.scratch import scratch_folder, stash
+from tallyhaul.sources.scratch import stash
 
 BLOCK_IDS = 1 << 20
 # A file holds the tokens of about this many megabytes of text.
@@ -31,6 +32,7 @@ SLICES_PER_FILE = 32
 TOKENS, DOC_IDS = "kind=tokens", "kind=doc_ids"
 
 _STREAM_ORDER = ("file", "block")
+_SUMMARY = "file string, block long, n_ids long, separators array<long>"
 
 
 @dataclass(frozen=True)
@@ -92,24 +94,38 @@ def scan_documents(files: DataFrame, form: FlatFormat = FlatFormat(), block_ids:
     ``document`` numbers them from 0, ``start`` is the number of ids before one, and ``n_tokens`` leaves out its
     separator. Ids after the last separator are a document too, and the only one that is not ``terminated``.
     """
-    amounts = {"ids": F.col("n_ids"), "documents": F.size("separators")}
-    blocks = running_totals(stash(_separators(files, form, block_ids)), [], _STREAM_ORDER, **amounts)
-    in_stream = F.transform("separators", lambda place: place + F.col("ids_so_far") - F.col("n_ids"))
-    after_last_separator = F.try_element_at("separators", F.lit(-1)) + 1
-    blocks = stash(blocks.withColumn("separators", in_stream))
-    blocks = last_before(blocks, [], _STREAM_ORDER, after_last_separator, "opened_at")
 
-    left_open = F.coalesce(after_last_separator, "opened_at", F.lit(0)) < F.col("ids_total")
-    cut_short = (F.col("ids_so_far") == F.col("ids_total")) & left_open
-    stops = F.when(cut_short, F.array_append("separators", F.col("ids_total"))).otherwise(F.col("separators"))
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            for name, content in zip(batch["file"].to_pylist(), batch["content"]):
+                for block, ids in enumerate(form.blocks(content.as_buffer(), block_ids)):
+                    yield _summary(name, block, ids, form.separator)
 
-    def document(stop, index):
-        start = F.coalesce(F.get("separators", index - 1) + 1, "opened_at", F.lit(0))
-        number = F.col("documents_so_far") - F.size("separators") + index
-        terminated = index < F.size("separators")
-        return F.struct(*named(document=number, start=start, n_tokens=stop - start, terminated=terminated))
+    return _stitched(map_slices(files.select("file", "content"), "content", search, _SUMMARY))
 
-    return blocks.select(F.inline(F.transform(stops, document)))
+
+def scan_large_files(
+    spark: SparkSession, folder: str, form: FlatFormat = FlatFormat(), block_ids: int = BLOCK_IDS
+) -> DataFrame:
+    """:func:`scan_documents` for uncompressed files of any size, whose blocks are shared out among all tasks.
+
+    Each task fetches its own blocks through Arrow, so ``folder`` must be mounted on the executors or lie in a store
+    that Arrow can open. Empty files and a missing folder hold no documents; a file that ends amid an id is an error.
+    """
+    if form.compressed:
+        raise ValueError("A compressed file cannot be entered midway; use scan_documents")
+    block_bytes = block_ids * np.dtype(form.dtype).itemsize
+
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            for name, uri, block in zip(*batch.to_pydict().values()):
+                ids = np.frombuffer(read_range(uri, block * block_bytes, block_bytes), form.dtype)
+                yield _summary(name, block, ids, form.separator)
+
+    numbers = F.sequence(F.lit(0), F.expr(f"(length - 1) div {block_bytes:d}"))
+    blocks = list_files(spark, folder).where("length > 0").select("file", "uri", F.explode(numbers).alias("block"))
+    dealt = blocks.repartitionByRange(shuffle_partitions(blocks), *_STREAM_ORDER)
+    return _stitched(map_slices(dealt, "uri", search, _SUMMARY))
 
 
 def count_tokens(
@@ -127,23 +143,29 @@ def count_tokens(
     return scanned.join(names, "document").select("doc_id", "start", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Writes the documents as flat token files, and counts each one's tokens by scanning these for separators."""
-    folder, form = scratch_folder(spark, "flat-tokens"), FlatFormat(compressed=True)
-    docs = read_table(spark, data_dir, "documents")
-    write_flat_files(docs, folder, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), form)
-    return count_tokens(spark, folder, form).drop("start")
+def _summary(file: str, block: int, ids: np.ndarray, separator: int) -> pa.RecordBatch:
+    """A block's number of ids, and the places of the separators in it."""
+    places = np.flatnonzero(ids == separator)
+    return pa.record_batch({"file": [file], "block": [block], "n_ids": [len(ids)], "separators": [places]})
 
 
-def _separators(files: DataFrame, form: FlatFormat, block_ids: int) -> DataFrame:
-    """Each block's number of ids, and the places of the separators in it."""
+def _stitched(summaries: DataFrame) -> DataFrame:
+    """The documents of the stream, from the summaries of all its blocks."""
+    amounts = {"ids": F.col("n_ids"), "documents": F.size("separators")}
+    blocks = running_totals(stash(summaries), [], _STREAM_ORDER, **amounts)
+    in_stream = F.transform("separators", lambda place: place + F.col("ids_so_far") - F.col("n_ids"))
+    after_last_separator = F.try_element_at("separators", F.lit(-1)) + 1
+    blocks = stash(blocks.withColumn("separators", in_stream))
+    blocks = last_before(blocks, [], _STREAM_ORDER, after_last_separator, "opened_at")
 
-    def search(batches: Batches) -> Batches:
-        for batch in batches:
-            for name, content in zip(batch["file"], batch["content"]):
-                for number, ids in enumerate(form.blocks(content.as_buffer(), block_ids)):
-                    summary = {"file": [name], "block": [number], "n_ids": [len(ids)]}
-                    yield pa.record_batch(summary | {"separators": [np.flatnonzero(ids == form.separator)]})
+    left_open = F.coalesce(after_last_separator, "opened_at", F.lit(0)) < F.col("ids_total")
+    cut_short = (F.col("ids_so_far") == F.col("ids_total")) & left_open
+    stops = F.when(cut_short, F.array_append("separators", F.col("ids_total"))).otherwise(F.col("separators"))
+
+    def document(stop, index):
+        start = F.coalesce(F.get("separators", index - 1) + 1, "opened_at", F.lit(0))
+        number = F.col("documents_so_far") - F.size("separators") + index
+        terminated = index < F.size("separators")
+        return F.struct(*named(document=number, start=start, n_tokens=stop - start, terminated=terminated))
 
-    schema = "file string, block long, n_ids long, separators array<long>"
-    return map_slices(files.select("file", "content"), "content", search, schema)
+    return blocks.select(F.inline(F.transform(stops, document)))

@@ -10,8 +10,9 @@ from pyspark.errors import PythonException
 
 from tallyhaul.llm import token_counts
 from tallyhaul.llm.binary_files import read_files
+from tallyhaul.llm.corpus import read_table
 from tallyhaul.llm.pieces import TOKENIZER_FILE, vocabulary_path
-from tallyhaul.llm.token_counts import FlatFormat, count_tokens, scan_documents, write_flat_files
+from tallyhaul.llm.token_counts import FlatFormat, count_tokens, scan_documents, scan_large_files, write_flat_files
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, library_ids
 from tests.support import bag, nulls_first
 
@@ -36,6 +37,26 @@ def test_documents_are_stitched_across_blocks_and_files(any_size, tmp_path, dtyp
     assert bag(found) == walk(stream, separator)
 
 
+def test_blocks_fetched_by_range_give_the_same_documents(spark, tmp_path):
+    stream = np.random.default_rng(0).integers(0, 12, 300).tolist()
+    for number, part in enumerate(np.split(np.array(stream, "<u4"), [1, 15, 15, 200])):
+        (tmp_path / f"part {number} 100%.bin").write_bytes(part.tobytes())
+    assert bag(scan_large_files(spark, str(tmp_path), FlatFormat("<u4", 3), block_ids=7)) == walk(stream, 3)
+    with pytest.raises(ValueError, match="compressed"):
+        scan_large_files(spark, str(tmp_path), FlatFormat(compressed=True))
+
+
+def test_a_file_too_large_for_one_row_is_scanned(spark, tmp_path):
+    form, far = FlatFormat(), 2**30 + 5
+    # The file is sparse: what lies between the separators reads as the id 0 and takes no space.
+    with (tmp_path / "corpus.bin").open("wb") as file:
+        for place in (3, far, far + 2):
+            file.seek(2 * place)
+            file.write(form.ending)
+    expected = [(0, 0, 3, True), (1, 4, far - 4, True), (2, far + 1, 1, True)]
+    assert bag(scan_large_files(spark, str(tmp_path), form)) == expected
+
+
 @pytest.mark.parametrize("packing", [None, "zstd"])
 def test_written_files_hold_only_ids_and_give_back_every_odd_row(spark, tmp_path, monkeypatch, packing):
     monkeypatch.setattr(token_counts, "SLICES_PER_FILE", 2)
@@ -54,6 +75,7 @@ def test_written_files_hold_only_ids_and_give_back_every_odd_row(spark, tmp_path
 def test_no_documents_give_no_counts(spark, tmp_path):
     write_flat_files(documents(spark, []), str(tmp_path / "flat"), vocabulary_path(TOKENIZER_FILE))
     assert bag(count_tokens(spark, str(tmp_path / "flat"))) == []
+    assert bag(scan_large_files(spark, str(tmp_path / "flat" / token_counts.TOKENS))) == []
 
 
 @pytest.mark.parametrize(("form", "problem"), [(FlatFormat(separator=2), "ordinary"), (FlatFormat("u1", 255), "fit")])
@@ -63,7 +85,10 @@ def test_a_format_that_would_garble_the_counts_is_refused(spark, tmp_path, form,
         write_flat_files(docs, str(tmp_path / "flat"), vocabulary_path(TOKENIZER_FILE), form)
 
 
-def test_the_query_counts_as_the_tokenizer_does(spark, data_root):
+def test_a_corpus_is_counted_as_the_tokenizer_counts_it(spark, data_root, tmp_path):
     rows = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist()
     expected = sorted((row["doc_id"], len(library_ids(row["text"]))) for row in rows)
-    assert bag(token_counts.document_token_counts(spark, str(data_root / "sf0.001"))) == expected
+    docs, folder = read_table(spark, str(data_root / "sf0.001"), "documents"), str(tmp_path / "flat")
+    form = FlatFormat(compressed=True)
+    write_flat_files(docs, folder, vocabulary_path(TOKENIZER_FILE), form)
+    assert bag(count_tokens(spark, folder, form), "doc_id", "n_tokens") == expected
