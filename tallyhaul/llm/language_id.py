@@ -66,7 +66,8 @@ def fit_languages(labelled: DataFrame, order: int = ORDER, training_bytes: int =
     """Count the grams of ``labelled`` (``doc_id``, ``text``, ``lang``), and freeze them into one tree per language.
 
     A language with more text than ``training_bytes`` is learned from a repeatable sample of whole documents of that
-    expected size, which bounds its tree. Rows without a language or a text teach nothing.
+    expected size, which bounds its tree. The sample always holds at least one, however long the language's texts are.
+    Rows without a language or a text teach nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"A context has 0 to {MAX_ORDER} bytes")
@@ -81,8 +82,10 @@ def fit_languages(labelled: DataFrame, order: int = ORDER, training_bytes: int =
 
     texts = labelled.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    sizes = stash(texts.groupBy("lang").agg(*named(documents=F.count("*"), size=F.sum(F.octet_length("text")))))
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) / _DRAWS < training_bytes / F.col("size")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) / _DRAWS
+    totals = named(documents=F.count("*"), size=F.sum(F.octet_length("text")), lowest_draw=F.min(draw))
+    sizes = stash(texts.groupBy("lang").agg(*totals))
+    drawn = draw <= F.greatest(training_bytes / F.col("size"), "lowest_draw")
     sample = lookup(texts, sizes, ["lang"]).where(drawn).select("lang", "text")
     counts = map_slices(sample, "text", count, "lang string, gram long, seen long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toArrow()

@@ -101,6 +101,12 @@ def test_a_rare_language_is_learned_whole_while_a_large_one_is_sampled(large):
     assert list(fit_languages(labelled(large, rows), training_bytes=5000).trees) == ["large", "rare"]
 
 
+def test_a_language_is_learned_even_if_each_of_its_texts_is_far_longer_than_the_sample(spark):
+    rows = [(n, prose(n, 2000), f"language {n % 4}") for n in range(8)]
+    model = fit_languages(labelled(spark, rows), training_bytes=100)
+    assert list(model.trees) == [f"language {n}" for n in range(4)]
+
+
 def test_held_out_languages_are_right_and_their_labels_unused(spark, data_root, tmp_path):
     docs = read_table(spark, str(data_root / "sf0.01"), "documents")
     relabelled = docs.withColumn("lang", F.when(is_held_out(4, 2), "wrong").otherwise(F.col("lang")))
