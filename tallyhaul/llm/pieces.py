@@ -17,6 +17,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 # About 70 MB in each Python worker.
 CACHED_PIECES = 500_000
+# Longer pieces, such as whole clauses of a script without spaces, seldom recur and could be of any size.
+LONGEST_CACHED_BYTES = 64
 _PIECES_PER_CALL = 2000
 
 
@@ -26,7 +28,7 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_pieces``, which gives the packed ids of each piece and sees only new ones."""
+    """Encodes texts through ``encode_pieces``, which gives the packed ids of each piece that the cache lacks."""
 
     def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CACHED_PIECES) -> None:
         self._encode_pieces, self._capacity = encode_pieces, capacity
@@ -45,7 +47,9 @@ class PieceEncoder:
         packed = list(map(self._cache.get, pieces))
         new = [index for index, ids in enumerate(packed) if ids is None]
         for index, ids in zip(new, self._encode_pieces([pieces[index] for index in new]), strict=True):
-            packed[index] = self._cache[pieces[index]] = ids
+            packed[index] = ids
+            if len(pieces[index]) <= LONGEST_CACHED_BYTES:
+                self._cache[pieces[index]] = ids
         if len(self._cache) > self._capacity:
             # Frequent pieces turn up early, so the newest entries are the ones to give up.
             for _ in range(len(self._cache) - self._capacity * 3 // 4):

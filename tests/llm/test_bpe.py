@@ -98,6 +98,19 @@ def test_a_full_cache_keeps_its_oldest_pieces():
     assert asked == [b"a", b" bb", b" c", b" d", b" e", b" d", b" e"]
 
 
+def test_long_pieces_are_encoded_whole_but_not_kept():
+    asked = []
+
+    def by_length(pieces):
+        asked.extend(map(len, pieces))
+        return [struct.pack("<I", len(piece)) for piece in pieces]
+
+    encoder = PieceEncoder(by_length)
+    for _ in range(2):
+        assert encoder.encode(pa.array(["x" * 100_000 + " short"]))[0].tolist() == [100_000, 6]
+    assert asked == [100_000, 6, 100_000]
+
+
 def test_odd_rows_encode_and_decode(spark, expected, ranks_path):
     encoded = bpe.encode(documents(spark, ODD_ROWS), ranks_path)
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
