@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import frame, library_ids, prose
+from tests.llm.support import ODD_ROWS, frame, library_ids, prose
 from tests.support import bag
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -62,5 +63,25 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, inputs):
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "removed"),
+    [
+        ("language_id", [None, 1, 2, 3]),
+        ("exact_dedup", [None, 1, 2, 5]),
+        ("near_dedup", []),
+        ("decontamination", [5, 5, 6]),
+        ("bpe_encoding", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, tmp_path, name, removed):
+    items = [(1, "one row twice"), (None, "two texts"), (2, None)]
+    folder = write_corpus(spark, tmp_path, [(*row, "xx") for row in ODD_ROWS], items)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert name == "bpe_encoding" or kept.dtypes == docs.dtypes
+    kept_ids = [doc_id for (doc_id,) in bag(kept.select("doc_id"))]
+    assert Counter(kept_ids + removed) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
