@@ -1,7 +1,8 @@
 """From raw documents to training tokens: keep known languages, drop copies and benchmark leaks, then tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return those documents' own columns.
+last return those documents' own columns, extra ones of any name included. Every stage reads texts of any length
+whole, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -23,27 +24,44 @@ type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose text is in one of the languages that the corpus's own labels teach."""
+    """The documents whose text is in one of the languages that the corpus's own labels teach.
+
+    A text that is null or has no letter goes. Each row is judged by its text alone, so a null ``lang``, a null id
+    or a repeat changes nothing. A tie between two languages keeps the document.
+    """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of all that differ only in white space."""
+    """One document of all that differ only in white space: the longest, then the one with the lowest id.
+
+    Null, empty and blank texts are one group. A null id comes last, and a repeated row stays at most once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: the one with the lowest id.
+
+    A row without words or without an id stays. Rows that share an id are one document, and stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that do not quote the benchmark."""
+    """The documents that do not quote the benchmark.
+
+    Each row is judged by its own text, whether its id is null or repeated. A text without words stays, and so does
+    every text if the benchmark has no words.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and their number, with digests of the ids and of what they decode to."""
+    """Each document's token ids and their number, with digests of the ids and of what they decode to.
+
+    Every row gives one result, whether its id is null or repeated. A null or empty text has no tokens.
+    """
     return bpe.with_digests(bpe.round_trip(docs, vocabulary_path(bpe.RANKS_FILE)))
 
 
