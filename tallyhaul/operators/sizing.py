@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tallyhaul.functions.measures import add_up
 
 ROWS_PER_TASK = ("spark.tallyhaul.hotKeyRows", "250000")
+ROWS_PER_WRITE_TASK = ("spark.tallyhaul.writeTaskRows", "250000")
 BROADCAST_LIMIT = ("spark.sql.autoBroadcastJoinThreshold", "10m")
 
 SLICES = "_slices"
@@ -39,6 +40,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def write_tasks(rows: DataFrame) -> int:
+    """Count ``rows`` and give the number of tasks that should share the writing of them."""
+    rows_per_task = int(rows.sparkSession.conf.get(*ROWS_PER_WRITE_TASK))
+    return max(1, math.ceil(rows.count() / rows_per_task))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that ``rows`` reads, from file listings alone. Unknown sizes count as huge."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.joins import join_null_safe, stack
+from tallyhaul.operators.sizing import write_tasks
 from tallyhaul.sources.output import OutputTable
 
 
@@ -16,6 +17,15 @@ def clustered(rows: DataFrame, table: OutputTable) -> DataFrame:
     return rows.hint("rebalance", *table.split_by)
 
 
+def portioned(rows: DataFrame, table: OutputTable, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` into tasks of a fixed size, cutting the large parts of ``table`` into ranges of ``keys``.
+
+    A task sorts all its rows before it writes to a split table. :func:`clustered` never parts what one task read
+    for one part, and in a scan of facts that can be a whole input split. ``keys`` should tell the rows apart.
+    """
+    return rows.repartitionByRange(write_tasks(rows), *table.split_by, *keys)
+
+
 def add_to(table: OutputTable, rows: DataFrame, keys: Sequence[str], mark: int, **derived: Column) -> None:
     """Add the other columns of the stashed ``rows`` to the stored sums of their keys, and compute ``derived`` anew."""
     parts, amounts = table.parts_of(rows), [name for name in rows.columns if name not in keys]

@@ -11,6 +11,7 @@ from tallyhaul.functions.conditions import present
 from tallyhaul.functions.measures import as_double, or_zero
 from tallyhaul.functions.periods import month_label, month_of
 from tallyhaul.operators.joins import stack
+from tallyhaul.operators.writing import portioned
 from tallyhaul.plans.catalogue import PARTNER, delivered, partner_totals
 from tallyhaul.settings import STANDARD_REPORT, ReportSettings
 from tallyhaul.sources.output import OutputTable
@@ -55,15 +56,15 @@ def split_by_touched_days(orders: DataFrame, changes: DataFrame) -> tuple[DataFr
 
 
 def corrected_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """:func:`apply_changes` for a whole table, in which the orders of untouched days are not shuffled."""
+    """:func:`apply_changes` for a whole table, in which the orders of untouched days bypass the join."""
     untouched, touched = split_by_touched_days(orders, changes)
-    return stack(untouched, apply_changes(touched, changes).hint("rebalance", DAY))
+    return stack(untouched, apply_changes(touched, changes))
 
 
 def write_corrected_orders(orders: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Write the corrected orders to ``<folder>/orders``, split by day and swapped in as a whole; return them."""
     table = OutputTable(orders.sparkSession, folder, split_by=[DAY], subfolder="orders")
-    table.replace(corrected_orders(orders, changes))
+    table.replace(portioned(corrected_orders(orders, changes), table, "order_id"))
     return table.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.measures import add_up, as_double
 from tallyhaul.functions.periods import day_label, month_label, week_of
 from tallyhaul.operators.joins import lookup
+from tallyhaul.operators.writing import portioned
 from tallyhaul.plans.catalogue import PARTNER
 from tallyhaul.sources.output import OutputTable
 from tallyhaul.sources.schemas import MERCHANT_SPEND, ORDERS, PLATFORM_SPEND
@@ -50,7 +51,7 @@ class OrderMart:
     """The reporting table, split by month, and its quarantine, split by outcome.
 
     The table is ``<folder>/outcome=loaded/order_month=<month>``, and the other outcomes are the quarantine. One
-    pass over the orders writes both.
+    write makes both.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,8 +59,7 @@ class OrderMart:
 
     def load(self, orders: DataFrame, stores: DataFrame) -> None:
         """Replace both with the assignment of ``orders``."""
-        # Orders lie roughly in date order already, so each task meets few months and no shuffle is needed.
-        self.table.replace(assign_orders(orders, stores))
+        self.table.replace(portioned(assign_orders(orders, stores), self.table, "order_created_date", "order_id"))
 
     def loaded(self) -> DataFrame:
         """The orders that could be assigned."""

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhaul.plans.loads import backfill
 from tallyhaul.plans.loads.corrections import apply_changes, corrected_orders, write_corrected_orders
@@ -46,6 +47,24 @@ def test_the_mart_quarantines_what_it_cannot_assign_and_a_rerun_repeats_nothing(
     assert quarantined == [(2, "no_date"), (3, "ambiguous_store"), (4, "unknown_store")]
 
 
+@pytest.mark.parametrize("job", ["mart", "corrections"])
+@pytest.mark.parametrize(("size", "days"), [(100, ["2026-07-31", "2026-08-01", None]), (400, ["2026-08-01"])])
+def test_a_writing_task_gets_no_more_orders_from_a_larger_file(spark, tables, tmp_path, job, size, days):
+    session = spark.newSession()
+    session.conf.set("spark.tallyhaul.writeTaskRows", "50")
+    orders = [order(day=days[number % len(days)], order_id=number) for number in range(size)]
+    given = Sources.from_folder(session, tables(orders_fact=orders, stores_dim=[store()]))
+    if job == "mart":
+        OrderMart(session, str(tmp_path)).load(given.orders, given.stores)
+        written = session.read.parquet(str(tmp_path))
+    else:
+        written = write_corrected_orders(given.orders, given.changes, str(tmp_path))
+
+    assert bag(written, "order_id") == [(number,) for number in range(size)]
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    assert bag(written.groupBy(task).count(), "count") == [(50,)] * (size // 50)
+
+
 def test_the_export_keeps_text_nulls_large_ids_and_skipped_clock_times(spark, tables, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
