@@ -30,6 +30,18 @@ def write_records(
     writer.text(folder, compression="none", lineSep=ending.decode(_BYTES_AS_TEXT))
 
 
+def read_records(spark: SparkSession, folder: str, ending: bytes) -> DataFrame:
+    """The ``file`` name and ``content`` of each record in ``folder``; none if there is no such folder.
+
+    A task holds one record at a time, and a large file is shared among tasks. No record may hold ``ending``, and no
+    file may begin with a UTF-8 byte order mark, which the text reader drops.
+    """
+    if not Files(spark, folder).exists(folder):
+        return spark.range(0).selectExpr("'' AS file", "X'' AS content")
+    records = spark.read.options(encoding=_BYTES_AS_TEXT).text(folder, lineSep=ending.decode(_BYTES_AS_TEXT))
+    return records.select(*named(file=F.col("_metadata.file_name"), content=F.col("value").cast("binary")))
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file`` name and ``content`` of each file in ``folder``; none if there is no such folder."""
     return _files(spark, folder).select("file", "content")

@@ -1,32 +1,40 @@
 """A token file format that keeps ids small by compressing their bits of equal weight together.
 
-The ids are cut into chunks of a fixed size. A chunk is transposed into planes, each holding one bit or one byte of
-every id, and each plane is a zstandard frame. The high planes of a vocabulary sorted by frequency are nearly
-constant, and those above the largest id are left out. All numbers are little-endian::
+A file is a series of blocks. Each holds whole documents and can be read alone, so no one need hold a whole file.
+A block's ids are cut into chunks of a fixed size, of which the last may be shorter. A chunk is transposed into planes,
+each holding one bit or one byte of every id, and each plane is compressed with zstandard. The high planes of a
+vocabulary sorted by frequency are nearly constant, and those above the largest id are left out. All numbers in a
+block are little-endian::
 
     chunks            the frames of each chunk, lowest plane first
     chunk index       one CHUNK_ENTRY for each chunk
     document table    one DOCUMENT_ENTRY for each document
     trailer           TRAILER, then MAGIC
+    ending            POSITION, then SEPARATOR; a file of one block may do without
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Buffer
+from collections.abc import Buffer, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import zstandard
 
 from tallyhaul.llm.pieces import TOKEN_ID
+from tallyhaul.llm.ragged import offsets_of
 
 MAGIC = b"PLANES01"
 CHUNK_ENTRY = np.dtype([("offset", "<u8"), ("size", "<u4"), ("n_ids", "<u4"), ("crc32", "<u4")])
 DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("lacks_id", "?"), ("n_tokens", "<u4")])
 # The file's place in the order of files, bits per plane, ids per chunk, chunks, documents.
 TRAILER = struct.Struct("<QBIII")
+# The chunks, ids and bytes that precede the block in its file.
+POSITION = struct.Struct("<QQQ")
+# Never occurs within a block: the numbers in it give no printable run this long, and _frames keeps it out of the rest.
+SEPARATOR = b"<tallyhaul-token-plane-block-end>"
 
 
 @dataclass(frozen=True)
@@ -42,12 +50,34 @@ class PlaneLayout:
         if self.plane_bits not in (1, 8):
             raise ValueError("A plane holds 1 or 8 bits of each id")
 
+    @property
+    def block_ids(self) -> int:
+        """The most ids in a block. Only a single document can exceed it, and makes its file that much longer."""
+        return max(min(self.chunk_ids, self.file_ids), 1)
+
+    @property
+    def blocks_per_file(self) -> int:
+        """The number of blocks after which the next file begins."""
+        return max(round(self.file_ids / self.block_ids), 1)
+
+    def records(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]], first_place: int) -> Iterator[bytes]:
+        """The ids and document tables of ``blocks`` as they stand in consecutive files, each up to ``SEPARATOR``."""
+        for number, (ids, documents) in enumerate(blocks):
+            file, block = divmod(number, self.blocks_per_file)
+            if block == 0:
+                chunks = start = offset = 0
+            record = self.pack(ids, documents, first_place + file) + MAGIC + POSITION.pack(chunks, start, offset)
+            chunks += -(-len(ids) // self.chunk_ids)
+            start += len(ids)
+            offset += len(record) + len(SEPARATOR)
+            yield record
+
     def pack(self, ids: np.ndarray, documents: np.ndarray, place: int) -> bytes:
-        """A whole file, up to its ``MAGIC``."""
+        """One block, up to its ``MAGIC``."""
         compressor, content, index = zstandard.ZstdCompressor(self.level), bytearray(), []
         for start in range(0, len(ids), self.chunk_ids):
             chunk = ids[start : start + self.chunk_ids]
-            frames = b"".join(map(compressor.compress, _to_planes(chunk, self.plane_bits)))
+            frames = b"".join(_frames(plane, compressor) for plane in _to_planes(chunk, self.plane_bits))
             index.append((len(content), len(frames), len(chunk), zlib.crc32(chunk)))
             content += frames
         trailer = TRAILER.pack(place, self.plane_bits, self.chunk_ids, len(index), len(documents))
@@ -55,24 +85,53 @@ class PlaneLayout:
 
 
 class PlaneFile:
-    """Random access to one file's ``content``, which a training loader can simply memory-map."""
+    """Random access to ``content``: one file, which a training loader can simply memory-map, or a block of it.
+
+    All positions count from the beginning of ``content``, which lies at ``first_chunk``, ``first_id`` and
+    ``first_byte`` of its file.
+    """
 
     def __init__(self, content: Buffer) -> None:
         self._content = memoryview(content).cast("B")
-        if self._content[-len(MAGIC) :] != MAGIC:
-            raise ValueError("This is not a complete token plane file")
-        end = len(self._content) - len(MAGIC) - TRAILER.size
-        self.place, self._plane_bits, self._chunk_ids, chunks, documents = TRAILER.unpack_from(self._content, end)
-        end -= documents * DOCUMENT_ENTRY.itemsize
-        self.documents = np.frombuffer(self._content, DOCUMENT_ENTRY, documents, end)
-        self.chunks = np.frombuffer(self._content, CHUNK_ENTRY, chunks, end - chunks * CHUNK_ENTRY.itemsize)
+        blocks = [self._block_before(len(self._content))]
+        while begin := blocks[-1][0]:
+            blocks.append(self._block_before(begin))
+        _, chunks, documents = zip(*reversed(blocks))
+        self.chunks, self.documents = np.concatenate(chunks), np.concatenate(documents)
+        self._starts = offsets_of(self.chunks["n_ids"])
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        """The file's ids from ``start`` up to ``stop``. Only the chunks that hold them are decompressed."""
-        first, skipped = divmod(start, self._chunk_ids)
-        chunks = map(self._chunk, range(first, -(-stop // self._chunk_ids)))
+        """The ids from ``start`` up to ``stop``. Only the chunks that hold them are decompressed."""
+        first = np.searchsorted(self._starts, start, "right") - 1
+        skipped = start - self._starts[first]
+        chunks = map(self._chunk, range(first, np.searchsorted(self._starts[:-1], stop)))
         return np.concatenate([np.empty(0, TOKEN_ID), *chunks])[skipped : skipped + stop - start]
 
+    def _block_before(self, end: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Step back over the block that stops at ``end``; gives its first byte, chunk index and document table."""
+        if self._has_before(end, SEPARATOR):
+            end -= len(SEPARATOR)
+        self.first_chunk = self.first_id = self.first_byte = 0
+        if not self._has_before(end, MAGIC):
+            end -= POSITION.size
+            if not self._has_before(end, MAGIC):
+                raise ValueError("This is not a complete token plane file")
+            self.first_chunk, self.first_id, self.first_byte = POSITION.unpack_from(self._content, end)
+        end -= len(MAGIC) + TRAILER.size
+        self.place, self._plane_bits, _, n_chunks, n_documents = TRAILER.unpack_from(self._content, end)
+        end -= n_documents * DOCUMENT_ENTRY.itemsize
+        documents = np.frombuffer(self._content, DOCUMENT_ENTRY, n_documents, end)
+        end -= n_chunks * CHUNK_ENTRY.itemsize
+        chunks = np.frombuffer(self._content, CHUNK_ENTRY, n_chunks, end).copy()
+        begin = end - int(chunks["size"].sum())
+        if begin < 0:
+            raise ValueError("This is not a complete token plane file")
+        chunks["offset"] += begin
+        return begin, chunks, documents
+
+    def _has_before(self, end: int, mark: bytes) -> bool:
+        return end >= len(mark) and self._content[end - len(mark) : end] == mark
+
     def _chunk(self, number: int) -> np.ndarray:
         offset, size, n_ids, crc32 = self.chunks[number].item()
         frames = self._content[offset : offset + size]
@@ -83,6 +142,14 @@ class PlaneFile:
         return ids
 
 
+def _frames(plane: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """``plane`` as one frame, or as several if one would spell ``SEPARATOR``, which lacks a frame's first byte."""
+    frame = compressor.compress(plane)
+    if SEPARATOR not in frame:
+        return frame
+    return b"".join(_frames(half, compressor) for half in np.array_split(plane, 2))
+
+
 def _to_planes(ids: np.ndarray, bits: int) -> list[np.ndarray]:
     planes = [(ids >> shift).astype(np.uint8) for shift in range(0, max(int(ids.max()).bit_length(), 1), bits)]
     return planes if bits == 8 else [np.packbits(plane & 1) for plane in planes]

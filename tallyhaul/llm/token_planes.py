@@ -1,7 +1,8 @@
 """Writing a corpus as compressed token files in ``doc_id`` order, and reading it back.
 
 ``<folder>/files`` holds files in :mod:`tallyhaul.llm.plane_format`, each with whole documents. ``<folder>/index`` is a
-Parquet table that gives every chunk's file, byte range and place in the whole stream.
+Parquet table that gives every chunk's file, byte range and place in the whole stream. Files are written and read
+block by block, so a task's memory follows the longest document and not the size of a file.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.llm.binary_files import read_files, write_records
+from tallyhaul.llm.binary_files import read_records, write_records
 from tallyhaul.llm.corpus import id_and_text, read_table
-from tallyhaul.llm.pieces import TOKENIZER_FILE, PieceEncoder, library_encoder, vocabulary_path
-from tallyhaul.llm.plane_format import DOCUMENT_ENTRY, MAGIC, PlaneFile, PlaneLayout
+from tallyhaul.llm.pieces import TOKEN_ID, TOKENIZER_FILE, PieceEncoder, library_encoder, vocabulary_path
+from tallyhaul.llm.plane_format import DOCUMENT_ENTRY, SEPARATOR, PlaneFile, PlaneLayout
 from tallyhaul.llm.ragged import Ragged, offsets_of
 from tallyhaul.llm.workers import Batches, map_slices, slice_bounds
 from tallyhaul.operators.joins import lookup
@@ -38,13 +39,14 @@ def write_token_files(
     """
 
     def pack(batches: Batches) -> Batches:
-        files = _file_contents(batches, library_encoder(tokenizer_path), end_id, layout.file_ids)
-        for place, (ids, documents) in enumerate(files, TaskContext.get().partitionId() << 32):
-            yield pa.record_batch({"content": [layout.pack(ids, documents, place)]})
+        blocks = _block_contents(batches, library_encoder(tokenizer_path), end_id, layout.block_ids)
+        for record in layout.records(blocks, TaskContext.get().partitionId() << 32):
+            yield pa.record_batch({"content": [record]})
 
     ordered = id_and_text(docs).orderBy("doc_id", F.xxhash64("text"))
-    write_records(map_slices(ordered, "text", pack, "content binary"), f"{folder}/files", MAGIC, records_per_file=1)
-    _chunk_index(read_files(docs.sparkSession, f"{folder}/files")).write.parquet(f"{folder}/index")
+    records = map_slices(ordered, "text", pack, "content binary")
+    write_records(records, f"{folder}/files", SEPARATOR, layout.blocks_per_file)
+    _chunk_index(_read_blocks(docs.sparkSession, folder)).write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,22 +56,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def unpack(batches: Batches) -> Batches:
-        for name, file in _opened(batches):
-            offsets = offsets_of(file.documents["n_tokens"])
-            for first, stop in slice_bounds(file.documents["n_tokens"]):
-                documents, bounds = file.documents[first:stop], offsets[first : stop + 1]
-                ids = Ragged(file.read(bounds[0], bounds[-1]), bounds - bounds[0])
+        for name, block in _opened(batches):
+            offsets = offsets_of(block.documents["n_tokens"])
+            for first, stop in slice_bounds(block.documents["n_tokens"]):
+                documents, bounds = block.documents[first:stop], offsets[first : stop + 1]
+                ids = Ragged(block.read(bounds[0], bounds[-1]), bounds - bounds[0])
                 columns = {
                     "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["lacks_id"].copy()),
                     "file": pa.repeat(name, len(ids)),
-                    "start": bounds[:-1],
+                    "start": block.first_id + bounds[:-1],
                     "n_tokens": ids.lengths,
                     "packed_ids": ids.to_bytes().cast(pa.binary()),
                 }
                 yield pa.record_batch(columns)
 
     schema = "doc_id long, file string, start long, n_tokens long, packed_ids binary"
-    return map_slices(read_files(spark, f"{folder}/files"), "content", unpack, schema)
+    return map_slices(_read_blocks(spark, folder), "content", unpack, schema)
 
 
 def with_stream_start(documents: DataFrame, folder: str) -> DataFrame:
@@ -88,33 +90,44 @@ def token_plane_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return with_stream_start(read, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
-def _file_contents(
-    batches: Batches, encoder: PieceEncoder, end_id: int, file_ids: int
+def _block_contents(
+    batches: Batches, encoder: PieceEncoder, end_id: int, block_ids: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and the document table of one file after another."""
-    streams, tables = [], []
+    """The ids and the document table of one block after another: as many documents as fit, and at least one."""
+    stream, table = np.empty(0, TOKEN_ID), np.empty(0, DOCUMENT_ENTRY)
     for batch in batches:
         ids = encoder.encode(batch["text"])
         columns = (batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), ids.lengths + 1)
-        streams.append(np.insert(ids.values, ids.offsets[1:], end_id))
-        tables.append(np.rec.fromarrays(columns, DOCUMENT_ENTRY))
-        if sum(map(len, streams)) >= file_ids:
-            yield np.concatenate(streams), np.concatenate(tables)
-            streams, tables = [], []
-    if streams:
-        yield np.concatenate(streams), np.concatenate(tables)
+        stream = np.concatenate((stream, np.insert(ids.values, ids.offsets[1:], end_id)))
+        table = np.concatenate((table, np.rec.fromarrays(columns, DOCUMENT_ENTRY)))
+        while len(stream) >= block_ids:
+            offsets = offsets_of(table["n_tokens"][:block_ids])
+            count = max(np.searchsorted(offsets, block_ids, "right") - 1, 1)
+            yield stream[: offsets[count]], table[:count]
+            stream, table = stream[offsets[count] :], table[count:]
+    if len(table):
+        yield stream, table
 
 
-def _chunk_index(files: DataFrame) -> DataFrame:
+def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_records(spark, f"{folder}/files", SEPARATOR)
+
+
+def _chunk_index(blocks: DataFrame) -> DataFrame:
     def entries(batches: Batches) -> Batches:
-        for name, file in _opened(batches):
-            count = len(file.chunks)
-            places = {"file": pa.repeat(name, count), "place": np.full(count, file.place), "chunk": np.arange(count)}
-            sizes = {field: file.chunks[field].astype(np.int64) for field in ("offset", "size", "n_ids")}
-            yield pa.record_batch(places | sizes)
+        for name, block in _opened(batches):
+            count = len(block.chunks)
+            columns = {
+                "file": pa.repeat(name, count),
+                "place": np.full(count, block.place),
+                "chunk": block.first_chunk + np.arange(count),
+                "offset": block.first_byte + block.chunks["offset"].astype(np.int64),
+            }
+            sizes = {field: block.chunks[field].astype(np.int64) for field in ("size", "n_ids")}
+            yield pa.record_batch(columns | sizes)
 
     schema = "file string, place long, chunk long, offset long, size long, n_ids long"
-    chunks = stash(map_slices(files, "content", entries, schema))
+    chunks = stash(map_slices(blocks, "content", entries, schema))
     chunks = running_totals(chunks, [], ["place", "chunk"], ids=F.col("n_ids"))
     start = (F.col("ids_so_far") - F.col("n_ids")).alias("start")
     return chunks.select("file", "chunk", start, "n_ids", "offset", "size")

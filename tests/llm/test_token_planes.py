@@ -10,11 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from tallyhaul.llm import token_planes
 from tallyhaul.llm.pieces import TOKENIZER_FILE, vocabulary_path
-from tallyhaul.llm.plane_format import DOCUMENT_ENTRY, MAGIC, PlaneFile, PlaneLayout
+from tallyhaul.llm.plane_format import DOCUMENT_ENTRY, MAGIC, SEPARATOR, PlaneFile, PlaneLayout
 from tallyhaul.llm.token_planes import read_token_files, token_plane_files, with_stream_start, write_token_files
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, library_ids
+from tallyhaul.llm.workers import map_slices
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, library_ids, prose
 from tests.support import bag, nulls_first
 
 
@@ -66,6 +70,69 @@ def test_odd_rows_come_back_in_order_of_their_ids_and_the_index_covers_the_strea
     assert len(set(index["file"])) > 1
 
 
+def test_no_row_between_spark_and_python_holds_a_whole_file(spark, tmp_path, monkeypatch):
+    longest = []
+
+    def measured(rows, *arguments):
+        result = map_slices(rows, *arguments)
+        binary = rows if "content" in rows.columns else result
+        longest.append(binary.agg(F.max(F.length("content"))).first()[0])
+        return result
+
+    monkeypatch.setattr(token_planes, "map_slices", measured)
+    docs = documents(spark, [(doc_id, prose(doc_id, 100)) for doc_id in range(2000)])
+    folder = tmp_path / "tokens"
+    write_token_files(docs, str(folder), vocabulary_path(TOKENIZER_FILE), layout=PlaneLayout(chunk_ids=1000))
+    assert read_token_files(spark, str(folder)).count() == 2000
+    assert max(file.stat().st_size for file in folder.glob("files/part-*")) > 50_000
+    assert len(longest) == 3
+    assert max(longest) < 2500
+
+
+def test_files_shared_among_tasks_agree_with_the_index_and_with_random_access(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    rows = [(doc_id, prose(doc_id, 1000 if doc_id % 50 == 0 else doc_id % 90)) for doc_id in range(300)]
+    expected = {doc_id: packed([*library_ids(text), 2]) for doc_id, text in rows}
+    folder, layout = tmp_path / "tokens", PlaneLayout(chunk_ids=500, file_ids=5000)
+    write_token_files(documents(session, rows), str(folder), vocabulary_path(TOKENIZER_FILE), layout=layout)
+    files = {file.name: PlaneFile(file.read_bytes()) for file in folder.glob("files/part-*")}
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    read = read_token_files(session, str(folder))
+    assert read.rdd.getNumPartitions() > 2 * len(files) > 4
+    for row in read.collect():
+        assert files[row.file].read(row.start, row.start + row.n_tokens).tobytes() == expected[row.doc_id]
+    starts = accumulate((len(ids) // 4 for ids in expected.values()), initial=0)
+    placed = with_stream_start(read, str(folder)).select("doc_id", "start", "packed_ids")
+    assert bag(placed) == list(zip(expected, starts, expected.values()))
+
+    index = pq.read_table(folder / "index", columns=["file", "chunk", "offset", "size", "n_ids"]).to_pydict()
+    chunks = [(name, n, *entry[:3]) for name, file in files.items() for n, entry in enumerate(file.chunks.tolist())]
+    assert sorted(zip(*index.values())) == sorted(chunks)
+
+
+def test_ids_that_spell_the_separator_do_not_end_a_block():
+    noise = np.random.default_rng(1).integers(256, size=400).tolist()
+    ids = [*noise[:100], *SEPARATOR, *noise[100:]]
+    (record,) = PlaneLayout().records([(np.array(ids, "<u4"), np.zeros(0, DOCUMENT_ENTRY))], first_place=0)
+    assert SEPARATOR not in record
+    assert PlaneFile(record).read(0, len(ids)).tolist() == ids
+
+
+def test_a_file_of_one_block_needs_no_ending_but_one_cut_short_is_refused(spark, tmp_path):
+    table = np.array([(7, False, 2), (8, False, 1)], DOCUMENT_ENTRY)
+    content = PlaneLayout().pack(np.array([300, 2, 2], "<u4"), table, place=0) + MAGIC
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a").write_bytes(content)
+    expected = [(7, "a", 0, 2, packed([300, 2])), (8, "a", 2, 1, packed([2]))]
+    assert bag(read_token_files(spark, str(tmp_path))) == expected
+    # The damage is made up for the test.
+    (tmp_path / "files" / "b").write_bytes(content[:-1])
+    with pytest.raises(PythonException, match="not a complete"):
+        read_token_files(spark, str(tmp_path)).collect()
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     write_token_files(documents(spark, []), folder, vocabulary_path(TOKENIZER_FILE))
